@@ -109,11 +109,11 @@ class HeaderCell:
         return _iso(value) if self.type == "datetime" else value.cast("string")
 
     def read(self, text: Column, *, non_finite: bool = False) -> Column:
-        """The value of an unquoted field; null if it is malformed, or empty and not a plain string."""
+        """The value of an unquoted field; null if it is malformed, or if it is empty and not plain text."""
         if self.is_list or self.type == "LABEL":
             values = F.transform(split_list(text), lambda piece: self._read_one(piece, non_finite))
             return F.when(F.forall(values, lambda value: value.isNotNull()), values) if self.is_checked else values
-        return text if self.type == "string" else F.when(text != "", self._read_one(text, non_finite))
+        return text if self.type in ("string", "TYPE") else F.when(text != "", self._read_one(text, non_finite))
 
     def _read_one(self, text: Column, non_finite: bool) -> Column:
         if self.type == "boolean":

@@ -60,6 +60,8 @@ def approx_supernodes(spark: SparkSession, data_dir: str, share: float = 0.001)
         credit_rows(Catalogue.from_parquet(spark, data_dir))
         .groupBy(F.spark_partition_id() % _MERGE_GROUPS)
         .agg(F.expr(f"approx_top_k_accumulate(person_id, {tracked})").alias("sketch"), F.count("*").alias("n"))
+        # Combining no sketches is an error. With a constant key, empty input gives no group at all.
+        .groupBy(F.lit("all"))
         .agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("n").alias("n_total"))
         .select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {candidates})")), "n_total")
         .toDF("person_id", "n_credits", "n_total")

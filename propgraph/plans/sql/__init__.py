@@ -1,6 +1,7 @@
 """What each job returns, stated a second time as DuckDB SQL over the same tables.
 
-The tests compare the jobs with these statements. ``views`` holds the typed tables that they share.
+The tests compare the jobs with these statements. A statement may read ``view_<name>``, a typed table in
+``views``, or ``result_<name>``, the result of another job.
 """
 
 import re
@@ -10,19 +11,20 @@ FOLDER = Path(__file__).parent
 
 
 def statement(name: str, folder: Path = FOLDER) -> str:
-    """The self-contained statement for a job.
+    """The self-contained statement for a job."""
+    return expand((folder / f"{name}.sql").read_text(encoding="utf-8"))
 
-    It may read ``view_<name>`` for a shared view or ``result_<name>`` for the result of another job.
-    """
+
+def expand(sql: str) -> str:
+    """A statement preceded by the definitions of the views and results that it reads."""
     definitions: dict[str, str] = {}
 
-    def load(path: Path) -> str:
-        text = path.read_text(encoding="utf-8").strip()
-        for sort, used in re.findall(r"\b(view|result)_(\w+)", text):
-            if f"{sort}_{used}" not in definitions:
-                body = load((FOLDER / "views" if sort == "view" else FOLDER) / f"{used}.sql")
-                definitions[f"{sort}_{used}"] = body
-        return text
+    def define(alias: str, body: str) -> None:
+        for sort, name in re.findall(r"\b(view|result)_(\w+)", body):
+            if f"{sort}_{name}" not in definitions:
+                path = (FOLDER / "views" if sort == "view" else FOLDER) / f"{name}.sql"
+                define(f"{sort}_{name}", path.read_text(encoding="utf-8"))
+        definitions[alias] = f"{alias} AS (\n{body.strip()}\n)"
 
-    definitions["answer"] = load(folder / f"{name}.sql")
-    return "WITH " + ",\n".join(f"{alias} AS (\n{body}\n)" for alias, body in definitions.items()) + "\nSELECT * FROM answer"
+    define("answer", sql)
+    return "WITH " + ",\n".join(definitions.values()) + "\nSELECT * FROM answer"

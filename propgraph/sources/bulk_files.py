@@ -86,7 +86,7 @@ def _reader(spark: SparkSession, width: int, *partition_columns: str) -> DataFra
     # By default a quoted empty field reads as null too. It stays empty text once nullValue is set to
     # something that no field holds. A fixed lineSep keeps carriage returns inside fields unchanged.
     return spark.read.schema(schema).options(
-        multiLine=True, escape='"', lineSep="\n", nullValue=uuid.uuid4().hex
+        multiLine=True, escape='"', charToEscapeQuoteEscaping='"', lineSep="\n", nullValue=uuid.uuid4().hex
     )
 
 

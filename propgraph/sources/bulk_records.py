@@ -48,7 +48,7 @@ def decode_records(records: DataFrame, headers: Mapping[str, Header]) -> DataFra
     has_bad_value = F.lit(False)
     for cell, slot in slots.items():
         if cell in _REQUIRED:
-            has_bad_value |= F.col(slot).isNull() & folder.isin(list(places[cell]))
+            has_bad_value |= (F.col(slot).isNull() | (texts[cell] == "")) & folder.isin(list(places[cell]))
         elif cell.is_checked:
             has_bad_value |= F.col(slot).isNull() & (texts[cell] != "")
     width = _by_folder({name: len(header.cells) for name, header in headers.items()})
