@@ -3,23 +3,33 @@
 from propgraph.errors import IntegrityError, MalformedRowError, SchemaError
 from propgraph.manifest import Manifest
 from propgraph.model import NodeTable, PropertyGraph, RelationshipTable
+from propgraph.operators.parsing import Field
 from propgraph.session import build_session
 from propgraph.sinks.export import export_graph
 from propgraph.sinks.store import load_graph, store_graph
 from propgraph.sources.bulk_files import read_export, read_file_groups
+from propgraph.sources.delimited import read_tsv
+from propgraph.specs import Lookup, NodeSpec, RelationshipSpec, TypeByCell, build_graph
 
 __all__ = [
+    "Field",
     "IntegrityError",
+    "Lookup",
     "MalformedRowError",
     "Manifest",
+    "NodeSpec",
     "NodeTable",
     "PropertyGraph",
+    "RelationshipSpec",
     "RelationshipTable",
     "SchemaError",
+    "TypeByCell",
+    "build_graph",
     "build_session",
     "export_graph",
     "load_graph",
     "read_export",
     "read_file_groups",
+    "read_tsv",
     "store_graph",
 ]

@@ -1,4 +1,4 @@
-"""Plain views of a property graph for the algorithms to work on."""
+"""Plain views of a property graph, and the small steps that several algorithms take on them."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from propgraph.model import PropertyGraph
 from propgraph.operators.frames import fan_out
 from propgraph.operators.integrity import between_nodes
+from propgraph.operators.joins import skew_join
 
 
 def usable_relationships(graph: PropertyGraph) -> DataFrame:
@@ -39,3 +40,17 @@ def loops(nodes: DataFrame) -> DataFrame:
 def degrees(arcs: DataFrame) -> DataFrame:
     """``node_id`` and ``degree`` of the nodes that have an outgoing arc."""
     return arcs.groupBy(F.col("src").alias("node_id")).agg(F.count("*").alias("degree"))
+
+
+def along(arcs: DataFrame, state: DataFrame) -> DataFrame:
+    """Each arc with the state of its ``src``; arcs from nodes without a state are left out.
+
+    This shuffles the arcs. To pass many messages over the same arcs, use ``Routes``.
+    """
+    return skew_join(arcs, state.withColumnRenamed("node_id", "src"), "src")
+
+
+def name_groups(members: DataFrame, name: str) -> DataFrame:
+    """Turn stored rows of ``node_id`` and ``label`` into ``<name>_id``, the least member, and ``<name>_size``."""
+    groups = members.groupBy("label").agg(F.min("node_id").alias(f"{name}_id"), F.count("*").alias(f"{name}_size"))
+    return skew_join(members, groups, "label").drop("label")

@@ -1,18 +1,24 @@
 """How central each node is: PageRank, sampled betweenness and neighbourhood sizes."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from propgraph.algorithms.arcs import degrees, loops
-from propgraph.algorithms.iteration import along, sized
+from propgraph.algorithms.arcs import along, degrees, loops
+from propgraph.algorithms.routes import Routes
 from propgraph.operators.frames import union_all
+from propgraph.operators.joins import broadcast_if_few
 from propgraph.workspace import Saved, materialize, read_all, save
 
 # 2^10 registers give a standard error of about 3 percent.
 _SKETCH_BITS = 10
 
+# A part that holds a twentieth of the nodes is missed by this many sources once in 700 times.
 _FIRST_SOURCES = 128
 _STANDARD_ERRORS = 4
+_SEARCH_KEY = ("source", "node_id")
+
+# An arc carries a message for every source, so fewer of them fill a task.
+_ARCS_PER_SEARCH_PARTITION = 10_000
 
 
 def pagerank(nodes: DataFrame, arcs: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -21,19 +27,17 @@ def pagerank(nodes: DataFrame, arcs: DataFrame, iterations: int = 20, damping: f
     Nodes without outgoing arcs spread their score over all nodes. That part of the total is whatever
     did not flow along arcs, so the pass that writes an iteration also measures it.
     """
-    counted = save(nodes, n=F.count("*"))
-    n_nodes = counted.figures["n"] or 1
+    state = save(nodes, n=F.count("*"))
+    n_nodes = state.figures["n"] or 1
+    scores = state.rows.withColumn("score", F.lit(1 / n_nodes))
     shares = along(arcs, degrees(arcs)).select("src", "dst", (1 / F.col("degree")).alias("share"))
-    links = materialize(shares.union(loops(counted.rows).withColumn("share", F.lit(0.0))))
-
-    state, scores = counted, counted.rows.withColumn("score", F.lit(1 / n_nodes))
-    for _ in range(iterations):
-        inflow = F.sum(F.col("score") * F.col("share")).alias("inflow")
-        flows = along(links, scores).groupBy(F.col("dst").alias("node_id")).agg(inflow)
-        previous, state = state, save(flows, flowed=F.sum("inflow"))
-        previous.discard()
-        floor = (1 - damping * (state.figures["flowed"] or 0)) / n_nodes
-        scores = state.rows.select("node_id", (floor + damping * F.col("inflow")).alias("score"))
+    inflow = F.sum(F.col("score") * F.col("share")).alias("inflow")
+    # A loop that carries nothing keeps the nodes without incoming arcs in the state.
+    with Routes(shares.union(loops(state.rows).withColumn("share", F.lit(0.0)))) as routes:
+        for _ in range(iterations):
+            state = save(routes.send(scores).groupBy("node_id").agg(inflow), replacing=state, flowed=F.sum("inflow"))
+            floor = (1 - damping * (state.figures["flowed"] or 0)) / n_nodes
+            scores = state.rows.select("node_id", (floor + damping * F.col("inflow")).alias("score"))
     return scores
 
 
@@ -69,52 +73,65 @@ def sampled_betweenness(nodes: DataFrame, arcs: DataFrame, tolerance: float = 0.
     sample doubles until four standard errors are within ``tolerance`` for every node, so it depends on
     the graph's shape and not on its size. A hash picks the sources; with all nodes the result is exact.
     """
-    counted, arcs = save(nodes, n=F.count("*")), materialize(arcs)
+    counted = save(nodes, n=F.count("*"))
     n_nodes = counted.figures["n"]
     shuffled = counted.rows.orderBy(F.xxhash64("node_id"), "node_id")
     samples, n_taken = [], 0
-    while True:
-        n_wanted = max(_FIRST_SOURCES, 2 * n_taken)
-        samples += _dependencies(arcs, shuffled.limit(n_wanted).offset(n_taken))
-        n_taken = n_wanted
-        estimate = save(_extrapolate(read_all(samples), n_nodes, n_taken), error=F.max("standard_error"))
-        if n_taken >= n_nodes or _STANDARD_ERRORS * (estimate.figures["error"] or 0) <= tolerance:
-            break
+    with Routes(arcs, _ARCS_PER_SEARCH_PARTITION) as routes:
+        while True:
+            n_wanted = max(_FIRST_SOURCES, 2 * n_taken)
+            levels = _count_paths(routes, shuffled.limit(n_wanted).offset(n_taken))
+            samples += _gather_dependencies(routes, levels)
+            n_taken = n_wanted
+            estimate = save(_extrapolate(read_all(samples), n_nodes, n_taken), error=F.max("standard_error"))
+            if n_taken >= n_nodes or _STANDARD_ERRORS * (estimate.figures["error"] or 0) <= tolerance:
+                break
     for sample in samples:
         sample.discard()
     return counted.rows.join(estimate.rows.drop("standard_error"), "node_id", "left").fillna(0.0, "betweenness")
 
 
-def _dependencies(arcs: DataFrame, sources: DataFrame) -> list[Saved]:
-    """Per ``source`` and node reached: how many targets' shortest paths pass through it, fractionally."""
-    key = ("source", "node_id")
-
-    def pass_on(level: Saved, value) -> DataFrame:
-        frontier = sized(level.rows.select(*key, value.alias("sent")), level.figures["n"])
-        return along(arcs, frontier).select("source", F.col("dst").alias("node_id"), "sent")
+def _count_paths(routes: Routes, sources: DataFrame) -> list[Saved]:
+    """For each distance from 0: the nodes that far from each ``source``, with their shortest ``paths``.
 
+    The last table is empty.
+    """
     start = sources.select(F.col("node_id").alias("source"), "node_id", F.lit(1.0).alias("paths"))
     levels = [save(start, n=F.count("*"))]
     while levels[-1].figures["n"]:
         # Without direction, a step can lead back only to the last two levels.
-        met = union_all([pass_on(levels[-1], F.col("paths")), read_all(levels[-2:])])
-        reached = met.groupBy(*key).agg(F.sum("sent").alias("sent"), F.count("paths").alias("n_known"))
-        level = reached.where(F.col("n_known") == 0).select(*key, F.col("sent").alias("paths"))
-        levels.append(save(level, n=F.count("*")))
+        met = _meet(routes, levels[-1], F.col("paths"), read_all(levels[-2:]))
+        reached = met.where(F.col("paths").isNull()).select(*_SEARCH_KEY, F.col("received").alias("paths"))
+        levels.append(save(reached, n=F.count("*")))
+    return levels
+
 
-    beyond = levels.pop()
-    settled = [save(beyond.rows.withColumn("dependency", F.lit(0.0)), n=F.count("*"))]
+def _gather_dependencies(routes: Routes, levels: list[Saved]) -> list[Saved]:
+    """Replace the levels, farthest first, by ones that have a ``dependency``.
+
+    That is the number of targets whose shortest paths from the source pass through the node, in fractions.
+    """
+    paths, is_source = F.col("paths"), F.col("node_id") == F.col("source")
+    dependency = F.coalesce(F.when(~is_source, paths * F.col("received")), F.lit(0.0)).alias("dependency")
+    *levels, beyond = levels
+    settled = [save(beyond.rows.withColumn("dependency", F.lit(0.0)), replacing=beyond, n=F.count("*"))]
     for level in reversed(levels):
-        met = union_all([pass_on(settled[-1], (1 + F.col("dependency")) / F.col("paths")), level.rows])
-        gathered = met.groupBy(*key).agg(F.max("paths").alias("paths"), F.sum("sent").alias("sent"))
-        carried = F.when(F.col("node_id") != F.col("source"), F.col("paths") * F.col("sent"))
-        rows = gathered.dropna(subset="paths").select(*key, "paths", F.coalesce(carried, F.lit(0.0)).alias("dependency"))
-        settled.append(save(rows, n=F.count("*")))
-    for level in (*levels, beyond):
-        level.discard()
+        met = _meet(routes, settled[-1], (1 + F.col("dependency")) / paths, level.rows)
+        rows = met.where(paths.isNotNull()).select(*_SEARCH_KEY, paths, dependency)
+        settled.append(save(rows, replacing=level, n=F.count("*")))
     return settled
 
 
+def _meet(routes: Routes, senders: Saved, value: Column, known: DataFrame) -> DataFrame:
+    """Per source and node: the sum of the values ``received``, and its ``paths`` if it is ``known``."""
+    frontier = broadcast_if_few(senders.rows.select(*_SEARCH_KEY, value.alias("received")), senders.figures["n"])
+    return (
+        union_all([routes.send(frontier), known])
+        .groupBy(*_SEARCH_KEY)
+        .agg(F.sum("received").alias("received"), F.max("paths").alias("paths"))
+    )
+
+
 def _extrapolate(dependencies: DataFrame, n_nodes: int, n_sources: int) -> DataFrame:
     components = dependencies.groupBy("source").agg(F.count("*").alias("component_size"))
     size, n_samples = F.max("component_size"), F.count("*")
@@ -123,7 +140,7 @@ def _extrapolate(dependencies: DataFrame, n_nodes: int, n_sources: int) -> DataF
     # A decimal sum does not depend on the order of its terms, so reruns agree.
     mean = F.sum(F.col("dependency").cast("decimal(28, 6)")).cast("double") / n_samples
     return (
-        dependencies.join(sized(components, n_sources), "source")
+        dependencies.join(broadcast_if_few(components, n_sources), "source")
         .groupBy("node_id")
         .agg((scale * mean).alias("betweenness"), (scale * spread).alias("standard_error"))
     )

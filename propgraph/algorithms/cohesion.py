@@ -1,10 +1,13 @@
 """How tightly an undirected graph is knit around each node: triangles and cores."""
 
-from pyspark.sql import DataFrame, Window
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from propgraph.algorithms.arcs import degrees
-from propgraph.algorithms.iteration import along, converge
+from propgraph.algorithms.arcs import along, degrees
+from propgraph.algorithms.iteration import converge
+from propgraph.algorithms.routes import Routes
 from propgraph.operators.joins import skew_join
 from propgraph.workspace import materialize
 
@@ -35,28 +38,50 @@ def core_numbers(nodes: DataFrame, arcs: DataFrame) -> DataFrame:
     """Each node's ``degree`` and ``core_number``.
 
     A node's bound starts at its degree and falls to the h-index of its neighbours' bounds until all
-    stand still (Montresor, De Pellegrini and Miorandi, 2013). Only the neighbours of changed nodes are
-    recomputed, from counts per distinct bound, of which there are at most sqrt(4 * edges).
+    stand still (Montresor, De Pellegrini and Miorandi, 2013). A node keeps only the number of neighbours
+    at each level, and there are at most sqrt(4 * edges) levels. Only nodes whose bound fell send anything.
     """
-    arcs = materialize(arcs)
-    at_least = F.sum("count").over(Window.partitionBy("dst").orderBy(F.desc("bound")))
-
-    def tighten(state: DataFrame, frontier: DataFrame) -> DataFrame:
-        affected = along(arcs, frontier.select("node_id")).select("dst").distinct()
-        h_indexes = (
-            along(skew_join(arcs, affected, "dst", "semi"), state)
-            .groupBy("dst", "bound")
-            .count()
-            .select(F.col("dst").alias("node_id"), F.least("bound", at_least).alias("h_index"))
-            .groupBy("node_id")
-            .agg(F.max("h_index").alias("h_index"))
-        )
-        tightened = F.least("bound", "h_index")
-        return state.join(h_indexes, "node_id", "left").select(
-            "node_id", "degree", tightened.alias("bound"), (tightened < F.col("bound")).alias("changed")
-        )
+    with Routes(arcs) as routes:
+        counted = degrees(routes.arcs)
+        nothing = dict.fromkeys(["level", "n", "previous"], F.lit(0).cast("bigint"))
+        start = counted.toDF("node_id", "bound").withColumns({**nothing, "changed": F.lit(True)})
+        settled = converge(start, partial(_lower_bounds, routes))
+    cores = settled.groupBy("node_id").agg(F.sum("n").alias("degree"), F.max("bound").cast("int").alias("core_number"))
+    return nodes.join(cores, "node_id", "left").fillna(0)
+
+
+def _lower_bounds(routes: Routes, state: DataFrame) -> DataFrame:
+    """One step on rows that say: a node with this ``bound`` has ``n`` neighbours at this ``level``.
 
-    cores = converge(degrees(arcs).withColumn("bound", F.col("degree")), tighten)
-    return nodes.join(cores, "node_id", "left").fillna(0).select(
-        "node_id", "degree", F.col("bound").cast("int").alias("core_number")
+    One row of a node whose bound fell is ``changed``. It moves the node, in the counts of its neighbours,
+    from the ``previous`` level to the new one. Levels above a node's own bound are counted as that bound.
+    """
+    is_own, bound = F.col("is_own"), F.col("bound")
+
+    def entry(level: Column, n: Column) -> Column:
+        return F.struct(level.alias("level"), n.alias("n"))
+
+    kept = F.array(entry(F.least("level", bound), F.col("n")))
+    moved = F.array(entry(F.col("previous"), F.lit(-1)), entry(bound, F.lit(1)))
+    counts = (
+        routes.inbox(state, only=F.col("changed"))
+        .select("node_id", F.when(is_own, bound).alias("own_bound"), F.inline(F.when(is_own, kept).otherwise(moved)))
+        .groupBy("node_id", "level")
+        .agg(F.sum("n").alias("n"), F.max("own_bound").alias("own_bound"))
+    )
+    node = Window.partitionBy("node_id")
+    n_at_least = F.sum("n").over(node.orderBy(F.desc("level")))
+    h_index, previous = F.max("supported").over(node), F.max("own_bound").over(node)
+    is_top_row = F.col("level") == F.max("level").over(node)
+    return (
+        counts.withColumn("supported", F.least("level", n_at_least))
+        .select(
+            "node_id",
+            "level",
+            "n",
+            h_index.alias("bound"),
+            previous.alias("previous"),
+            (is_top_row & (h_index < previous)).alias("changed"),
+        )
+        .where(F.col("changed") | ((F.col("n") != 0) & (F.col("level") > 0)))
     )

@@ -2,35 +2,30 @@
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from propgraph.algorithms.arcs import loops
-from propgraph.algorithms.iteration import along
+from propgraph.algorithms.arcs import along
+from propgraph.algorithms.iteration import repeat
+from propgraph.algorithms.routes import Routes
 from propgraph.operators.frames import union_all
 from propgraph.operators.joins import skew_join
 from propgraph.workspace import materialize, save
 
-_ITERATIONS_PER_WRITE = 5
-
 
 def label_propagation(nodes: DataFrame, arcs: DataFrame, iterations: int = 10) -> DataFrame:
     """Each node's ``community_id`` and ``community_size`` after synchronous majority votes.
 
-    A node takes the commonest community among itself and its neighbours; ties go to the least id.
+    A node takes the commonest community among itself and its neighbours; ties go to the least id. Votes
+    are counted per community first, so a hub's ballots never meet in one task.
     """
-    voters = materialize(arcs.union(loops(nodes)))
-    labels = nodes.withColumn("community_id", F.col("node_id"))
-    for done in range(1, iterations + 1):
-        labels = (
-            along(voters, labels)
-            .groupBy(F.col("dst").alias("node_id"), "community_id")
-            .count()
-            .groupBy("node_id")
-            .agg(F.min(F.struct(-F.col("count"), "community_id"))["community_id"].alias("community_id"))
-        )
-        if done % _ITERATIONS_PER_WRITE == 0 or done == iterations:
-            labels = materialize(labels)
+    winner = F.min(F.struct(-F.col("count"), "community_id"))["community_id"].alias("community_id")
+    with Routes(arcs) as routes:
+
+        def vote(labels: DataFrame) -> DataFrame:
+            return routes.inbox(labels).groupBy("node_id", "community_id").count().groupBy("node_id").agg(winner)
+
+        labels = repeat(nodes.withColumn("community_id", F.col("node_id")), vote, iterations)
     sizes = labels.groupBy("community_id").agg(F.count("*").alias("community_size"))
     return skew_join(labels, sizes, "community_id")
 
@@ -43,79 +38,98 @@ def nested_communities(arcs: DataFrame, min_gain: float = 0.005) -> DataFrame:
     when they gain less than ``min_gain``. Each node has one row per ``level``, from 1 for the finest,
     with ``community_id`` (its least member), ``community_size`` and the level's ``modularity``.
     """
-    graph = save(arcs.select("src", "dst", "weight"), total=F.sum("weight"))
-    total = float(graph.figures["total"] or 1)
-    levels, members, reached = [], None, None
-    for level in count(1):
-        placed, modularity = _move_nodes(graph.rows, total, min_gain, seed=level)
-        if members is None:
-            members = placed
-        elif modularity > reached:
-            lifted = skew_join(members, placed.toDF("label", "above"), "label")
-            members = materialize(lifted.select("node_id", F.col("above").alias("label")))
-        else:
-            break
-        levels.append(members.withColumns({"level": F.lit(level), "modularity": F.lit(modularity)}))
-        if reached is not None and modularity - reached < min_gain:
+    graph = save(arcs.select("src", "dst", "weight"))
+    placed, modularity = _move_nodes(graph.rows, min_gain, seed=1)
+    levels = [(placed, modularity)]
+    while len(levels) == 1 or levels[-1][1] - levels[-2][1] >= min_gain:
+        members, reached = levels[-1]
+        graph = save(_contract(graph.rows, placed), replacing=graph)
+        placed, modularity = _move_nodes(graph.rows, min_gain, seed=len(levels) + 1)
+        if modularity <= reached:
             break
-        reached = modularity
-        ends = skew_join(along(graph.rows, placed), placed.toDF("dst", "dst_label"), "dst")
-        merged = ends.groupBy("label", "dst_label").agg(F.sum("weight")).toDF("src", "dst", "weight")
-        previous, graph = graph, save(merged)
-        previous.discard()
-
-    rows = union_all(levels)
-    names = rows.groupBy("label", "level").agg(F.min("node_id").alias("community_id"), F.count("*").alias("community_size"))
+        lifted = skew_join(members, placed.toDF("label", "above"), "label")
+        levels.append((materialize(lifted.select("node_id", F.col("above").alias("label"))), modularity))
+
+    rows = union_all(
+        members.withColumns({"level": F.lit(level), "modularity": F.lit(modularity)})
+        for level, (members, modularity) in enumerate(levels, start=1)
+    )
+    names = rows.groupBy("label", "level").agg(
+        F.min("node_id").alias("community_id"), F.count("*").alias("community_size")
+    )
     return skew_join(rows, names, ["label", "level"]).select(
         "node_id", "level", "community_id", "community_size", "modularity"
     )
 
 
-def _move_nodes(arcs: DataFrame, total: float, min_gain: float, seed: int) -> tuple[DataFrame, float]:
+def _contract(arcs: DataFrame, placed: DataFrame) -> DataFrame:
+    """The graph of the communities. The weight inside one becomes a loop."""
+    ends = skew_join(along(arcs, placed), placed.toDF("dst", "dst_label"), "dst")
+    return ends.groupBy("label", "dst_label").agg(F.sum("weight")).toDF("src", "dst", "weight")
+
+
+def _move_nodes(arcs: DataFrame, min_gain: float, seed: int) -> tuple[DataFrame, float]:
     """The best partition that simultaneous moves reach, as ``node_id`` and ``label``, and its modularity.
 
-    Each sweep scores the present partition and proposes the next. So that two nodes never just swap
-    places, a sweep orders the communities at random and allows moves in one direction only; the next
-    sweep allows the other.
+    Each sweep scores the present partition and proposes the next.
     """
-    strengths = arcs.groupBy(F.col("src").alias("node_id")).agg(F.sum("weight").alias("strength"))
-    state = materialize(strengths.withColumn("label", F.col("node_id")))
-    best = None
-    for sweep in count():
-        scored = save(_propose_moves(arcs, state, total, (seed, sweep)), modularity=F.sum("modularity"))
-        modularity = round(scored.figures["modularity"] or 0.0, 9)
-        gain = modularity - best[1] if best else min_gain
-        if gain > 0:
-            best, outdone = (scored, modularity), best
-            if outdone:
-                outdone[0].discard()
-        if gain < min_gain:
-            return best[0].rows.select("node_id", "label"), best[1]
-        state = scored.rows.select("node_id", "strength", F.col("proposal").alias("label"))
-
-
-def _propose_moves(arcs: DataFrame, state: DataFrame, total: float, seeds: tuple[int, int]) -> DataFrame:
-    """Each node's state, its part of the ``modularity``, and the community that it proposes to join."""
-    seed, sweep = seeds
-    volumes = state.groupBy("label").agg(F.sum("strength").alias("volume"))
-    situated = skew_join(state, volumes, "label")
-    is_loop = F.col("src") == F.col("dst")
-    ties = (
-        along(arcs.union(loops(state).withColumn("weight", F.lit(0))), situated)
-        .groupBy(F.col("dst").alias("node_id"), F.col("label").alias("option"), "volume")
-        .agg(F.sum("weight").alias("inside"), F.sum(F.when(is_loop, 0).otherwise(F.col("weight"))).alias("tie"))
+    is_loop, weight = F.col("src") == F.col("dst"), F.col("weight")
+    sums = (F.sum(weight).alias("strength"), F.sum(F.when(is_loop, weight)).alias("looped"))
+    nodes = save(
+        arcs.groupBy(F.col("src").alias("node_id")).agg(*sums), total=F.sum("strength"), looped=F.sum("looped")
     )
-    option, label, share = F.col("option"), F.col("label"), F.col("strength") / total
-    is_home = option == label
-    pull = F.col("tie") - share * (F.col("volume") - F.when(is_home, F.col("strength")).otherwise(0))
-    shuffle = F.lit(f"{seed}/{sweep // 2}")
-    is_allowed = is_home | ((F.xxhash64(option, shuffle) < F.xxhash64(label, shuffle)) == (sweep % 2 == 0))
-    return (
-        skew_join(ties, state, "node_id")
-        .where(is_allowed)
-        .groupBy("node_id", "strength", "label")
+    total = float(nodes.figures["total"] or 1)
+    strengths = nodes.rows.drop("looped")
+
+    state = strengths.withColumn("label", F.col("node_id"))
+    best, reached = None, float("-inf")
+    with Routes(skew_join(arcs.where(~is_loop), strengths.toDF("dst", "dst_strength"), "dst")) as routes:
+        for sweep in count():
+            scored = save(_propose_moves(routes, state, total), surplus=F.sum("surplus"))
+            modularity = round(((nodes.figures["looped"] or 0) + (scored.figures["surplus"] or 0)) / total, 9)
+            gain = modularity - reached
+            if gain > 0:
+                if best:
+                    best.discard()
+                best, reached = scored, modularity
+            if gain < min_gain:
+                return best.rows.select("node_id", "label"), reached
+            state = scored.rows.select("node_id", "strength", _next_label(seed, sweep).alias("label"))
+
+
+def _propose_moves(routes: Routes, state: DataFrame, total: float) -> DataFrame:
+    """Each node's state, the community that pulls it most as ``proposal``, and its ``surplus``.
+
+    The surplus is the weight that ties the node to its present community, less what chance would give.
+    """
+    is_own, is_home, strength = F.col("is_own"), F.col("is_home"), F.col("strength")
+    volumes = state.groupBy("label").agg(F.sum(strength).alias("volume"))
+    options = (
+        routes.inbox(skew_join(state, volumes, "label"))
+        .groupBy("node_id", "label")
         .agg(
-            F.max(F.struct(pull, is_home, option))["option"].alias("proposal"),
-            F.sum(F.when(is_home, (F.col("inside") - share * F.col("volume")) / total)).alias("modularity"),
+            F.coalesce(F.sum("weight"), F.lit(0)).alias("tie"),
+            F.max("volume").alias("volume"),
+            F.bool_or(is_own).alias("is_home"),
+            F.max(F.when(is_own, strength).otherwise(F.col("dst_strength"))).alias("strength"),
         )
     )
+    surplus = F.col("tie") - strength / total * F.col("volume")
+    pull = surplus + F.when(is_home, strength / total * strength).otherwise(0)
+    return options.groupBy("node_id").agg(
+        F.max(strength).alias("strength"),
+        F.max(F.when(is_home, F.col("label"))).alias("label"),
+        F.max(F.struct(pull, is_home, "label"))["label"].alias("proposal"),
+        F.sum(F.when(is_home, surplus)).alias("surplus"),
+    )
+
+
+def _next_label(seed: int, sweep: int) -> Column:
+    """The proposal, if this sweep allows the move.
+
+    So that two nodes never just swap places, a sweep orders the communities at random and allows moves in
+    one direction only. The next sweep allows the other.
+    """
+    shuffle = F.lit(f"{seed}/{sweep // 2}")
+    is_falling = F.xxhash64("proposal", shuffle) < F.xxhash64("label", shuffle)
+    return F.when(is_falling == (sweep % 2 == 0), F.col("proposal")).otherwise(F.col("label"))

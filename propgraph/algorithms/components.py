@@ -1,40 +1,39 @@
 """Connected and strongly connected components."""
 
-from itertools import count
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from propgraph.algorithms.arcs import both_ways
-from propgraph.algorithms.iteration import converge, name_groups
+from propgraph.algorithms.arcs import both_ways, name_groups
+from propgraph.algorithms.iteration import converge
+from propgraph.algorithms.routes import Routes
 from propgraph.operators.frames import fan_out, union_all
 from propgraph.operators.joins import skew_join
 from propgraph.workspace import materialize, save
 
+_LEAST_BIGINT = -(2**63)
+_DIRECTIONS = {"upstream": True, "downstream": False}
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node_id``, ``component_id`` and ``component_size`` for the nodes of undirected ``edges``.
 
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): each node joins the neighbour with the
-    least hash, and the groups become the nodes of a smaller graph. The graph shrinks by a constant
-    factor per level whatever its diameter, so the number of levels is logarithmic.
+    Randomised contraction (after Bögeholz, Brand and Todor, 2020): each node joins the neighbour with the
+    least hash, and the groups become the nodes of a smaller graph. Even a long path shrinks by a constant
+    factor per level. A large group has a small hash, so it absorbs all of its neighbours at once.
     """
+    src, dst = F.col("src"), F.col("dst")
+    src_hash, dst_hash = F.xxhash64(src), F.xxhash64(dst)
+    leader = F.min_by(F.when(src_hash < dst_hash, src).otherwise(dst), F.least(src_hash, dst_hash))
+
     levels = []
-    remaining = save(edges.select("src", "dst"))
-    for level in count():
-        src, dst = F.col("src"), F.col("dst")
-        src_hash, dst_hash = F.xxhash64(src, F.lit(level)), F.xxhash64(dst, F.lit(level))
-        leader = F.min_by(F.when(src_hash < dst_hash, src).otherwise(dst), F.least(src_hash, dst_hash))
+    remaining = save(edges.select(src, dst))
+    while not levels or remaining.figures["n"]:
         leaders = materialize(both_ways(remaining.rows).groupBy(src.alias("node_id")).agg(leader.alias("label")))
         levels.append(leaders)
-
         relabelled = skew_join(remaining.rows, leaders.toDF("src", "one"), "src")
         relabelled = skew_join(relabelled, leaders.toDF("dst", "other"), "dst")
         contracted = relabelled.select(F.least("one", "other").alias("src"), F.greatest("one", "other").alias("dst"))
-        previous, remaining = remaining, save(contracted.where(src != dst).distinct(), n=F.count("*"))
-        previous.discard()
-        if not remaining.figures["n"]:
-            break
+        remaining = save(contracted.where(src != dst).distinct(), replacing=remaining, n=F.count("*"))
 
     labels = levels.pop()
     for leaders in reversed(levels):
@@ -52,10 +51,8 @@ def strongly_connected_components(nodes: DataFrame, arcs: DataFrame) -> DataFram
     """
     found = [nodes.select("node_id", F.lit(None).cast("bigint").alias("label"))]
     remaining = save(arcs, n=F.count("*"))
-    for attempt in count():
-        if not remaining.figures["n"]:
-            break
-        pivots = _spread_pivots(remaining.rows, attempt)
+    while remaining.figures["n"]:
+        pivots = _find_pivots(remaining.rows, seed=len(found))
         is_settled = F.col("upstream") == F.col("downstream")
         found.append(pivots.where(is_settled).select("node_id", F.col("upstream").alias("label")))
 
@@ -63,49 +60,57 @@ def strongly_connected_components(nodes: DataFrame, arcs: DataFrame) -> DataFram
         placed = skew_join(remaining.rows, sides.toDF("src", "src_side"), "src")
         placed = skew_join(placed, sides.toDF("dst", "dst_side"), "dst")
         uncut = placed.where(F.col("src_side") == F.col("dst_side")).select("src", "dst")
-        previous, remaining = remaining, save(uncut, n=F.count("*"))
-        previous.discard()
+        remaining = save(uncut, replacing=remaining, n=F.count("*"))
     labels = union_all(found).groupBy("node_id").agg(F.coalesce(F.max("label"), "node_id").alias("label"))
     return name_groups(materialize(labels), "component")
 
 
-def _spread_pivots(arcs: DataFrame, seed: int) -> DataFrame:
+def _find_pivots(arcs: DataFrame, seed: int) -> DataFrame:
     """The ``upstream`` and ``downstream`` pivot of each node that has both incoming and outgoing arcs.
 
-    Well-connected nodes rank first, so that a giant component is settled in one pass. Among the others
-    the order is random, which keeps the number of passes logarithmic on long chains.
+    The best-connected node ranks first, so that a giant component is settled in one pass. The order of
+    the others is random, which keeps the number of passes logarithmic on long chains.
     """
+    node, forward = F.col("node_id"), F.col("forward")
     links = fan_out(
         arcs,
         {"src": "src", "dst": "dst", "forward": F.lit(True)},
         {"src": "dst", "dst": "src", "forward": F.lit(False)},
     )
-    reach = F.least(F.count_if("forward"), F.count_if(~F.col("forward")))
-    on_paths = links.groupBy(F.col("src").alias("node_id")).agg(reach.alias("reach")).where(F.col("reach") > 0)
-    rank = F.shiftrightunsigned(F.xxhash64("node_id", F.lit(seed)), 8) - F.shiftleft(F.floor(F.log2("reach")), 56)
-    start = on_paths.select(
-        "node_id", F.explode(F.lit([True, False])).alias("forward"), rank.alias("rank"), F.col("node_id").alias("pivot")
-    )
-
-    def step(state: DataFrame, frontier: DataFrame) -> DataFrame:
-        # A node also hears from its pivot, so that news skips ahead along long paths.
-        shortcuts = state.select(F.col("pivot").alias("src"), F.col("node_id").alias("dst"), "forward")
-        sent = skew_join(links.union(shortcuts), frontier.withColumnRenamed("node_id", "src"), ["src", "forward"])
-        offers = state.withColumn("changed", F.lit(False)).union(
-            sent.select("dst", "forward", "rank", "pivot", F.lit(True))
-        )
-        return (
-            offers.groupBy("node_id", "forward")
-            .agg(F.min(F.struct("rank", "pivot", "changed")).alias("best"), F.bool_and("changed").alias("is_trimmed"))
-            .where(~F.col("is_trimmed"))
-            .select("node_id", "forward", "best.*")
-        )
-
-    return (
-        converge(start, step)
-        .groupBy("node_id")
-        .agg(
-            F.max(F.when(F.col("forward"), F.col("pivot"))).alias("upstream"),
-            F.max(F.when(~F.col("forward"), F.col("pivot"))).alias("downstream"),
-        )
-    )
+    reach = F.least(F.count_if(forward), F.count_if(~forward)).alias("reach")
+    on_paths = links.groupBy(F.col("src").alias("node_id")).agg(reach).where(F.col("reach") > 0)
+    candidates = save(on_paths, first=F.max_by(node, "reach"))
+    start = candidates.rows.select(node, *(node.alias(side) for side in _DIRECTIONS), F.lit(True).alias("changed"))
+    if candidates.figures["first"] is None:
+        return start.drop("changed")
+
+    def rank(pivot: str) -> Column:
+        # The hash of a bigint is one-to-one, so no two nodes tie.
+        is_first = F.col(pivot) == candidates.figures["first"]
+        return F.when(is_first, _LEAST_BIGINT).otherwise(F.xxhash64(F.lit(seed), pivot))
+
+    best, changed = [], F.lit(False)
+    for side, direction in _DIRECTIONS.items():
+        pivot = F.min_by(side, F.when(F.col("is_own") | (forward == direction), rank(side)))
+        best.append(pivot.alias(side))
+        changed |= pivot != F.max(F.when(F.col("is_own"), F.col(side)))
+
+    def skip_ahead(state: DataFrame) -> DataFrame:
+        """Take over the pivot's own pivot, which doubles the distance that news has travelled."""
+        rows = state
+        for side in _DIRECTIONS:
+            overtaken = state.where(F.col(side) != node).select(node.alias(side), F.col(side).alias("further"))
+            rows = skew_join(rows, overtaken, side, "left").withColumns(
+                {side: F.coalesce("further", side), "changed": F.col("changed") | F.col("further").isNotNull()}
+            )
+            rows = rows.drop("further")
+        return rows
+
+    with Routes(links) as routes:
+
+        def spread(state: DataFrame) -> DataFrame:
+            heard = routes.inbox(state, only=F.col("changed")).groupBy(node).agg(*best, changed.alias("changed"))
+            # Nodes without a row of their own lie on no path.
+            return heard.where(F.col("changed").isNotNull())
+
+        return converge(start, spread, skip_ahead)

@@ -1,42 +1,43 @@
-"""Message passing along arcs, and loops whose state lives in shared storage."""
+"""Loops whose state is written to shared storage every few steps. Only the latest state is kept."""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from propgraph.operators.joins import skew_join
-from propgraph.workspace import save
+from propgraph.workspace import Saved, save
 
-# A frontier's rows are a few numbers wide, so this many take some tens of megabytes.
-BROADCAST_ROWS = 1_000_000
+Step = Callable[[DataFrame], DataFrame]
 
+# Chaining steps saves writes. A longer chain costs more to plan, and to redo when an executor is lost.
+STEPS_PER_WRITE = 4
 
-def along(arcs: DataFrame, state: DataFrame) -> DataFrame:
-    """Each arc with the state of its ``src``; arcs from nodes without a state are left out."""
-    return skew_join(arcs, state.withColumnRenamed("node_id", "src"), "src")
 
+def repeat(start: DataFrame, step: Step, times: int) -> DataFrame:
+    """The stored state after a fixed number of steps. A step must read its state only once."""
+    rows, stored = start, None
+    for done in range(0, times, STEPS_PER_WRITE):
+        stored = save(_chain(rows, step, min(STEPS_PER_WRITE, times - done)), replacing=stored)
+        rows = stored.rows
+    return rows
 
-def sized(rows: DataFrame, n_rows: int) -> DataFrame:
-    """Narrow rows that have been counted, marked for broadcast if they are few."""
-    return F.broadcast(rows) if n_rows <= BROADCAST_ROWS else rows
 
+def converge(start: DataFrame, step: Step, shortcut: Step | None = None) -> DataFrame:
+    """The stored state once a step leaves ``changed`` false on every row.
 
-def converge(start: DataFrame, step: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
-    """Apply ``step(state, frontier)`` until no row of its result has ``changed`` set.
-
-    The frontier holds the rows that the last step changed, and at first all rows. Once it is small it
-    is broadcast, so the long tail of a run does not shuffle the arcs. Only the latest state is kept.
+    A step must read its state only once, and must leave a settled state as it is. ``shortcut`` is applied
+    to each stored state that has not settled, and may read it any number of times.
     """
-    state = save(start.withColumn("changed", F.lit(True)), changed=F.count("*"))
-    while n_changed := state.figures["changed"]:
-        frontier = sized(state.rows.where("changed").drop("changed"), n_changed)
-        previous, state = state, save(step(state.rows.drop("changed"), frontier), changed=F.count_if("changed"))
-        previous.discard()
-    return state.rows.drop("changed")
-
-
-def name_groups(members: DataFrame, name: str) -> DataFrame:
-    """Turn stored rows of ``node_id`` and ``label`` into ``<name>_id``, the least member, and ``<name>_size``."""
-    groups = members.groupBy("label").agg(F.min("node_id").alias(f"{name}_id"), F.count("*").alias(f"{name}_size"))
-    return skew_join(members, groups, "label").drop("label")
+    rows: DataFrame = start
+    stored: Saved | None = None
+    while True:
+        stored = save(_chain(rows, step, STEPS_PER_WRITE), replacing=stored, n_changed=F.count_if("changed"))
+        if not stored.figures["n_changed"]:
+            return stored.rows.drop("changed")
+        rows = shortcut(stored.rows) if shortcut else stored.rows
+
+
+def _chain(state: DataFrame, step: Step, times: int) -> DataFrame:
+    for _ in range(times):
+        state = step(state)
+    return state

@@ -3,28 +3,33 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from propgraph.algorithms.iteration import along, converge, sized
-from propgraph.operators.joins import skew_join, tiled_join
+from propgraph.algorithms.iteration import converge
+from propgraph.algorithms.routes import Routes
+from propgraph.operators.joins import broadcast_if_few, skew_join, tiled_join
 from propgraph.workspace import read_all, save
 
 
-def cheapest_paths(arcs: DataFrame, sources: DataFrame) -> DataFrame:
+def cheapest_paths(routes: Routes, sources: DataFrame) -> DataFrame:
     """The least total ``cost`` from any source to each node reached, and the fewest ``hops`` at that cost.
 
     Arcs have a ``weight`` of at least 0. Each step relaxes the arcs of the nodes that just got cheaper.
     """
-
-    def relax(best: DataFrame, improved: DataFrame) -> DataFrame:
-        offers = along(arcs, improved).select("dst", F.col("cost") + F.col("weight"), F.col("hops") + 1, F.lit(True))
-        return (
-            best.withColumn("changed", F.lit(False))
-            .union(offers)
-            .groupBy("node_id")
-            .agg(F.min(F.struct("cost", "hops", "changed")).alias("best"))
-            .select("node_id", "best.*")
+    is_offer = ~F.col("is_own")
+    # An offer that is only as good as the node's own row loses to it, and so changes nothing.
+    best = F.min(
+        F.struct(
+            (F.col("cost") + F.coalesce("weight", F.lit(0))).alias("cost"),
+            (F.col("hops") + is_offer.cast("int")).alias("hops"),
+            is_offer.alias("changed"),
         )
+    )
+
+    def relax(state: DataFrame) -> DataFrame:
+        offers = routes.inbox(state, only=F.col("changed"))
+        return offers.groupBy("node_id").agg(best.alias("best")).select("node_id", "best.*")
 
-    return converge(sources.select("node_id", F.lit(0).cast("bigint").alias("cost"), F.lit(0).alias("hops")), relax)
+    start = {"cost": F.lit(0).cast("bigint"), "hops": F.lit(0), "changed": F.lit(True)}
+    return converge(sources.select("node_id").withColumns(start), relax)
 
 
 def distances_through_groups(memberships: DataFrame, sources: DataFrame) -> DataFrame:
@@ -36,7 +41,7 @@ def distances_through_groups(memberships: DataFrame, sources: DataFrame) -> Data
     first = sources.select("member", F.lit(0).alias("distance"), F.lit(None).cast("bigint").alias("via"))
     levels = [save(first, n=F.count("*"))]
     while n_members := levels[-1].figures["n"]:
-        frontier = sized(levels[-1].rows.select("member"), n_members)
+        frontier = broadcast_if_few(levels[-1].rows.select("member"), n_members)
         entered = skew_join(memberships, frontier, "member", "semi").groupBy("group").agg(F.min("member").alias("via"))
         reached = skew_join(memberships, entered, "group").select("member", "via")
         # Without direction, a step can lead back only to the last two levels.
@@ -64,6 +69,6 @@ def transitive_closure(arcs: DataFrame) -> DataFrame:
         longer = tiled_join(heads, pairs.rows.withColumnRenamed("src", "middle"), "middle")
         longer = longer.where(F.col("src") != F.col("dst")).select("src", "dst", F.col("hops") + depth)
         shortest = pairs.rows.union(longer).groupBy("src", "dst").agg(F.min("hops").alias("hops"))
-        previous, pairs, depth = pairs, save(shortest, longest=F.max("hops")), 2 * depth
-        previous.discard()
+        pairs = save(shortest, replacing=pairs, longest=F.max("hops"))
+        depth *= 2
     return pairs.rows

@@ -31,36 +31,45 @@ def similar_sets(elements: DataFrame, min_jaccard: float, min_shared: int = 1) -
     candidates, so an element that is in a third of all sets produces no pairs of its own.
     """
     elements = materialize(elements)
+    ranked = _rank_by_rarity(elements)
+    probes = tiled_join(_candidate_pairs(ranked, min_jaccard, min_shared), elements, "set_id")
+    n_shared = F.col("n_shared")
+    return (
+        skew_join(probes, elements.withColumnRenamed("set_id", "other_id"), ["other_id", "element"], "semi")
+        .withColumns({"set_a": F.least("set_id", "other_id"), "set_b": F.greatest("set_id", "other_id")})
+        .groupBy("set_a", "set_b", "sizes")
+        .agg(F.count("*").alias("n_shared"))
+        .select("set_a", "set_b", n_shared, (n_shared / (F.col("sizes") - n_shared)).alias("jaccard"))
+        .where((n_shared >= min_shared) & (F.col("jaccard") >= min_jaccard))
+    )
+
+
+def _rank_by_rarity(elements: DataFrame) -> DataFrame:
+    """Each shared element of a set, with the set's ``size`` and the ``rest``: it and all commoner ones."""
     # An element of a single set counts towards its size but can never be shared.
     frequencies = elements.groupBy("element").agg(F.count("*").alias("frequency")).where(F.col("frequency") > 1)
     ordered = with_position(skew_join(elements, frequencies, "element"), ["set_id", "frequency", "element"], "position")
     sizes = elements.groupBy("set_id").agg(F.count("*").alias("size"))
     ends = ordered.groupBy("set_id").agg(F.max("position").alias("last")).join(sizes, "set_id")
-    ranked = skew_join(ordered, ends, "set_id").withColumn("rest", F.col("last") - F.col("position") + 1)
+    rest = F.col("last") - F.col("position") + 1
+    return skew_join(ordered, ends, "set_id").select("element", "set_id", "size", rest.alias("rest"))
+
+
+def _candidate_pairs(ranked: DataFrame, min_jaccard: float, min_shared: int) -> DataFrame:
+    """The stored pairs of a ``set_id`` and a larger ``other_id`` that share an element early enough."""
 
     def can_reach(rest: Column, needed: Column) -> Column:
         return (rest >= min_shared) & (rest + _SLACK >= needed)
 
-    leading = ranked.where(can_reach(F.col("rest"), min_jaccard * F.col("size")))
-    leading = materialize(leading.select("element", "set_id", "size", "rest"))
-    overlap_share = min_jaccard / (1 + min_jaccard)
-    smaller = leading.where(can_reach(F.col("rest"), 2 * overlap_share * F.col("size")))
-    larger = leading.toDF("element", "other_id", "other_size", "other_rest")
     size, other_size = F.col("size"), F.col("other_size")
-    candidates = (
-        tiled_join(smaller, larger, "element")
+    # Two similar sets share at least this part of the sum of their sizes.
+    overlap_share = min_jaccard / (1 + min_jaccard)
+    leading = materialize(ranked.where(can_reach(F.col("rest"), min_jaccard * size)))
+    smaller = leading.where(can_reach(F.col("rest"), 2 * overlap_share * size))
+    return materialize(
+        tiled_join(smaller, leading.toDF("element", "other_id", "other_size", "other_rest"), "element")
         .where((size < other_size) | ((size == other_size) & (F.col("set_id") < F.col("other_id"))))
         .where(can_reach(F.least("rest", "other_rest"), overlap_share * (size + other_size)))
         .select("set_id", "other_id", (size + other_size).alias("sizes"))
         .distinct()
     )
-
-    probes = tiled_join(candidates, ordered.select("set_id", "element"), "set_id")
-    shared = skew_join(probes, elements.withColumnRenamed("set_id", "other_id"), ["other_id", "element"], "semi")
-    n_shared = F.col("n_shared")
-    return (
-        shared.groupBy(F.least("set_id", "other_id").alias("set_a"), F.greatest("set_id", "other_id").alias("set_b"), "sizes")
-        .agg(F.count("*").alias("n_shared"))
-        .select("set_a", "set_b", n_shared, (n_shared / (F.col("sizes") - n_shared)).alias("jaccard"))
-        .where((n_shared >= min_shared) & (F.col("jaccard") >= min_jaccard))
-    )

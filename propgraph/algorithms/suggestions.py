@@ -104,7 +104,8 @@ def _hub_only_candidates(arcs: DataFrame, nodes: DataFrame, hubs: _Hubs, limit:
     overlaps = (
         tiled_join(by_hub.drop("size"), offering, "hub")
         .where(F.bit_count(shared) >= min_common)
-        .select("mask", "other_mask", F.least("depth", "size").alias("n_offered"), (-hubs.score(shared)).alias("negated"))
+        .withColumns({"n_offered": F.least("depth", "size"), "negated": -hubs.score(shared)})
+        .select("mask", "other_mask", "n_offered", "negated")
         .distinct()
     )
     by_id = with_rank(members.select("mask", "node_id").toDF("other_mask", "dst"), "other_mask", ["dst"], "copy_no")

@@ -9,11 +9,15 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from propgraph.errors import IntegrityError, MalformedRowError, SchemaError
+from propgraph.operators.integrity import by_label
 from propgraph.plans.jobs import JOBS
-from propgraph.plans.movie_graph import export_catalogue, store_catalogue
+from propgraph.plans.movie_graph import export_catalogue, movie_graph_specs, store_catalogue
 from propgraph.session import build_session
+from propgraph.sinks.store import StoreResult, store_graph
 from propgraph.sinks.tables import write_table
+from propgraph.sources.bulk_files import read_export
 from propgraph.sources.tables import Catalogue
+from propgraph.specs import Spec
 from propgraph.streaming.catalogue import GenreDiscovery, LatestRatings
 from propgraph.streaming.credits import DailyChangeCounts, EndpointCheck, PersonDegrees, RelationshipExport
 from propgraph.streaming.job import stream_lines, stream_table
@@ -29,14 +33,17 @@ STREAMS = {
     "genre_nodes": (GenreDiscovery, None),
 }
 
+_TALLY_LINES = 200
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status: 1 if the data is at fault."""
     parser = _parser()
     arguments = parser.parse_args(argv)
     if arguments.command == "list":
+        width = max(map(len, JOBS))
         for name, job in JOBS.items():
-            print(f"{name:31}{inspect.getdoc(job).splitlines()[0]}")
+            print(f"{name:{width}}  {inspect.getdoc(job).splitlines()[0]}")
         return 0
     if arguments.command == "stream" and (arguments.job == "endpoint_check") != bool(arguments.catalogue):
         parser.error("endpoint_check, and no other stream, needs --catalogue")
@@ -57,16 +64,22 @@ def _export(spark: SparkSession, arguments: argparse.Namespace) -> None:
         spark,
         arguments.input,
         arguments.output,
+        specs=_specs(arguments),
         strict=arguments.strict,
         run_id=arguments.run_id,
         folders_per_write=arguments.folders_per_write,
+        verify=arguments.verify,
     )
     print(shlex.join(manifest.importer_arguments()))
 
 
 def _store(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    stored = store_catalogue(Catalogue.from_tsv(spark, arguments.input), arguments.output, strict=arguments.strict)
-    stored.tally.orderBy("kind", "name").show(truncate=False)
+    catalogue = Catalogue.from_tsv(spark, arguments.input)
+    _show_tally(store_catalogue(catalogue, arguments.output, specs=_specs(arguments), strict=arguments.strict))
+
+
+def _import(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    _show_tally(store_graph(read_export(spark, arguments.input), arguments.output, by_label(arguments.prefer)))
 
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -87,19 +100,38 @@ def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
         job.result().show()
 
 
+def _specs(arguments: argparse.Namespace) -> list[Spec]:
+    return movie_graph_specs(
+        titles_where=arguments.titles_where, decode_roles=arguments.decode_roles, extended=arguments.extended
+    )
+
+
+def _show_tally(stored: StoreResult) -> None:
+    stored.tally.orderBy("kind", "name").show(_TALLY_LINES, truncate=False)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="propgraph", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the batch jobs")
 
     export = commands.add_parser("export", help="turn the catalogue files into CSV folders for a bulk importer")
+    _add_catalogue_arguments(export)
     export.add_argument("--run-id", help="names the input, so that a stopped export of it can be resumed")
     export.add_argument("--folders-per-write", type=int, help="write this many folders per pass (default: all)")
+    export.add_argument("--verify", action="store_true", help="count the records in the written files again")
+    export.set_defaults(handler=_export)
+
     store = commands.add_parser("store", help="store the catalogue's graph as Parquet, under an importer's rules")
-    for command, handler in ((export, _export), (store, _store)):
-        command.add_argument("input", help="folder with the four tab-separated catalogue files")
-        command.add_argument("--strict", action="store_true", help="stop at a malformed row, do not quarantine it")
-        command.set_defaults(handler=handler)
+    _add_catalogue_arguments(store)
+    store.set_defaults(handler=_store)
+
+    load = commands.add_parser("import", help="store an exported graph as Parquet, under an importer's rules")
+    load.add_argument("input", help="the folder that an export was written to")
+    load.add_argument(
+        "--prefer", action="append", default=[], metavar="LABELS", help="label text that wins a shared id; repeatable"
+    )
+    load.set_defaults(handler=_import)
 
     run = commands.add_parser("run", help="run a batch job and write its result to OUTPUT/result")
     run.add_argument("job", choices=JOBS, metavar="job", help="a name that the list command shows")
@@ -113,6 +145,14 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch every e.g. '1 minute'")
     stream.set_defaults(handler=_stream)
 
-    for command in (export, store, run, stream):
+    for command in (export, store, load, run, stream):
         command.add_argument("output", help="folder to write below")
     return parser
+
+
+def _add_catalogue_arguments(command: argparse.ArgumentParser) -> None:
+    command.add_argument("input", help="folder with the four tab-separated catalogue files")
+    command.add_argument("--strict", action="store_true", help="stop at a malformed row, do not quarantine it")
+    command.add_argument("--titles-where", metavar="SQL", help="take only the titles that meet this condition")
+    command.add_argument("--decode-roles", action="store_true", help="read role lists as JSON, not as comma lists")
+    command.add_argument("--extended", action="store_true", help="add TitleType, OF_TYPE and KNOWN_FOR")

@@ -1,4 +1,4 @@
-"""Numeric node ids from source keys and names."""
+"""Numeric ids from source keys, names and other numbers."""
 
 import re
 
@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _HASH_MULTIPLIER = 31
+_SIGN_BIT = -(2**63)
 
 
 def prefixed_id(key: Column, prefix: str, offset: int) -> Column:
@@ -16,10 +17,13 @@ def prefixed_id(key: Column, prefix: str, offset: int) -> Column:
     """
     if not prefix.isalpha():
         raise ValueError(f"A key prefix is made of letters, not {prefix!r}")
+    # Nearly every key is the prefix and then digits. Comparisons spot those at a fraction of the cost of
+    # a pattern, and they rule out padding, which is the only malformed text that a cast would accept.
+    is_usual = key.between(f"{prefix}0", f"{prefix}:") & key.substr(-1, 1).between("0", "9")
     mark = re.escape(prefix)
-    well_formed = key.rlike(rf"\A(?:{mark}[+-]?[0-9]++|[+-]?[0-9]*+(?:{mark}[0-9]*+)?)\z")
-    number = F.replace(key, F.lit(prefix)).try_cast("bigint")
-    return F.when(well_formed, F.try_add(number, F.lit(offset)))
+    is_well_formed = key.rlike(rf"\A(?:{mark}[+-]?[0-9]++|[+-]?[0-9]*+(?:{mark}[0-9]*+)?)\z")
+    digits = F.when(is_usual, F.substr(key, F.lit(len(prefix) + 1))).when(is_well_formed, F.replace(key, F.lit(prefix)))
+    return F.try_add(digits.try_cast("bigint"), F.lit(offset))
 
 
 def hash_id(text: Column) -> Column:
@@ -38,6 +42,22 @@ def hash_id(text: Column) -> Column:
     return F.shiftright(F.shiftleft(unsigned, 32), 32)
 
 
+def packed_id(*parts: tuple[Column, int]) -> Column:
+    """One bigint for several integers, each given with the number of bits that it usually fits.
+
+    If all fit, the id is their bits in a row, so it is not negative and no other values share it. If not,
+    it is a negative hash of the values.
+    """
+    if sum(bits for _, bits in parts) > 63:
+        raise ValueError("The parts of an id can have 63 bits in all")
+    packed, fits = F.lit(0).cast("bigint"), F.lit(True)
+    for value, bits in parts:
+        packed = F.shiftleft(packed, bits).bitwiseOR(value)
+        fits &= value.between(0, 2**bits - 1)
+    hashed = F.xxhash64(*(value.cast("bigint") for value, _ in parts))
+    return F.when(fits, packed).otherwise(hashed.bitwiseOR(_SIGN_BIT))
+
+
 def unit_hash(*columns: Column | str, seed: int = 0) -> Column:
     """A number in [0, 1) that looks random but depends only on the values, so retries agree on it."""
     return F.shiftrightunsigned(F.xxhash64(*columns, F.lit(seed)), 11) / float(1 << 53)

@@ -1,6 +1,6 @@
 """List cells: parsing them, flattening them for export, and label sets."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -45,6 +45,11 @@ def parse_json_list(cell: Column) -> Column:
     return F.when(cell.rlike(_JSON_LIST), F.array_compact(F.from_json(cell, "array<string>")))
 
 
+def parse_json_list_or_text(cell: Column) -> Column:
+    """A JSON list's strings, or else the whole cell as the only element; null for a missing cell."""
+    return F.when(~is_missing(cell), F.coalesce(parse_json_list(cell), F.array(cell)))
+
+
 def flatten_list(values: Column) -> Column:
     """One delimited text for a list, without JSON list quoting; empty for a null or empty list."""
     text = F.array_join(values.cast("array<string>"), ARRAY_DELIMITER, "null")
@@ -92,6 +97,6 @@ def occurring(value: Column, choices: Iterable[str]) -> Column:
     return F.array_compact(F.array(*(F.when(F.bool_or(value == one), one) for one in sorted(set(choices)))))
 
 
-def translate(value: Column, mapping: dict[str, str]) -> Column:
+def translate(value: Column, mapping: Mapping[str, str]) -> Column:
     """The entry of a small mapping for the value; null if it has none."""
     return F.try_element_at(F.map_from_arrays(text_array(mapping), text_array(mapping.values())), value)

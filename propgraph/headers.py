@@ -15,7 +15,6 @@ from pyspark.sql.types import ArrayType, StructField
 
 from propgraph.errors import SchemaError
 from propgraph.functions.cells import parse_double, parse_int, parse_long
-from propgraph.functions.csv_fields import quote_field
 from propgraph.functions.lists import flatten_list, split_list
 
 NODE = "node"
@@ -83,7 +82,12 @@ class HeaderCell:
         return cls(field.name, _TYPE_NAMES[element], is_list)
 
     def __str__(self) -> str:
-        return f"{self.name}:{self.type}{'[]' if self.is_list else ''}"
+        return f"{self.name}:{self.full_type}"
+
+    @property
+    def full_type(self) -> str:
+        """The type as it stands in a header, with ``[]`` for a list."""
+        return f"{self.type}[]" if self.is_list else self.type
 
     @property
     def is_key(self) -> bool:
@@ -100,12 +104,15 @@ class HeaderCell:
         """Whether some text is not a value of this cell."""
         return self.type in _PARSERS
 
+    @property
+    def is_free_text(self) -> bool:
+        """Whether a value's text may be empty or hold any character, so that it may need quotes."""
+        return self.is_list or self.type in ("string", "LABEL", "TYPE")
+
     def write(self, value: Column) -> Column:
-        """A value as a CSV field; null for null. Lists are flattened."""
+        """A value as the text of an unquoted field; null for null. Lists are flattened."""
         if self.is_list:
-            return quote_field(flatten_list(F.transform(value, _iso) if self.type == "datetime" else value))
-        if self.type in ("string", "LABEL", "TYPE"):
-            return quote_field(value)
+            return flatten_list(F.transform(value, _iso) if self.type == "datetime" else value)
         return _iso(value) if self.type == "datetime" else value.cast("string")
 
     def read(self, text: Column, *, non_finite: bool = False) -> Column:

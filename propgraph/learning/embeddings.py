@@ -6,8 +6,7 @@ from operator import add
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from propgraph.algorithms.arcs import degrees
-from propgraph.algorithms.iteration import along
+from propgraph.algorithms.arcs import along, degrees
 from propgraph.workspace import materialize
 
 

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from propgraph.algorithms.arcs import along
 from propgraph.algorithms.cohesion import triangle_counts
-from propgraph.algorithms.iteration import along
 from propgraph.algorithms.suggestions import top_common_neighbours
 from propgraph.workspace import materialize, save
 

@@ -36,7 +36,8 @@ def match_persons(persons: DataFrame, links: DataFrame, min_score: float = MIN_S
     """
     name = F.translate(normalize_name(F.col("name")), "".join(_BASE_LETTERS), "".join(_BASE_LETTERS.values()))
     persons = materialize(persons.withColumn("name", name).dropna(subset="name"))
-    blocked = materialize(skew_join(persons.withColumn("name_hash", F.xxhash64("name")), _name_blocks(persons), "name_hash"))
+    hashed = persons.withColumn("name_hash", F.xxhash64("name"))
+    blocked = materialize(skew_join(hashed, _name_blocks(persons), "name_hash"))
     signatures = _collaborator_signatures(links, blocked.select("person_id").distinct())
 
     record = F.struct("person_id", "name", "birth", "death", "signature")

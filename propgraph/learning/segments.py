@@ -23,30 +23,40 @@ def segment_mixes(counts: DataFrame, n_segments: int, seed: int = 0) -> DataFram
     commonest = counts.groupBy("category").count().orderBy(F.desc("count"), "category").take(_OWN_DIMENSIONS)
     if not commonest:
         return counts.select("item_id", F.lit(0).alias("segment"), F.lit(0.0).alias("distance"))
+    mixes = _mix_vectors(counts, [row.category for row in commonest])
+    model = KMeans(k=n_segments, seed=seed, tol=1e-3, predictionCol="segment").fit(mixes)
+    return _with_distances(materialize(model.transform(mixes).select("item_id", "segment", "total")), counts)
+
 
-    dimension = F.array_position(text_array(row.category for row in commonest), F.col("category"))
-    sums = (F.sum(F.when(F.col("dimension") == one, F.col("count")).otherwise(0)) for one in range(len(commonest) + 1))
-    mixes = (
-        counts.withColumn("dimension", dimension)
+def _mix_vectors(counts: DataFrame, categories: list[str]) -> DataFrame:
+    """Each item's ``total`` count, and as ``features`` the shares of the long tail and of the categories."""
+    dimension = F.col("dimension")
+    sums = (F.sum(F.when(dimension == place, F.col("count")).otherwise(0)) for place in range(len(categories) + 1))
+    summed = materialize(
+        counts.withColumn("dimension", F.array_position(text_array(categories), F.col("category")))
         .groupBy("item_id")
         .agg(F.sum("count").alias("total"), F.array(*sums).alias("sums"))
     )
-    mixes = materialize(mixes).withColumn("features", array_to_vector(F.transform("sums", lambda n: n / F.col("total"))))
-    model = KMeans(k=n_segments, seed=seed, tol=1e-3, predictionCol="segment").fit(mixes)
-    assigned = materialize(model.transform(mixes).select("item_id", "segment", "total"))
+    return summed.withColumn("features", array_to_vector(F.transform("sums", lambda n: n / F.col("total"))))
+
 
+def _with_distances(assigned: DataFrame, counts: DataFrame) -> DataFrame:
+    """Distances from sparse rows: |x - m|^2 is |m|^2 plus the sum of x * (x - 2m) over the categories of x."""
+    share, mean = F.col("share"), F.col("mean")
     shares = skew_join(counts, assigned, "item_id").withColumn("share", F.col("count") / F.col("total"))
+    # The two broadcast tables have one row per segment.
     sizes = assigned.groupBy("segment").agg(F.count("*").alias("size"))
-    summed = shares.groupBy("category", "segment").agg(F.sum("share").alias("summed"))
     means = materialize(
-        skew_join(summed, sizes, "segment").select("category", "segment", (F.col("summed") / F.col("size")).alias("mean"))
+        shares.groupBy("category", "segment")
+        .agg(F.sum(share).alias("summed"))
+        .join(F.broadcast(sizes), "segment")
+        .select("category", "segment", (F.col("summed") / F.col("size")).alias("mean"))
     )
-    # |x - m|^2 = |m|^2 + the sum of x * (x - 2m) over the categories that x has.
-    norms = means.groupBy("segment").agg(F.sum(F.col("mean") ** 2).alias("norm"))
-    own_terms = (
+    norms = means.groupBy("segment").agg(F.sum(mean**2).alias("norm"))
+    return (
         skew_join(shares, means, ["category", "segment"])
         .groupBy("item_id", "segment")
-        .agg(F.sum(F.col("share") * (F.col("share") - 2 * F.col("mean"))).alias("own"))
+        .agg(F.sum(share * (share - 2 * mean)).alias("own"))
+        .join(F.broadcast(norms), "segment")
+        .select("item_id", "segment", F.greatest(F.col("norm") + F.col("own"), F.lit(0.0)).alias("distance"))
     )
-    distance = F.greatest(F.col("norm") + F.col("own"), F.lit(0.0))
-    return own_terms.join(F.broadcast(norms), "segment").select("item_id", "segment", distance.alias("distance"))

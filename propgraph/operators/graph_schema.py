@@ -1,12 +1,14 @@
 """Discover what a graph holds: its label combinations, their properties, and what each type connects."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from propgraph.functions.lists import label_text
-from propgraph.headers import NODE, RELATIONSHIP
-from propgraph.model import NODE_COLUMNS, PropertyGraph
-from propgraph.operators.frames import column
+from propgraph.headers import NODE, RELATIONSHIP, HeaderCell
+from propgraph.model import NODE_COLUMNS, RELATIONSHIP_COLUMNS, PropertyGraph, group_by_source, scan_together
+from propgraph.operators.frames import column, local_table, union_all
 from propgraph.operators.joins import skew_join
 
 # Stands in for the labels of an endpoint that is not a node.
@@ -37,6 +39,22 @@ def describe_labels(graph: PropertyGraph) -> DataFrame:
     )
 
 
+def describe_properties(graph: PropertyGraph) -> DataFrame:
+    """Per label text or type, and ``property`` that it uses: the ``header_type`` and ``n_filled`` of ``n_rows``."""
+    scans = [(NODE, label_text(F.col("node_labels")), table.rows, NODE_COLUMNS) for table in graph.node_tables]
+    scans += [
+        (RELATIONSHIP, F.col("rel_type"), scan_together(tables), RELATIONSHIP_COLUMNS)
+        for tables in group_by_source(graph.relationship_tables)
+    ]
+    schema = "kind string, name string, property string, header_type string, n_rows bigint, n_filled bigint"
+    frames = [local_table(graph.spark, [], schema)]
+    for kind, name, rows, key_columns in scans:
+        cells = [HeaderCell.for_property(field) for field in rows.schema if field.name not in key_columns]
+        if cells:
+            frames.append(_count_filled(rows, name, cells).withColumn("kind", F.lit(kind)))
+    return union_all(frames)
+
+
 def describe_relationship_types(graph: PropertyGraph) -> DataFrame:
     """Count relationships by type and by the labels at both ends, pooled over all rows of each node."""
     labels = (
@@ -63,3 +81,16 @@ def with_endpoint_columns(relationships: DataFrame, nodes: DataFrame) -> DataFra
         names = [f"{end}_id" if name == "node_id" else f"{end}_{name}" for name in nodes.columns]
         relationships = skew_join(relationships, nodes.toDF(*names), f"{end}_id", "left")
     return relationships
+
+
+def _count_filled(rows: DataFrame, group: Column, cells: Sequence[HeaderCell]) -> DataFrame:
+    figures = (
+        F.struct(
+            F.lit(cell.name).alias("property"),
+            F.lit(cell.full_type).alias("header_type"),
+            F.count(column(cell.name)).alias("n_filled"),
+        )
+        for cell in cells
+    )
+    counts = rows.groupBy(group.alias("_group")).agg(F.count("*").alias("n_rows"), F.array(*figures).alias("_figures"))
+    return counts.select(F.col("_group").alias("name"), "n_rows", F.inline("_figures")).where(F.col("n_filled") > 0)

@@ -15,17 +15,22 @@ from propgraph.operators.frames import column, fan_out
 from propgraph.operators.joins import flag_known, skew_join
 from propgraph.operators.ordering import repeat_rows
 from propgraph.operators.parsing import Checked
+from propgraph.workspace import materialize
 
 
-def keep_one_node_per_id(nodes: DataFrame, precedence: Sequence[str] = ()) -> DataFrame:
+def by_label(precedence: Sequence[str]) -> Column:
+    """A preference for nodes whose label text comes earlier in ``precedence``; unlisted ones come last."""
+    return F.array_position(text_array(reversed(precedence)), label_text(F.col("node_labels")))
+
+
+def keep_one_node_per_id(nodes: DataFrame, preference: Column | None = None) -> DataFrame:
     """One whole row per ``node_id``, with the number of rows that had the id in ``n_rows``.
 
-    Label texts that come earlier in ``precedence`` win, and then the greatest row, which prefers a
-    value to a null. The choice does not depend on the order of the input.
+    The row with the greatest ``preference`` wins, and then the greatest row, which prefers a value to a
+    null. The choice does not depend on the order of the input.
     """
-    rank = F.array_position(text_array(reversed(precedence)), label_text(F.col("node_labels")))
-    values = [column(name) for name in nodes.columns if name != "node_id"]
-    candidate = F.struct((rank if precedence else F.lit(0)).alias("_rank"), *values)
+    rank = F.lit(0) if preference is None else preference
+    candidate = F.struct(rank.alias("_rank"), *(column(name) for name in nodes.columns if name != "node_id"))
     kept = nodes.groupBy("node_id").agg(F.max(candidate).alias("_kept"), F.count("*").alias("n_rows"))
     return kept.select("node_id", "_kept.*", "n_rows").drop("_rank")
 
@@ -42,13 +47,26 @@ def dropped_duplicates(nodes: DataFrame, kept: DataFrame) -> DataFrame:
     return repeat_rows(variants, "_dropped").drop("copy_no")
 
 
+def absent_endpoints(relationships: DataFrame, node_ids: DataFrame) -> DataFrame:
+    """The distinct ids, in ``id``, that relationships name but that are not among the ``node_ids``."""
+    named = relationships.select(F.explode(F.array("start_id", "end_id")).alias("id"), F.lit(False).alias("is_node"))
+    ids = named.union(node_ids.select("*", F.lit(True))).groupBy("id").agg(F.bool_or("is_node").alias("is_node"))
+    return ids.where(~F.col("is_node")).select("id")
+
+
 def check_endpoints(relationships: DataFrame, node_ids: DataFrame) -> DataFrame:
-    """Add ``missing``: ``start``, ``end``, ``both``, or null if both are among the distinct ``node_ids``."""
-    flagged = flag_known(relationships, "start_id", node_ids, "_has_start")
-    flagged = flag_known(flagged, "end_id", node_ids, "_has_end")
-    has_start, has_end = F.col("_has_start"), F.col("_has_end")
-    missing = F.when(~has_start & ~has_end, "both").when(~has_start, "start").when(~has_end, "end")
-    return flagged.withColumn("missing", missing).drop("_has_start", "_has_end")
+    """Add ``missing``: ``start``, ``end``, ``both``, or null if both are among the ``node_ids``.
+
+    The rows are joined with the absent ids and not with all nodes. Those are usually few enough for Spark
+    to broadcast, and then no relationship is shuffled.
+    """
+    absent = materialize(absent_endpoints(relationships, node_ids))
+    flagged = flag_known(relationships, "start_id", absent, "_lacks_start")
+    flagged = flag_known(flagged, "end_id", absent, "_lacks_end")
+    lacks_start = F.col("_lacks_start") | F.col("start_id").isNull()
+    lacks_end = F.col("_lacks_end") | F.col("end_id").isNull()
+    missing = F.when(lacks_start & lacks_end, "both").when(lacks_start, "start").when(lacks_end, "end")
+    return flagged.withColumn("missing", missing).drop("_lacks_start", "_lacks_end")
 
 
 def between_nodes(relationships: DataFrame, node_ids: DataFrame) -> DataFrame:
@@ -114,9 +132,7 @@ def require_unique(rows: DataFrame, id_column: str) -> None:
 
 def require_endpoints(relationships: DataFrame, node_ids: DataFrame) -> None:
     """Raise if a relationship names an id that is not among the ``node_ids``."""
-    named = relationships.select(F.explode(F.array("start_id", "end_id")).alias("id"), F.lit(False).alias("is_node"))
-    ids = named.union(node_ids.select("*", F.lit(True))).groupBy("id").agg(F.bool_or("is_node").alias("is_node"))
-    for absent in ids.where(~F.col("is_node")).take(1):
+    for absent in absent_endpoints(relationships, node_ids).take(1):
         raise IntegrityError(f"A relationship names the node {absent.id}, which does not exist")
 
 

@@ -1,7 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-No join here forces a broadcast. Spark broadcasts a side only if its size is below
-``spark.sql.autoBroadcastJoinThreshold``, and shuffles otherwise.
+A side is broadcast only if its rows have been counted, or if Spark finds its size below
+``spark.sql.autoBroadcastJoinThreshold``. Otherwise both sides are shuffled.
 """
 
 from collections.abc import Sequence
@@ -14,6 +14,14 @@ from propgraph.session import shuffle_width
 
 TILE_ROWS = 1024
 
+# This many rows of a few numbers each take some tens of megabytes.
+BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_few(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Narrow rows that have been counted, marked for broadcast if they are few."""
+    return F.broadcast(rows) if n_rows <= BROADCAST_ROWS else rows
+
 
 def skew_join(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti equi-join whose hot keys in ``rows`` are split over many tasks.

@@ -12,16 +12,13 @@ from pyspark.sql import functions as F
 from propgraph import files
 from propgraph.errors import MalformedRowError
 from propgraph.functions.cells import is_missing, parse_float, parse_int, parse_text
-from propgraph.operators.frames import column, compute_once
+from propgraph.operators.frames import column, compute_once, local_table
+from propgraph.session import concurrently
 
-# Readers put the name of a row's file in this column, and the quarantine repeats it.
-SOURCE_FILE = "source_file"
-
-REJECTED_SCHEMA = (
-    "table_name string, source_file string, column_name string, cell string, reason string, row string"
-)
+REJECTED_SCHEMA = "table_name string, source_file string, column_name string, cell string, reason string, row string"
 
 T = TypeVar("T")
+R = TypeVar("R")
 
 
 @dataclass(frozen=True)
@@ -53,6 +50,16 @@ class Field:
         """An optional 32-bit decimal."""
         return cls(name, source, parse_float, "bad_float")
 
+    @classmethod
+    def verbatim(cls, name: str, source: str | None = None) -> Field:
+        """A value as it stands, so that empty text and the null marker are ordinary values."""
+        return cls(name, source or name, lambda cell: cell)
+
+    @property
+    def is_checked(self) -> bool:
+        """Whether the field can reject a row."""
+        return bool(self.if_malformed or self.if_missing)
+
     def value(self) -> Column:
         """The typed column, null where the cell is missing or malformed."""
         return self.parse(column(self.source)).alias(self.name)
@@ -77,6 +84,17 @@ class Checked(Generic[T]):
         rejected.write.mode("overwrite").parquet(files.join(output, "quarantine"))
         return self.accepted
 
+    def process(self, action: Callable[[T], R], output: str, *, strict: bool = False) -> R:
+        """Quarantine the rejected rows while ``action`` runs on what was accepted, and return its result.
+
+        In strict mode the action starts only once it is known that nothing was rejected.
+        """
+        if strict:
+            return action(self.quarantine(output, strict=True))
+        spark = self.rejected.sparkSession
+        result, _ = concurrently(spark, lambda: action(self.accepted), lambda: self.quarantine(output))
+        return result
+
 
 def check_cells(raw: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """The raw rows with three more columns.
@@ -84,7 +102,7 @@ def check_cells(raw: DataFrame, fields: Sequence[Field]) -> DataFrame:
     ``typed`` is a struct of the fields' values. ``is_valid`` says whether every cell is acceptable, and
     ``problems`` lists the ``column_name``, ``cell`` and ``reason`` of those that are not.
     """
-    checked = [field for field in fields if field.if_malformed or field.if_missing]
+    checked = [field for field in fields if field.is_checked]
     slots = {field: f"_value_{place}" for place, field in enumerate(checked)}
     parsed = compute_once(raw, {slot: field.value() for field, slot in slots.items()}) if slots else raw
 
@@ -114,21 +132,28 @@ def parse_rows(
     ``table_name``, ``source_file``, the first offending ``column_name`` with its ``cell`` and
     ``reason``, and the whole ``row`` as JSON.
     """
+    kept = list(map(column, keep))
+    if not any(field.is_checked for field in fields):
+        typed = raw.select(*(field.value() for field in fields), *kept)
+        return Checked(typed, local_table(raw.sparkSession, [], REJECTED_SCHEMA))
     rows = check_cells(raw, fields)
-    source_file = F.col(SOURCE_FILE) if SOURCE_FILE in raw.columns else F.lit(None).cast("string")
     rejected = rows.where(~F.col("is_valid")).select(
         F.lit(table_name).alias("table_name"),
-        source_file.alias(SOURCE_FILE),
+        source_file(),
         F.inline(F.slice("problems", 1, 1)),
         whole_row(raw),
     )
-    return Checked(rows.where("is_valid").select("typed.*", *keep), rejected)
+    return Checked(rows.where("is_valid").select("typed.*", *kept), rejected)
+
+
+def source_file() -> Column:
+    """The file that a row was read from; null if there is none, or if the row has been shuffled since."""
+    return F.when(F.input_file_name() != "", F.input_file_name()).alias("source_file")
 
 
 def whole_row(raw: DataFrame) -> Column:
     """All cells of a raw table's row as one JSON text named ``row``."""
-    cells = F.struct(*(column(name) for name in raw.columns if name != SOURCE_FILE))
-    return F.to_json(cells, {"ignoreNullFields": "false"}).alias("row")
+    return F.to_json(F.struct(*map(column, raw.columns)), {"ignoreNullFields": "false"}).alias("row")
 
 
 def with_ids(raw: DataFrame, *keys: Field) -> DataFrame:

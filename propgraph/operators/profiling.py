@@ -12,22 +12,24 @@ from propgraph.operators.frames import column, local_table, union_all
 # From narrowest to widest: each type takes all the cells that the one before it takes.
 _NUMERIC_TYPES = {"int": parse_int, "bigint": parse_long, "double": parse_double}
 
-_COLUMN = ("table_name", "column_name")
-
 
 def infer_types(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The narrowest type that fits each column, with the null marker counted as text and without it."""
     cell = F.col("cell")
     fits = (F.when(parse(cell).isNotNull(), rank) for rank, parse in enumerate(_NUMERIC_TYPES.values()))
-    ranked = _cells(tables).withColumn("rank", F.when(cell != "", F.coalesce(*fits, F.lit(len(_NUMERIC_TYPES)))))
-
-    def widest(rank: Column) -> Column:
-        return F.coalesce(F.get(text_array(_NUMERIC_TYPES), F.max(rank)), F.lit("string"))
-
-    return ranked.groupBy(*_COLUMN).agg(
-        widest(F.col("rank")).alias("inferred_type"),
-        widest(F.when(cell != NULL_MARKER, F.col("rank"))).alias("type_without_marker"),
+    # Spaces, signs, points and digits all sort before the colon, so most text is never matched.
+    numeric_rank = F.when(cell < ":", F.coalesce(*fits))
+    rank = F.when(~is_missing(cell), F.coalesce(numeric_rank, F.lit(len(_NUMERIC_TYPES))))
+    widest = F.coalesce(F.get(text_array(_NUMERIC_TYPES), F.max(rank)), F.lit("string"))
+    types = (
+        _cells(tables)
+        .groupBy("column_no")
+        .agg(
+            F.when(F.bool_or(cell == NULL_MARKER), "string").otherwise(widest).alias("inferred_type"),
+            widest.alias("type_without_marker"),
+        )
     )
+    return _name_columns(types, tables)
 
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -39,8 +41,8 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
         return F.sum(F.when(condition, n_cells).otherwise(0))
 
     top = F.min(F.when(is_present, F.struct((-n_cells).alias("negated"), cell)))
-    frequencies = _cells(tables).groupBy(*_COLUMN, "cell").agg(F.sum(n_cells).alias("n_cells"))
-    return frequencies.groupBy(*_COLUMN).agg(
+    frequencies = _cells(tables).groupBy("column_no", "cell").agg(F.sum(n_cells).alias("n_cells"))
+    profiles = frequencies.groupBy("column_no").agg(
         F.sum(n_cells).alias("n_rows"),
         total(cell.isNull()).alias("n_null"),
         total(cell == "").alias("n_empty"),
@@ -50,17 +52,28 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
         top["cell"].alias("top_value"),
         F.coalesce(-top["negated"], F.lit(0)).alias("top_count"),
     )
+    return _name_columns(profiles, tables)
 
 
 def _cells(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per cell, and one of weight zero per column so that empty tables are described too."""
-    spark = next(iter(tables.values())).sparkSession
-    columns = [(name, column_name, None, 0) for name, table in tables.items() for column_name in table.columns]
-    cells = (
-        table.unpivot([], list(map(column, table.columns)), "column_name", "cell").withColumns(
-            {"table_name": F.lit(name), "n_cells": F.lit(1)}
-        )
-        for name, table in tables.items()
-    )
-    schema = "table_name string, column_name string, cell string, n_cells int"
-    return union_all([local_table(spark, columns, schema), *cells])
+    """One row per cell, and one of weight zero per column so that empty tables are described too.
+
+    Columns are numbered over all tables, because a number is cheaper to group and shuffle than two names.
+    """
+    frames, n_columns = [], 0
+    for table in tables.values():
+        cells = table.select(F.posexplode(F.array(*map(column, table.columns))).alias("place", "cell"))
+        frames.append(cells.select((F.col("place") + n_columns).alias("column_no"), "cell", F.lit(1).alias("n_cells")))
+        n_columns += len(table.columns)
+    blanks = [(column_no, None, 0) for column_no in range(n_columns)]
+    return union_all([*frames, local_table(frames[0].sparkSession, blanks, "column_no int, cell string, n_cells int")])
+
+
+def _name_columns(rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Replace ``column_no`` by ``table_name`` and ``column_name``."""
+    table_names, column_names = zip(*((name, one) for name, table in tables.items() for one in table.columns))
+    return rows.select(
+        F.get(text_array(table_names), "column_no").alias("table_name"),
+        F.get(text_array(column_names), "column_no").alias("column_name"),
+        "*",
+    ).drop("column_no")

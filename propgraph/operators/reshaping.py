@@ -16,14 +16,9 @@ def number_nodes(nodes: DataFrame) -> DataFrame:
     return with_position(nodes.select("node_id").distinct(), ["node_id"], "no")
 
 
-def with_stable_ids(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The key of each row, its ``copy_no`` among the rows with that key, and an ``id`` made of both.
-
-    An id depends on nothing else, so it survives reruns and changes to other rows. It is a 64-bit hash:
-    among n rows two collide with a chance of about n^2 / 2^65, so check the result for uniqueness.
-    """
-    copies = repeat_rows(rows.groupBy(*key).count(), "count")
-    return copies.select(F.xxhash64(*key, "copy_no").alias("id"), *key, "copy_no")
+def number_copies(rows: DataFrame) -> DataFrame:
+    """Add ``copy_no``, which numbers equal rows from 1. They are counted and not sorted, however many."""
+    return repeat_rows(rows.groupBy(*map(column, rows.columns)).agg(F.count("*").alias("_n_copies")), "_n_copies")
 
 
 def merge_parallel(relationships: DataFrame, aggregates: Sequence[Column], list_column: str) -> DataFrame:

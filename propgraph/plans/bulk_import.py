@@ -7,8 +7,9 @@ from propgraph.headers import NODE, RELATIONSHIP, Header
 from propgraph.operators.frames import conform, union_all
 from propgraph.operators.integrity import check_endpoints
 from propgraph.operators.joins import skew_join
+from propgraph.sinks.store import store_graph
 from propgraph.sinks.tables import write_table
-from propgraph.sources.bulk_records import collect_headers, decode_records, read_records
+from propgraph.sources.bulk_records import collect_headers, decode_records, read_all_records, read_records
 from propgraph.sources.tables import read_table
 from propgraph.workspace import materialize, output_folder
 
@@ -63,3 +64,14 @@ def bulk_import_dry_run(spark: SparkSession, data_dir: str, output: str | None =
     ]
     report = union_all(rows.select(*_LOCATION, "reason") for rows in findings)
     return write_table(report, output_folder(spark, "import_dry_run", output), "report")
+
+
+def bulk_import_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Carry out the import: store the delivered graph, and count the rows read, stored and skipped.
+
+    Refused records are quarantined. Of several nodes with one id, the first in load order is stored.
+    """
+    output = output_folder(spark, "imported_graph", output)
+    read = read_all_records(*read_delivery(spark, data_dir))
+    earliest = F.bitwise_not("record_no")
+    return read.process(lambda graph: store_graph(graph, output, earliest), output).tally

@@ -1,22 +1,27 @@
 """What the film catalogue's cells mean, and the typed views of it that several jobs share."""
 
 from collections.abc import Collection
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from propgraph.functions.cells import parse_double, parse_flag, parse_int
-from propgraph.functions.ids import prefixed_id
-from propgraph.functions.lists import parse_list, translate
+from propgraph.functions.ids import hash_id, prefixed_id
+from propgraph.functions.lists import parse_list
 from propgraph.operators.frames import compute_once
 from propgraph.operators.ordering import greatest_per_key
 from propgraph.operators.parsing import Field, with_ids
 from propgraph.sources.tables import Catalogue
+from propgraph.specs import Lookup, NodeSpec, RelationshipSpec, TypeByCell
 
 # The key prefix and id offset of each label. Offsets keep movie and person ids apart.
-MOVIE_KEY = Field.key("movie_id", "tconst", partial(prefixed_id, prefix="tt", offset=100_000_000))
-PERSON_KEY = Field.key("person_id", "nconst", partial(prefixed_id, prefix="nm", offset=200_000_000))
+MOVIE_OFFSET = 100_000_000
+PERSON_OFFSET = 200_000_000
+MOVIE_KEY = Field.key("movie_id", "tconst", partial(prefixed_id, prefix="tt", offset=MOVIE_OFFSET))
+PERSON_KEY = Field.key("person_id", "nconst", partial(prefixed_id, prefix="nm", offset=PERSON_OFFSET))
+GENRE_KEY = Field("genre_id", "genre", hash_id)
 
 # The graph's properties and the raw columns that they come from.
 TITLE_PROPERTIES = (
@@ -32,38 +37,84 @@ PERSON_PROPERTIES = (
     Field.integer("death", "death_year"),
     Field("name", "primary_name"),
 )
+EACH_GENRE = Field("genre", "genres", parse_list)
+ROLES = Field("roles", "characters", parse_list)
 
 # The relationship type of each credit category. Other categories give no relationship.
-TYPE_OF_CATEGORY = {
-    "actor": "ACTED_IN",
-    "actress": "ACTED_IN",
-    "self": "ACTED_IN",
-    "producer": "PRODUCED",
-    "director": "DIRECTED",
-    "composer": "COMPOSED",
-    "editor": "EDITED",
-    "cinematographer": "CINEMATOGRAPHED",
-    "writer": "WRITTEN",
-}
-CREDIT_TYPES = tuple(dict.fromkeys(TYPE_OF_CATEGORY.values()))
+CREDIT_TYPE = TypeByCell(
+    "category",
+    {
+        "actor": "ACTED_IN",
+        "actress": "ACTED_IN",
+        "self": "ACTED_IN",
+        "producer": "PRODUCED",
+        "director": "DIRECTED",
+        "composer": "COMPOSED",
+        "editor": "EDITED",
+        "cinematographer": "CINEMATOGRAPHED",
+        "writer": "WRITTEN",
+    },
+)
+CREDIT_TYPES = CREDIT_TYPE.names
 CAST_TYPES = ("ACTED_IN",)
 CREW_TYPES = tuple(rel_type for rel_type in CREDIT_TYPES if rel_type not in CAST_TYPES)
 
-
-def credit_type() -> Column:
-    """The relationship type of the row's ``category``, or null."""
-    return translate(F.col("category"), TYPE_OF_CATEGORY)
-
-
-def with_credit_type(rows: DataFrame, rel_types: Collection[str] = CREDIT_TYPES) -> DataFrame:
-    """The raw rows whose ``category`` gives one of the types, with it in ``rel_type``."""
-    categories = [category for category, rel_type in TYPE_OF_CATEGORY.items() if rel_type in rel_types]
-    return rows.where(F.col("category").isin(categories)).withColumn("rel_type", credit_type())
+# The movie graph: three node tables, IN_GENRE, and a relationship table for each of the credit types.
+MOVIES = NodeSpec(
+    label="Movie",
+    table="title_basics",
+    key=MOVIE_KEY,
+    properties=TITLE_PROPERTIES,
+    lookups=[Lookup("title_ratings", RATING_PROPERTIES)],
+)
+PERSONS = NodeSpec(label="Person", table="name_basics", key=PERSON_KEY, properties=PERSON_PROPERTIES)
+GENRES = NodeSpec(
+    label="Genre",
+    table="title_basics",
+    for_each=EACH_GENRE,
+    distinct=True,
+    key=GENRE_KEY,
+    properties=[Field.verbatim("name", "genre")],
+)
+IN_GENRE = RelationshipSpec(
+    rel_type="IN_GENRE", table="title_basics", for_each=EACH_GENRE, start=MOVIE_KEY, end=GENRE_KEY
+)
+CREDITS = RelationshipSpec(
+    rel_type=CREDIT_TYPE,
+    table="title_principals",
+    start=PERSON_KEY,
+    end=MOVIE_KEY,
+    properties_by_type={"ACTED_IN": [ROLES]},
+)
+CAST = replace(CREDITS, rel_type=CREDIT_TYPE.only(CAST_TYPES))
+CREW = replace(CREDITS, rel_type=CREDIT_TYPE.only(CREW_TYPES))
+
+# Optional extensions of the graph. In a kind of title the null marker is ordinary text.
+_TYPE_KEY = Field("type_id", "title_type", hash_id)
+_TYPE_NAME = Field("type_name", "title_type", lambda cell: F.nullif(cell, F.lit("")), if_missing="missing_key")
+TITLE_TYPES = NodeSpec(
+    label="TitleType",
+    table="title_basics",
+    where="title_type <> ''",
+    distinct=True,
+    key=_TYPE_KEY,
+    properties=[Field.verbatim("name", "title_type")],
+)
+OF_TYPE = RelationshipSpec(
+    rel_type="OF_TYPE", table="title_basics", start=MOVIE_KEY, end=_TYPE_KEY, properties=[_TYPE_NAME]
+)
+KNOWN_FOR = RelationshipSpec(
+    rel_type="KNOWN_FOR",
+    table="name_basics",
+    for_each=Field("tconst", "known_for_titles", parse_list),
+    start=PERSON_KEY,
+    end=MOVIE_KEY,
+)
 
 
 def as_credits(rows: DataFrame, rel_types: Collection[str] = CREDIT_TYPES) -> DataFrame:
     """The raw rows that give a relationship, with ``rel_type``, ``person_id`` and ``movie_id`` added."""
-    return with_ids(with_credit_type(rows, rel_types), PERSON_KEY, MOVIE_KEY)
+    return with_ids(CREDIT_TYPE.only(rel_types).assign(rows), PERSON_KEY, MOVIE_KEY)
 
 
 def credit_rows(catalogue: Catalogue, rel_types: Collection[str] = CREDIT_TYPES) -> DataFrame:

@@ -1,17 +1,16 @@
 """Apply the credit and rating change feeds, whose changes may arrive late, twice or out of order."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propgraph import files
-from propgraph.model import PropertyGraph
 from propgraph.operators.changes import validity_periods
-from propgraph.operators.frames import conform
 from propgraph.operators.joins import skew_join
 from propgraph.operators.ordering import greatest_per_key, repeat_rows
 from propgraph.operators.parsing import Checked, Field, parse_rows
-from propgraph.plans.catalogue import MOVIE_KEY, as_credits
-from propgraph.plans.movie_graph import declare_credits
+from propgraph.plans.catalogue import CREDITS, MOVIE_KEY, as_credits
 from propgraph.session import concurrently
 from propgraph.sinks.export import export_graph
 from propgraph.sinks.tables import UpsertTable, write_table
@@ -133,7 +132,7 @@ def relationship_delta_export(spark: SparkSession, data_dir: str, output: str |
 
     def export(name: str, more: str, fewer: str) -> None:
         rows = repeat_rows(delta.withColumn("surplus", F.col(more) - F.col(fewer)), "surplus")
-        export_graph(PropertyGraph(relationship_tables=declare_credits(rows)), files.join(output, name))
+        export_graph(replace(CREDITS, properties_by_type={}).declare(rows), files.join(output, name))
 
     concurrently(
         spark,

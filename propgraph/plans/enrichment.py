@@ -4,14 +4,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propgraph.functions.cells import is_missing, normalize_name, parse_int
-from propgraph.functions.ids import hash_id
-from propgraph.functions.lists import ARRAY_DELIMITER, occurring, parse_json_list, parse_list, translate
+from propgraph.functions.ids import packed_id
+from propgraph.functions.lists import ARRAY_DELIMITER, occurring, parse_json_list, text_array, translate
 from propgraph.operators.frames import compute_once
 from propgraph.operators.integrity import require_unique
 from propgraph.operators.joins import skew_join
-from propgraph.operators.parsing import SOURCE_FILE, Field, parse_rows, with_ids
-from propgraph.operators.reshaping import with_stable_ids
-from propgraph.plans.catalogue import CAST_TYPES, MOVIE_KEY, PERSON_KEY, as_credits, credit_rows
+from propgraph.operators.parsing import with_ids
+from propgraph.operators.reshaping import number_copies
+from propgraph.plans.catalogue import (
+    CAST_TYPES,
+    CREDIT_TYPES,
+    KNOWN_FOR,
+    MOVIE_KEY,
+    MOVIE_OFFSET,
+    OF_TYPE,
+    PERSON_KEY,
+    PERSON_OFFSET,
+    as_credits,
+    credit_rows,
+)
+from propgraph.plans.movie_graph import build_part
 from propgraph.sinks.tables import write_table
 from propgraph.sources.tables import Catalogue
 from propgraph.workspace import materialize, output_folder
@@ -30,10 +42,8 @@ LABEL_OF_TYPE = {
 
 def rels_title_type(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Link each movie to the hash id of its kind of title; rows without a key or a kind are quarantined."""
-    kind = Field("type_name", "title_type", lambda cell: F.nullif(cell, F.lit("")), if_missing="missing_key")
-    titles = parse_rows(Catalogue.from_parquet(spark, data_dir)["title_basics"], "title_basics", [MOVIE_KEY, kind])
-    rows = titles.quarantine(output_folder(spark, "rels_title_type", output))
-    return rows.select("movie_id", hash_id(F.col("type_name")).alias("type_id"), "type_name")
+    links = build_part(spark, data_dir, OF_TYPE, output).relationships()
+    return links.select(F.col("start_id").alias("movie_id"), F.col("end_id").alias("type_id"), "type_name")
 
 
 def decode_role_lists(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,16 +61,11 @@ def decode_role_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rels_known_for(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The distinct movies that each person is known for, and whether a credit of any category backs it."""
-    catalogue = Catalogue.from_parquet(spark, data_dir)
-    pieces = catalogue["name_basics"].select(
-        "nconst", F.explode(parse_list(F.col("known_for_titles"))).alias("tconst"), SOURCE_FILE
-    )
-    output = output_folder(spark, "rels_known_for", output)
-    known = parse_rows(pieces, "name_basics", [PERSON_KEY, MOVIE_KEY]).quarantine(output)
-    credited = with_ids(catalogue["title_principals"], PERSON_KEY, MOVIE_KEY)
+    known = build_part(spark, data_dir, KNOWN_FOR, output).relationships()
+    credited = with_ids(Catalogue.from_parquet(spark, data_dir)["title_principals"], PERSON_KEY, MOVIE_KEY)
     return (
-        known.withColumn("is_credit", F.lit(False))
-        .union(credited.select("person_id", "movie_id", F.lit(True)))
+        credited.select("person_id", "movie_id", F.lit(True).alias("is_credit"))
+        .union(known.select("start_id", "end_id", F.lit(False)))
         .groupBy("person_id", "movie_id")
         .agg(F.bool_or("is_credit").alias("credited"), F.bool_and("is_credit").alias("only_credited"))
         .where(~F.col("only_credited"))
@@ -69,9 +74,20 @@ def rels_known_for(spark: SparkSession, data_dir: str, output: str | None = None
 
 
 def stable_relationship_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every credit an id that is unique over all types and the same in every run."""
-    credited = credit_rows(Catalogue.from_parquet(spark, data_dir))
-    numbered = materialize(with_stable_ids(credited, ["rel_type", "person_id", "movie_id"]))
+    """Give every credit an id that is unique over all types and the same in every run.
+
+    An id depends only on the type, the two ends and ``copy_no``, which numbers equal credits. Credits
+    with keys of up to eight digits and up to 64 copies cannot collide, however many there are. The ids
+    of the others are hashes, so the job fails if any id occurs twice.
+    """
+    copies = number_copies(credit_rows(Catalogue.from_parquet(spark, data_dir)))
+    stable_id = packed_id(
+        (F.array_position(text_array(CREDIT_TYPES), F.col("rel_type")), 3),
+        (F.col("person_id") - PERSON_OFFSET, 27),
+        (F.col("movie_id") - MOVIE_OFFSET, 27),
+        (F.col("copy_no") - 1, 6),
+    )
+    numbered = materialize(copies.select(stable_id.alias("id"), "*"))
     require_unique(numbered, "id")
     return numbered.withColumn("copy_no", F.col("copy_no").cast("int"))
 
@@ -117,7 +133,7 @@ def merge_duplicate_persons(spark: SparkSession, data_dir: str, output: str | No
     merged = skew_join(signatures, keepers, list(signature)).where(F.col("person_id") != F.col("kept_id"))
     merged = materialize(merged.select("person_id", "kept_id"))
 
-    principals = compute_once(catalogue["title_principals"].drop(SOURCE_FILE), {"person_id": PERSON_KEY.value()})
+    principals = compute_once(catalogue["title_principals"], {"person_id": PERSON_KEY.value()})
     repointed = skew_join(principals, merged, "person_id", "left").withColumns(
         {
             "merged_from": F.when(F.col("kept_id").isNotNull(), F.col("person_id")),

@@ -4,26 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propgraph.functions.ids import unit_hash
-from propgraph.functions.lists import label_set, label_text, parse_list
+from propgraph.functions.lists import label_set, parse_list
 from propgraph.model import NodeTable, PropertyGraph
 from propgraph.operators.frames import conform, fan_out
 from propgraph.operators.integrity import refuse_unsafe_lists, require_endpoints
 from propgraph.operators.joins import skew_join
 from propgraph.operators.ordering import greatest_per_key
-from propgraph.operators.parsing import Checked, Field, with_ids
-from propgraph.plans.catalogue import (
-    CAST_TYPES,
-    MOVIE_KEY,
-    PERSON_KEY,
-    PERSON_PROPERTIES,
-    TITLE_PROPERTIES,
-    as_credits,
-)
-from propgraph.plans.movie_graph import credit_relationships, declare_credits, declare_nodes
+from propgraph.operators.parsing import Checked, with_ids
+from propgraph.plans.catalogue import CAST, CREDITS, MOVIE_KEY, MOVIES, PERSON_KEY, PERSONS, ROLES, as_credits
 from propgraph.plans.trade_graph import read_trade_graph
 from propgraph.sinks.export import export_graph
-from propgraph.sources.bulk_files import read_export
+from propgraph.sources.bulk_files import label_field, read_export
 from propgraph.sources.tables import SCHEMAS, Catalogue, read_table
+from propgraph.specs import NodeSpec
 from propgraph.workspace import materialize, output_folder
 
 
@@ -33,7 +26,7 @@ def export_nodes_csv(spark: SparkSession, data_dir: str, output: str | None = No
     export_graph(PropertyGraph.from_scans(read_table(spark, data_dir, "trade_nodes")), output)
     written = read_export(spark, output, split_lists=False).nodes()
     return conform(
-        written.withColumn("label_text", label_text(F.col("node_labels"))),
+        written.withColumn("label_text", label_field()),
         "node_id bigint, label_text string, name string, founded int, score double, active boolean, "
         "aliases string, award_years string, notes string",
     ).fillna("", ["aliases", "award_years"])
@@ -67,7 +60,7 @@ def export_round_trip(spark: SparkSession, data_dir: str, output: str | None = N
         refuse_unsafe_lists(read_table(spark, data_dir, name), name) for name in ("trade_nodes", "trade_edges")
     )
     safe = Checked(PropertyGraph.from_scans(nodes.accepted, edges.accepted), nodes.rejected.union(edges.rejected))
-    export_graph(safe.quarantine(output), output)
+    safe.process(lambda graph: export_graph(graph, output), output)
 
     rebuilt = read_export(spark, output)
     starts = rebuilt.relationships().groupBy(F.col("start_id").alias("node_id"))
@@ -79,8 +72,7 @@ def export_round_trip(spark: SparkSession, data_dir: str, output: str | None = N
 def export_acted_in_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export ACTED_IN with each role list flattened to one field, and return the written records."""
     output = output_folder(spark, "cast_export", output)
-    tables = credit_relationships(Catalogue.from_parquet(spark, data_dir), CAST_TYPES).accepted
-    export_graph(PropertyGraph(relationship_tables=tables), output)
+    export_graph(CAST.build(Catalogue.from_parquet(spark, data_dir)).accepted, output)
     written = read_export(spark, output, split_lists=False).relationships()
     return written.select("start_id", "end_id", "roles", "rel_type")
 
@@ -95,7 +87,7 @@ def graph_sample(
     output = output_folder(spark, "graph_sample", output)
     credited = _credits_with_roles(Catalogue.from_parquet(spark, data_dir))
     chosen = credited.where(unit_hash("movie_id", seed=seed) < fraction)
-    export_graph(PropertyGraph(relationship_tables=declare_credits(chosen, cast_properties=["roles"])), output)
+    export_graph(CREDITS.declare(chosen), output)
     return (
         read_export(spark, output)
         .relationships()
@@ -108,17 +100,17 @@ def genre_subgraph(catalogue: Catalogue, genre: str) -> PropertyGraph:
     """The movies of one genre, their credits to listed persons, and those persons, each node once."""
     titles = with_ids(catalogue["title_basics"].where(F.col("genres").contains(genre)), MOVIE_KEY)
     in_genre = titles.where(F.array_contains(parse_list(F.col("genres")), genre))
-    movies = _distinct_nodes(in_genre, "Movie", MOVIE_KEY, TITLE_PROPERTIES)
+    movies = _distinct_nodes(in_genre, MOVIES)
 
     movie_ids = movies.rows.select(F.col("node_id").alias("movie_id"))
     credited = materialize(skew_join(_credits_with_roles(catalogue), movie_ids, "movie_id", "semi"))
     names = with_ids(catalogue["name_basics"], PERSON_KEY)
     involved = skew_join(names, credited.select("person_id").distinct(), "person_id", "semi")
-    persons = _distinct_nodes(involved, "Person", PERSON_KEY, PERSON_PROPERTIES)
+    persons = _distinct_nodes(involved, PERSONS)
 
     person_ids = persons.rows.select(F.col("node_id").alias("person_id"))
     kept = skew_join(credited, person_ids, "person_id", "semi")
-    return PropertyGraph([movies, persons], declare_credits(kept, cast_properties=["roles"]))
+    return PropertyGraph([movies, persons], CREDITS.declare(kept).relationship_tables)
 
 
 def genre_subgraph_export(
@@ -140,11 +132,11 @@ def genre_subgraph_export(
 
 
 def _credits_with_roles(catalogue: Catalogue) -> DataFrame:
-    roles = parse_list(F.col("characters")).alias("roles")
-    return as_credits(catalogue["title_principals"]).select("rel_type", "person_id", "movie_id", roles)
+    return as_credits(catalogue["title_principals"]).select("rel_type", "person_id", "movie_id", ROLES.value())
 
 
-def _distinct_nodes(raw: DataFrame, label: str, key: Field, properties: tuple[Field, ...]) -> NodeTable:
-    """One node per id. A malformed cell gives a null property and does not exclude its node."""
-    rows = greatest_per_key(raw.select(key.name, *(field.value() for field in properties)), [key.name], [])
-    return declare_nodes(materialize(rows), label, key, properties)
+def _distinct_nodes(keyed: DataFrame, spec: NodeSpec) -> NodeTable:
+    """One node per id of raw rows. A malformed cell gives a null property and does not exclude its node."""
+    key, properties = spec.key.name, [field.name for field in spec.properties]
+    rows = greatest_per_key(keyed.select(key, *(field.value() for field in spec.properties)), [key], [])
+    return NodeTable.declare(materialize(rows), id_column=key, labels=[spec.label], properties=properties)

@@ -31,7 +31,10 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         movie_graph.rels_acted_in,
         movie_graph.rels_crew,
         movie_graph.movie_graph_node_scan,
+        movie_graph.movie_graph_relationship_scan,
+        movie_graph.movie_graph_properties,
         movie_graph.id_collision_report,
+        movie_graph.misattached_relationship_report,
         enrichment.rels_title_type,
         enrichment.decode_role_lists,
         enrichment.rels_known_for,
@@ -68,6 +71,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         bulk_import.bulk_read_nodes,
         bulk_import.bulk_read_relationships,
         bulk_import.bulk_import_dry_run,
+        bulk_import.bulk_import_load,
         movie_reports.multi_type_credits,
         movie_reports.person_careers,
         movie_reports.genre_decade_ratings,

@@ -1,135 +1,99 @@
 """The movie graph: three node tables and eight relationship tables built from the film catalogue."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propgraph.functions.cells import is_missing
-from propgraph.functions.ids import hash_id
-from propgraph.functions.lists import parse_list
+from propgraph.functions.lists import parse_json_list_or_text, text_array
 from propgraph.manifest import Manifest
-from propgraph.model import NodeTable, PropertyGraph, RelationshipTable
-from propgraph.operators.frames import union_all
-from propgraph.operators.integrity import repeated_ids
-from propgraph.operators.joins import left_join_many
-from propgraph.operators.parsing import Checked, Field, parse_rows
+from propgraph.model import PropertyGraph
+from propgraph.operators.frames import fan_out
+from propgraph.operators.graph_schema import describe_properties
+from propgraph.operators.integrity import by_label, repeated_ids
+from propgraph.operators.joins import skew_join
 from propgraph.plans.catalogue import (
-    CAST_TYPES,
-    CREDIT_TYPES,
-    CREW_TYPES,
-    MOVIE_KEY,
-    PERSON_KEY,
-    PERSON_PROPERTIES,
-    RATING_PROPERTIES,
-    TITLE_PROPERTIES,
-    genre_pieces,
-    with_credit_type,
+    CAST,
+    CREDITS,
+    CREW,
+    GENRES,
+    IN_GENRE,
+    KNOWN_FOR,
+    MOVIES,
+    OF_TYPE,
+    PERSONS,
+    ROLES,
+    TITLE_TYPES,
 )
 from propgraph.sinks.export import export_graph
 from propgraph.sinks.store import StoreResult, store_graph
 from propgraph.sources.tables import Catalogue
+from propgraph.specs import Spec, build_graph
 from propgraph.workspace import output_folder
 
+NODE_SPECS = (MOVIES, PERSONS, GENRES)
+RELATIONSHIP_SPECS = (IN_GENRE, CREDITS)
+MOVIE_GRAPH = (*NODE_SPECS, *RELATIONSHIP_SPECS)
+
 # Which label keeps an id that nodes of several labels hold, best first.
 LABEL_PRECEDENCE = ("Movie", "Genre", "Person")
 
-_TABLE_COLUMNS = {
+# Graph columns by their names in the plain tables that the jobs return.
+_NODE_COLUMNS = {
     "node_id": "id",
     "endDate": "end_date",
     "isAdult": "is_adult",
     "averageRating": "average_rating",
     "numVotes": "num_votes",
 }
+_CREDIT_COLUMNS = {"edge_id": "id", "start_id": "person_id", "end_id": "movie_id"}
 
 
-def movie_nodes(catalogue: Catalogue) -> Checked[NodeTable]:
-    """A Movie node per title and rating with the same key text, and one per title without a rating."""
-    titles = parse_rows(catalogue["title_basics"], "title_basics", [MOVIE_KEY, *TITLE_PROPERTIES], ["tconst"])
-    ratings = parse_rows(catalogue["title_ratings"], "title_ratings", [MOVIE_KEY, *RATING_PROPERTIES], ["tconst"])
-    rows = left_join_many(titles.accepted, ratings.accepted.drop("movie_id"), "tconst")
-    table = declare_nodes(rows, "Movie", MOVIE_KEY, [*TITLE_PROPERTIES, *RATING_PROPERTIES])
-    return Checked(table, titles.rejected.union(ratings.rejected))
-
-
-def genre_nodes(titles: DataFrame) -> NodeTable:
-    """A Genre node per distinct piece of the ``genres`` cells, with the hash of its name as id."""
-    names = titles.select(genre_pieces()).distinct().withColumn("id", hash_id(F.col("genre")))
-    return NodeTable.declare(names, id_column="id", labels=["Genre"], properties={"name": "genre"})
-
-
-def person_nodes(catalogue: Catalogue) -> Checked[NodeTable]:
-    """A Person node per row of the name table."""
-    names = parse_rows(catalogue["name_basics"], "name_basics", [PERSON_KEY, *PERSON_PROPERTIES])
-    return Checked(declare_nodes(names.accepted, "Person", PERSON_KEY, PERSON_PROPERTIES), names.rejected)
-
-
-def genre_relationships(catalogue: Catalogue) -> Checked[RelationshipTable]:
-    """An IN_GENRE relationship from a movie to each piece of its genre list, repeats included."""
-    listed = catalogue["title_basics"].where(~is_missing(F.col("genres")))
-    titles = parse_rows(listed, "title_basics", [MOVIE_KEY], ["genres"])
-    rows = titles.accepted.select("movie_id", genre_pieces()).withColumn("genre_id", hash_id(F.col("genre")))
-    table = RelationshipTable.declare(rows, start_column="movie_id", end_column="genre_id", rel_type="IN_GENRE")
-    return Checked(table, titles.rejected)
-
-
-def credit_relationships(
-    catalogue: Catalogue, rel_types: Collection[str] = CREDIT_TYPES
-) -> Checked[list[RelationshipTable]]:
-    """One table from persons to movies per credit type. ACTED_IN carries the list of ``roles``."""
-    raw = with_credit_type(catalogue["title_principals"], rel_types)
-    fields = [PERSON_KEY, MOVIE_KEY, Field("roles", "characters", parse_list)]
-    parsed = parse_rows(raw, "title_principals", fields, ["rel_type"])
-    return Checked(declare_credits(parsed.accepted, rel_types, cast_properties=["roles"]), parsed.rejected)
-
-
-def declare_nodes(rows: DataFrame, label: str, key: Field, properties: Sequence[Field]) -> NodeTable:
-    """Parsed rows as a node table."""
-    names = [field.name for field in properties]
-    return NodeTable.declare(rows, id_column=key.name, labels=[label], properties=names)
-
-
-def declare_credits(
-    rows: DataFrame,
-    rel_types: Collection[str] = CREDIT_TYPES,
-    *,
-    properties: Sequence[str] = (),
-    cast_properties: Sequence[str] = (),
-) -> list[RelationshipTable]:
-    """Typed credit rows as one table per type. Each is usable alone, and together they take one scan."""
-    table = RelationshipTable.declare(
-        rows,
-        start_column="person_id",
-        end_column="movie_id",
-        type_column="rel_type",
-        properties=[*properties, *cast_properties],
-    )
-    return [table.of_type(rel_type, None if rel_type in CAST_TYPES else properties) for rel_type in rel_types]
-
+def movie_graph_specs(
+    *, titles_where: str | None = None, decode_roles: bool = False, extended: bool = False
+) -> list[Spec]:
+    """A variant of ``MOVIE_GRAPH``.
 
-def build_movie_graph(catalogue: Catalogue) -> Checked[PropertyGraph]:
-    """The whole graph as the catalogue has it, with its repeated ids and dangling relationships."""
-    nodes, credited = _node_tables(catalogue), credit_relationships(catalogue)
-    # The titles that IN_GENRE rejects are among those that the Movie table rejects.
-    graph = PropertyGraph(nodes.accepted, [genre_relationships(catalogue).accepted, *credited.accepted])
-    return Checked(graph, union_all([nodes.rejected, credited.rejected]))
+    Args:
+        titles_where: a SQL condition that picks the titles, such as ``title_type = 'movie'``. The
+            credits of other titles dangle, so an import or a store skips them.
+        decode_roles: read role lists as JSON, so that a role with a comma or an escape stays whole.
+        extended: add TitleType nodes, and the relationships OF_TYPE and KNOWN_FOR.
+    """
+    roles = replace(ROLES, parse=parse_json_list_or_text) if decode_roles else ROLES
+    specs = [*NODE_SPECS, IN_GENRE, replace(CREDITS, properties_by_type={"ACTED_IN": [roles]})]
+    if extended:
+        specs += [TITLE_TYPES, OF_TYPE, KNOWN_FOR]
+    if titles_where:
+        specs = [spec.restricted(titles_where) if spec.table == MOVIES.table else spec for spec in specs]
+    return specs
 
 
 def export_catalogue(
-    spark: SparkSession, input_folder: str, output: str, *, strict: bool = False, **export_options
+    spark: SparkSession,
+    input_folder: str,
+    output: str,
+    *,
+    specs: Sequence[Spec] = MOVIE_GRAPH,
+    strict: bool = False,
+    **export_options,
 ) -> Manifest:
     """The whole job: turn the four catalogue files into CSV folders for a bulk importer.
 
     Malformed rows go to ``<output>/quarantine``; in strict mode the first one stops the job before an
     earlier export is touched. ``export_options`` are those of ``export_graph``.
     """
-    graph = build_movie_graph(Catalogue.from_tsv(spark, input_folder)).quarantine(output, strict=strict)
-    return export_graph(graph, output, **export_options)
+    built = build_graph(Catalogue.from_tsv(spark, input_folder), specs)
+    return built.process(lambda graph: export_graph(graph, output, **export_options), output, strict=strict)
 
 
-def store_catalogue(catalogue: Catalogue, output: str, *, strict: bool = False) -> StoreResult:
+def store_catalogue(
+    catalogue: Catalogue, output: str, *, specs: Sequence[Spec] = MOVIE_GRAPH, strict: bool = False
+) -> StoreResult:
     """Build the movie graph and store it without duplicate nodes and dangling relationships."""
-    return store_graph(build_movie_graph(catalogue).quarantine(output, strict=strict), output, LABEL_PRECEDENCE)
+    built, preference = build_graph(catalogue, specs), by_label(LABEL_PRECEDENCE)
+    return built.process(lambda graph: store_graph(graph, output, preference), output, strict=strict)
 
 
 def movie_graph_store(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -138,56 +102,66 @@ def movie_graph_store(spark: SparkSession, data_dir: str, output: str | None = N
     return store_catalogue(Catalogue.from_parquet(spark, data_dir), output).tally
 
 
+def build_part(spark: SparkSession, data_dir: str, spec: Spec, output: str | None) -> PropertyGraph:
+    """The graph of one spec over the catalogue, with its rejected rows in ``<output>/quarantine``."""
+    return spec.build(Catalogue.from_parquet(spark, data_dir)).quarantine(output_folder(spark, spec.table, output))
+
+
 def nodes_movie(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Typed Movie nodes with their ratings; rows with a malformed key or number are quarantined."""
-    movies = movie_nodes(Catalogue.from_parquet(spark, data_dir))
-    return _plain_nodes(movies.quarantine(output_folder(spark, "nodes_movie", output)).rows)
+    return _plain_nodes(build_part(spark, data_dir, MOVIES, output).nodes())
 
 
 def nodes_genre(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One Genre node per distinct genre name."""
-    return _plain_nodes(genre_nodes(Catalogue.from_parquet(spark, data_dir)["title_basics"]).rows)
+    """One Genre node per distinct genre name, with the hash of the name as its id."""
+    return _plain_nodes(GENRES.build(Catalogue.from_parquet(spark, data_dir)).accepted.nodes())
 
 
 def nodes_person(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Typed Person nodes; rows with a malformed key or year are quarantined."""
-    persons = person_nodes(Catalogue.from_parquet(spark, data_dir))
-    return _plain_nodes(persons.quarantine(output_folder(spark, "nodes_person", output)).rows)
+    return _plain_nodes(build_part(spark, data_dir, PERSONS, output).nodes())
 
 
 def rels_in_genre(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """IN_GENRE relationships from movies to genres; listed titles with a malformed key are quarantined."""
-    built = genre_relationships(Catalogue.from_parquet(spark, data_dir))
-    table = built.quarantine(output_folder(spark, "rels_in_genre", output))
-    return table.rows.toDF("id", "movie_id", "genre_id", "rel_type")
+    return build_part(spark, data_dir, IN_GENRE, output).relationships().toDF("id", "movie_id", "genre_id", "rel_type")
 
 
 def rels_acted_in(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """ACTED_IN relationships with their roles; cast rows with a malformed key are quarantined."""
-    built = credit_relationships(Catalogue.from_parquet(spark, data_dir), CAST_TYPES)
-    return _plain_credits(built.quarantine(output_folder(spark, "rels_acted_in", output)))
+    return build_part(spark, data_dir, CAST, output).relationships().withColumnsRenamed(_CREDIT_COLUMNS)
 
 
 def rels_crew(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The six crew relationship types; crew rows with a malformed key are quarantined."""
-    built = credit_relationships(Catalogue.from_parquet(spark, data_dir), CREW_TYPES)
-    return _plain_credits(built.quarantine(output_folder(spark, "rels_crew", output)))
+    return build_part(spark, data_dir, CREW, output).relationships().withColumnsRenamed(_CREDIT_COLUMNS)
 
 
 def movie_graph_node_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """All nodes of the movie graph in one table, with null for the properties that a label lacks."""
-    nodes = PropertyGraph(_node_tables(Catalogue.from_parquet(spark, data_dir)).accepted).nodes()
+    nodes = build_graph(Catalogue.from_parquet(spark, data_dir), NODE_SPECS).accepted.nodes()
     labelled = nodes.withColumn("node_labels", F.col("node_labels")[0]).withColumnRenamed("node_labels", "label")
     return _plain_nodes(labelled)
 
 
+def movie_graph_relationship_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All relationships of the movie graph in one table; ``roles`` is null except for ACTED_IN."""
+    graph = build_graph(Catalogue.from_parquet(spark, data_dir), RELATIONSHIP_SPECS).accepted
+    return graph.relationships().select("rel_type", "start_id", "end_id", "roles")
+
+
+def movie_graph_properties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each property of the movie graph with its header type, and how many rows of its label or type fill it."""
+    return describe_properties(build_graph(Catalogue.from_parquet(spark, data_dir), MOVIE_GRAPH).accepted)
+
+
 def id_collision_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The node ids that are not unique over the movie graph.
 
     The problem is a ``collision`` if different things share the id, a ``conflict`` if rows of one thing
     disagree, and otherwise a ``repeat``.
     """
-    nodes = PropertyGraph(_node_tables(Catalogue.from_parquet(spark, data_dir)).accepted).nodes()
+    nodes = build_graph(Catalogue.from_parquet(spark, data_dir), NODE_SPECS).accepted.nodes()
     counts = {"n_movies": "Movie", "n_genres": "Genre", "n_persons": "Person"}
     problem = (
         F.when(F.col("labels_differ") | (F.col("n_genres") > 1), "collision")
@@ -197,16 +171,28 @@ def id_collision_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeated_ids(nodes, counts).select(F.col("node_id").alias("id"), *counts, problem.alias("problem"))
 
 
-def _node_tables(catalogue: Catalogue) -> Checked[list[NodeTable]]:
-    movies, persons = movie_nodes(catalogue), person_nodes(catalogue)
-    tables = [movies.accepted, persons.accepted, genre_nodes(catalogue["title_basics"])]
-    return Checked(tables, movies.rejected.union(persons.rejected))
-
+def misattached_relationship_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids at which an import would silently tie relationships to a node of the wrong label.
 
-def _plain_nodes(nodes: DataFrame) -> DataFrame:
-    return nodes.drop("node_labels").withColumnsRenamed(_TABLE_COLUMNS)
+    All labels share one id space. So if a movie holds the id of a person or a genre, the relationships
+    meant for those do not dangle: they end at the movie.
+    """
+    graph = build_graph(Catalogue.from_parquet(spark, data_dir), MOVIE_GRAPH).accepted
+    winner = F.element_at(text_array(reversed(LABEL_PRECEDENCE)), F.max(by_label(LABEL_PRECEDENCE)).cast("int"))
+    holders = graph.nodes().groupBy(F.col("node_id").alias("id")).agg(winner.alias("stored_label"))
+    is_credit = F.col("rel_type") != IN_GENRE.rel_type
+    ends = fan_out(
+        graph.relationships(),
+        {"id": "start_id", "expected_label": F.when(is_credit, PERSONS.label).otherwise(MOVIES.label)},
+        {"id": "end_id", "expected_label": F.when(is_credit, MOVIES.label).otherwise(GENRES.label)},
+    )
+    counted = ends.groupBy("id", "expected_label").agg(F.count("*").alias("n_relationships"))
+    return (
+        skew_join(counted, holders, "id")
+        .where(F.col("expected_label") != F.col("stored_label"))
+        .select("id", "expected_label", "stored_label", "n_relationships")
+    )
 
 
-def _plain_credits(tables: Sequence[RelationshipTable]) -> DataFrame:
-    names = {"edge_id": "id", "start_id": "person_id", "end_id": "movie_id"}
-    return PropertyGraph(relationship_tables=tables).relationships().withColumnsRenamed(names)
+def _plain_nodes(nodes: DataFrame) -> DataFrame:
+    return nodes.drop("node_labels").withColumnsRenamed(_NODE_COLUMNS)

@@ -115,16 +115,16 @@ def cluster_people_by_genre(spark: SparkSession, data_dir: str, n_segments: int
 
 def node_embeddings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A unit vector for every credited person and movie, exported as the list property ``embedding``."""
-    links = credit_links(Catalogue.from_parquet(spark, data_dir))
-    links = materialize(links)
+    links = materialize(credit_links(Catalogue.from_parquet(spark, data_dir)))
     vectors = embed_nodes(both_ways(links.toDF("src", "dst"))).withColumnRenamed("node_id", "id")
     nodes = fan_out(links, {"label": F.lit("Person"), "id": "person_id"}, {"label": F.lit("Movie"), "id": "movie_id"})
     embedded = materialize(nodes.distinct().join(vectors, "id").select("label", "id", "embedding"))
-    tables = [
-        NodeTable.declare(embedded.where(F.col("label") == label), id_column="id", labels=[label], properties=["embedding"])
-        for label in ("Movie", "Person")
-    ]
-    export_graph(PropertyGraph(tables), output_folder(spark, "embeddings", output))
+
+    def node_table(label: str) -> NodeTable:
+        rows = embedded.where(F.col("label") == label)
+        return NodeTable.declare(rows, id_column="id", labels=[label], properties=["embedding"])
+
+    export_graph(PropertyGraph([node_table("Movie"), node_table("Person")]), output_folder(spark, "embeddings", output))
     return embedded
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from propgraph.operators.frames import fan_out, union_all
 from propgraph.operators.joins import flag_known
-from propgraph.operators.parsing import SOURCE_FILE, check_cells, whole_row
+from propgraph.operators.parsing import check_cells, source_file, whole_row
 from propgraph.operators.profiling import infer_types, profile_columns
 from propgraph.plans.catalogue import (
     MOVIE_KEY,
@@ -50,7 +50,7 @@ def malformed_cell_report(spark: SparkSession, data_dir: str, output: str | None
         .where(~F.col("is_valid"))
         .select(
             F.lit(name).alias("table_name"),
-            SOURCE_FILE,
+            source_file(),
             F.col(fields[0].source).alias("row_key"),
             "problems",
             whole_row(catalogue[name]),

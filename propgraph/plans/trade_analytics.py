@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from propgraph.algorithms import centrality, cohesion, communities, components, paths
 from propgraph.algorithms.arcs import degrees, directed_arcs, undirected_arcs, usable_relationships
+from propgraph.algorithms.routes import Routes
 from propgraph.operators.frames import fan_out
 from propgraph.plans.trade_graph import read_trade_graph
-from propgraph.workspace import materialize
 
 
 def pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,9 +49,9 @@ def cheapest_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     Relationships with a null or negative fee cannot be used.
     """
     priced = usable_relationships(read_trade_graph(spark, data_dir)).where(F.col("fee") >= 0)
-    arcs = materialize(priced.groupBy("src", "dst").agg(F.min("fee").alias("weight")))
-    source = degrees(arcs).orderBy(F.desc("degree"), "node_id").limit(1)
-    return paths.cheapest_paths(arcs, source).withColumnRenamed("cost", "total_fee")
+    with Routes(priced.groupBy("src", "dst").agg(F.min("fee").alias("weight"))) as routes:
+        source = degrees(routes.arcs).orderBy(F.desc("degree"), "node_id").limit(1)
+        return paths.cheapest_paths(routes, source).withColumnRenamed("cost", "total_fee")
 
 
 def ownership_closure(spark: SparkSession, data_dir: str) -> DataFrame:

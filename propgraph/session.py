@@ -7,12 +7,15 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# Adaptive execution splits hot join keys (see operators.joins); Spark has it on by default.
 SETTINGS = {
+    # Adaptive execution splits hot join keys (see operators.joins). Both are Spark's defaults.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.session.timeZone": "UTC",
+    # Loops generate the same code again and again, more of it than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
 }
 

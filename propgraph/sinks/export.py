@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from propgraph import files
@@ -28,18 +28,21 @@ def export_graph(
     *,
     run_id: str | None = None,
     folders_per_write: int | None = None,
+    verify: bool = False,
     on_progress: Callable[[Sequence[FileGroup]], None] | None = None,
 ) -> Manifest:
     """Export a graph to ``<destination>/csv``, one folder per label combination and relationship type.
 
     Any earlier export there is replaced, complete or not. A folder gets its header only after its data
-    is committed, and the manifest appears only after all records have been counted in the files.
+    is committed, and the manifest appears only after every folder is complete.
 
     Args:
         run_id: names the input, for example by its delivery date. If an export with the same id and
             plan was stopped, its finished folders are kept and only the others are written.
         folders_per_write: how many folders one pass over the graph writes. The default, all of them,
             is fastest; fewer lose less work when a run is stopped.
+        verify: read the files again and compare their records with the number written. A resumed
+            export is always verified.
         on_progress: called with the folders of each finished pass.
     """
     spark = graph.spark
@@ -51,20 +54,25 @@ def export_graph(
     if resuming and files.exists(spark, Manifest.path(destination)):
         return Manifest.load(spark, destination)
 
-    pending = [
-        group for group in plan.groups if not (resuming and files.exists(spark, group.header_path(destination)))
-    ]
+    done = [group for group in plan.groups if resuming and files.exists(spark, group.header_path(destination))]
+    pending = [group for group in plan.groups if group not in done]
     size = folders_per_write or max(len(pending), 1)
+    # A graph without folders takes one pass too, which clears an earlier export.
     for start in range(0, max(len(pending), 1), size):
-        groups = pending[start : start + size]
         starts_over = start == 0 and not resuming
-        _write_records(plan.records(groups), destination, replace_all=starts_over)
+        groups = _write_groups(plan, pending[start : start + size], destination, replace_all=starts_over)
         if starts_over and run_id is not None:
             files.publish_text(spark, run_file, run)
         _write_headers(spark, destination, groups)
+        done += groups
         if on_progress:
             on_progress(groups)
-    return _publish_manifest(spark, destination, plan.groups)
+
+    if verify or resuming:
+        done = _recount(spark, destination, done)
+    manifest = Manifest(destination, tuple(sorted(done, key=lambda group: (group.kind != NODE, group.name))))
+    files.publish_text(spark, Manifest.path(destination), manifest.to_json())
+    return manifest
 
 
 def append_batch(graph: PropertyGraph, destination: str, batch: int) -> None:
@@ -91,6 +99,23 @@ def _refuse_foreign_folder(spark: SparkSession, destination: str) -> None:
         raise FileExistsError(f"{root} holds {foreign[0]!r}, which is no part of an export")
 
 
+def _write_groups(
+    plan: RecordPlan, groups: Sequence[FileGroup], destination: str, *, replace_all: bool
+) -> list[FileGroup]:
+    """Write the groups' data in one pass, which also counts the records that the plan has not counted."""
+    records, observation = plan.records(groups), Observation()
+    counters = [
+        F.count_if((F.col("name") == group.folder_name) & (F.col("kind") == group.kind)).alias(str(place))
+        for place, group in enumerate(groups)
+        if group.n_records is None
+    ]
+    if counters:
+        records = records.observe(observation, *counters)
+    _write_records(records, destination, replace_all=replace_all)
+    counts = observation.get if counters else {}
+    return [replace(group, n_records=counts.get(str(place), group.n_records)) for place, group in enumerate(groups)]
+
+
 def _write_records(records: DataFrame, destination: str, *, replace_all: bool) -> None:
     """Write rendered records over the whole data set, or only over the folders that they belong in."""
     (
@@ -110,14 +135,11 @@ def _write_headers(spark: SparkSession, destination: str, groups: Sequence[FileG
     concurrently(spark, *writes)
 
 
-def _publish_manifest(spark: SparkSession, destination: str, planned: Sequence[FileGroup]) -> Manifest:
-    groups = []
-    for group, n_found in zip(planned, count_records(spark, destination, planned)):
+def _recount(spark: SparkSession, destination: str, groups: Sequence[FileGroup]) -> list[FileGroup]:
+    """The groups with the numbers of records in their files, which must be the expected ones."""
+    counted = []
+    for group, n_found in zip(groups, count_records(spark, destination, groups)):
         if group.n_records not in (None, n_found):
-            raise IntegrityError(
-                f"{group.folder(destination)} holds {n_found} records instead of {group.n_records}"
-            )
-        groups.append(replace(group, n_records=n_found))
-    manifest = Manifest(destination, tuple(groups))
-    files.publish_text(spark, Manifest.path(destination), manifest.to_json())
-    return manifest
+            raise IntegrityError(f"{group.folder(destination)} holds {n_found} records instead of {group.n_records}")
+        counted.append(replace(group, n_records=n_found))
+    return counted

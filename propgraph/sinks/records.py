@@ -6,6 +6,7 @@ per folder. Rendering each record as a line of text lets one pass, without a shu
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -14,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from propgraph.errors import SchemaError
+from propgraph.functions.csv_fields import quote_field
 from propgraph.functions.lists import ARRAY_DELIMITER, label_text, translate
 from propgraph.headers import LABEL, NODE, RELATIONSHIP, TYPE, Header, HeaderCell
 from propgraph.manifest import MAX_FILE_GROUPS, FileGroup, folder_names
@@ -24,6 +26,9 @@ from propgraph.session import concurrently
 # A row's label text or type. Property names cannot hold a colon, so this name is free.
 _GROUP = ":group"
 
+# Label texts and types of this form never need quotes.
+_PLAIN_NAME = re.compile(r"[\w|]+")
+
 
 @dataclass(frozen=True)
 class _Share:
@@ -91,15 +96,8 @@ class RecordPlan:
             names = {share.name for share in shares}
             fed = [group for group in groups if group.kind == scan.kind and group.name in names]
             if fed:
-                wanted = F.lit(True) if len(fed) == len(names) else _belongs_to(fed)
-                folder_name = translate(F.col(_GROUP), {group.name: group.folder_name for group in fed})
-                frames.append(
-                    scan.rows.where(wanted).select(
-                        F.lit(scan.kind).alias("kind"),
-                        folder_name.alias("name"),
-                        self._record(scan, fed).alias("record"),
-                    )
-                )
+                rows = scan.rows if len(fed) == len(names) else scan.rows.where(_belongs_to(fed))
+                frames.append(self._render(scan, rows, fed))
         return union_all(frames or [local_table(self._spark, [], "kind string, name string, record string")])
 
     def _properties(self, kind: str) -> list[HeaderCell]:
@@ -122,18 +120,32 @@ class RecordPlan:
             groups.append(FileGroup(kind, name, folder_name, Header.around(kind, cells), n_records))
         return groups
 
-    def _record(self, scan: _Scan, groups: Sequence[FileGroup]) -> Column:
+    def _render(self, scan: _Scan, rows: DataFrame, groups: Sequence[FileGroup]) -> DataFrame:
+        # Properties become text in a step of their own, because quoting looks at a text more than once.
+        texts = rows.withColumns({cell.name: cell.write(column(cell.name)) for cell in scan.properties})
         fields = []
         for cell in Header.around(scan.kind, self._properties(scan.kind)).cells:
             users = [group for group in groups if cell in group.header.cells]
-            if not users:
-                continue
-            field = F.lit("")
-            if cell.is_key or cell in scan.properties:
-                field = F.coalesce(cell.write(column(_GROUP if cell in (LABEL, TYPE) else cell.column)), field)
-            # concat_ws skips nulls, which leaves the field out for groups whose header lacks it.
-            fields.append(field if len(users) == len(groups) else F.when(_belongs_to(users), field))
-        return F.concat_ws(",", *fields)
+            if users:
+                field = _field(cell, scan, groups)
+                # concat_ws skips nulls, which leaves the field out for groups whose header lacks it.
+                fields.append(field if len(users) == len(groups) else F.when(_belongs_to(users), field))
+        return texts.select(
+            F.lit(scan.kind).alias("kind"),
+            translate(F.col(_GROUP), {group.name: group.folder_name for group in groups}).alias("name"),
+            F.concat_ws(",", *fields).alias("record"),
+        )
+
+
+def _field(cell: HeaderCell, scan: _Scan, groups: Sequence[FileGroup]) -> Column:
+    """The CSV field of a cell, never null, for rows whose properties are already text."""
+    if cell in (LABEL, TYPE):
+        are_plain = all(_PLAIN_NAME.fullmatch(group.name) for group in groups)
+        return F.col(_GROUP) if are_plain else quote_field(F.col(_GROUP))
+    if not cell.is_key and cell not in scan.properties:
+        return F.lit("")
+    text = column(cell.column).cast("string")
+    return F.coalesce(quote_field(text) if cell.is_free_text else text, F.lit(""))
 
 
 def _cells(rows: DataFrame, properties: Sequence[str]) -> list[HeaderCell]:

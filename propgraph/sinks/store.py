@@ -6,10 +6,9 @@
     <folder>/relationships/outcome=skipped    with their reason
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propgraph import files
@@ -33,32 +32,24 @@ class StoreResult:
     tally: DataFrame
 
 
-def store_graph(graph: PropertyGraph, folder: str, precedence: Sequence[str] = ()) -> StoreResult:
+def store_graph(graph: PropertyGraph, folder: str, preference: Column | None = None) -> StoreResult:
     """Store one node per id and the relationships between stored nodes, replacing an earlier store.
 
-    ``precedence`` lists the label texts that win a contested id, best first. The written tables are
+    Of several nodes with one id, that with the greatest ``preference`` is stored. The written tables are
     read back and verified: ids are unique, nothing dangles, and every row is either stored or skipped.
     """
-    nodes, relationships = graph.nodes(), graph.relationships()
-    kept = write_table(integrity.keep_one_node_per_id(nodes, precedence), folder, "nodes")
-    node_ids = kept.select("node_id")
-
-    duplicates = integrity.dropped_duplicates(nodes, kept).withColumn("reason", F.lit("duplicate_node"))
-    missing = F.col("missing")
-    # Stored and skipped relationships are partitions of one write, so that the joins run once.
-    judged = integrity.check_endpoints(relationships, node_ids).withColumns(
-        {
-            "reason": F.concat(F.lit("missing_"), missing),
-            "outcome": F.when(missing.isNull(), "stored").otherwise("skipped"),
-        }
-    )
-    skipped_nodes, written = concurrently(
-        graph.spark,
-        lambda: write_table(duplicates, folder, "skipped_nodes"),
-        lambda: write_table(judged.drop("missing"), folder, "relationships", ["outcome", "rel_type"]),
+    spark = graph.spark
+    # Every later step reads these rows, so the graph's own plans run only once.
+    staged = concurrently(spark, lambda: save(graph.nodes()), lambda: save(graph.relationships()))
+    nodes, relationships = (table.rows for table in staged)
+
+    (kept, skipped_nodes), judged = concurrently(
+        spark,
+        lambda: _write_nodes(nodes, folder, preference),
+        lambda: _write_relationships(relationships, nodes.select("node_id"), folder),
     )
-    stored = _stored_graph(kept, written)
-    skipped_relationships = written.where(F.col("outcome") == "skipped").drop("outcome")
+    stored = _stored_graph(kept, judged)
+    skipped_relationships = judged.where(F.col("outcome") == "skipped").drop("outcome")
 
     stages = {
         "n_declared": element_names(*_declared_only(graph)),
@@ -67,11 +58,13 @@ def store_graph(graph: PropertyGraph, folder: str, precedence: Sequence[str] = (
         "n_skipped": element_names(skipped_nodes, skipped_relationships),
     }
     tally, _, _ = concurrently(
-        graph.spark,
+        spark,
         lambda: _reconcile(stages),
         lambda: integrity.require_unique(kept, "node_id"),
-        lambda: integrity.require_endpoints(stored.relationships(), node_ids),
+        lambda: integrity.require_endpoints(stored.relationships(), kept.select("node_id")),
     )
+    for table in staged:
+        table.discard()
     return StoreResult(stored, skipped_nodes, skipped_relationships, tally)
 
 
@@ -86,6 +79,25 @@ def load_graph(spark: SparkSession, folder: str) -> PropertyGraph:
     return _stored_graph(nodes, spark.read.schema(schema).parquet(relationships))
 
 
+def _write_nodes(nodes: DataFrame, folder: str, preference: Column | None) -> tuple[DataFrame, DataFrame]:
+    """The kept and the skipped nodes, as written."""
+    kept = write_table(integrity.keep_one_node_per_id(nodes, preference), folder, "nodes")
+    duplicates = integrity.dropped_duplicates(nodes, kept).withColumn("reason", F.lit("duplicate_node"))
+    return kept, write_table(duplicates, folder, "skipped_nodes")
+
+
+def _write_relationships(relationships: DataFrame, node_ids: DataFrame, folder: str) -> DataFrame:
+    """All relationships as written. Stored and skipped ones are partitions of one write."""
+    missing = F.col("missing")
+    judged = integrity.check_endpoints(relationships, node_ids).withColumns(
+        {
+            "reason": F.concat(F.lit("missing_"), missing),
+            "outcome": F.when(missing.isNull(), "stored").otherwise("skipped"),
+        }
+    )
+    return write_table(judged.drop("missing"), folder, "relationships", ["outcome", "rel_type"])
+
+
 def _stored_graph(nodes: DataFrame, relationships: DataFrame) -> PropertyGraph:
     stored = relationships.where(F.col("outcome") == "stored").drop("outcome", "reason")
     # A partition value of empty text is read back as null.

@@ -2,21 +2,28 @@
 
 import uuid
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from propgraph import files
-from propgraph.functions.lists import label_text
+from propgraph.functions.lists import ARRAY_DELIMITER
 from propgraph.headers import NODE, RELATIONSHIP, Header, HeaderCell
 from propgraph.manifest import HEADER_FILE, FileGroup, Manifest, csv_root
 from propgraph.model import PropertyGraph
 
 
-def read_export(spark: SparkSession, destination: str, *, split_lists: bool = True) -> PropertyGraph:
-    """The graph of a complete export. Without ``split_lists``, list properties stay flattened text."""
-    groups = Manifest.load(spark, destination).groups
+def read_export(
+    spark: SparkSession, destination: str, *, names: Collection[str] | None = None, split_lists: bool = True
+) -> PropertyGraph:
+    """The graph of a complete export.
+
+    Args:
+        names: the label texts and types whose folders to read; by default all.
+        split_lists: if false, list properties stay flattened text.
+    """
+    groups = [group for group in Manifest.load(spark, destination).groups if names is None or group.name in names]
     locations = [(group.header_path(destination), group.folder(destination)) for group in groups]
     return read_file_groups(spark, locations, split_lists=split_lists)
 
@@ -56,6 +63,11 @@ def read_file_groups(
     return PropertyGraph(node_tables, relationship_tables)
 
 
+def label_field() -> Column:
+    """The text that stood in the ``:LABEL`` field of a node that was read from a file."""
+    return F.coalesce(F.array_join("node_labels", ARRAY_DELIMITER), F.lit(""))
+
+
 def audit_export(spark: SparkSession, destination: str) -> DataFrame:
     """What an importer would find at a destination, counted from the files and not from the manifest.
 
@@ -63,7 +75,7 @@ def audit_export(spark: SparkSession, destination: str) -> DataFrame:
     distinct node ids or pairs of start and end.
     """
     graph = read_file_groups(spark, find_file_groups(spark, destination))
-    nodes = graph.nodes().select(F.lit(NODE), label_text(F.col("node_labels")), "node_id", "node_id")
+    nodes = graph.nodes().select(F.lit(NODE), label_field(), "node_id", "node_id")
     relationships = graph.relationships().select(F.lit(RELATIONSHIP), "rel_type", "start_id", "end_id")
     return (
         nodes.union(relationships)

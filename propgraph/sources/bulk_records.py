@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from propgraph.errors import SchemaError
 from propgraph.functions.csv_fields import split_record
-from propgraph.headers import NODE, RELATIONSHIP, REQUIRED_CELLS, Header, HeaderCell
+from propgraph.headers import END_ID, ID, NODE, RELATIONSHIP, REQUIRED_CELLS, START_ID, Header
 from propgraph.manifest import MAX_FILE_GROUPS
 from propgraph.model import PropertyGraph
-from propgraph.operators.frames import compute_once
+from propgraph.operators.frames import compute_once, union_all
 from propgraph.operators.parsing import Checked
 
 _REQUIRED = {cell for cells in REQUIRED_CELLS.values() for cell in cells}
@@ -76,8 +76,10 @@ def read_records(records: DataFrame, headers: Mapping[str, Header], kind: str) -
     decoded = decode_records(records.where(F.col("folder").isin(list(own))), own)
 
     typed, reason = F.col("typed"), F.col("reason")
+    # A record can fit its header and still be unusable, because the header lacks a required cell.
     for cell in required:
-        reason = F.coalesce(reason, F.when(typed[cell.column].isNull(), "bad_value"))
+        lack = "missing_node" if cell == END_ID else "bad_value"
+        reason = F.coalesce(reason, F.when(typed[cell.column].isNull(), lack))
     properties = [cell for header in own.values() for cell in header.cells if not cell.is_key]
     names = dict.fromkeys(cell.column for cell in Header.around(kind, properties).cells)
     rows = decoded.where(reason.isNull()).select("record_no", *(typed[name].alias(name) for name in names))
@@ -85,6 +87,15 @@ def read_records(records: DataFrame, headers: Mapping[str, Header], kind: str) -
     return Checked(graph, decoded.where(reason.isNotNull()).select(*records.columns, reason.alias("reason")))
 
 
+def read_all_records(records: DataFrame, headers: Mapping[str, Header]) -> Checked[PropertyGraph]:
+    """The whole graph of a delivery. Records of a folder without a usable header are rejected too."""
+    nodes, relationships = (read_records(records, headers, kind) for kind in (NODE, RELATIONSHIP))
+    usable = [name for name, header in headers.items() if ID in header.cells or START_ID in header.cells]
+    strays = records.where(~F.col("folder").isin(usable)).withColumn("reason", F.lit("no_header"))
+    graph = PropertyGraph(nodes.accepted.node_tables, relationships.accepted.relationship_tables)
+    return Checked(graph, union_all([nodes.rejected, relationships.rejected, strays]))
+
+
 def _by_folder(numbers: Mapping[str, int]) -> Column:
     """The number given for the row's folder, as one set lookup per distinct number."""
     folders = defaultdict(list)

@@ -9,7 +9,6 @@ from pyspark.sql.types import StringType, StructField, StructType
 from propgraph.errors import SchemaError
 from propgraph.functions.cells import NULL_MARKER, parse_text
 from propgraph.operators.frames import column, compute_once
-from propgraph.operators.parsing import SOURCE_FILE
 
 # Cells cannot hold tabs, so nothing is quoted. With quoting on, a title that opens with a quote would
 # swallow the rest of its line.
@@ -20,8 +19,8 @@ def read_tsv(spark: SparkSession, path: str, columns: Mapping[str, str]) -> Data
     """Read the declared columns of a tab-separated file, or a folder of them, as raw text.
 
     ``columns`` maps each result column to its name in the header row. Files may order their columns as
-    they like and have more, but all files under ``path`` must agree. The result also has
-    ``source_file``. Only one line is read ahead; there is no inference pass.
+    they like and have more, but all files under ``path`` must agree. Only one line is read ahead; there
+    is no inference pass.
     """
     first_lines = spark.read.text(path).where(F.col("value") != "").take(1)
     header = first_lines[0].value.split("\t") if first_lines else list(columns.values())
@@ -30,10 +29,7 @@ def read_tsv(spark: SparkSession, path: str, columns: Mapping[str, str]) -> Data
         raise SchemaError(f"{path} lacks the columns {absent}; its header has {header}")
     schema = StructType([StructField(name, StringType()) for name in header])
     raw = spark.read.options(**TSV_OPTIONS, enforceSchema="false").schema(schema).csv(path)
-    return raw.select(
-        *(column(source).alias(name) for name, source in columns.items()),
-        F.col("_metadata.file_path").alias(SOURCE_FILE),
-    )
+    return raw.select(*(column(source).alias(name) for name, source in columns.items()))
 
 
 def read_tsv_inferred(spark: SparkSession, path: str) -> DataFrame:

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from propgraph import files
-from propgraph.operators.parsing import SOURCE_FILE
 from propgraph.sources.delimited import read_tsv
 
 # The film catalogue as it is delivered: the file of each table.
@@ -81,7 +79,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(files.join(data_dir, f"{name}.parquet"))
 
 
-class Catalogue:
+class Catalogue(Mapping[str, DataFrame]):
     """The four raw tables of the film catalogue by name. A table is opened when it is first used."""
 
     def __init__(self, open_table: Callable[[str], DataFrame]):
@@ -90,6 +88,12 @@ class Catalogue:
     def __getitem__(self, name: str) -> DataFrame:
         return self._open_table(name)
 
+    def __iter__(self) -> Iterator[str]:
+        return iter(CATALOGUE_FILES)
+
+    def __len__(self) -> int:
+        return len(CATALOGUE_FILES)
+
     @classmethod
     def from_tsv(cls, spark: SparkSession, folder: str) -> Catalogue:
         """The catalogue in its delivered form; each name may also be a folder of files."""
@@ -98,4 +102,4 @@ class Catalogue:
     @classmethod
     def from_parquet(cls, spark: SparkSession, data_dir: str) -> Catalogue:
         """The catalogue as Parquet tables that hold the files' cells unchanged."""
-        return cls(lambda name: read_table(spark, data_dir, name).withColumn(SOURCE_FILE, F.col("_metadata.file_path")))
+        return cls(lambda name: read_table(spark, data_dir, name))

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from propgraph import files
 from propgraph.operators.parsing import REJECTED_SCHEMA
+from propgraph.plans.catalogue import GENRES
 from propgraph.plans.change_feeds import parse_rating_changes, rating_table
 from propgraph.plans.deliveries import TITLE_COLUMNS
-from propgraph.plans.movie_graph import genre_nodes
 from propgraph.session import concurrently
 from propgraph.sinks.tables import BatchTable
 from propgraph.sources.delimited import split_lines
@@ -44,7 +44,8 @@ class GenreDiscovery(StreamJob):
         self.genres = BatchTable(spark, files.join(output, "genres"), "id bigint, name string")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        named = genre_nodes(split_lines(rows, TITLE_COLUMNS)).rows.withColumnRenamed("node_id", "id")
+        graph = GENRES.build({GENRES.table: split_lines(rows, TITLE_COLUMNS)}).accepted
+        named = graph.nodes().withColumnRenamed("node_id", "id")
         self.genres.merge(named.join(self.genres.read(before=batch), "name", "anti"), batch)
 
     def result(self) -> DataFrame:

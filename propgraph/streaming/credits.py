@@ -1,24 +1,16 @@
 """Jobs on the stream of credit changes."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propgraph import files
-from propgraph.model import PropertyGraph
 from propgraph.operators.frames import compute_once, conform
 from propgraph.operators.joins import flag_known
-from propgraph.operators.parsing import REJECTED_SCHEMA, parse_rows
-from propgraph.plans.catalogue import (
-    MOVIE_KEY,
-    PERSON_KEY,
-    as_credits,
-    credit_type,
-    movie_ids,
-    person_ids,
-    with_credit_type,
-)
+from propgraph.operators.parsing import REJECTED_SCHEMA, Field
+from propgraph.plans.catalogue import CREDIT_TYPE, CREDITS, MOVIE_KEY, PERSON_KEY, as_credits, movie_ids, person_ids
 from propgraph.plans.change_feeds import credit_table
-from propgraph.plans.movie_graph import declare_credits
 from propgraph.session import concurrently
 from propgraph.sinks.export import append_batch
 from propgraph.sinks.tables import BatchTable, CounterTable
@@ -30,6 +22,14 @@ from propgraph.workspace import save
 _SECONDS_PER_DAY = 86_400
 _LATE_AFTER_MICROS = 3_600_000_000
 
+# A change maps to a relationship as a credit does, with the facts of the change as its properties.
+_CHANGES = replace(
+    CREDITS,
+    table="credit_changes",
+    properties=[Field.verbatim(name) for name in ("change_id", "is_delete", "changed_at")],
+    properties_by_type={},
+)
+
 
 def _journal(spark: SparkSession, output: str) -> ChangeJournal:
     return ChangeJournal(spark, files.join(output, "journal"), SCHEMAS["credit_changes"])
@@ -41,21 +41,17 @@ class RelationshipExport(StreamJob):
     Changes of a known category whose keys give no ids go to the table ``quarantine``.
     """
 
-    _PROPERTIES = ("change_id", "is_delete", "changed_at")
-
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
         self.journal = _journal(spark, output)
         self.quarantine = BatchTable(spark, files.join(output, "quarantine"), REJECTED_SCHEMA)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        changes = with_credit_type(self.journal.admit(rows, batch))
-        parsed = parse_rows(changes, "credit_changes", [PERSON_KEY, MOVIE_KEY], ["rel_type", *self._PROPERTIES])
-        graph = PropertyGraph(relationship_tables=declare_credits(parsed.accepted, properties=self._PROPERTIES))
+        built = _CHANGES.build({_CHANGES.table: self.journal.admit(rows, batch)})
         concurrently(
             self.spark,
-            lambda: append_batch(graph, self.output, batch),
-            lambda: self.quarantine.merge(parsed.rejected, batch),
+            lambda: append_batch(built.accepted, self.output, batch),
+            lambda: self.quarantine.merge(built.rejected, batch),
         )
 
     def result(self) -> DataFrame:
@@ -85,7 +81,7 @@ class DailyChangeCounts(StreamJob):
         delay = F.unix_micros("arrived_at") - F.unix_micros("changed_at")
         increments = self.journal.admit(rows, batch).select(
             day.alias("change_day"),
-            F.coalesce(credit_type(), F.lit("OTHER")).alias("rel_type"),
+            F.coalesce(CREDIT_TYPE.value(), F.lit("OTHER")).alias("rel_type"),
             (~F.col("is_delete")).cast("int").alias("n_upserts"),
             F.col("is_delete").cast("int").alias("n_deletes"),
             (delay > _LATE_AFTER_MICROS).cast("int").alias("n_late"),

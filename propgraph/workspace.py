@@ -50,8 +50,11 @@ class Saved:
         _remove_scratch(self.rows.sparkSession, self.path)
 
 
-def save(rows: DataFrame, **figures: Column) -> Saved:
-    """Write rows to a scratch table and compute the aggregates in ``figures`` in the same pass."""
+def save(rows: DataFrame, *, replacing: Saved | None = None, **figures: Column) -> Saved:
+    """Write rows to a scratch table and compute the aggregates in ``figures`` in the same pass.
+
+    The table in ``replacing``, such as the previous state of a loop, is discarded after the write.
+    """
     spark = rows.sparkSession
     path = output_folder(spark, "scratch")
     observation = Observation()
@@ -59,6 +62,8 @@ def save(rows: DataFrame, **figures: Column) -> Saved:
         rows = rows.observe(observation, *(figure.alias(name) for name, figure in figures.items()))
     rows.write.parquet(path)
     _scratch_tables.add(path)
+    if replacing:
+        replacing.discard()
     return Saved(spark.read.schema(rows.schema).parquet(path), observation.get if figures else {}, path)
 
 

@@ -1,13 +1,16 @@
 """One Spark session and the data sets that all tests share."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from propgraph import build_session
 from tests import awkward_tables
-from tests.support import write_tables
+from tests.support import Collected, write_tables
+
+CONCURRENT_JOBS = 6
 
 
 @pytest.fixture(scope="session")
@@ -18,7 +21,10 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.maxMetadataStringLength": "1000",
             "spark.driver.memory": "4g",
+            # Short queries finish before the JVM's optimizing compiler pays off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.ui.showConsoleProgress": "false",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         },
     )
@@ -44,3 +50,34 @@ def awkward_data(spark, tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_data(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="module")
+def job_runs(spark, request):
+    """Run the ``job`` of each selected test of the module on its ``data``, several at a time.
+
+    On small tables a job keeps only one core busy, so this saves most of the suite's time.
+    """
+
+    def run(job, data_dir):
+        return Collected(job(spark, data_dir))
+
+    runs = {}
+    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+        for test in request.session.items:
+            if test.module is request.module and "result" in test.fixturenames:
+                job, data = test.callspec.params["job"], test.callspec.params["data"]
+                if (job, data) not in runs:
+                    runs[job, data] = pool.submit(run, job, request.getfixturevalue(data))
+    return runs
+
+
+@pytest.fixture
+def result(job_runs, job, data):
+    """What the test's ``job`` returns for the data set that the parameter ``data`` names."""
+    return job_runs[job, data].result()
+
+
+@pytest.fixture
+def data_dir(request, data):
+    return request.getfixturevalue(data)

@@ -9,6 +9,7 @@ from unittest.mock import patch
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -16,6 +17,8 @@ from propgraph import files
 from propgraph.plans.sql import expand
 from propgraph.sources.tables import SCHEMAS
 
+USUAL_DATA = ("awkward_data", "small_data", "empty_data")
+
 
 def write_parquet(path, table_name, rows):
     """Write tuples, or dictionaries of some columns, as one file of an input table."""
@@ -55,6 +58,22 @@ def _comparable(value):
     return value
 
 
+class Collected:
+    """A DataFrame's columns and rows, computed once."""
+
+    def __init__(self, frame):
+        self.columns = frame.columns
+        self._rows = frame.collect()
+
+    def collect(self):
+        return self._rows
+
+
+def runs(job, *data_sets):
+    """Give a test the ``result`` of a job, and its ``data_dir``, for each of the named data sets."""
+    return pytest.mark.parametrize("job, data", [(job, data) for data in data_sets or USUAL_DATA])
+
+
 def bag(rows):
     """Rows, or a DataFrame's rows, as a multiset in which decimals count to eight digits."""
     return Counter(map(_comparable, rows.collect() if hasattr(rows, "collect") else rows))
@@ -64,13 +83,13 @@ def assert_matches_sql(frame, data_dir, sql):
     """The frame has the statement's rows, in the statement's columns."""
     expected = _database(data_dir).sql(sql)
     assert [name for name in frame.columns if name in expected.columns] == expected.columns
-    assert bag(frame.select(*expected.columns)) == bag(expected.fetchall())
+    assert bag([row[name] for name in expected.columns] for row in frame.collect()) == bag(expected.fetchall())
 
 
 def executed_plan(frame):
     """The physical plan after the frame has run, with the choices of adaptive execution."""
     frame.collect()
-    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return frame._jdf.queryExecution().executedPlan().toString().rsplit("\n+- == Initial Plan ==", 1)[0]
 
 
 @contextmanager

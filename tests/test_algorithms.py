@@ -14,12 +14,7 @@ from propgraph.algorithms.suggestions import top_common_neighbours
 from propgraph.operators.frames import local_table
 from propgraph.plans import collaboration, trade_analytics
 from tests import brute_force
-from tests.support import bag, query
-
-
-@pytest.fixture(params=["awkward_data", "small_data", "empty_data"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
+from tests.support import USUAL_DATA, bag, query, runs
 
 
 def node_ids(data_dir):
@@ -34,6 +29,7 @@ def arc_table(spark, arcs):
     return local_table(spark, arcs, "src bigint, dst bigint")
 
 
+@pytest.mark.parametrize("data", USUAL_DATA)
 @pytest.mark.parametrize(
     "job, by_hand, view",
     [
@@ -43,30 +39,34 @@ def arc_table(spark, arcs):
         (trade_analytics.core_numbers, brute_force.core_numbers, "view_neighbours"),
     ],
 )
-def test_node_figures(spark, data_dir, job, by_hand, view):
-    assert bag(job(spark, data_dir)) == bag(by_hand(node_ids(data_dir), query(data_dir, f"FROM {view}")))
+def test_node_figures(result, data_dir, by_hand, view):
+    assert bag(result) == bag(by_hand(node_ids(data_dir), query(data_dir, f"FROM {view}")))
 
 
-def test_cheapest_paths(spark, data_dir):
+@runs(trade_analytics.cheapest_paths)
+def test_cheapest_paths(result, data_dir):
     priced = query(data_dir, "SELECT src, dst, fee FROM view_usable_edges WHERE fee >= 0")
-    assert bag(trade_analytics.cheapest_paths(spark, data_dir)) == bag(brute_force.cheapest_paths(priced))
+    assert bag(result) == bag(brute_force.cheapest_paths(priced))
 
 
-def test_connected_components(spark, data_dir):
+@runs(collaboration.connected_components)
+def test_connected_components(result, data_dir):
     arcs = mirrored(query(data_dir, "FROM view_links"))
     expected = brute_force.components({src for src, _ in arcs}, arcs)
-    assert bag(collaboration.connected_components(spark, data_dir)) == bag(expected)
+    assert bag(result) == bag(expected)
 
 
-def test_costar_distance(spark, data_dir):
+@runs(collaboration.costar_distance)
+def test_costar_distance(result, data_dir):
     ranking = query(data_dir, "SELECT -count(*), person_id FROM view_cast GROUP BY person_id")
     costars = brute_force.adjacency(query(data_dir, "FROM view_costars"))
     steps = brute_force.distances(costars, min(ranking)[1]) if ranking else {}
-    expected = [
-        (actor, steps.get(actor), min((one for one in costars[actor] if steps.get(one, 0) < steps.get(actor, 0)), default=None))
-        for _, actor in ranking
-    ]
-    assert bag(collaboration.costar_distance(spark, data_dir)) == bag(expected)
+
+    def via(actor):
+        return min((one for one in costars[actor] if steps.get(one, 0) < steps.get(actor, 0)), default=None)
+
+    expected = [(actor, steps.get(actor), via(actor)) for _, actor in ranking]
+    assert bag(result) == bag(expected)
 
 
 def test_a_long_cycle_does_not_take_a_step_per_node(spark):
@@ -77,14 +77,16 @@ def test_a_long_cycle_does_not_take_a_step_per_node(spark):
     assert bag(components.strongly_connected_components(spark.range(length).toDF("node_id"), arcs)) == expected
 
 
-def test_betweenness_is_exact_when_every_node_is_a_source(spark, awkward_data):
+@runs(trade_analytics.approx_betweenness, "awkward_data")
+def test_betweenness_is_exact_when_every_node_is_a_source(result, awkward_data):
     expected = brute_force.betweenness(node_ids(awkward_data), query(awkward_data, "FROM view_neighbours"))
-    assert dict(trade_analytics.approx_betweenness(spark, awkward_data).collect()) == pytest.approx(expected, abs=1e-7)
+    assert dict(result.collect()) == pytest.approx(expected, abs=1e-7)
 
 
-def test_sampled_betweenness_is_within_its_tolerance(spark, medium_data):
+@runs(trade_analytics.approx_betweenness, "medium_data")
+def test_sampled_betweenness_is_within_its_tolerance(result, medium_data):
     expected = brute_force.betweenness(node_ids(medium_data), query(medium_data, "FROM view_neighbours"))
-    found = dict(trade_analytics.approx_betweenness(spark, medium_data).collect())
+    found = dict(result.collect())
     assert found == pytest.approx(expected, abs=0.05)
     assert sum(found.values()) == pytest.approx(sum(expected.values()), rel=0.15)
     assert all(found[node] == 0 for node, value in expected.items() if value == 0)
@@ -115,8 +117,9 @@ def test_no_similar_pair_is_missed(spark, min_jaccard, min_shared):
     scored = [(a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in combinations(range(150), 2)]
     expected = [(a, b, n, n / union) for a, b, n, union in scored if n >= min_shared and n / union >= min_jaccard]
     rows = [(number, element) for number, members in enumerate(sets) for element in members]
+    elements = local_table(spark, rows, "set_id int, element int")
     assert expected
-    assert bag(similar_sets(local_table(spark, rows, "set_id int, element int"), min_jaccard, min_shared)) == bag(expected)
+    assert bag(similar_sets(elements, min_jaccard, min_shared)) == bag(expected)
 
 
 def test_planted_cliques_are_found_as_communities(spark):
@@ -127,11 +130,12 @@ def test_planted_cliques_are_found_as_communities(spark):
     assert {row.node_id: row.community_id for row in rows} == {node: clique[0] for clique in cliques for node in clique}
 
 
-def test_costar_communities_are_nested_and_have_the_modularity_that_they_state(spark, medium_data):
+@runs(collaboration.modularity_communities, "medium_data")
+def test_costar_communities_are_nested_and_have_the_modularity_that_they_state(result, medium_data):
     pairs = query(medium_data, "FROM result_costar_pairs")
     arcs = pairs + [(b, a, n_movies) for a, b, n_movies in pairs]
     levels, stated = defaultdict(dict), {}
-    for row in collaboration.modularity_communities(spark, medium_data).collect():
+    for row in result.collect():
         levels[row.level][row.person_id], stated[row.level] = row.community_id, row.modularity
     actors = {actor for actor, _ in query(medium_data, "FROM view_cast")}
     for level, community_of in levels.items():

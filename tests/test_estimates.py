@@ -8,28 +8,27 @@ from propgraph.plans import estimates
 from propgraph.plans.exports import graph_sample
 from propgraph.plans.trade_analytics import approx_neighbourhood_size
 from tests import brute_force
-from tests.support import bag, query, write_tables
+from tests.support import bag, query, runs, write_tables
 
+DATA_SETS = ("awkward_data", "medium_data", "empty_data")
 
-@pytest.fixture(params=["awkward_data", "medium_data", "empty_data"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
 
-
-def test_people_per_genre(spark, data_dir):
+@runs(estimates.approx_people_per_genre, *DATA_SETS)
+def test_people_per_genre(result, data_dir):
     exact = query(
         data_dir,
         "SELECT genre, count(DISTINCT movie_id), count(DISTINCT person_id) "
         "FROM view_movie_genres JOIN view_links USING (movie_id) GROUP BY genre",
     )
     expected = [(genre, n_movies, pytest.approx(n, rel=0.05, abs=2)) for genre, n_movies, n in sorted(exact)]
-    assert sorted(map(tuple, estimates.approx_people_per_genre(spark, data_dir).collect())) == expected
+    assert sorted(map(tuple, result.collect())) == expected
 
 
-def test_degree_quantiles(spark, data_dir):
+@runs(estimates.approx_degree_quantiles, *DATA_SETS)
+def test_degree_quantiles(result, data_dir):
     per_person = "SELECT rel_type, count(*) AS n FROM view_credits GROUP BY rel_type, person_id"
     degrees = dict(query(data_dir, f"SELECT rel_type, list(n) FROM ({per_person}) GROUP BY rel_type"))
-    rows = estimates.approx_degree_quantiles(spark, data_dir).collect()
+    rows = result.collect()
     assert bag(row[:2] for row in rows) == bag((name, share) for name in degrees for share in (50, 90, 95, 99))
     for rel_type, percentile, n_persons, degree in rows:
         assert n_persons == len(degrees[rel_type])
@@ -38,10 +37,10 @@ def test_degree_quantiles(spark, data_dir):
         assert 100 * sum(n < degree for n in degrees[rel_type]) / n_persons <= percentile + 0.1
 
 
-def check_supernodes(spark, data_dir):
+def check_supernodes(result, data_dir):
     exact = dict(query(data_dir, "SELECT person_id, count(*) FROM view_credits GROUP BY person_id"))
     total = sum(exact.values())
-    rows = estimates.approx_supernodes(spark, data_dir).collect()
+    rows = result.collect()
     assert {person for person, n in exact.items() if n >= 0.001 * total} <= {row.person_id for row in rows}
     for person, n_credits, n_total in rows:
         assert n_total == total
@@ -49,20 +48,23 @@ def check_supernodes(spark, data_dir):
         assert n_credits == pytest.approx(exact[person], abs=0.0005 * total)
 
 
-def test_supernodes(spark, data_dir):
-    check_supernodes(spark, data_dir)
+@runs(estimates.approx_supernodes, *DATA_SETS)
+def test_supernodes(result, data_dir):
+    check_supernodes(result, data_dir)
 
 
 def test_supernodes_among_more_persons_than_the_sketch_tracks(spark, tmp_path):
     persons = [*[1] * 201, *[2] * 99, *range(10, 199_710)]
     credits = [("tt1", "1", f"nm{person}", "actor", None, None) for person in persons]
-    check_supernodes(spark, write_tables(tmp_path, title_principals=credits))
+    data_dir = write_tables(tmp_path, title_principals=credits)
+    check_supernodes(estimates.approx_supernodes(spark, data_dir), data_dir)
 
 
-def test_neighbourhood_sizes(spark, data_dir):
+@runs(approx_neighbourhood_size, *DATA_SETS)
+def test_neighbourhood_sizes(result, data_dir):
     following = brute_force.adjacency(query(data_dir, "FROM view_neighbours"))
     depths = {node: brute_force.distances(following, node) for (node,) in query(data_dir, "FROM view_node_ids")}
-    found = {(node, hops): n for node, hops, n in approx_neighbourhood_size(spark, data_dir).collect()}
+    found = {(node, hops): n for node, hops, n in result.collect()}
     assert len(found) == 3 * len(depths)
     for hops in (1, 2, 3):
         errors = [abs(found[node, hops] / sum(d <= hops for d in depths[node].values()) - 1) for node in depths]
@@ -73,9 +75,10 @@ def test_neighbourhood_sizes(spark, data_dir):
         assert following[node] or found[node, 3] == 1
 
 
-def test_a_sample_holds_a_tenth_of_the_movies_with_all_their_credits(spark, data_dir):
+@runs(graph_sample, *DATA_SETS)
+def test_a_sample_holds_a_tenth_of_the_movies_with_all_their_credits(result, data_dir):
     exact = query(data_dir, "SELECT rel_type, person_id, movie_id, count(*) FROM view_credits GROUP BY ALL")
-    rows = graph_sample(spark, data_dir).collect()
+    rows = result.collect()
     chosen, n_movies = {row.movie_id for row in rows}, len({row[2] for row in exact})
     assert abs(len(chosen) - n_movies / 10) <= 1.5 * math.sqrt(n_movies) + 1
     assert bag(rows) == bag(row for row in exact if row[2] in chosen)

@@ -7,17 +7,18 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from propgraph import PropertyGraph, workspace
+from propgraph import workspace
+from propgraph.operators.integrity import check_endpoints
 from propgraph.plans import enrichment, movie_graph, movie_reports, quality, trade_graph
+from propgraph.plans.catalogue import CREDITS
 from propgraph.session import concurrently
 from propgraph.sinks.records import RecordPlan
 from propgraph.sources.tables import Catalogue
-from tests.support import executed_plan
+from tests.support import bag, executed_plan, settings
 
 
 def test_all_credit_types_are_exported_from_one_pruned_scan_without_a_shuffle(spark, small_data):
-    tables = movie_graph.credit_relationships(Catalogue.from_parquet(spark, small_data)).accepted
-    records = RecordPlan(PropertyGraph(relationship_tables=tables))
+    records = RecordPlan(CREDITS.build(Catalogue.from_parquet(spark, small_data)).accepted)
     plan = executed_plan(records.records(records.groups))
     assert len(records.groups) == 7
     assert plan.count("FileScan") == 1
@@ -31,6 +32,14 @@ def test_each_key_is_parsed_once(spark, small_data):
     assert (plan.count("RLIKE(tconst"), plan.count("RLIKE(nconst")) == (1, 1)
 
 
+def test_relationships_are_not_shuffled_if_few_of_their_nodes_are_absent(spark):
+    relationships = spark.range(200_000).select(F.col("id").alias("start_id"), (F.col("id") + 1).alias("end_id"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        dangling = check_endpoints(relationships, spark.range(200_000)).dropna()
+        assert "hashpartitioning" not in executed_plan(dangling)
+    assert bag(dangling) == bag([(199_999, 200_000, "end")])
+
+
 def test_a_type_scan_reaches_the_files(spark, small_data):
     assert "EqualTo(rel_type,LICENSES_TO)" in executed_plan(trade_graph.scan_relationship_triplets(spark, small_data))
 

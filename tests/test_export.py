@@ -83,6 +83,11 @@ def test_manifest_rows_locate_the_written_files(spark, awkward_data, tmp_path):
         assert list(Path(row.data_path).parent.glob(Path(row.data_path).name))
 
 
+def test_a_label_that_holds_the_delimiter_is_found_as_it_was_written(spark, tmp_path):
+    export_graph(make_graph(spark, [(1, ["B", "A|Z"], None, None), (2, None, None, None)], []), str(tmp_path))
+    assert bag(audit_export(spark, str(tmp_path)).select("name")) == bag([("A|Z|B",), ("",)])
+
+
 def test_folder_names_never_coincide():
     names = ["A|B", "A_B", "a_b", "..", "", "unnamed", "x" * 500, "x" * 501, "Plain|Name"]
     folders = folder_names(names)
@@ -196,6 +201,22 @@ def test_no_manifest_is_published_if_a_folder_holds_the_wrong_number_of_records(
     assert not (tmp_path / "csv/_manifest.json").exists()
 
 
+def test_verification_notices_a_file_that_lost_its_records(spark, tmp_path):
+    def truncate(_):
+        for part in tmp_path.glob("csv/kind=node/name=A/part-*"):
+            part.write_text("")
+
+    table = NodeTable.declare(spark.range(3), id_column="id", labels=["A"])
+    with pytest.raises(IntegrityError, match="0 records instead of 3"):
+        export_graph(PropertyGraph([table]), str(tmp_path), verify=True, on_progress=truncate)
+
+
+def test_single_folders_of_an_export_can_be_read(spark, tmp_path):
+    export_graph(make_graph(spark), str(tmp_path))
+    graph = read_export(spark, str(tmp_path), names=["Venue", "OWNS"])
+    assert (graph.nodes().count(), graph.relationships().count()) == (1, 2)
+
+
 def test_only_declared_tables_can_be_appended(spark, tmp_path):
     with pytest.raises(SchemaError, match="declared"):
         append_batch(make_graph(spark), str(tmp_path), 0)

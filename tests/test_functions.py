@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from propgraph.functions import cells, lists
 from propgraph.functions.csv_fields import quote_field, split_record
-from propgraph.functions.ids import hash_id, prefixed_id, unit_hash
+from propgraph.functions.ids import hash_id, packed_id, prefixed_id, unit_hash
 from propgraph.operators.frames import local_table
 from tests.support import settings
 
@@ -37,6 +37,7 @@ CASES = {
     movie_id: {
         **{"tt0000012": 112, "12": 112, "1tt2": 112, "tt-5": 95, "-tt5": 95, f"tt{2**63 - 101}": 2**63 - 1},
         **dict.fromkeys(["tt", "TT1", "tttt1", "tt1tt", "ttt1", "tt1 ", "tt1\n", "+tt+1", f"tt{2**63 - 100}"]),
+        **dict.fromkeys(["tt 1", "tt1 2", "tt1.0", "tt1e2", "tt1tt2", "tt1\x7f", "tt1\u0662", "tt:1"]),
     },
     lists.parse_list: {
         ",": [],
@@ -81,6 +82,13 @@ def test_hash_id_runs_over_utf16_units(spark):
     assert evaluate(spark, hash_id, texts) == [by_hand(text) for text in texts]
 
 
+def test_packed_ids_are_the_bits_of_parts_that_fit_and_else_distinct_negative_hashes(spark):
+    pairs = [[high, low] for high in (-1, 0, 1, 2**60 - 1, 2**60) for low in (-1, 0, 7, 8)]
+    ids = evaluate(spark, lambda pair: packed_id((pair[0], 60), (pair[1], 3)), pairs, "array<bigint>")
+    assert len(set(ids)) == len(pairs)
+    assert sorted(one for one in ids if one >= 0) == [0, 7, 8, 15, 2**63 - 8, 2**63 - 1]
+
+
 def test_unit_hash_is_uniform(spark):
     tenths = spark.range(20_000).groupBy(F.floor(unit_hash("id") * 10)).count().collect()
     assert sorted(row[0] for row in tenths) == list(range(10))

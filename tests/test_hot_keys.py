@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from propgraph.algorithms.routes import Routes
 from propgraph.operators import joins, ordering
 from propgraph.plans.change_feeds import rating_history
+from propgraph.plans.movie_graph import nodes_movie
 from propgraph.plans.sql import statement
 from tests.support import assert_matches_sql, bag, executed_plan, settings
 
@@ -39,7 +41,9 @@ def largest_share(frame):
     return max(sizes.values()) / sizes.total()
 
 
-@pytest.mark.parametrize("how, key_type", [("inner", "bigint"), ("left", "string"), ("semi", "string"), ("anti", "int")])
+@pytest.mark.parametrize(
+    "how, key_type", [("inner", "bigint"), ("left", "string"), ("semi", "string"), ("anti", "int")]
+)
 def test_a_join_with_an_aggregate_splits_the_hot_key(spark, skewed, how, key_type):
     rows = skewed.withColumn("key", F.col("key").cast(key_type))
     other = spark.range(0, N_ROWS, 2).select(F.col("id").cast(key_type).alias("key")).groupBy("key").count()
@@ -107,3 +111,29 @@ def test_adjacent_values_cross_segments(skewed, following, shift):
 
 def test_a_history_is_the_same_when_a_movie_spans_many_segments(spark, awkward_data):
     assert_matches_sql(rating_history(spark, awkward_data), awkward_data, statement("rating_history"))
+
+
+def test_titles_are_scanned_and_shuffled_once_for_both_halves_of_their_join(spark, small_data):
+    plan = executed_plan(nodes_movie(spark, small_data))
+    assert sum("FileScan" in line and "title_basics" in line for line in plan.splitlines()) == 1
+
+
+@pytest.fixture
+def routes(skewed):
+    with Routes(skewed.dropna().toDF("src", "dst"), min_arcs_per_partition=100) as laid_out:
+        yield laid_out
+
+
+def test_routes_split_a_hub_and_shuffle_only_the_state(spark, routes):
+    state = spark.range(N_ROWS).select(F.col("id").alias("node_id"), (F.col("id") + 1).alias("note"))
+    sent = routes.send(state)
+    assert bag(sent) == bag(routes.arcs.select("dst", F.col("src") + 1))
+    assert largest_share(sent) < 0.1
+    assert executed_plan(routes.send(state)).count("ENSURE_REQUIREMENTS") == 1
+
+
+def test_an_inbox_holds_every_own_row_and_the_messages_of_chosen_nodes(spark, routes):
+    state = spark.range(6).select(F.col("id").alias("node_id"), F.col("id").alias("note"))
+    messages = routes.arcs.where("src < 5").select("dst", F.lit(False), "src")
+    own_rows = bag((node, True, node) for node in range(6))
+    assert bag(routes.inbox(state, only=F.col("note") < 5)) == bag(messages) + own_rows

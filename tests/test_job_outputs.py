@@ -100,6 +100,16 @@ def test_the_delta_export_holds_one_record_per_added_or_removed_relationship(spa
         assert bag(records) == bag(expected)
 
 
+def test_an_import_refuses_and_skips_just_what_its_dry_run_foretold(spark, awkward_data, tmp_path, written):
+    bulk_import.bulk_import_load(spark, awkward_data, str(tmp_path))
+    left_out = (
+        bag(written("quarantine").select("record_no", "reason"))
+        + bag(written("skipped_nodes").select("record_no", "reason"))
+        + bag(written("relationships/outcome=skipped").select("record_no", F.lit("missing_node")))
+    )
+    assert left_out == bag(query(awkward_data, "SELECT record_no, reason FROM result_bulk_import_dry_run"))
+
+
 def test_a_property_with_different_types_in_two_folders_stays_text(spark):
     headers = {"A": Header.parse(":ID,code:int"), "B": Header.parse("code:string,:ID")}
     rows = [(1, "A", "f", "1,007"), (2, "B", "f", "x,2"), (3, "A", "f", "3,x")]

@@ -14,7 +14,7 @@ from propgraph.learning.embeddings import embed_nodes
 from propgraph.operators.frames import local_table
 from propgraph.plans import collaboration, predictions, trade_analytics
 from propgraph.sources.bulk_files import read_export
-from tests.support import bag, query, write_parquet, write_tables
+from tests.support import bag, query, runs, write_parquet, write_tables
 
 
 def with_table(data_dir, tmp_path, name, sql):
@@ -24,10 +24,12 @@ def with_table(data_dir, tmp_path, name, sql):
     return str(tmp_path / "altered")
 
 
-def test_predicted_ratings_beat_the_training_mean(spark, medium_data):
-    ratings = dict(query(medium_data, "SELECT movie_id, rating FROM view_movie_ids LEFT JOIN view_movie_ratings USING (movie_id)"))
+@runs(predictions.predict_movie_rating, "medium_data")
+def test_predicted_ratings_beat_the_training_mean(result, medium_data):
+    sql = "SELECT movie_id, rating FROM view_movie_ids LEFT JOIN view_movie_ratings USING (movie_id)"
+    ratings = dict(query(medium_data, sql))
     training = {movie: rating for movie, rating in ratings.items() if rating is not None and movie % 5}
-    rows = predictions.predict_movie_rating(spark, medium_data).collect()
+    rows = result.collect()
     assert sorted(row.movie_id for row in rows) == sorted(ratings.keys() - training.keys())
     assert all(1 <= row.predicted <= 10 and row.actual == pytest.approx(ratings[row.movie_id]) for row in rows)
 
@@ -44,15 +46,17 @@ def test_held_out_ratings_do_not_influence_predictions(spark, awkward_data, tmp_
         "SELECT tconst, average_rating, num_votes FROM view_ratings WHERE movie_id % 5 <> 0",
     )
     first, second = (
-        dict(predictions.predict_movie_rating(spark, folder).drop("actual").collect()) for folder in (awkward_data, altered)
+        dict(predictions.predict_movie_rating(spark, folder).drop("actual").collect())
+        for folder in (awkward_data, altered)
     )
     assert first == pytest.approx(second)
 
 
-def test_predicted_genres_beat_the_commonest_genre(spark, medium_data):
+@runs(predictions.predict_missing_genre, "medium_data")
+def test_predicted_genres_beat_the_commonest_genre(result, medium_data):
     genres = dict(query(medium_data, "SELECT movie_id, list(genre) FROM view_movie_genres GROUP BY movie_id"))
     training = Counter(genre for movie, listed in genres.items() if movie % 5 for genre in listed)
-    rows = predictions.predict_missing_genre(spark, medium_data).collect()
+    rows = result.collect()
     movies = [movie for (movie,) in query(medium_data, "FROM view_movie_ids") if movie not in genres or not movie % 5]
     assert bag(row[:2] for row in rows) == bag((movie, movie in genres) for movie in movies)
     assert all(row.predicted_genre in training for row in rows)
@@ -69,14 +73,16 @@ def test_held_out_genres_do_not_influence_predictions(spark, awkward_data, tmp_p
         "title_basics",
         "SELECT * REPLACE (if(movie_id % 5 = 0 AND len(genre_list) > 0, 'Leak', genres) AS genres) FROM view_titles",
     )
-    assert bag(predictions.predict_missing_genre(spark, awkward_data)) == bag(predictions.predict_missing_genre(spark, altered))
+    first, second = (bag(predictions.predict_missing_genre(spark, folder)) for folder in (awkward_data, altered))
+    assert first == second
 
 
-def test_suggested_links_recover_hidden_ones(spark, medium_data):
+@runs(predictions.predict_links, "medium_data")
+def test_suggested_links_recover_hidden_ones(result, medium_data):
     arcs = set(query(medium_data, "FROM view_neighbours"))
     hidden = {(src, dst) for src, dst in arcs if src % 10 == dst % 10}
     rankings = defaultdict(list)
-    for row in predictions.predict_links(spark, medium_data).orderBy("place").collect():
+    for row in sorted(result.collect(), key=lambda row: row.place):
         rankings[row.node_id].append((-row.score, row.suggested_id))
         assert row.place == len(rankings[row.node_id]) <= 10
     assert all(ranking == sorted(set(ranking)) for ranking in rankings.values())
@@ -92,16 +98,15 @@ def test_hidden_links_do_not_influence_suggestions(spark, awkward_data, tmp_path
     assert bag(predictions.predict_links(spark, awkward_data)) == bag(predictions.predict_links(spark, altered))
 
 
-@pytest.mark.parametrize("data", ["awkward_data", "medium_data"])
-def test_segments_are_tight_and_their_distances_exact(spark, request, data):
-    data_dir = request.getfixturevalue(data)
+@runs(predictions.cluster_people_by_genre, "awkward_data", "medium_data")
+def test_segments_are_tight_and_their_distances_exact(result, data_dir):
     sql = "SELECT person_id, genre, count(*) FROM view_links JOIN view_movie_genres USING (movie_id) GROUP BY ALL"
     counts = query(data_dir, sql)
     genres = sorted({genre for _, genre, _ in counts})
     mixes = defaultdict(lambda: np.zeros(len(genres)))
     for person, genre, n_movies in counts:
         mixes[person][genres.index(genre)] = n_movies
-    rows = predictions.cluster_people_by_genre(spark, data_dir).collect()
+    rows = result.collect()
     assert sorted(row.person_id for row in rows) == sorted(mixes)
 
     vectors = np.array([mixes[row.person_id] / mixes[row.person_id].sum() for row in rows])
@@ -165,9 +170,10 @@ def test_misspelt_persons_are_matched_by_dates_or_collaborators(spark, tmp_path)
     assert found == [(2, 1), (5, 4), (8, 7), *((number, 100) for number in range(101, 400))]
 
 
-def test_fuzzy_matching_finds_the_exact_duplicates_and_more(spark, medium_data):
+@runs(predictions.match_persons_fuzzy, "medium_data")
+def test_fuzzy_matching_finds_the_exact_duplicates_and_more(result, medium_data):
     exact = {row[:2] for row in query(medium_data, "FROM result_merge_duplicate_persons")}
-    rows = predictions.match_persons_fuzzy(spark, medium_data).collect()
+    rows = result.collect()
     assert len(exact & {row[:2] for row in rows}) >= 0.95 * len(exact) > 0
     assert any(row.name_similarity < 1 for row in rows)
 
@@ -185,5 +191,6 @@ def test_fuzzy_matching_finds_the_exact_duplicates_and_more(spark, medium_data):
         trade_analytics.approx_betweenness,
     ],
 )
-def test_empty_tables_give_an_empty_result(spark, empty_data, job):
-    assert job(spark, empty_data).collect() == []
+@pytest.mark.parametrize("data", ["empty_data"])
+def test_empty_tables_give_an_empty_result(result):
+    assert result.collect() == []

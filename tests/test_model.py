@@ -21,12 +21,14 @@ def graph(spark, people):
         [(1, 10, "ACTED", "lead"), (3, 10, "WROTE", "stray"), (2, 10, "WATCHED", None)],
         "who int, what int, how string, part string",
     )
-    worked = RelationshipTable.declare(work, start_column="who", end_column="what", type_column="how", properties=["part"])
+    worked = RelationshipTable.declare(
+        work, start_column="who", end_column="what", type_column="how", properties=["part"]
+    )
+    persons = NodeTable.declare(
+        people, id_column="key", labels=["Person"], labels_column="roles", properties={"name": "full_name"}
+    )
     return PropertyGraph(
-        [
-            NodeTable.declare(people, id_column="key", labels=["Person"], labels_column="roles", properties={"name": "full_name"}),
-            NodeTable.declare(films, id_column="key", labels=["Work", "Film"], properties=["year"]),
-        ],
+        [persons, NodeTable.declare(films, id_column="key", labels=["Work", "Film"], properties=["year"])],
         [worked.of_type("ACTED"), worked.of_type("WROTE", []), worked.of_type("EDITED", [])],
     )
 

@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from propgraph import MalformedRowError, SchemaError, load_graph
+from propgraph import MalformedRowError, Manifest, SchemaError, build_graph, load_graph
 from propgraph.cli import main
 from propgraph.plans import enrichment, movie_graph
 from propgraph.sources.delimited import read_tsv, read_tsv_inferred
@@ -44,7 +44,8 @@ FILES = {
 PLAIN = ":START_ID,:END_ID,:TYPE"
 EXPORTED = {
     "kind=node/name=Movie": (
-        ":ID,released:int,endDate:int,isAdult:boolean,title:string,duration:int,averageRating:float,numVotes:int,:LABEL",
+        ":ID,released:int,endDate:int,isAdult:boolean,title:string,duration:int,"
+        "averageRating:float,numVotes:int,:LABEL",
         [
             '100000001,1999,,false,"""Unclosed, quote",90,6.5,,Movie',
             '100000001,1999,,false,"""Unclosed, quote",90,7.1,120,Movie',
@@ -120,6 +121,39 @@ def test_the_store_skips_duplicates_and_dangling_relationships_with_a_reason(spa
     assert bag(loaded.relationships("DIRECTED").select("start_id", "end_id")) == bag([(200000001, 100000001)])
 
 
+def test_importing_an_export_stores_what_storing_the_catalogue_does(spark, catalogue_files, tmp_path):
+    exported, imported, stored = (str(tmp_path / name) for name in ("exported", "imported", "stored"))
+    assert main(["export", catalogue_files, exported, "--verify"]) == 0
+    assert main(["import", exported, imported, "--prefer", "Movie", "--prefer", "Genre"]) == 0
+    assert main(["store", catalogue_files, stored]) == 0
+    graphs = [load_graph(spark, folder) for folder in (imported, stored)]
+    nodes = [bag(graph.nodes().select("node_id", "node_labels", "title", "name", "numVotes")) for graph in graphs]
+    relationships = [bag(graph.relationships().select("start_id", "end_id", "rel_type")) for graph in graphs]
+    assert nodes[0] == nodes[1]
+    assert relationships[0] == relationships[1]
+    assert (nodes[0].total(), relationships[0].total()) == (7, 5)
+
+
+def test_options_pick_titles_and_extend_the_graph(spark, catalogue_files, tmp_path):
+    assert main(["export", catalogue_files, str(tmp_path), "--titles-where", "title_type = 'short'", "--extended"]) == 0
+    counts = {group.name: group.n_records for group in Manifest.load(spark, str(tmp_path)).groups if group.n_records}
+    assert counts == {"Person": 2, "ACTED_IN": 2} | dict.fromkeys(
+        ["Movie", "TitleType", "OF_TYPE", "KNOWN_FOR", "DIRECTED"], 1
+    )
+
+
+def test_decoded_roles_keep_their_commas(spark, tmp_path):
+    credits = [("tt1", "1", "nm1", "actor", None, roles) for roles in ('["Vel, Dor"]', '["cut', "\\N")]
+    catalogue = Catalogue.from_parquet(spark, write_tables(tmp_path, title_principals=credits))
+    graph = build_graph(catalogue, movie_graph.movie_graph_specs(decode_roles=True)).accepted
+    assert bag(graph.relationships("ACTED_IN").select("roles")) == bag([(["Vel, Dor"],), (['["cut'],), (None,)])
+
+
+def test_a_strict_command_shows_the_row_and_fails(spark, catalogue_files, tmp_path, capsys):
+    assert main(["store", catalogue_files, str(tmp_path), "--strict"]) == 1
+    assert "19x9" in capsys.readouterr().err
+
+
 @pytest.mark.parametrize("job", [movie_graph.rels_in_genre, movie_graph.rels_acted_in, movie_graph.rels_crew])
 def test_generated_relationship_ids_are_unique(spark, awkward_data, job):
     ids = [row.id for row in job(spark, awkward_data).select("id").collect()]
