@@ -1,10 +1,10 @@
-"""Relate the two sides of a bipartite graph to themselves: shared groups, and similar sets."""
+"""Projections of a bipartite graph: members that share groups, closest partners, and similar sets."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from propgraph.operators.joins import skew_join, tiled_join
-from propgraph.operators.ordering import with_position
+from propgraph.operators.ordering import top_per_group, with_position
 from propgraph.workspace import materialize
 
 # Keeps a bound such as 0.1 * 30 from being rounded up past the whole number that it stands for.
@@ -22,6 +22,40 @@ def shared_group_counts(memberships: DataFrame, member: str, group: str) -> Data
     return pairs.groupBy("src", "dst").agg(F.count("*").alias("n_groups"))
 
 
+def largest_groups(memberships: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Each ``member`` with its ``largest`` group, by a table of ``group`` and ``count``."""
+    largest = F.max(F.struct("count", "group"))["group"].alias("largest")
+    return skew_join(memberships, sizes, "group").groupBy("member").agg(largest)
+
+
+def top_partners(memberships: DataFrame, partners: DataFrame, limit: int) -> DataFrame:
+    """For each ``member``: by ``place``, the other ``partner`` ids with which it shares most, ``n_groups``.
+
+    The stored tables have distinct rows of ``group`` and ``member`` or ``partner``. Ties go to the least id.
+
+    The result is exact although no member is paired with all of its largest group. A partner who shares
+    any other group is found there. Those who share nothing else all tie, so only their least ids can place.
+    """
+    largest = materialize(largest_groups(memberships, partners.groupBy("group").count()))
+    lesser = skew_join(memberships, largest, "member").where(F.col("group") != F.col("largest"))
+    met_elsewhere = tiled_join(lesser, partners, "group").select("member", "partner", "largest", F.lit(1).alias("n"))
+    # One more than the limit, because the member may be among them.
+    least_ids = top_per_group(partners, "group", ["partner"], limit + 1).withColumnRenamed("group", "largest")
+    met_in_largest = skew_join(largest, least_ids, "largest").select("member", "partner", "largest", F.lit(0))
+    candidates = (
+        met_elsewhere.union(met_in_largest)
+        .where(F.col("member") != F.col("partner"))
+        .groupBy("member", "partner", "largest")
+        .agg(F.sum("n").alias("n_lesser"))
+    )
+    attended = partners.select("partner", F.col("group").alias("largest"), F.lit(1).alias("n_largest"))
+    counted = skew_join(candidates, attended, ["partner", "largest"], "left").select(
+        "member", "partner", (F.col("n_lesser") + F.coalesce("n_largest", F.lit(0))).alias("n_groups")
+    )
+    best = top_per_group(counted, "member", [F.desc("n_groups"), "partner"], limit)
+    return best.select("member", "place", "partner", "n_groups")
+
+
 def similar_sets(elements: DataFrame, min_jaccard: float, min_shared: int = 1) -> DataFrame:
     """All pairs of similar sets, as ``set_a``, the greater ``set_b``, ``n_shared`` and ``jaccard``.
 

@@ -4,7 +4,7 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -27,6 +27,11 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def any_row(rows: DataFrame) -> Row | None:
+    """Some row, or None. Where none is expected this beats ``first``, which scans in several waves."""
+    return rows.agg(F.first(F.struct("*"))).first()[0]
+
+
 def conform(rows: DataFrame, schema: str) -> DataFrame:
     """The columns of ``schema`` in its order and types, null where ``rows`` lacks one."""
     present = set(rows.columns)

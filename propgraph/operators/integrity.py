@@ -11,7 +11,7 @@ from pyspark.sql.types import ArrayType
 
 from propgraph.errors import IntegrityError
 from propgraph.functions.lists import element_problem, label_text, text_array
-from propgraph.operators.frames import column, fan_out
+from propgraph.operators.frames import any_row, column, fan_out
 from propgraph.operators.joins import flag_known, skew_join
 from propgraph.operators.ordering import repeat_rows
 from propgraph.operators.parsing import Checked
@@ -126,13 +126,13 @@ def refuse_unsafe_lists(rows: DataFrame, table_name: str) -> Checked[DataFrame]:
 
 def require_unique(rows: DataFrame, id_column: str) -> None:
     """Raise if two rows have the same id."""
-    for value, n_rows in rows.groupBy(id_column).count().where(F.col("count") > 1).take(1):
-        raise IntegrityError(f"{id_column} {value} occurs {n_rows} times")
+    if repeated := any_row(rows.groupBy(id_column).count().where(F.col("count") > 1)):
+        raise IntegrityError(f"{id_column} {repeated[id_column]} occurs {repeated['count']} times")
 
 
 def require_endpoints(relationships: DataFrame, node_ids: DataFrame) -> None:
     """Raise if a relationship names an id that is not among the ``node_ids``."""
-    for absent in absent_endpoints(relationships, node_ids).take(1):
+    if absent := any_row(absent_endpoints(relationships, node_ids)):
         raise IntegrityError(f"A relationship names the node {absent.id}, which does not exist")
 
 

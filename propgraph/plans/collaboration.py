@@ -7,10 +7,9 @@ from propgraph.algorithms import components
 from propgraph.algorithms.arcs import both_ways
 from propgraph.algorithms.communities import nested_communities
 from propgraph.algorithms.paths import distances_through_groups
-from propgraph.algorithms.projection import shared_group_counts, similar_sets
+from propgraph.algorithms.projection import largest_groups, shared_group_counts, similar_sets, top_partners
 from propgraph.algorithms.suggestions import top_common_neighbours
 from propgraph.operators.joins import skew_join, tiled_join
-from propgraph.operators.ordering import top_per_group
 from propgraph.plans.catalogue import CAST_TYPES, credit_links, credit_rows
 from propgraph.sinks.tables import write_table
 from propgraph.sources.tables import Catalogue
@@ -28,17 +27,11 @@ def director_top_actors(spark: SparkSession, data_dir: str, limit: int = 3) -> D
     """The actors that each director has made most movies with."""
     links = materialize(credit_rows(Catalogue.from_parquet(spark, data_dir), ["DIRECTED", "ACTED_IN"]).distinct())
 
-    def credited(rel_type: str, name: str) -> DataFrame:
-        return links.where(F.col("rel_type") == rel_type).select("movie_id", F.col("person_id").alias(name))
+    def credited(rel_type: str, role: str) -> DataFrame:
+        return links.where(F.col("rel_type") == rel_type).select("movie_id", "person_id").toDF("group", role)
 
-    together = (
-        tiled_join(credited("DIRECTED", "director_id"), credited("ACTED_IN", "actor_id"), "movie_id")
-        .where(F.col("director_id") != F.col("actor_id"))
-        .groupBy("director_id", "actor_id")
-        .agg(F.count("*").alias("n_movies"))
-    )
-    best = top_per_group(together, "director_id", [F.desc("n_movies"), "actor_id"], limit)
-    return best.select("director_id", "place", "actor_id", "n_movies")
+    best = top_partners(credited("DIRECTED", "member"), credited("ACTED_IN", "partner"), limit)
+    return best.toDF("director_id", "place", "actor_id", "n_movies")
 
 
 def similar_movies_by_people(
@@ -51,16 +44,13 @@ def similar_movies_by_people(
 
 def costar_suggestions(spark: SparkSession, data_dir: str, *, limit: int = 5, min_common: int = 2) -> DataFrame:
     """For every actor, the persons they never acted with but share the most co-stars with."""
-    cast = _cast_links(spark, data_dir)
-    sizes = cast.groupBy("movie_id").count()
-    largest = F.max(F.struct("count", "movie_id"))["movie_id"].alias("largest_movie")
-    largest_casts = skew_join(cast, sizes, "movie_id").groupBy("person_id").agg(largest)
+    cast = _cast_links(spark, data_dir).toDF("member", "group")
     # A person's co-stars in their largest cast all know each other, so none is suggested to another.
-    roles = skew_join(cast, largest_casts, "person_id").select(
-        "movie_id", F.col("person_id").alias("src"), (F.col("movie_id") == F.col("largest_movie")).alias("in_clique")
+    roles = skew_join(cast, largest_groups(cast, cast.groupBy("group").count()), "member").select(
+        "group", F.col("member").alias("src"), (F.col("group") == F.col("largest")).alias("in_clique")
     )
     arcs = (
-        tiled_join(materialize(roles), cast.withColumnRenamed("person_id", "dst"), "movie_id")
+        tiled_join(materialize(roles), cast.withColumnRenamed("member", "dst"), "group")
         .where(F.col("src") != F.col("dst"))
         .groupBy("src", "dst")
         .agg(F.bool_or("in_clique").alias("in_clique"), F.lit(1).alias("weight"))

@@ -13,10 +13,10 @@ from propgraph.plans.catalogue import CREDIT_TYPE, CREDITS, MOVIE_KEY, PERSON_KE
 from propgraph.plans.change_feeds import credit_table
 from propgraph.session import concurrently
 from propgraph.sinks.export import append_batch
-from propgraph.sinks.tables import BatchTable, CounterTable
+from propgraph.sinks.tables import BatchTable, CounterTable, UpsertTable
 from propgraph.sources.bulk_files import find_file_groups, read_file_groups
 from propgraph.sources.tables import SCHEMAS, Catalogue
-from propgraph.streaming.job import ChangeJournal, StreamJob
+from propgraph.streaming.job import StreamJob, first_deliveries
 from propgraph.workspace import save
 
 _SECONDS_PER_DAY = 86_400
@@ -31,10 +31,6 @@ _CHANGES = replace(
 )
 
 
-def _journal(spark: SparkSession, output: str) -> ChangeJournal:
-    return ChangeJournal(spark, files.join(output, "journal"), SCHEMAS["credit_changes"])
-
-
 class RelationshipExport(StreamJob):
     """Append each credit change once, as a typed CSV record, to the folder of its relationship type.
 
@@ -43,11 +39,13 @@ class RelationshipExport(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self.journal = _journal(spark, output)
         self.quarantine = BatchTable(spark, files.join(output, "quarantine"), REJECTED_SCHEMA)
 
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return first_deliveries(stream)
+
     def apply(self, rows: DataFrame, batch: int) -> None:
-        built = _CHANGES.build({_CHANGES.table: self.journal.admit(rows, batch)})
+        built = _CHANGES.build({_CHANGES.table: rows})
         concurrently(
             self.spark,
             lambda: append_batch(built.accepted, self.output, batch),
@@ -72,21 +70,27 @@ class DailyChangeCounts(StreamJob):
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
         schema = "change_day date, rel_type string, n_upserts bigint, n_deletes bigint, n_late bigint"
-        self.journal = _journal(spark, output)
-        self.counts = CounterTable(spark, files.join(output, "daily_counts"), schema, ["change_day", "rel_type"])
+        # Counts only grow, so the greatest counts of a day and type are its latest.
+        self.counts = UpsertTable(
+            spark, files.join(output, "daily_counts"), schema, ["change_day", "rel_type"], ["n_upserts", "n_deletes"]
+        )
 
-    def apply(self, rows: DataFrame, batch: int) -> None:
+    def transform(self, stream: DataFrame) -> DataFrame:
         # Counted from the epoch, so that the session's time zone plays no part.
         day = F.date_from_unix_date(F.floor(F.unix_seconds("changed_at") / _SECONDS_PER_DAY).cast("int"))
         delay = F.unix_micros("arrived_at") - F.unix_micros("changed_at")
-        increments = self.journal.admit(rows, batch).select(
-            day.alias("change_day"),
-            F.coalesce(CREDIT_TYPE.value(), F.lit("OTHER")).alias("rel_type"),
-            (~F.col("is_delete")).cast("int").alias("n_upserts"),
-            F.col("is_delete").cast("int").alias("n_deletes"),
-            (delay > _LATE_AFTER_MICROS).cast("int").alias("n_late"),
+        return (
+            first_deliveries(stream.select("change_id", "category", "is_delete", "changed_at", "arrived_at"))
+            .groupBy(day.alias("change_day"), F.coalesce(CREDIT_TYPE.value(), F.lit("OTHER")).alias("rel_type"))
+            .agg(
+                F.count_if(~F.col("is_delete")).alias("n_upserts"),
+                F.count_if("is_delete").alias("n_deletes"),
+                F.count_if(delay > _LATE_AFTER_MICROS).alias("n_late"),
+            )
         )
-        self.counts.merge(increments, batch)
+
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        self.counts.merge(rows, batch)
 
     def result(self) -> DataFrame:
         return self.counts.read()
@@ -103,21 +107,21 @@ class EndpointCheck(StreamJob):
         super().__init__(spark, output)
         schema = f"{SCHEMAS['credit_changes']}, person_id bigint, movie_id bigint, status string"
         self.catalogue = catalogue
-        self.journal = _journal(spark, output)
         self.persons = BatchTable(spark, files.join(output, "person_ids"), "person_id bigint")
         self.movies = BatchTable(spark, files.join(output, "movie_ids"), "movie_id bigint")
         self.accepted = BatchTable(spark, files.join(output, "accepted"), schema)
         self.held_back = BatchTable(spark, files.join(output, "held_back"), schema)
 
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return first_deliveries(stream.where(~F.col("is_delete")))
+
     def apply(self, rows: DataFrame, batch: int) -> None:
-        changes, _, _ = concurrently(
+        concurrently(
             self.spark,
-            lambda: self.journal.admit(rows, batch),
             lambda: self.persons.create(person_ids(self.catalogue)),
             lambda: self.movies.create(movie_ids(self.catalogue)),
         )
-        ids = {key.name: key.value() for key in (PERSON_KEY, MOVIE_KEY)}
-        flagged = compute_once(changes.where(~F.col("is_delete")), ids)
+        flagged = compute_once(rows, {key.name: key.value() for key in (PERSON_KEY, MOVIE_KEY)})
         flagged = flag_known(flagged, "person_id", self.persons.read(), "has_person")
         flagged = flag_known(flagged, "movie_id", self.movies.read(), "has_movie")
         has_person, has_movie = F.col("has_person"), F.col("has_movie")

@@ -1,8 +1,7 @@
-"""What all streaming jobs share: file sources, exactly-once batches, and a journal of seen changes.
+"""What all streaming jobs share: file sources, dropping repeated deliveries, and exactly-once batches.
 
-The feeds may bring a change, or a copy of it, arbitrarily late, and none may be dropped. So no watermark
-could ever expire state. State therefore lives in Parquet tables on shared storage rather than in the
-executors' state stores, which also lets each batch combine hot keys before it shuffles them.
+The feeds may bring a change, or a copy of it, arbitrarily late, and none may be dropped. So there is no
+watermark and state never expires. ``build_session`` keeps it on disk, in Spark's RocksDB state store.
 """
 
 from abc import ABC, abstractmethod
@@ -12,8 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from propgraph import files
-from propgraph.sinks.tables import BatchTable
 from propgraph.sources.tables import SCHEMAS
+from propgraph.workspace import save
 
 MAX_FILES_PER_BATCH = 1000
 
@@ -28,6 +27,16 @@ def stream_lines(spark: SparkSession, folder: str, max_files: int = MAX_FILES_PE
     return spark.readStream.option("maxFilesPerTrigger", max_files).text(folder, lineSep="\n").toDF("line_text")
 
 
+def first_deliveries(changes: DataFrame) -> DataFrame:
+    """A stream of changes with each ``change_id`` only once, however far apart its copies arrive.
+
+    A stream's rows are not combined before they are shuffled. So copies are first dropped per input
+    partition, which keeps a flood of copies of one change from landing on one task.
+    """
+    salted = changes.withColumn("_salt", F.spark_partition_id()).dropDuplicates(["change_id", "_salt"])
+    return salted.drop("_salt").dropDuplicates(["change_id"])
+
+
 class StreamJob(ABC):
     """A stream whose offsets, state and results all lie below ``output``.
 
@@ -39,6 +48,10 @@ class StreamJob(ABC):
         self.spark = spark
         self.output = output
 
+    def transform(self, stream: DataFrame) -> DataFrame:
+        """The job's stateful streaming operators, if any. ``apply`` gets the rows that they add or update."""
+        return stream
+
     @abstractmethod
     def apply(self, rows: DataFrame, batch: int) -> None:
         """Bring the outputs up to date with one batch; doing so twice has the effect of doing it once."""
@@ -49,28 +62,23 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start or resume the job, with the arguments of ``DataStreamWriter.trigger`` if any."""
-        writer = stream.writeStream.foreachBatch(self.apply)
-        writer = writer.option("checkpointLocation", files.join(self.output, "checkpoint"))
+        rows = self.transform(stream)
+        writer = (
+            rows.writeStream.outputMode("update")
+            .option("checkpointLocation", files.join(self.output, "checkpoint"))
+            .foreachBatch(self.apply if rows is stream else self._stage_and_apply)
+        )
         return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process everything that has landed, then stop."""
         self.start(stream, availableNow=True).awaitTermination()
 
-
-class ChangeJournal(BatchTable):
-    """The first delivery of every change. Batches hold whole rows; snapshots keep only ``change_id``."""
-
-    def admit(self, delivered: DataFrame, batch: int) -> DataFrame:
-        """Record and return the changes of a batch that no earlier batch brought, once each."""
-        fresh = delivered.distinct()
-        if batch > 0:
-            # Ids rise with arrival, so this range lets Parquet statistics skip most of the journal.
-            least, greatest = delivered.agg(F.min("change_id"), F.max("change_id")).first()
-            seen = self.read(before=batch).where(F.col("change_id").between(least, greatest))
-            fresh = fresh.join(seen.select("change_id"), "change_id", "anti")
-        self.merge(fresh, batch)
-        return self.changes(batch)
-
-    def _apply(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
-        return snapshot.union(changes).select("change_id")
+    def _stage_and_apply(self, rows: DataFrame, batch: int) -> None:
+        """Run the stateful operators exactly once, however often or seldom ``apply`` reads their rows."""
+        staged = save(rows)
+        try:
+            # The stream's own session has adaptive execution off, which joins need against hot keys.
+            self.apply(self.spark.read.schema(rows.schema).parquet(staged.path), batch)
+        finally:
+            staged.discard()

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from propgraph.algorithms.projection import top_partners
 from propgraph.algorithms.routes import Routes
 from propgraph.operators import joins, ordering
 from propgraph.plans.change_feeds import rating_history
@@ -137,3 +138,17 @@ def test_an_inbox_holds_every_own_row_and_the_messages_of_chosen_nodes(spark, ro
     messages = routes.arcs.where("src < 5").select("dst", F.lit(False), "src")
     own_rows = bag((node, True, node) for node in range(6))
     assert bag(routes.inbox(state, only=F.col("note") < 5)) == bag(messages) + own_rows
+
+
+def test_top_partners_do_not_pair_up_a_giant_group(spark):
+    # All pairs of group 0 would be 900 million rows. Each member also shares a small group with the next id.
+    everyone = spark.range(N_ROWS)
+    members = everyone.select(F.explode(F.array(F.lit(0), F.col("id") + 2)).alias("group"), F.col("id").alias("member"))
+    partners = everyone.select(F.explode(F.array(F.lit(0), F.col("id") + 1)), "id").toDF("group", "partner")
+
+    def ranking(member):
+        closest = [(member + 1, 2)] if member + 1 < N_ROWS else []
+        return [*closest, *((other, 1) for other in range(4) if other not in (member, member + 1))][:2]
+
+    expected = [(member, place, *row) for member in range(N_ROWS) for place, row in enumerate(ranking(member), 1)]
+    assert bag(top_partners(members, partners, 2)) == bag(expected)

@@ -6,11 +6,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from propgraph.cli import main
-from propgraph.operators.frames import local_table
 from propgraph.sources.tables import Catalogue
 from propgraph.streaming.catalogue import GenreDiscovery, LatestRatings
 from propgraph.streaming.credits import DailyChangeCounts, EndpointCheck, PersonDegrees, RelationshipExport
-from propgraph.streaming.job import ChangeJournal, stream_table
+from propgraph.streaming.job import stream_table
 from tests.support import bag, settings, stop_before_publishing, write_parquet, write_tables
 
 ANA, BO, ABSENT = 200000001, 200000002, 200000009
@@ -130,10 +129,17 @@ def test_a_genre_is_emitted_once_however_many_files_name_it(spark, tmp_path):
     assert bag(GenreDiscovery(spark, output).result()) == bag([(2024011449, "Comedy"), (79860828, "Short"), (0, "")])
 
 
-def test_the_journal_remembers_changes_across_compactions_and_empty_batches(spark, tmp_path):
-    schema = "change_id bigint, note string"
-    journal = ChangeJournal(spark, str(tmp_path), schema, compact_every=2)
+def test_changes_are_remembered_across_restarts_files_and_empty_batches(spark, tmp_path):
+    landing, output = tmp_path / "landing", str(tmp_path / "output")
+    landing.mkdir()
     deliveries = [([1, 1, 2], [1, 2]), ([2, 3], [3]), ([], []), ([1, 4], [4]), ([4, 3, 1, 5], [5])]
+    exported = []
     for batch, (delivered, fresh) in enumerate(deliveries):
-        admitted = journal.admit(local_table(spark, [(number, "x") for number in delivered], schema), batch)
-        assert bag(admitted) == bag((number, "x") for number in fresh)
+        # Each delivery lands in two files, so that its copies start out in different partitions.
+        for copy in "ab":
+            changes = [credit(number, "tt1", "1", "nm1", "actor", number) for number in delivered]
+            write_parquet(landing / f"{batch}{copy}.parquet", "credit_changes", changes)
+        job = RelationshipExport(spark, output)
+        job.catch_up(stream_table(spark, str(landing), "credit_changes"))
+        exported += fresh
+        assert sorted(row.change_id for row in job.result().collect()) == exported
