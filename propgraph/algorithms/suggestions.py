@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from propgraph.algorithms.arcs import both_ways
-from propgraph.operators.joins import skew_join, tiled_join
+from propgraph.operators.joins import never_broadcast, skew_join, tiled_join
 from propgraph.operators.ordering import repeat_rows, top_per_group, with_rank
 from propgraph.workspace import materialize, save
 
@@ -28,6 +28,8 @@ _MAX_HUBS = 63
 
 @dataclass(frozen=True)
 class _Hubs:
+    """The busiest nodes, busiest first, and their weights. A hub's place is its bit in a mask."""
+
     ids: list[int]
     weights: list[int]
 
@@ -72,9 +74,11 @@ def top_common_neighbours(arcs: DataFrame, limit: int, min_common: int = 1, hub_
 
 
 def _walked_candidates(arcs: DataFrame, nodes: DataFrame, hubs: _Hubs, min_common: int) -> DataFrame:
+    """``src``, ``dst`` and the full ``score`` of the non-neighbours that share a neighbour other than a hub."""
     masks = nodes.select(F.col("node_id").alias("dst"), "mask")
     spokes = skew_join(arcs.where(~F.col("src").isin(hubs.ids)), masks, "dst")
     spokes = materialize(spokes.select("src", "dst", "mask", "in_clique", "weight"))
+    # A path is walked from an end outside its centre's clique; if both are outside, from the lesser.
     firsts = spokes.toDF("centre", "one", "mask", "in_clique", "weight").where(~F.col("in_clique")).drop("in_clique")
     seconds = spokes.drop("weight").toDF("centre", "other", "other_mask", "in_clique")
     pairs = (
@@ -93,25 +97,36 @@ def _walked_candidates(arcs: DataFrame, nodes: DataFrame, hubs: _Hubs, min_commo
 
 
 def _hub_only_candidates(arcs: DataFrame, nodes: DataFrame, hubs: _Hubs, limit: int, min_common: int) -> DataFrame:
+    """For each ``src``: at least its best ``limit`` non-neighbours ``dst`` by the ``score`` of shared hubs."""
     members = nodes.where(F.bit_count("mask") >= min_common).withColumn("depth", F.col("degree") + limit + 1)
+    readers = _with_places(members.select(F.col("node_id").alias("src"), "mask", "depth"), "depth")
+    pairs = skew_join(readers, _rankings(members, hubs, min_common), ["mask", "place"])
+    return pairs.where(F.col("src") != F.col("dst")).select("src", "dst", "score").join(arcs, ["src", "dst"], "anti")
+
+
+def _rankings(members: DataFrame, hubs: _Hubs, min_common: int) -> DataFrame:
+    """For each ``mask``: candidates ``dst`` by ``place``, as deep as any of its members reads, with ``score``."""
     classes = materialize(members.groupBy("mask").agg(F.max("depth").alias("depth"), F.count("*").alias("size")))
 
     # Two masks with min_common hubs in common share one beyond the min_common - 1 busiest.
-    places = F.sequence(F.lit(min_common - 1), F.lit(len(hubs.ids) - 1))
-    by_hub = classes.withColumn("hub", F.explode(places)).where(F.getbit("mask", "hub") == 1)
+    bits = F.sequence(F.lit(min_common - 1), F.lit(len(hubs.ids) - 1))
+    by_hub = classes.withColumn("hub", F.explode(bits)).where(F.getbit("mask", "hub") == 1)
     offering = by_hub.select("hub", F.col("mask").alias("other_mask"), "size")
     shared = F.col("mask").bitwiseAND(F.col("other_mask"))
     overlaps = (
         tiled_join(by_hub.drop("size"), offering, "hub")
         .where(F.bit_count(shared) >= min_common)
-        .withColumns({"n_offered": F.least("depth", "size"), "negated": -hubs.score(shared)})
-        .select("mask", "other_mask", "n_offered", "negated")
+        .select("mask", "other_mask", F.least("depth", "size").alias("n_offered"), hubs.score(shared).alias("score"))
         .distinct()
     )
-    by_id = with_rank(members.select("mask", "node_id").toDF("other_mask", "dst"), "other_mask", ["dst"], "copy_no")
-    offered = skew_join(repeat_rows(overlaps, "n_offered"), by_id, ["other_mask", "copy_no"])
-    rankings = with_rank(offered.select("mask", "negated", "dst"), "mask", ["negated", "dst"], "copy_no")
 
-    readers = repeat_rows(members.select(F.col("node_id").alias("src"), "mask", "depth"), "depth")
-    pairs = skew_join(readers, rankings, ["mask", "copy_no"]).where(F.col("src") != F.col("dst"))
-    return pairs.select("src", "dst", (-F.col("negated")).alias("score")).join(arcs, ["src", "dst"], "anti")
+    # The members of another mask all tie, so it offers only its least ids.
+    by_id = with_rank(members.select("mask", "node_id").toDF("other_mask", "dst"), "other_mask", ["dst"], "place")
+    offered = skew_join(_with_places(overlaps, "n_offered"), by_id, ["other_mask", "place"])
+    offered = materialize(offered.select("mask", "dst", "score", (-F.col("score")).alias("negated")))
+    return with_rank(offered, "mask", ["negated", "dst"], "place")
+
+
+def _with_places(rows: DataFrame, depth: str) -> DataFrame:
+    """Each row once for every ``place`` from 1 to its depth."""
+    return never_broadcast(repeat_rows(rows, depth).withColumnRenamed("copy_no", "place"))

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from propgraph.functions.cells import normalize_name
-from propgraph.operators.joins import skew_join
-from propgraph.operators.ordering import top_per_group
+from propgraph.operators.joins import never_broadcast, skew_join
+from propgraph.operators.ordering import greatest_per_key
 from propgraph.workspace import materialize, save
 
 _MIN_HASHES = 16
@@ -25,35 +25,43 @@ _BASE_LETTERS = {
 }
 
 
-def match_persons(persons: DataFrame, links: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
-    """For each probable duplicate ``person_id``: the smaller ``matched_id``, the evidence and a ``score``.
+def match_persons(entries: DataFrame, links: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
+    """Pairs of a ``person_id`` and a smaller ``matched_id`` that are probably one person, with the evidence.
 
-    ``persons`` has one row of ``person_id``, ``name``, ``birth`` and ``death`` each, and ``links`` has
-    distinct rows of ``person_id`` and ``movie_id``. Persons meet if their names are one slip of the pen
-    apart and they share a birth year or a min-hash of their collaborators. Each is compared only with
-    the least id that it meets there, so a very common name costs linear work. Known life dates that
-    differ rule a match out.
+    ``entries`` has rows of ``person_id``, ``name``, ``birth`` and ``death``, any number per person, and
+    ``links`` has distinct rows of ``person_id`` and ``movie_id``. Entries meet if their names are one slip
+    of the pen apart and they share a birth year or a min-hash of their collaborators. Known life dates
+    that differ rule a match out.
     """
     name = F.translate(normalize_name(F.col("name")), "".join(_BASE_LETTERS), "".join(_BASE_LETTERS.values()))
-    persons = materialize(persons.withColumn("name", name).dropna(subset="name"))
-    hashed = persons.withColumn("name_hash", F.xxhash64("name"))
-    blocked = materialize(skew_join(hashed, _name_blocks(persons), "name_hash"))
+    entries = materialize(entries.withColumn("name", name).dropna(subset="name").distinct())
+    hashed = entries.withColumn("name_hash", F.xxhash64("name"))
+    blocked = materialize(skew_join(hashed, _name_blocks(entries), "name_hash"))
     signatures = _collaborator_signatures(links, blocked.select("person_id").distinct())
+    scored = _compare(_meetings(skew_join(blocked, signatures, "person_id", "left")))
+    return greatest_per_key(scored.where(F.col("score") >= min_score), ["person_id", "matched_id"], ["score"])
 
-    record = F.struct("person_id", "name", "birth", "death", "signature")
-    clues = F.concat(F.array(F.col("birth").cast("bigint")), F.coalesce("signature", F.array()))
-    meetings = skew_join(blocked, signatures, "person_id", "left").select(
-        "block", F.explode(F.array_compact(clues)).alias("clue"), record.alias("one")
+
+def _meetings(blocked: DataFrame) -> DataFrame:
+    """The pairs of entries, ``one`` and an ``other`` with a smaller id, that share a block and a clue.
+
+    Entries that are equal in name and dates are represented by their least id. So a name that is repeated
+    a million times gives a million pairs, not their square.
+    """
+    entry = F.struct("person_id", "name", "birth", "death", "signature")
+    clues = F.array_compact(F.concat(F.array(F.col("birth").cast("bigint")), F.coalesce("signature", F.array())))
+    placed = materialize(blocked.select("block", F.explode(clues).alias("clue"), entry.alias("one")))
+    representatives = (
+        placed.groupBy("block", "clue", "one.name", "one.birth", "one.death")
+        .agg(F.min("one").alias("other"))
+        .select("block", "clue", "other")
     )
-    meetings = materialize(meetings)
-    anchors = meetings.groupBy("block", "clue").agg(F.min("one").alias("other"))
-    pairs = skew_join(meetings, anchors, ["block", "clue"]).where(F.col("one.person_id") > F.col("other.person_id"))
-    likely = _compare(pairs.select("one", "other").distinct()).where(F.col("score") >= min_score)
-    return top_per_group(likely, "person_id", [F.desc("score"), "matched_id"], 1).drop("place")
+    pairs = skew_join(placed, representatives, ["block", "clue"])
+    return pairs.where(F.col("one.person_id") > F.col("other.person_id")).select("one", "other").distinct()
 
 
-def _name_blocks(persons: DataFrame) -> DataFrame:
-    """``name_hash`` and ``block`` for each set of like names that two or more persons bear.
+def _name_blocks(entries: DataFrame) -> DataFrame:
+    """``name_hash`` and ``block`` for each set of like names that two or more entries bear.
 
     Names are alike if they are equal after at most one letter is deleted from each. That covers one
     missing, extra or wrong letter, and two swapped ones.
@@ -61,15 +69,15 @@ def _name_blocks(persons: DataFrame) -> DataFrame:
     name = F.col("name")
     places = F.sequence(F.lit(1), F.length(name) + 1)
     shortened = F.array_distinct(F.transform(places, lambda place: F.xxhash64(F.overlay(name, F.lit(""), place, 1))))
-    variants = persons.groupBy(name).count().select(
+    variants = entries.groupBy(name).count().select(
         F.xxhash64(name).alias("name_hash"), "count", F.explode(shortened).alias("variant")
     )
     blocks = (
         variants.groupBy("variant")
-        .agg(F.bit_xor("name_hash").alias("block"), F.sum("count").alias("n_persons"))
-        .where(F.col("n_persons") > 1)
+        .agg(F.bit_xor("name_hash").alias("block"), F.sum("count").alias("n_entries"))
+        .where(F.col("n_entries") > 1)
     )
-    return skew_join(variants, blocks, "variant").select("name_hash", "block").distinct()
+    return skew_join(never_broadcast(variants), blocks, "variant").select("name_hash", "block").distinct()
 
 
 def _collaborator_signatures(links: DataFrame, wanted: DataFrame) -> DataFrame:

@@ -63,11 +63,15 @@ class NodeTable:
 
 @dataclass(frozen=True, eq=False)
 class RelationshipTable:
-    """The relationships in ``source`` that have ``rel_type``, or all of them if that is not set."""
+    """The relationships in ``source`` that have ``rel_type``, or all of them if that is not set.
+
+    ``connects`` optionally names the labels that their start and end nodes are meant to have.
+    """
 
     source: DataFrame
     properties: tuple[str, ...]
     rel_type: str | None = None
+    connects: tuple[str, str] | None = None
 
     @classmethod
     def declare(
@@ -80,6 +84,7 @@ class RelationshipTable:
         type_column: str | None = None,
         id_column: str | None = None,
         properties: Properties = (),
+        connects: tuple[str, str] | None = None,
     ) -> RelationshipTable:
         """Map a plain table to relationships of one ``rel_type``, or of the types in ``type_column``.
 
@@ -94,7 +99,7 @@ class RelationshipTable:
             (_existing(rows, type_column) if type_column else F.lit(rel_type)).alias("rel_type"),
             *_property_columns(rows, properties, RELATIONSHIP_COLUMNS),
         )
-        return cls(source, tuple(properties), rel_type)
+        return cls(source, tuple(properties), rel_type, connects)
 
     @property
     def rows(self) -> DataFrame:
@@ -106,7 +111,7 @@ class RelationshipTable:
         kept = self.properties if properties is None else tuple(properties)
         if self.rel_type not in (None, rel_type) or not set(kept) <= set(self.properties):
             raise SchemaError(f"The table has no type {rel_type!r} with the properties {list(kept)}")
-        return RelationshipTable(self.source, kept, rel_type)
+        return RelationshipTable(self.source, kept, rel_type, self.connects)
 
 
 @dataclass(frozen=True, eq=False)
@@ -177,9 +182,7 @@ class PropertyGraph:
         if nodes is not None:
             properties = [name for name in nodes.columns if name not in NODE_COLUMNS]
             node_tables.append(
-                NodeTable.declare(
-                    nodes, id_column="node_id", labels_column="node_labels", properties=properties
-                )
+                NodeTable.declare(nodes, id_column="node_id", labels_column="node_labels", properties=properties)
             )
         if relationships is not None:
             relationship_tables.append(

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from propgraph.errors import IntegrityError
-from propgraph.functions.lists import element_problem, label_text, text_array
+from propgraph.functions.lists import element_problem, label_set, label_text, text_array, translate
+from propgraph.model import NODE_COLUMNS, PropertyGraph
 from propgraph.operators.frames import any_row, column, fan_out
 from propgraph.operators.joins import flag_known, skew_join
 from propgraph.operators.ordering import repeat_rows
@@ -98,6 +99,30 @@ def repeated_ids(nodes: DataFrame, label_counts: dict[str, str]) -> DataFrame:
     )
 
 
+def misattached_ids(graph: PropertyGraph, preference: Column | None = None) -> DataFrame:
+    """Each ``id`` whose kept node lacks the ``expected_label`` that some relationships declare for that end.
+
+    The result also has the node's label text as ``stored_label``, and ``n_relationships``. ``preference``
+    may look at the labels only.
+    """
+    declared = {table.rel_type: table.connects for table in graph.relationship_tables if table.rel_type}
+
+    def end(id_column: str, side: int) -> dict[str, Column | str]:
+        labels = {rel_type: connects[side] for rel_type, connects in declared.items() if connects}
+        return {"node_id": id_column, "expected_label": translate(F.col("rel_type"), labels)}
+
+    ends = fan_out(graph.relationships(), end("start_id", 0), end("end_id", 1))
+    counted = ends.groupBy("node_id", "expected_label").agg(F.count("*").alias("n_relationships"))
+    kept = keep_one_node_per_id(graph.nodes().select(*NODE_COLUMNS), preference)
+    labels = F.col("node_labels")
+    return (
+        skew_join(counted, kept, "node_id")
+        .where(~F.array_contains(label_set(labels), F.col("expected_label")))
+        .select("node_id", "expected_label", label_text(labels), "n_relationships")
+        .toDF("id", "expected_label", "stored_label", "n_relationships")
+    )
+
+
 def unsafe_elements(rows: DataFrame, id_column: str) -> DataFrame:
     """The list elements that flattening could split or alter, one row each."""
     lists = (

@@ -23,6 +23,11 @@ def broadcast_if_few(rows: DataFrame, n_rows: int) -> DataFrame:
     return F.broadcast(rows) if n_rows <= BROADCAST_ROWS else rows
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Exploded rows, marked for a shuffle join. Spark would judge them by their size before the explode."""
+    return rows.hint("merge")
+
+
 def skew_join(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti equi-join whose hot keys in ``rows`` are split over many tasks.
 

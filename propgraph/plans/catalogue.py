@@ -77,10 +77,16 @@ GENRES = NodeSpec(
     properties=[Field.verbatim("name", "genre")],
 )
 IN_GENRE = RelationshipSpec(
-    rel_type="IN_GENRE", table="title_basics", for_each=EACH_GENRE, start=MOVIE_KEY, end=GENRE_KEY
+    rel_type="IN_GENRE",
+    connects=("Movie", "Genre"),
+    table="title_basics",
+    for_each=EACH_GENRE,
+    start=MOVIE_KEY,
+    end=GENRE_KEY,
 )
 CREDITS = RelationshipSpec(
     rel_type=CREDIT_TYPE,
+    connects=("Person", "Movie"),
     table="title_principals",
     start=PERSON_KEY,
     end=MOVIE_KEY,
@@ -101,10 +107,16 @@ TITLE_TYPES = NodeSpec(
     properties=[Field.verbatim("name", "title_type")],
 )
 OF_TYPE = RelationshipSpec(
-    rel_type="OF_TYPE", table="title_basics", start=MOVIE_KEY, end=_TYPE_KEY, properties=[_TYPE_NAME]
+    rel_type="OF_TYPE",
+    connects=("Movie", "TitleType"),
+    table="title_basics",
+    start=MOVIE_KEY,
+    end=_TYPE_KEY,
+    properties=[_TYPE_NAME],
 )
 KNOWN_FOR = RelationshipSpec(
     rel_type="KNOWN_FOR",
+    connects=("Person", "Movie"),
     table="name_basics",
     for_each=Field("tconst", "known_for_titles", parse_list),
     start=PERSON_KEY,

@@ -9,6 +9,7 @@ from propgraph.algorithms.communities import nested_communities
 from propgraph.algorithms.paths import distances_through_groups
 from propgraph.algorithms.projection import largest_groups, shared_group_counts, similar_sets, top_partners
 from propgraph.algorithms.suggestions import top_common_neighbours
+from propgraph.model import RelationshipTable
 from propgraph.operators.joins import skew_join, tiled_join
 from propgraph.plans.catalogue import CAST_TYPES, credit_links, credit_rows
 from propgraph.sinks.tables import write_table
@@ -17,10 +18,20 @@ from propgraph.workspace import materialize, output_folder
 
 
 def costar_pairs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Every two persons who acted together, with their number of movies, written to ``<output>/costars``."""
-    pairs = shared_group_counts(_cast_links(spark, data_dir), "person_id", "movie_id")
-    output = output_folder(spark, "costar_pairs", output)
-    return write_table(pairs.toDF("person_a", "person_b", "n_movies"), output, "costars")
+    """Every two persons who acted together, with their number of movies.
+
+    The pairs are written to ``<output>/costars`` as ACTED_WITH relationships from the smaller id.
+    """
+    costars = RelationshipTable.declare(
+        shared_group_counts(_cast_links(spark, data_dir), "person_id", "movie_id"),
+        start_column="src",
+        end_column="dst",
+        rel_type="ACTED_WITH",
+        properties={"n_movies": "n_groups"},
+        connects=("Person", "Person"),
+    )
+    written = write_table(costars.rows, output_folder(spark, "costar_pairs", output), "costars")
+    return written.select("start_id", "end_id", "n_movies").toDF("person_a", "person_b", "n_movies")
 
 
 def director_top_actors(spark: SparkSession, data_dir: str, limit: int = 3) -> DataFrame:

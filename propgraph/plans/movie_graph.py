@@ -6,13 +6,11 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propgraph.functions.lists import parse_json_list_or_text, text_array
+from propgraph.functions.lists import parse_json_list_or_text
 from propgraph.manifest import Manifest
 from propgraph.model import PropertyGraph
-from propgraph.operators.frames import fan_out
 from propgraph.operators.graph_schema import describe_properties
-from propgraph.operators.integrity import by_label, repeated_ids
-from propgraph.operators.joins import skew_join
+from propgraph.operators.integrity import by_label, misattached_ids, repeated_ids
 from propgraph.plans.catalogue import (
     CAST,
     CREDITS,
@@ -178,20 +176,7 @@ def misattached_relationship_report(spark: SparkSession, data_dir: str) -> DataF
     meant for those do not dangle: they end at the movie.
     """
     graph = build_graph(Catalogue.from_parquet(spark, data_dir), MOVIE_GRAPH).accepted
-    winner = F.element_at(text_array(reversed(LABEL_PRECEDENCE)), F.max(by_label(LABEL_PRECEDENCE)).cast("int"))
-    holders = graph.nodes().groupBy(F.col("node_id").alias("id")).agg(winner.alias("stored_label"))
-    is_credit = F.col("rel_type") != IN_GENRE.rel_type
-    ends = fan_out(
-        graph.relationships(),
-        {"id": "start_id", "expected_label": F.when(is_credit, PERSONS.label).otherwise(MOVIES.label)},
-        {"id": "end_id", "expected_label": F.when(is_credit, MOVIES.label).otherwise(GENRES.label)},
-    )
-    counted = ends.groupBy("id", "expected_label").agg(F.count("*").alias("n_relationships"))
-    return (
-        skew_join(counted, holders, "id")
-        .where(F.col("expected_label") != F.col("stored_label"))
-        .select("id", "expected_label", "stored_label", "n_relationships")
-    )
+    return misattached_ids(graph, by_label(LABEL_PRECEDENCE))
 
 
 def _plain_nodes(nodes: DataFrame) -> DataFrame:

@@ -17,7 +17,6 @@ from propgraph.learning.voting import vote_on_labels
 from propgraph.model import NodeTable, PropertyGraph
 from propgraph.operators.frames import fan_out
 from propgraph.operators.joins import skew_join
-from propgraph.operators.ordering import greatest_per_key
 from propgraph.operators.parsing import with_ids
 from propgraph.plans.catalogue import (
     CREDIT_TYPES,
@@ -132,8 +131,8 @@ def match_persons_fuzzy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Persons who are probably a second entry for someone with a smaller id, with the evidence."""
     catalogue = Catalogue.from_parquet(spark, data_dir)
     names = with_ids(catalogue["name_basics"], PERSON_KEY)
-    persons = names.select("person_id", *(field.value() for field in PERSON_PROPERTIES)).dropna(subset="name")
-    return match_persons(greatest_per_key(persons, ["person_id"], ["birth"]), credit_links(catalogue))
+    entries = names.select("person_id", *(field.value() for field in PERSON_PROPERTIES))
+    return match_persons(entries, credit_links(catalogue))
 
 
 def _is_held_out() -> Column:

@@ -142,12 +142,17 @@ class RelationshipSpec(Spec):
     """A relationship from ``start`` to ``end`` for each row of a table, with a generated id.
 
     With a ``TypeByCell`` the graph has one table per type. Each is usable alone, and together they take
-    a single scan. ``properties_by_type`` holds the properties that only some of the types have.
+    a single scan.
+
+    Attributes:
+        connects: the labels of the start and end nodes.
+        properties_by_type: the properties that only some of the types have.
     """
 
     rel_type: str | TypeByCell
     start: Field
     end: Field
+    connects: tuple[str, str] | None = None
     properties_by_type: Mapping[str, Sequence[Field]] = field(default_factory=dict)
 
     @property
@@ -177,6 +182,7 @@ class RelationshipSpec(Spec):
             end_column=self.end.name,
             type_column="rel_type",
             properties=_names(self._properties(self.rel_types)),
+            connects=self.connects,
         )
         tables = [mixed.of_type(name, _names(self._properties([name]))) for name in self.rel_types]
         return PropertyGraph(relationship_tables=tables)

@@ -170,6 +170,20 @@ def test_misspelt_persons_are_matched_by_dates_or_collaborators(spark, tmp_path)
     assert found == [(2, 1), (5, 4), (8, 7), *((number, 100) for number in range(101, 400))]
 
 
+def test_every_entry_of_a_repeated_key_can_match(spark, tmp_path):
+    # Made-up names. Key 1 holds two different people, and neither may hide the match of 3 and 4.
+    entries = [
+        ("nm1", "Ilse Varnhold", "1950", "1999"),
+        ("nm1", "Corvin Adeyle", "1980", None),
+        ("nm2", "Corvin Adeyl", "1980", None),
+        ("nm3", "Ilse Varnhold", "1950", "2020"),
+        ("nm4", "Ilse Varnhold", "1950", "2020"),
+    ]
+    data_dir = write_tables(tmp_path, name_basics=[(*entry, None, None) for entry in entries])
+    matches = predictions.match_persons_fuzzy(spark, data_dir).collect()
+    assert sorted((row.person_id % 10, row.matched_id % 10) for row in matches) == [(2, 1), (4, 3)]
+
+
 @runs(predictions.match_persons_fuzzy, "medium_data")
 def test_fuzzy_matching_finds_the_exact_duplicates_and_more(result, medium_data):
     exact = {row[:2] for row in query(medium_data, "FROM result_merge_duplicate_persons")}
