@@ -30,29 +30,30 @@ def label_propagation(nodes: DataFrame, arcs: DataFrame, iterations: int = 10) -
     return skew_join(labels, sizes, "community_id")
 
 
-def nested_communities(arcs: DataFrame, min_gain: float = 0.005) -> DataFrame:
+def nested_communities(arcs: DataFrame, members: DataFrame | None = None, min_gain: float = 0.005) -> DataFrame:
     """A hierarchy of communities for an undirected graph whose arcs have a ``weight``.
 
     The Louvain method (Blondel et al., 2008): nodes move to the neighbouring community that raises
     modularity most, and then the communities become the nodes of the next level. Moves and levels end
     when they gain less than ``min_gain``. Each node has one row per ``level``, from 1 for the finest,
     with ``community_id`` (its least member), ``community_size`` and the level's ``modularity``.
+
+    If the arcs already join groups of nodes, ``members`` gives each ``node_id`` its group as ``label``.
     """
     graph = save(arcs.select("src", "dst", "weight"))
     placed, modularity = _move_nodes(graph.rows, min_gain, seed=1)
-    levels = [(placed, modularity)]
+    levels = [(placed if members is None else _lift(members, placed), modularity)]
     while len(levels) == 1 or levels[-1][1] - levels[-2][1] >= min_gain:
-        members, reached = levels[-1]
+        finer, reached = levels[-1]
         graph = save(_contract(graph.rows, placed), replacing=graph)
         placed, modularity = _move_nodes(graph.rows, min_gain, seed=len(levels) + 1)
         if modularity <= reached:
             break
-        lifted = skew_join(members, placed.toDF("label", "above"), "label")
-        levels.append((materialize(lifted.select("node_id", F.col("above").alias("label"))), modularity))
+        levels.append((_lift(finer, placed), modularity))
 
     rows = union_all(
-        members.withColumns({"level": F.lit(level), "modularity": F.lit(modularity)})
-        for level, (members, modularity) in enumerate(levels, start=1)
+        labels.withColumns({"level": F.lit(level), "modularity": F.lit(modularity)})
+        for level, (labels, modularity) in enumerate(levels, start=1)
     )
     names = rows.groupBy("label", "level").agg(
         F.min("node_id").alias("community_id"), F.count("*").alias("community_size")
@@ -62,6 +63,12 @@ def nested_communities(arcs: DataFrame, min_gain: float = 0.005) -> DataFrame:
     )
 
 
+def _lift(members: DataFrame, placed: DataFrame) -> DataFrame:
+    """Give each node the ``label`` of the community in which its present one was placed."""
+    lifted = skew_join(members, placed.toDF("label", "above"), "label")
+    return materialize(lifted.select("node_id", F.col("above").alias("label")))
+
+
 def _contract(arcs: DataFrame, placed: DataFrame) -> DataFrame:
     """The graph of the communities. The weight inside one becomes a loop."""
     ends = skew_join(along(arcs, placed), placed.toDF("dst", "dst_label"), "dst")

@@ -28,6 +28,27 @@ def largest_groups(memberships: DataFrame, sizes: DataFrame) -> DataFrame:
     return skew_join(memberships, sizes, "group").groupBy("member").agg(largest)
 
 
+def fold_large_groups(memberships: DataFrame, max_size: int) -> DataFrame:
+    """Each ``member`` with its ``unit``, so that few units are in any group.
+
+    A member of groups above ``max_size`` joins the unit of the largest, which its least member names.
+    Every other member is a unit alone.
+    """
+    large = memberships.groupBy("group").count().where(F.col("count") > max_size)
+    crowded = materialize(largest_groups(memberships, large))
+    folded = skew_join(crowded, crowded.groupBy("largest").agg(F.min("member").alias("unit")), "largest")
+    everyone = memberships.select("member").distinct()
+    return everyone.join(folded, "member", "left").select("member", F.coalesce("unit", "member").alias("unit"))
+
+
+def unit_ties(memberships: DataFrame, units: DataFrame) -> DataFrame:
+    """Arcs between units, loops included, whose ``weight`` counts the times that their members share a group."""
+    headcounts = materialize(skew_join(memberships, units, "member").groupBy("group", "unit").count())
+    met = tiled_join(headcounts.toDF("group", "src", "n_src"), headcounts.toDF("group", "dst", "n_dst"), "group")
+    n_others = F.col("n_dst") - (F.col("src") == F.col("dst")).cast("int")
+    return met.groupBy("src", "dst").agg(F.sum(F.col("n_src").cast("double") * n_others).alias("weight"))
+
+
 def top_partners(memberships: DataFrame, partners: DataFrame, limit: int) -> DataFrame:
     """For each ``member``: by ``place``, the other ``partner`` ids with which it shares most, ``n_groups``.
 

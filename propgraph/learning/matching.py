@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from propgraph.functions.cells import normalize_name
-from propgraph.operators.joins import never_broadcast, skew_join
+from propgraph.operators.joins import skew_join
 from propgraph.operators.ordering import greatest_per_key
 from propgraph.workspace import materialize, save
 
@@ -61,23 +61,21 @@ def _meetings(blocked: DataFrame) -> DataFrame:
 
 
 def _name_blocks(entries: DataFrame) -> DataFrame:
-    """``name_hash`` and ``block`` for each set of like names that two or more entries bear.
+    """``name_hash`` and a ``block`` for each spelling that the name shares with another entry's.
 
     Names are alike if they are equal after at most one letter is deleted from each. That covers one
     missing, extra or wrong letter, and two swapped ones.
     """
-    name = F.col("name")
-    places = F.sequence(F.lit(1), F.length(name) + 1)
-    shortened = F.array_distinct(F.transform(places, lambda place: F.xxhash64(F.overlay(name, F.lit(""), place, 1))))
-    variants = entries.groupBy(name).count().select(
-        F.xxhash64(name).alias("name_hash"), "count", F.explode(shortened).alias("variant")
+    name, block, name_hash = F.col("name"), F.col("block"), F.col("name_hash")
+    # Deleting beyond the last letter leaves the whole name.
+    deletions = entries.groupBy(name).count().withColumn("place", F.explode(F.sequence(F.lit(1), F.length(name) + 1)))
+    spellings = deletions.select(
+        F.xxhash64(name).alias("name_hash"), F.xxhash64(F.overlay(name, F.lit(""), "place", 1)).alias("block"), "count"
     )
-    blocks = (
-        variants.groupBy("variant")
-        .agg(F.bit_xor("name_hash").alias("block"), F.sum("count").alias("n_entries"))
-        .where(F.col("n_entries") > 1)
-    )
-    return skew_join(never_broadcast(variants), blocks, "variant").select("name_hash", "block").distinct()
+    # Entries with the very same name need to meet only once, under the whole name.
+    is_shared = (F.min(name_hash) != F.max(name_hash)) | F.bool_or((block == name_hash) & (F.col("count") > 1))
+    shared = materialize(spellings.groupBy(block).agg(is_shared.alias("is_shared")).where("is_shared").select(block))
+    return skew_join(spellings, shared, "block", "semi").select(name_hash, block).distinct()
 
 
 def _collaborator_signatures(links: DataFrame, wanted: DataFrame) -> DataFrame:

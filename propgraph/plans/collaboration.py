@@ -4,10 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propgraph.algorithms import components
-from propgraph.algorithms.arcs import both_ways
 from propgraph.algorithms.communities import nested_communities
 from propgraph.algorithms.paths import distances_through_groups
-from propgraph.algorithms.projection import largest_groups, shared_group_counts, similar_sets, top_partners
+from propgraph.algorithms.projection import (
+    fold_large_groups,
+    largest_groups,
+    shared_group_counts,
+    similar_sets,
+    top_partners,
+    unit_ties,
+)
 from propgraph.algorithms.suggestions import top_common_neighbours
 from propgraph.model import RelationshipTable
 from propgraph.operators.joins import skew_join, tiled_join
@@ -83,15 +89,16 @@ def costar_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     return actors.drop("count").join(reached, "member", "left").toDF("person_id", "distance", "via_person_id")
 
 
-def modularity_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+def modularity_communities(spark: SparkSession, data_dir: str, large_cast: int = 256) -> DataFrame:
     """Nested communities of the co-star graph, in which two actors are tied by their number of movies.
 
     One row per actor and level, from 1 for the finest. Actors without co-stars are communities alone.
+    A cast above ``large_cast`` starts as one community, so its ties are all counted but never listed.
     """
-    cast = _cast_links(spark, data_dir)
-    ties = both_ways(shared_group_counts(cast, "person_id", "movie_id").toDF("src", "dst", "weight"))
-    everyone = cast.select("person_id").distinct().select("person_id", "person_id", F.lit(0))
-    return nested_communities(ties.union(everyone)).withColumnRenamed("node_id", "person_id")
+    cast = _cast_links(spark, data_dir).toDF("member", "group")
+    units = materialize(fold_large_groups(cast, large_cast))
+    communities = nested_communities(unit_ties(cast, units), units.toDF("node_id", "label"))
+    return communities.withColumnRenamed("node_id", "person_id")
 
 
 def _cast_links(spark: SparkSession, data_dir: str) -> DataFrame:

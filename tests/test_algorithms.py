@@ -14,7 +14,7 @@ from propgraph.algorithms.suggestions import top_common_neighbours
 from propgraph.operators.frames import local_table
 from propgraph.plans import collaboration, trade_analytics
 from tests import brute_force
-from tests.support import USUAL_DATA, bag, query, runs
+from tests.support import USUAL_DATA, bag, query, runs, write_tables
 
 
 def node_ids(data_dir):
@@ -146,3 +146,16 @@ def test_costar_communities_are_nested_and_have_the_modularity_that_they_state(r
             assert all(community_of[actor] == community_of[finer] for actor, finer in levels[level - 1].items())
     assert len(levels) > 1
     assert max(stated.values()) > 0.7
+
+
+def test_large_casts_start_as_communities_and_still_count_in_full(spark, tmp_path):
+    casts = {1: range(30), 2: range(25, 50), 3: [0, 60, 61], 4: [60, 61], 5: [70]}
+    credits = [(f"tt{movie}", "1", f"nm{one}", "actor", None, None) for movie, cast in casts.items() for one in cast]
+    data_dir = write_tables(tmp_path, title_principals=credits)
+    rows = collaboration.modularity_communities(spark, data_dir, large_cast=10).where("level = 1").collect()
+
+    pairs = query(data_dir, "FROM result_costar_pairs")
+    arcs = pairs + [(b, a, n_movies) for a, b, n_movies in pairs]
+    community_of = {row.person_id: row.community_id for row in rows}
+    assert {row.community_id % 100: row.community_size for row in rows} == {0: 30, 30: 20, 60: 2, 70: 1}
+    assert rows[0].modularity == pytest.approx(brute_force.modularity(arcs, community_of))
