@@ -3,7 +3,7 @@
 from functools import reduce
 from operator import add
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from propgraph.algorithms.arcs import along, degrees
@@ -18,21 +18,27 @@ def embed_nodes(arcs: DataFrame, dimensions: int = 32, hops: int = 4, seed: int
     iterations are added, which puts both sides of a bipartite graph in one space. Each dimension is a
     column, so that the sums are compiled and combined before the shuffle.
     """
+    if hops < 2:
+        raise ValueError("An embedding takes at least two hops")
     names = [f"x{place}" for place in range(dimensions)]
     weighted = materialize(along(arcs, degrees(arcs)).select("src", "dst", (1 / F.sqrt("degree")).alias("weight")))
 
-    def normalized_sums(rows: DataFrame, key: str, scale) -> DataFrame:
+    def normalized_sums(rows: DataFrame, key: str, scale: Column) -> DataFrame:
         sums = rows.groupBy(F.col(key).alias("node_id")).agg(*(F.sum(F.col(x) * scale).alias(x) for x in names))
         length = F.greatest(F.sqrt(reduce(add, (F.col(x) * F.col(x) for x in names))), F.lit(1e-12))
         measured = sums.withColumn("length", length)
         return measured.select("node_id", *((F.col(x) / F.col("length")).cast("float").alias(x) for x in names))
 
+    def spread(layer: DataFrame) -> DataFrame:
+        return normalized_sums(along(weighted, layer), "dst", F.col("weight"))
+
     signs = {
         name: F.getbit(F.xxhash64("src", F.lit(seed), F.lit(place // 64)), F.lit(place % 64)) * 2 - 1
         for place, name in enumerate(names)
     }
-    layers = [materialize(normalized_sums(weighted.withColumns(signs), "dst", F.col("weight")))]
-    while len(layers) < hops:
-        layers.append(materialize(normalized_sums(along(weighted, layers[-1]), "dst", F.col("weight"))))
-    combined = normalized_sums(reduce(DataFrame.union, layers[-2:]), "node_id", 1)
+    layer = normalized_sums(weighted.withColumns(signs), "dst", F.col("weight"))
+    for _ in range(hops - 2):
+        layer = spread(layer)
+    layer = materialize(layer)
+    combined = normalized_sums(layer.union(spread(layer)), "node_id", F.lit(1))
     return combined.select("node_id", F.array(*names).alias("embedding"))

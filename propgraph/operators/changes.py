@@ -9,6 +9,7 @@ from propgraph.functions.lists import text_array
 from propgraph.operators.frames import column
 from propgraph.operators.joins import skew_join
 from propgraph.operators.ordering import cut_into_segments, with_adjacent
+from propgraph.workspace import materialize
 
 _OLD, _NEW, _BOTH = 1, 2, 3
 
@@ -17,14 +18,17 @@ def diff_tables(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     """The keys that were ``added``, ``removed`` or ``changed``, with the ``changed_columns``.
 
     The other columns share one type. Keys may repeat: a column has changed if its set of values over
-    the key's rows has. Whole rows are compared first, so only the few keys with an unmatched row are
-    compared column by column.
+    the key's rows has. Rows are first compared by a 64-bit fingerprint, so only the cells of the few keys
+    with an unmatched row are shuffled.
     """
     values = [name for name in old.columns if name != key]
     sides = F.bit_or("_sides").alias("_sides")
     tagged = old.withColumn("_sides", F.lit(_OLD)).unionByName(new.withColumn("_sides", F.lit(_NEW)))
-    rows = tagged.where(F.col(key).isNotNull()).groupBy(key, *map(column, values)).agg(sides)
-    suspects = rows.where(F.col("_sides") != _BOTH).select(key).distinct()
+    rows = tagged.where(F.col(key).isNotNull())
+    # The hash passes over nulls, so it is also told where they are.
+    fingerprint = F.xxhash64(*map(column, values), *(column(name).isNull() for name in values))
+    unmatched = rows.groupBy(key, fingerprint).agg(sides).where(F.col("_sides") != _BOTH)
+    suspects = materialize(unmatched.select(key).distinct())
     cells = (
         skew_join(rows, suspects, key, "semi")
         .select(key, "_sides", F.posexplode(F.array(*map(column, values))).alias("_place", "_value"))

@@ -139,15 +139,17 @@ def parse_rows(
     rows = check_cells(raw, fields)
     rejected = rows.where(~F.col("is_valid")).select(
         F.lit(table_name).alias("table_name"),
-        source_file(),
+        source_file(raw),
         F.inline(F.slice("problems", 1, 1)),
         whole_row(raw),
     )
     return Checked(rows.where("is_valid").select("typed.*", *kept), rejected)
 
 
-def source_file() -> Column:
-    """The file that a row was read from; null if there is none, or if the row has been shuffled since."""
+def source_file(raw: DataFrame) -> Column:
+    """The file that a row was read from, or null. A shuffle loses it, unless it was made a column before."""
+    if "source_file" in raw.columns:
+        return F.col("source_file")
     return F.when(F.input_file_name() != "", F.input_file_name()).alias("source_file")
 
 

@@ -50,7 +50,7 @@ def malformed_cell_report(spark: SparkSession, data_dir: str, output: str | None
         .where(~F.col("is_valid"))
         .select(
             F.lit(name).alias("table_name"),
-            source_file(),
+            source_file(catalogue[name]),
             F.col(fields[0].source).alias("row_key"),
             "problems",
             whole_row(catalogue[name]),

@@ -128,10 +128,7 @@ def _write_records(records: DataFrame, destination: str, *, replace_all: bool) -
 
 
 def _write_headers(spark: SparkSession, destination: str, groups: Sequence[FileGroup]) -> None:
-    writes = (
-        partial(files.publish_text, spark, group.header_path(destination), f"{group.header}\n")
-        for group in groups
-    )
+    writes = (partial(files.publish_text, spark, one.header_path(destination), f"{one.header}\n") for one in groups)
     concurrently(spark, *writes)
 
 

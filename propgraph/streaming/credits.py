@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from propgraph import files
 from propgraph.operators.frames import compute_once, conform
 from propgraph.operators.joins import flag_known
-from propgraph.operators.parsing import REJECTED_SCHEMA, Field
+from propgraph.operators.parsing import REJECTED_SCHEMA, Field, source_file
 from propgraph.plans.catalogue import CREDIT_TYPE, CREDITS, MOVIE_KEY, PERSON_KEY, as_credits, movie_ids, person_ids
 from propgraph.plans.change_feeds import credit_table
 from propgraph.session import concurrently
@@ -42,7 +42,7 @@ class RelationshipExport(StreamJob):
         self.quarantine = BatchTable(spark, files.join(output, "quarantine"), REJECTED_SCHEMA)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return first_deliveries(stream)
+        return first_deliveries(stream.select("*", source_file(stream)))
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         built = _CHANGES.build({_CHANGES.table: rows})

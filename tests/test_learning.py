@@ -13,6 +13,7 @@ from propgraph.algorithms.arcs import both_ways
 from propgraph.learning.embeddings import embed_nodes
 from propgraph.operators.frames import local_table
 from propgraph.plans import collaboration, predictions, trade_analytics
+from propgraph.session import concurrently
 from propgraph.sources.bulk_files import read_export
 from tests.support import bag, query, runs, write_parquet, write_tables
 
@@ -24,6 +25,10 @@ def with_table(data_dir, tmp_path, name, sql):
     return str(tmp_path / "altered")
 
 
+def run_on_each(spark, job, *data_dirs):
+    return concurrently(spark, *(lambda data_dir=data_dir: job(spark, data_dir).collect() for data_dir in data_dirs))
+
+
 @runs(predictions.predict_movie_rating, "medium_data")
 def test_predicted_ratings_beat_the_training_mean(result, medium_data):
     sql = "SELECT movie_id, rating FROM view_movie_ids LEFT JOIN view_movie_ratings USING (movie_id)"
@@ -46,8 +51,8 @@ def test_held_out_ratings_do_not_influence_predictions(spark, awkward_data, tmp_
         "SELECT tconst, average_rating, num_votes FROM view_ratings WHERE movie_id % 5 <> 0",
     )
     first, second = (
-        dict(predictions.predict_movie_rating(spark, folder).drop("actual").collect())
-        for folder in (awkward_data, altered)
+        {row.movie_id: row.predicted for row in rows}
+        for rows in run_on_each(spark, predictions.predict_movie_rating, awkward_data, altered)
     )
     assert first == pytest.approx(second)
 
@@ -73,8 +78,8 @@ def test_held_out_genres_do_not_influence_predictions(spark, awkward_data, tmp_p
         "title_basics",
         "SELECT * REPLACE (if(movie_id % 5 = 0 AND len(genre_list) > 0, 'Leak', genres) AS genres) FROM view_titles",
     )
-    first, second = (bag(predictions.predict_missing_genre(spark, folder)) for folder in (awkward_data, altered))
-    assert first == second
+    first, second = run_on_each(spark, predictions.predict_missing_genre, awkward_data, altered)
+    assert bag(first) == bag(second)
 
 
 @runs(predictions.predict_links, "medium_data")
@@ -95,7 +100,8 @@ def test_suggested_links_recover_hidden_ones(result, medium_data):
 def test_hidden_links_do_not_influence_suggestions(spark, awkward_data, tmp_path):
     sql = "FROM trade_edges WHERE (start_id::HUGEINT - end_id) % 10 <> 0"
     altered = with_table(awkward_data, tmp_path, "trade_edges", sql)
-    assert bag(predictions.predict_links(spark, awkward_data)) == bag(predictions.predict_links(spark, altered))
+    first, second = run_on_each(spark, predictions.predict_links, awkward_data, altered)
+    assert bag(first) == bag(second)
 
 
 @runs(predictions.cluster_people_by_genre, "awkward_data", "medium_data")

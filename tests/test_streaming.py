@@ -65,6 +65,7 @@ def test_each_change_is_exported_once(spark, tmp_path):
         ]
     )
     assert bag(job.quarantine.read().select("cell", "reason")) == bag([("nmx", "bad_key")])
+    assert job.quarantine.read().first().source_file.endswith("landing/1.parquet")
 
 
 def test_late_changes_count_in_their_utc_day(spark, tmp_path):
