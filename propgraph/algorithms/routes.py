@@ -35,8 +35,8 @@ class Routes:
     def __init__(self, arcs: DataFrame, min_arcs_per_partition: int = MIN_ARCS_PER_PARTITION):
         stored = save(arcs, n=F.count("*"))
         self.arcs, self.n_arcs = stored.rows, stored.figures["n"]
-        n_partitions = min(shuffle_width(arcs.sparkSession), 1 + self.n_arcs // min_arcs_per_partition)
-        self._lanes_of_hubs = self._find_hubs(n_partitions) if n_partitions > 1 else {}
+        n_partitions = min(shuffle_width(arcs.sparkSession), 2 + self.n_arcs // min_arcs_per_partition)
+        self._lanes_of_hubs = self._find_hubs(n_partitions) if self.n_arcs > min_arcs_per_partition else {}
         self._laid_out = (
             self.arcs.withColumn("_lane", F.pmod(F.hash("dst"), self._n_lanes(F.col("src"))))
             .repartition(n_partitions, "src", "_lane")
@@ -71,7 +71,7 @@ class Routes:
         )
 
     def _find_hubs(self, n_partitions: int) -> dict[int, int]:
-        """The lanes of each node that needs several. Fewer than ``_LANES_PER_PARTITION`` per partition can."""
+        """The number of lanes of each hub. Each overfills a lane, so there are fewer hubs than lanes."""
         lane_size = self.n_arcs / (n_partitions * _LANES_PER_PARTITION)
         hubs = degrees(self.arcs).where(F.col("degree") > lane_size).collect()
         return {node_id: math.ceil(degree / lane_size) for node_id, degree in hubs}

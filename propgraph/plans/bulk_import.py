@@ -56,7 +56,7 @@ def bulk_import_dry_run(spark: SparkSession, data_dir: str, output: str | None =
 
     holders = nodes.groupBy("node_id").agg(F.min("record_no").alias("first_no"), F.count("*").alias("n_records"))
     contested = skew_join(nodes, holders.where(F.col("n_records") > 1), "node_id")
-    dangling = check_endpoints(relationships, holders.select("node_id")).where(F.col("missing").isNotNull())
+    dangling = check_endpoints(relationships, nodes.select("node_id")).where(F.col("missing").isNotNull())
     findings = [
         keyed.where(F.col("reason").isNotNull()),
         contested.where(F.col("record_no") > F.col("first_no")).withColumn("reason", F.lit("duplicate_node")),

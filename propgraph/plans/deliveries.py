@@ -3,16 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from propgraph import files
 from propgraph.errors import MalformedRowError
 from propgraph.functions.cells import parse_text
 from propgraph.operators.changes import diff_tables
 from propgraph.operators.frames import union_all
 from propgraph.operators.joins import skew_join
-from propgraph.operators.parsing import check_cells
-from propgraph.plans.catalogue import MOVIE_KEY, TITLE_PROPERTIES
+from propgraph.operators.parsing import check_cells, source_file
+from propgraph.plans.catalogue import IN_GENRE, MOVIE_KEY, MOVIES, TITLE_PROPERTIES
+from propgraph.session import concurrently
+from propgraph.sinks.export import export_graph
 from propgraph.sinks.tables import write_table
 from propgraph.sources.delimited import is_data_line, split_lines
 from propgraph.sources.tables import CATALOGUE_COLUMNS, read_table
+from propgraph.specs import build_graph
 from propgraph.workspace import materialize, output_folder
 
 TITLE_COLUMNS = tuple(CATALOGUE_COLUMNS["title_basics"])
@@ -58,8 +62,36 @@ def tsv_strict_load(
 
 def title_delivery_diff(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The titles that a new delivery adds, removes or changes, written to ``<output>/differences``."""
-    delivered = split_lines(read_table(spark, data_dir, "title_lines"), TITLE_COLUMNS).select(*TITLE_COLUMNS)
-    loaded = read_table(spark, data_dir, "title_basics")
-    loaded = loaded.select(*(parse_text(F.col(name)).alias(name) for name in TITLE_COLUMNS))
-    output = output_folder(spark, "title_diff", output)
-    return write_table(diff_tables(loaded, delivered, "tconst"), output, "differences")
+    differences = diff_tables(*_loaded_and_delivered(spark, data_dir), "tconst")
+    return write_table(differences, output_folder(spark, "title_diff", output), "differences")
+
+
+def title_delta_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Export only the Movie nodes and IN_GENRE relationships of the titles that a delivery alters.
+
+    ``<output>/removals`` has them as they were loaded and ``<output>/additions`` as they are now, so a
+    loaded graph needs no full import. Each has its own quarantine. Returns the records per folder.
+    """
+    output = output_folder(spark, "title_delta", output)
+    altered = title_delivery_diff(spark, data_dir, output).select("tconst")
+
+    def only_altered(rows: DataFrame) -> DataFrame:
+        return materialize(skew_join(rows.select("*", source_file(rows)), altered, "tconst", "semi"))
+
+    ratings = only_altered(read_table(spark, data_dir, "title_ratings"))
+
+    def export(side: str, titles: DataFrame) -> DataFrame:
+        folder = files.join(output, side)
+        built = build_graph({"title_basics": only_altered(titles), "title_ratings": ratings}, [MOVIES, IN_GENRE])
+        manifest = built.process(lambda graph: export_graph(graph, folder), folder)
+        return manifest.to_frame(spark).select(F.lit(side).alias("side"), "kind", "name", "n_records")
+
+    loaded, delivered = _loaded_and_delivered(spark, data_dir)
+    return union_all(concurrently(spark, lambda: export("removals", loaded), lambda: export("additions", delivered)))
+
+
+def _loaded_and_delivered(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The old and the new title table, both with null for missing cells."""
+    cells = (parse_text(F.col(name)).alias(name) for name in TITLE_COLUMNS)
+    delivered = split_lines(read_table(spark, data_dir, "title_lines"), TITLE_COLUMNS)
+    return read_table(spark, data_dir, "title_basics").select(*cells), delivered.select(*TITLE_COLUMNS)

@@ -48,6 +48,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         deliveries.tsv_scan,
         deliveries.tsv_strict_load,
         deliveries.title_delivery_diff,
+        deliveries.title_delta_export,
         change_feeds.ratings_upsert,
         change_feeds.credits_merge,
         change_feeds.relationship_delta_export,

@@ -58,7 +58,8 @@ def drop_dangling_relationships(spark: SparkSession, data_dir: str, output: str
     ``start``, ``end`` or ``both`` for the dropped ones.
     """
     graph = read_trade_graph(spark, data_dir)
-    judged = integrity.check_endpoints(graph.relationships(), graph.node_ids()).fillna("none", "missing")
+    node_ids = graph.nodes().select("node_id")
+    judged = integrity.check_endpoints(graph.relationships(), node_ids).fillna("none", "missing")
     written = write_table(judged, output_folder(spark, "checked_endpoints", output), "relationships", ["missing"])
     return written.where(F.col("missing") == "none").drop("missing")
 

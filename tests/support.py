@@ -3,7 +3,6 @@
 from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime, timezone
-from functools import cache
 from unittest.mock import patch
 
 import duckdb
@@ -35,17 +34,19 @@ def write_tables(folder, **rows_by_table):
     return str(folder)
 
 
-@cache
-def _database(data_dir):
-    connection = duckdb.connect()
-    for name in SCHEMAS:
-        connection.execute(f"CREATE TABLE {name} AS FROM '{data_dir}/{name}.parquet'")
-    return connection
+def _run_sql(data_dir, sql):
+    """The column names and rows of a statement over a folder's tables."""
+    with duckdb.connect() as connection:
+        for name in SCHEMAS:
+            if name in sql:
+                connection.execute(f"CREATE TABLE {name} AS FROM '{data_dir}/{name}.parquet'")
+        answer = connection.sql(sql)
+        return answer.columns, answer.fetchall()
 
 
 def query(data_dir, sql):
     """The rows of a DuckDB statement, which may use the shared views."""
-    return _database(data_dir).sql(expand(sql)).fetchall()
+    return _run_sql(data_dir, expand(sql))[1]
 
 
 def _comparable(value):
@@ -81,9 +82,9 @@ def bag(rows):
 
 def assert_matches_sql(frame, data_dir, sql):
     """The frame has the statement's rows, in the statement's columns."""
-    expected = _database(data_dir).sql(sql)
-    assert [name for name in frame.columns if name in expected.columns] == expected.columns
-    assert bag([row[name] for name in expected.columns] for row in frame.collect()) == bag(expected.fetchall())
+    columns, expected = _run_sql(data_dir, sql)
+    assert [name for name in frame.columns if name in columns] == columns
+    assert bag([row[name] for name in columns] for row in frame.collect()) == bag(expected)
 
 
 def executed_plan(frame):

@@ -13,7 +13,7 @@ from propgraph.plans.jobs import JOBS
 from propgraph.sources.bulk_files import read_export
 from propgraph.sources.bulk_records import read_records
 from propgraph.sources.tables import SCHEMAS, read_table
-from tests.support import bag, query
+from tests.support import bag, query, write_tables
 
 
 @pytest.fixture
@@ -100,6 +100,23 @@ def test_the_delta_export_holds_one_record_per_added_or_removed_relationship(spa
         assert bag(records) == bag(expected)
 
 
+def test_the_title_delta_holds_the_old_and_new_elements_of_the_altered_titles(spark, awkward_data, tmp_path):
+    counts = deliveries.title_delta_export(spark, awkward_data, str(tmp_path)).collect()
+    ratings = query(awkward_data, "FROM title_ratings")
+    for side, titles in (("removals", "title_basics"), ("additions", "result_tsv_scan")):
+        cells = ", ".join(deliveries.TITLE_COLUMNS)
+        altered = f"SELECT {cells} FROM {titles} SEMI JOIN result_title_delivery_diff USING (tconst)"
+        expected = write_tables(tmp_path / "expected", title_basics=query(awkward_data, altered), title_ratings=ratings)
+        movies, links = query(expected, "FROM result_nodes_movie"), query(expected, "FROM result_rels_in_genre")
+
+        graph = read_export(spark, str(tmp_path / side))
+        nodes = graph.nodes().drop("node_labels").withColumn("averageRating", F.col("averageRating").cast("float"))
+        assert movies
+        assert bag(nodes) == bag(movies)
+        assert bag(graph.relationships().drop("edge_id")) == bag(links)
+        assert [row.n_records for row in counts if row.side == side] == [len(movies), len(links)]
+
+
 def test_an_import_refuses_and_skips_just_what_its_dry_run_foretold(spark, awkward_data, tmp_path, written):
     bulk_import.bulk_import_load(spark, awkward_data, str(tmp_path))
     left_out = (
