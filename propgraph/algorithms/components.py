@@ -1,5 +1,7 @@
 """Connected and strongly connected components."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,9 @@ from propgraph.operators.joins import skew_join
 from propgraph.workspace import materialize, save
 
 _LEAST_BIGINT = -(2**63)
-_DIRECTIONS = {"upstream": True, "downstream": False}
+
+# A node's two pivots, and whether news of each travels forward along the arcs.
+_TRAVELS_FORWARD = {"upstream": True, "downstream": False}
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -52,7 +56,7 @@ def strongly_connected_components(nodes: DataFrame, arcs: DataFrame) -> DataFram
     found = [nodes.select("node_id", F.lit(None).cast("bigint").alias("label"))]
     remaining = save(arcs, n=F.count("*"))
     while remaining.figures["n"]:
-        pivots = _find_pivots(remaining.rows, seed=len(found))
+        pivots = _find_pivots(remaining.rows)
         is_settled = F.col("upstream") == F.col("downstream")
         found.append(pivots.where(is_settled).select("node_id", F.col("upstream").alias("label")))
 
@@ -65,7 +69,7 @@ def strongly_connected_components(nodes: DataFrame, arcs: DataFrame) -> DataFram
     return name_groups(materialize(labels), "component")
 
 
-def _find_pivots(arcs: DataFrame, seed: int) -> DataFrame:
+def _find_pivots(arcs: DataFrame) -> DataFrame:
     """The ``upstream`` and ``downstream`` pivot of each node that has both incoming and outgoing arcs.
 
     The best-connected node ranks first, so that a giant component is settled in one pass. The order of
@@ -80,37 +84,37 @@ def _find_pivots(arcs: DataFrame, seed: int) -> DataFrame:
     reach = F.least(F.count_if(forward), F.count_if(~forward)).alias("reach")
     on_paths = links.groupBy(F.col("src").alias("node_id")).agg(reach).where(F.col("reach") > 0)
     candidates = save(on_paths, first=F.max_by(node, "reach"))
-    start = candidates.rows.select(node, *(node.alias(side) for side in _DIRECTIONS), F.lit(True).alias("changed"))
-    if candidates.figures["first"] is None:
-        return start.drop("changed")
-
-    def rank(pivot: str) -> Column:
-        # The hash of a bigint is one-to-one, so no two nodes tie.
-        is_first = F.col(pivot) == candidates.figures["first"]
-        return F.when(is_first, _LEAST_BIGINT).otherwise(F.xxhash64(F.lit(seed), pivot))
-
-    best, changed = [], F.lit(False)
-    for side, direction in _DIRECTIONS.items():
-        pivot = F.min_by(side, F.when(F.col("is_own") | (forward == direction), rank(side)))
-        best.append(pivot.alias(side))
-        changed |= pivot != F.max(F.when(F.col("is_own"), F.col(side)))
-
-    def skip_ahead(state: DataFrame) -> DataFrame:
-        """Take over the pivot's own pivot, which doubles the distance that news has travelled."""
-        rows = state
-        for side in _DIRECTIONS:
-            overtaken = state.where(F.col(side) != node).select(node.alias(side), F.col(side).alias("further"))
-            rows = skew_join(rows, overtaken, side, "left").withColumns(
-                {side: F.coalesce("further", side), "changed": F.col("changed") | F.col("further").isNotNull()}
-            )
-            rows = rows.drop("further")
-        return rows
-
+    first = candidates.figures["first"]
+    start = candidates.rows.select(node, *(node.alias(side) for side in _TRAVELS_FORWARD))
+    if first is None:
+        return start
     with Routes(links) as routes:
-
-        def spread(state: DataFrame) -> DataFrame:
-            heard = routes.inbox(state, only=F.col("changed")).groupBy(node).agg(*best, changed.alias("changed"))
-            # Nodes without a row of their own lie on no path.
-            return heard.where(F.col("changed").isNotNull())
-
-        return converge(start, spread, skip_ahead)
+        return converge(start.withColumn("changed", F.lit(True)), partial(_spread_pivots, routes, first), _skip_ahead)
+
+
+def _spread_pivots(routes: Routes, first: int, state: DataFrame) -> DataFrame:
+    """One step in which each node takes the first-ranked pivots that it hears of."""
+    is_own = F.col("is_own")
+    pivots, changed = [], F.lit(False)
+    for side, forward in _TRAVELS_FORWARD.items():
+        pivot = F.min_by(side, F.when(is_own | (F.col("forward") == forward), _rank(F.col(side), first)))
+        pivots.append(pivot.alias(side))
+        changed |= pivot != F.max(F.when(is_own, F.col(side)))
+    heard = routes.inbox(state, only=F.col("changed")).groupBy("node_id").agg(*pivots, changed.alias("changed"))
+    # Nodes without a row of their own lie on no path.
+    return heard.where(F.col("changed").isNotNull())
+
+
+def _rank(node: Column, first: int) -> Column:
+    """A random order, new for each ``first`` node. The hash of a bigint is one-to-one, so no two nodes tie."""
+    return F.when(node == first, _LEAST_BIGINT).otherwise(F.xxhash64(F.lit(first), node))
+
+
+def _skip_ahead(state: DataFrame) -> DataFrame:
+    """Take over each pivot's own pivot, which doubles the distance that news has travelled."""
+    rows = state
+    for side in _TRAVELS_FORWARD:
+        overtaken = state.where(F.col(side) != F.col("node_id")).select("node_id", side).toDF(side, "further")
+        updates = {side: F.coalesce("further", side), "changed": F.col("changed") | F.col("further").isNotNull()}
+        rows = skew_join(rows, overtaken, side, "left").withColumns(updates).drop("further")
+    return rows

@@ -61,7 +61,7 @@ def test_plans_have_no_python_step_cross_join_or_single_partition(spark, small_d
 def test_scratch_tables_lie_in_the_checkpoint_folder_and_only_they_are_removed(spark, tmp_path):
     saved = workspace.save(spark.range(5), total=F.sum("id"))
     assert saved.figures == {"total": 10}
-    assert saved.path.startswith(workspace.shared_root(spark))
+    assert saved.path.startswith(spark.conf.get("spark.checkpoint.dir"))
 
     workspace.Saved(saved.rows, {}, str(tmp_path)).discard()
     workspace.release_scratch(spark)
@@ -76,6 +76,14 @@ def test_a_cluster_must_name_its_shared_folder(master):
         workspace.shared_root(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_a_local_session_without_a_shared_folder_gets_one_of_its_own(monkeypatch, tmp_path):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    folders = [None]
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append)
+    session = SimpleNamespace(conf={}, sparkContext=context)
+    assert workspace.shared_root(session) == workspace.shared_root(session) == str(*tmp_path.iterdir())
+
+
 def test_concurrent_actions_return_in_order_and_pass_errors_on(spark):
     assert concurrently(spark, spark.range(3).count, spark.range(1).count) == [3, 1]
     with pytest.raises(ZeroDivisionError):

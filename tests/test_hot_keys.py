@@ -133,6 +133,13 @@ def test_routes_split_a_hub_and_shuffle_only_the_state(spark, routes):
     assert executed_plan(routes.send(state)).count("ENSURE_REQUIREMENTS") == 1
 
 
+def test_routes_outlive_their_cache(spark, routes):
+    state = spark.range(N_ROWS).toDF("node_id")
+    sent = bag(routes.send(state))
+    spark.catalog.clearCache()
+    assert bag(routes.send(state)) == sent
+
+
 def test_an_inbox_holds_every_own_row_and_the_messages_of_chosen_nodes(spark, routes):
     state = spark.range(6).select(F.col("id").alias("node_id"), F.col("id").alias("note"))
     messages = routes.arcs.where("src < 5").select("dst", F.lit(False), "src")
