@@ -13,6 +13,7 @@ from pyspark.sql.types import IntegralType
 from propgraph.session import shuffle_width
 
 TILE_ROWS = 1024
+_AXES = ("_row", "_column")
 
 # This many rows of a few numbers each take some tens of megabytes.
 BROADCAST_ROWS = 1_000_000
@@ -72,26 +73,29 @@ def tiled_join(left: DataFrame, right: DataFrame, on: str, tile_rows: int = TILE
     task, which then produces 10^12 rows. Here the matches of a large key are cut into tiles of about
     ``tile_rows`` by ``tile_rows`` that are spread over the cluster. Small keys are not replicated.
     """
+    grids = tile_grids(left, right, on, tile_rows)
+    left, right = deal_into_tiles(left, grids, on, "_row"), deal_into_tiles(right, grids, on, "_column")
+    return left.join(right, [on, *_AXES]).drop(*_AXES)
+
+
+def tile_grids(left: DataFrame, right: DataFrame, on: str, tile_rows: int) -> DataFrame:
+    """The number of ``_rows`` and ``_columns`` of tiles for each key that is large on either side."""
     sides = left.select(on, F.lit(True).alias("_left")).union(right.select(on, F.lit(False)))
-    grids = (
-        sides.groupBy(on)
-        .agg(
-            F.ceil(F.count_if("_left") / tile_rows).alias("_rows"),
-            F.ceil(F.count_if(~F.col("_left")) / tile_rows).alias("_columns"),
-        )
-        .where(F.col("_rows") * F.col("_columns") > 1)
+    grids = sides.groupBy(on).agg(
+        F.ceil(F.count_if("_left") / tile_rows).alias("_rows"),
+        F.ceil(F.count_if(~F.col("_left")) / tile_rows).alias("_columns"),
     )
+    return grids.where(F.greatest("_rows", "_columns") > 1)
+
 
-    def tiles(axis: str) -> Column:
-        return F.coalesce(f"{axis}s", F.lit(1))
+def deal_into_tiles(side: DataFrame, grids: DataFrame, on: str, own_axis: str) -> DataFrame:
+    """One side partitioned by tile. A row takes one place on its own axis and is copied along the other."""
 
-    def spread(side: DataFrame, own_axis: str, other_axis: str) -> DataFrame:
-        placed = skew_join(side, grids, on, "left").select(
-            *side.columns,
-            F.pmod(F.xxhash64(*side.columns), tiles(own_axis)).alias(own_axis),
-            F.explode(F.sequence(F.lit(0), tiles(other_axis) - 1)).alias(other_axis),
-        )
-        return placed.repartition(shuffle_width(side.sparkSession), on, "_row", "_column")
+    def place(axis: str) -> Column:
+        n_tiles = F.greatest(f"{axis}s", F.lit(1))
+        if axis == own_axis:
+            return F.pmod(F.xxhash64(*side.columns), n_tiles)
+        return F.explode(F.sequence(F.lit(0), n_tiles - 1))
 
-    joined = spread(left, "_row", "_column").join(spread(right, "_column", "_row"), [on, "_row", "_column"])
-    return joined.drop("_row", "_column")
+    placed = skew_join(side, grids, on, "left").select(*side.columns, *(place(axis).alias(axis) for axis in _AXES))
+    return placed.repartition(shuffle_width(side.sparkSession), on, *_AXES)

@@ -78,6 +78,13 @@ def test_a_tiled_join_spreads_the_pairs_of_a_large_group(skewed):
     assert largest_share(joined) < 0.1
 
 
+def test_a_large_group_is_spread_even_if_the_other_side_lacks_it(skewed):
+    grids = joins.tile_grids(skewed, skewed.where("key > 0"), "key", tile_rows=100)
+    dealt = joins.deal_into_tiles(skewed, grids, "key", "_row")
+    assert dealt.count() == N_ROWS
+    assert largest_share(dealt) < 0.1
+
+
 def test_a_top_k_is_cut_before_the_shuffle(skewed):
     plan = executed_plan(ordering.top_per_group(skewed, "key", ["value"], 3))
     assert "row_number(), 3, Partial" in plan
