@@ -4,7 +4,7 @@ Intermediate results are written there as Parquet. A written table survives the
 cuts the lineage of iterative jobs, and gives the optimizer true sizes to choose joins by.
 """
 
-import tempfile
+import os
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from propgraph import files
 
+WORK_DIR_VARIABLE = "PROPGRAPH_WORK_DIR"
+
 _RUN_FOLDER = f"propgraph-{uuid.uuid4().hex}"
 
 # The scratch tables that this process wrote. Nothing else is ever removed.
@@ -21,15 +23,17 @@ _scratch_tables: set[str] = set()
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session may fall back on a temporary one."""
+    """The session's checkpoint folder, which a cluster must name.
+
+    A local session without one works in the folder that ``PROPGRAPH_WORK_DIR`` names, or else in its warehouse.
+    """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
     if context.master != "local" and not context.master.startswith("local["):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="propgraph-"))
-    return context.getCheckpointDir()
+    return os.environ.get(WORK_DIR_VARIABLE) or spark.conf.get("spark.sql.warehouse.dir")
 
 
 def output_folder(spark: SparkSession, purpose: str, chosen: str | None = None) -> str:
