@@ -175,20 +175,16 @@ def _fingerprint_windows(windows: DataFrame, scheme: _Scheme) -> DataFrame:
 
 
 def _extend_hits(texts: DataFrame, index: DataFrame, scheme: _Scheme) -> DataFrame:
-    """The ``passage`` around each hit, wherever a benchmark window with that fingerprint would lie."""
+    """The ``passage`` where a benchmark window would lie around each hit; null if it would leave the text."""
     hashed = texts.withColumn("hashes", gram_hashes(F.col("words"), scheme.gram))
     winnowed = hashed.withColumn("places", winnow(F.col("hashes"), scheme.choices))
     # The outer form keeps Catalyst from copying the hashing into a filter for empty lists.
     fingerprints = winnowed.withColumn("place", F.explode_outer("places"))
     hits = fingerprints.join(index, F.col("hashes")[F.col("place")] == F.col("fingerprint"))
     start, n_words = F.col("place") - F.col("offset"), F.size("words")
-    return hits.where((start >= 0) & (start + F.col("length") <= n_words)).select(
-        "text_key",
-        n_words.cast("bigint").alias("n_words"),
-        start.alias("start"),
-        "length",
-        F.array_join(F.slice("words", start + 1, "length"), " ").alias("passage"),
-    )
+    fits = (start >= 0) & (start + F.col("length") <= n_words)
+    passage = F.when(fits, F.array_join(F.slice("words", start + 1, "length"), " ")).alias("passage")
+    return hits.select("text_key", n_words.cast("bigint").alias("n_words"), start.alias("start"), "length", passage)
 
 
 def _maximal_runs(places: Column) -> Column:
