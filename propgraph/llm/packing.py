@@ -25,6 +25,9 @@ from propgraph.operators.frames import column, local_table
 from propgraph.operators.joins import never_broadcast
 from propgraph.workspace import Saved, read_all
 
+# Pieces of which a sequence holds at most so many are awkward to combine.
+_FEW_PER_SEQUENCE = 3
+
 
 class _Block(NamedTuple):
     """The gaps, or the pieces, of one size in one range of the line. Their serial numbers are consecutive."""
@@ -83,7 +86,7 @@ def _find_homes(pieces: DataFrame, capacity: int) -> DataFrame:
         waiting, gaps = (_count_by_size(blocks, is_gap, capacity) for is_gap in (False, True))
         if not waiting.any():
             break
-        opened = range(n_sequences, n_sequences + _sequences_lacking(waiting, gaps))
+        opened = range(n_sequences, n_sequences + _sequences_lacking(_leading_class(waiting), gaps))
         n_sequences = opened.stop
         gaps[capacity] += len(opened)
         seats = _seats_by_size(waiting, gaps)
@@ -113,6 +116,19 @@ def _at_least(by_size: np.ndarray) -> np.ndarray:
     return np.cumsum(by_size[::-1])[::-1]
 
 
+def _leading_class(waiting: np.ndarray) -> np.ndarray:
+    """The pieces for which a round opens sequences.
+
+    Awkward pieces go first, class by class: those that fit a sequence once, then twice, and so on. If all
+    sequences were opened at once, each would start with an awkward piece and none could take two.
+    """
+    capacity = len(waiting) - 1
+    per_sequence = capacity // np.flatnonzero(waiting)[-1]
+    if per_sequence > _FEW_PER_SEQUENCE:
+        return waiting
+    return np.where(np.arange(capacity + 1) > capacity // (per_sequence + 1), waiting, 0)
+
+
 def _sequences_lacking(waiting: np.ndarray, gaps: np.ndarray) -> int:
     """How many more sequences any packing needs from here on. At least one if the longest piece fits no gap.
 
