@@ -9,7 +9,7 @@ that fingerprint in the benchmark, and those are compared word for word. So no w
 collision counts, and only the words around hits are shuffled.
 """
 
-from collections.abc import Callable
+from functools import reduce
 from math import ceil
 from typing import NamedTuple
 
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from propgraph.llm.corpus import ascii_lower, content_key, join_by_text, let, store_step, text_of
-from propgraph.operators.frames import column, union_all
+from propgraph.operators.frames import column, compute_once, union_all
 from propgraph.operators.joins import skew_join
 
 # A word is a run of digits, letters from A to Z in either case, and characters beyond ASCII.
@@ -85,34 +85,30 @@ def drop_contaminated(
     return join_by_text(docs, text, unwanted, "anti").select("doc.*")
 
 
-def gram_hashes(words: Column, gram: int) -> Column:
-    """A hash for each run of ``gram`` consecutive words."""
-    return _slide(F.transform(words, lambda word: F.xxhash64(word)), gram, F.xxhash64)
+def winnow(texts: DataFrame, gram: int, choices: int) -> DataFrame:
+    """Each row, which has a list of ``words``, once per ``fingerprint``, with the ``place`` where that begins.
 
+    A span is ``choices`` consecutive runs of ``gram`` words. It chooses the run with the least hash, the first
+    of equals, and that is a new fingerprint unless the span before chose it too. Spans are rows and not list
+    elements, because Spark compiles expressions on rows but interprets those inside a lambda.
+    """
 
-def winnow(hashes: Column, choices: int) -> Column:
-    """The distinct places, from 0, of the least among each ``choices`` consecutive hashes; the first of equals."""
-    with_place = F.transform(hashes, lambda value, place: value.bitwiseAND(~_PLACE_BITS) + place)
-    least = F.array_distinct(_slide(with_place, choices, F.least))
-    return F.transform(least, lambda value: value.bitwiseAND(_PLACE_BITS).cast("int"))
-
-
-def _slide(values: Column, width: int, combine: Callable[[Column, Column], Column]) -> Column:
-    """Combine each ``width`` consecutive values, by doubling the width that a value covers."""
-
-    def widen(step: int) -> Callable[[Column], Column]:
-        def body(narrow: Column) -> Column:
-            size = F.greatest(F.size(narrow) - step, F.lit(0))
-            return F.zip_with(F.slice(narrow, 1, size), F.slice(narrow, step + 1, size), lambda a, b: combine(a, b))
+    def gram_hash(place: Column) -> Column:
+        return F.xxhash64(*(F.get("hashes", place + word) for word in range(gram)))
 
-        return body
+    def rank(place: Column) -> Column:
+        """With its place in the lower half, the least hash also tells where it is."""
+        return gram_hash(place).bitwiseAND(~_PLACE_BITS).bitwiseOR(place)
 
-    covered = 1
-    while covered < width:
-        step = min(covered, width - covered)
-        values = let(values, widen(step))
-        covered += step
-    return values
+    span, last_span = F.col("span"), F.size("words") - (gram + choices - 1)
+    hashed = texts.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
+    spans = hashed.withColumn("span", F.explode(F.when(last_span >= 0, F.sequence(F.lit(0), last_span))))
+    ranked = spans.withColumns({f"rank_{step}": rank(span + (step - 1)) for step in range(choices + 1)})
+    ranks = [F.col(f"rank_{step}") for step in range(choices + 1)]
+    picked = compute_once(ranked, {"before": reduce(F.least, ranks[:-1]), "chosen": reduce(F.least, ranks[1:])})
+    new = picked.where((span == 0) | (F.col("chosen") != F.col("before")))
+    place = F.col("chosen").bitwiseAND(_PLACE_BITS).cast("int")
+    return new.select(*texts.columns, gram_hash(place).alias("fingerprint"), place.alias("place"))
 
 
 def _words(text: Column) -> Column:
@@ -169,18 +165,13 @@ def _fingerprint_windows(windows: DataFrame, scheme: _Scheme) -> DataFrame:
     """The ``fingerprint`` that the first words of a window choose, its ``offset`` there, and the ``length``."""
     own = windows.where(F.col("length").between(scheme.shortest, scheme.longest))
     head = F.slice(F.split("passage", " "), 1, scheme.shortest)
-    hashed = own.select("length", gram_hashes(head, scheme.gram).alias("hashes"))
-    chosen = hashed.withColumn("offset", winnow(F.col("hashes"), scheme.choices)[0])
-    return chosen.select(F.col("hashes")[F.col("offset")].alias("fingerprint"), "offset", "length").distinct()
+    chosen = winnow(own.select("length", head.alias("words")), scheme.gram, scheme.choices)
+    return chosen.select("fingerprint", F.col("place").alias("offset"), "length").distinct()
 
 
 def _extend_hits(texts: DataFrame, index: DataFrame, scheme: _Scheme) -> DataFrame:
     """The ``passage`` where a benchmark window would lie around each hit; null if it would leave the text."""
-    hashed = texts.withColumn("hashes", gram_hashes(F.col("words"), scheme.gram))
-    winnowed = hashed.withColumn("places", winnow(F.col("hashes"), scheme.choices))
-    # The outer form keeps Catalyst from copying the hashing into a filter for empty lists.
-    fingerprints = winnowed.withColumn("place", F.explode_outer("places"))
-    hits = fingerprints.join(index, F.col("hashes")[F.col("place")] == F.col("fingerprint"))
+    hits = winnow(texts, scheme.gram, scheme.choices).join(index, "fingerprint")
     start, n_words = F.col("place") - F.col("offset"), F.size("words")
     fits = (start >= 0) & (start + F.col("length") <= n_words)
     passage = F.when(fits, F.array_join(F.slice("words", start + 1, "length"), " ")).alias("passage")

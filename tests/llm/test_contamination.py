@@ -8,7 +8,7 @@ from hashlib import sha256
 import pytest
 from pyspark.sql import functions as F
 
-from propgraph.llm.contamination import drop_contaminated, find_contamination, gram_hashes, winnow
+from propgraph.llm.contamination import drop_contaminated, find_contamination, winnow
 from propgraph.llm.jobs import contamination_report
 from tests.llm.corpora import odd_documents, prose, sample_rows, table
 from tests.support import bag, executed_plan
@@ -62,7 +62,8 @@ def test_no_window_is_missed_where_hashes_tie(spark):
 
 
 def test_winnowing_keeps_few_hashes_and_one_in_every_span(spark):
-    [places] = spark.range(1).select(winnow(gram_hashes(F.split(F.lit(prose(1, 5007)), " "), 8), 6)).first()
+    text = spark.range(1).select(F.split(F.lit(prose(1, 5007)), " ").alias("words"))
+    places = [row.place for row in winnow(text, 8, 6).select("place").collect()]
     assert all(0 < after - before <= 6 for before, after in zip([-1, *places], [*places, 5000]))
     assert len(places) == pytest.approx(5000 * 2 / 7, rel=0.1)
 
