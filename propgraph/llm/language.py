@@ -78,7 +78,12 @@ def train_language_model(
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, *, text: str = "text", min_score: float = 0.5) -> DataFrame:
-    """The rows, with all their columns, whose text has a score of ``min_score`` or more for some language."""
+    """The rows, with all their columns, whose text has a score of ``min_score`` or more for some language.
+
+    A model without languages has nothing to judge by, so then only the texts without a letter go.
+    """
+    if not model.languages:
+        return docs.where(column(text).rlike(r"\p{L}"))
     return docs.where(model.identify(column(text))["score"] >= min_score)
 
 
