@@ -17,6 +17,7 @@ from propgraph.llm.corpus import read_corpus
 from propgraph.llm.jaccard import jaccard_classes
 from propgraph.llm.language import train_language_model
 from propgraph.llm.licenses import scan_licenses
+from propgraph.llm.merkle import fingerprint_documents
 from propgraph.llm.packing import pack_best_fit
 from propgraph.llm.repeats import remove_repeats
 from propgraph.llm.secrets import DETECTORS, Ownership, scan_secrets
@@ -136,3 +137,25 @@ def archive_round_trip(spark: SparkSession, data_dir: str, destination: str | No
     return records.select(
         page_id.alias("page_id"), "payload_bytes", "payload_digest", "record_type", refers_to.alias("refers_to")
     )
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's Merkle tree, to be compared with those of a later crawl."""
+    return fingerprint_documents(read_corpus(spark, data_dir, "documents"))
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        license_report,
+        near_duplicate_classes,
+        repeated_passage_report,
+        language_predictions,
+        secret_report,
+        contamination_report,
+        packing_plan,
+        url_verdicts,
+        archive_round_trip,
+        document_fingerprints,
+    )
+}

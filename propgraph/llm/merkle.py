@@ -5,7 +5,8 @@ mean equal texts. A section ends after a blank line, and after one paragraph in
 by its hash. Since content and not position sets these ends, an edit changes only the branch that it lies in.
 
 A tree is a struct of ``root`` and ``sections``. A section has a ``digest`` and ``paragraphs``, and a paragraph
-has a ``digest`` and its ``length`` in code points. Building and comparing trees needs no shuffle.
+has a ``digest``, its ``length`` in code points, and short marks of its ``sentences``, by which two paragraphs
+that differ can still be partly alike. Building and comparing trees needs no shuffle.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,6 +21,9 @@ SECTION_PARAGRAPHS = 8
 # Inner digests keep 128 bits of their SHA-256.
 _DIGEST_DIGITS = 32
 
+# A sentence's mark is its hash with its length in these bits.
+_LENGTH_BITS = (1 << 24) - 1
+
 
 def merkle_tree(text: Column) -> Column:
     """The tree of a whole text. A null text is an empty one, which has a root and no sections."""
@@ -38,24 +42,21 @@ def fingerprint_documents(docs: DataFrame, *, id_column: str = "doc_id", text: s
 
 
 def likeness(one: Column, other: Column) -> Column:
-    """From 0 to 1, the share of the characters of two trees that lie in paragraphs which both have.
+    """From 0 to 1, the share of the characters of two trees that lie in sentences which both have.
 
-    Equal roots give 1 at once. Otherwise a paragraph that a text repeats counts once, and order is ignored.
+    Equal roots give 1 at once. Otherwise a sentence that a text repeats counts once, and order is ignored.
     """
 
-    def labels(tree: Column) -> Column:
-        leaves = F.flatten(tree["sections"]["paragraphs"])
-        # Spark intersects lists of strings by hashing, but lists of structs by comparing all pairs.
-        return F.array_distinct(F.transform(leaves, lambda leaf: F.concat(leaf["digest"], leaf["length"])))
+    def marks(tree: Column) -> Column:
+        return F.array_distinct(F.flatten(F.flatten(tree["sections"]["paragraphs"])["sentences"]))
 
-    def characters(leaves: Column) -> Column:
-        lengths = F.transform(leaves, lambda label: F.substr(label, F.lit(_DIGEST_DIGITS + 1)).cast("double"))
-        return F.aggregate(lengths, F.lit(0.0), lambda total, length: total + length)
+    def characters(sentences: Column) -> Column:
+        return F.aggregate(sentences, F.lit(0.0), lambda total, mark: total + mark.bitwiseAND(_LENGTH_BITS))
 
     def dice(sides: Column) -> Column:
         return 2 * characters(F.array_intersect(sides[0], sides[1])) / characters(F.flatten(sides))
 
-    return F.when(one["root"] == other["root"], 1.0).otherwise(let(F.array(labels(one), labels(other)), dice))
+    return F.when(one["root"] == other["root"], 1.0).otherwise(let(F.array(marks(one), marks(other)), dice))
 
 
 def locate_edits(versions: DataFrame, *, id_column: str = "doc_id", old: str = "old", new: str = "new") -> DataFrame:
@@ -87,10 +88,15 @@ def _hash(level: str, content: Column) -> Column:
     return F.sha2(F.concat(F.lit(f"{level}:"), content), 256)
 
 
+def _mark(sentence: Column) -> Column:
+    return F.xxhash64(sentence).bitwiseAND(~_LENGTH_BITS) + F.least(F.length(sentence), F.lit(_LENGTH_BITS))
+
+
 def _leaf(paragraph: Column) -> Column:
     def describe(digest: Column) -> Column:
         closes = paragraph.endswith("\n\n") | (F.crc32(digest) % SECTION_PARAGRAPHS == 0)
-        node = F.struct(digest.alias("digest"), F.length(paragraph).alias("length"))
+        sentences = F.transform(F.regexp_extract_all(paragraph, F.lit(r"[^.!?。]+[.!?。]*|[.!?。]+"), 0), _mark)
+        node = F.struct(digest.alias("digest"), F.length(paragraph).alias("length"), sentences.alias("sentences"))
         return F.struct(node.alias("node"), closes.alias("closes"))
 
     return let(F.left(_hash("paragraph", paragraph), F.lit(_DIGEST_DIGITS)), describe)

@@ -5,9 +5,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from propgraph.llm.__main__ import main
 from propgraph.llm.merkle import fingerprint_documents, likeness, locate_edits, merkle_tree
 from propgraph.operators.frames import local_table
-from tests.llm.corpora import odd_documents, prose, table
+from tests.llm.corpora import odd_documents, prose, table, write_corpus
 from tests.support import bag, executed_plan
 
 LINES = [f"{prose(number, 8)} 🎭\n" for number in range(200)]
@@ -37,8 +38,9 @@ def test_an_insertion_changes_only_its_own_branch(spark):
     assert len({one.digest for one in old.sections} - {one.digest for one in new.sections}) <= 1
 
 
-def test_likeness_is_the_share_of_characters_in_common_paragraphs(spark):
+def test_likeness_is_the_share_of_characters_in_common_sentences(spark):
     cases = {("aaa\nb", "aaa\nccc"): 8 / 12, ("a", "b"): 0, ("a", None): 0, (None, ""): 1, ("a\nb", "a\nb"): 1}
+    cases["One. Two.", "One. Three."] = 8 / 20
     compared = trees(spark, [(number, *texts) for number, texts in enumerate(cases)])
     found = dict(compared.select("doc_id", likeness(F.col("old"), F.col("new"))).collect())
     assert found == pytest.approx(dict(enumerate(cases.values())))
@@ -57,3 +59,9 @@ def test_edits_are_located_in_both_texts(spark):
     expected = [(1, edits), (1, edits), (None, []), (1, [("added", 0, 1)])]
     assert bag(locate_edits(trees(spark, versions))) == bag(expected)
     assert locate_edits(trees(spark, [])).collect() == []
+
+
+def test_the_command_line_stores_trees_that_can_be_compared_later(spark, tmp_path):
+    main(["document_fingerprints", write_corpus(tmp_path, documents=[(1, "a\nb\n")]), str(tmp_path / "out")])
+    versions = spark.read.parquet(str(tmp_path / "out/result")).withColumn("new", merkle_tree(F.lit("a\n")))
+    assert bag(locate_edits(versions, old="tree")) == bag([(1, [("removed", 2, 4)])])
