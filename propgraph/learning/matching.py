@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from propgraph.functions.cells import normalize_name
-from propgraph.operators.joins import skew_join
+from propgraph.functions.ids import unit_hash
+from propgraph.operators.joins import skew_join, tiled_join
 from propgraph.operators.ordering import greatest_per_key
-from propgraph.workspace import materialize, save
+from propgraph.workspace import materialize
 
 _MIN_HASHES = 16
 _MIN_NAME_SIMILARITY = 0.8
@@ -50,13 +51,10 @@ def _meetings(blocked: DataFrame) -> DataFrame:
     """
     entry = F.struct("person_id", "name", "birth", "death", "signature")
     clues = F.array_compact(F.concat(F.array(F.col("birth").cast("bigint")), F.coalesce("signature", F.array())))
-    placed = materialize(blocked.select("block", F.explode(clues).alias("clue"), entry.alias("one")))
-    representatives = (
-        placed.groupBy("block", "clue", "one.name", "one.birth", "one.death")
-        .agg(F.min("one").alias("other"))
-        .select("block", "clue", "other")
-    )
-    pairs = skew_join(placed, representatives, ["block", "clue"])
+    placed = blocked.select("block", F.explode(clues).alias("clue"), entry.alias("one"))
+    placed = materialize(placed.select(F.xxhash64("block", "clue").alias("place"), "one"))
+    representatives = placed.groupBy("place", "one.name", "one.birth", "one.death").agg(F.min("one").alias("other"))
+    pairs = tiled_join(placed, representatives.select("place", "other"), "place")
     return pairs.where(F.col("one.person_id") > F.col("other.person_id")).select("one", "other").distinct()
 
 
@@ -81,19 +79,20 @@ def _name_blocks(entries: DataFrame) -> DataFrame:
 def _collaborator_signatures(links: DataFrame, wanted: DataFrame) -> DataFrame:
     """A min-hash ``signature`` of everyone on the movies of each wanted person.
 
-    Minima are taken per movie and then per person, so collaborators are never listed. Persons with more
-    movies than the square root of all links work with everybody, which is evidence of nothing.
+    Minima are taken per movie and then per person, so collaborators are never listed. Working with someone
+    who works with everybody is weak evidence, so the min-hash is weighted: each person draws exponential
+    waiting times that grow with the square root of their number of movies, and the shortest wins.
     """
-    stored = save(links, n=F.count("*"))
-    everywhere = stored.rows.groupBy("person_id").count().where(F.col("count") > stored.figures["n"] ** 0.5)
-    names = [f"hash_{seed}" for seed in range(_MIN_HASHES)]
+    links = materialize(links)
+    slowness = links.groupBy("person_id").agg(F.sqrt(F.count("*")).alias("slowness"))
+    waits = {f"wait_{seed}": -F.log1p(-unit_hash("person_id", seed=seed)) for seed in range(_MIN_HASHES)}
     crews = (
-        skew_join(stored.rows, everywhere, "person_id", "anti")
+        skew_join(links, slowness, "person_id")
         .groupBy("movie_id")
-        .agg(*(F.min(F.xxhash64("person_id", F.lit(name))).alias(name) for name in names))
+        .agg(*(F.min(wait * F.col("slowness")).alias(name) for name, wait in waits.items()))
     )
-    careers = skew_join(skew_join(stored.rows, wanted, "person_id", "semi"), crews, "movie_id")
-    return careers.groupBy("person_id").agg(F.array(*map(F.min, names)).alias("signature"))
+    careers = skew_join(skew_join(links, wanted, "person_id", "semi"), crews, "movie_id")
+    return careers.groupBy("person_id").agg(F.array(*(F.xxhash64(F.min(name)) for name in waits)).alias("signature"))
 
 
 def _compare(pairs: DataFrame) -> DataFrame:

@@ -1,43 +1,47 @@
 """Segment items by their mix of categories."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from propgraph.functions.lists import text_array
 from propgraph.operators.joins import skew_join
-from propgraph.workspace import materialize
+from propgraph.operators.ordering import with_position
+from propgraph.workspace import materialize, save
 
-# The commonest categories get a dimension each for k-means, and the long tail shares one more.
-_OWN_DIMENSIONS = 47
+_SPARSE = 0
 
 
 def segment_mixes(counts: DataFrame, n_segments: int, seed: int = 0) -> DataFrame:
     """Each item's ``segment`` and the squared ``distance`` of its mix from that segment's mean mix.
 
     ``counts`` has ``item_id``, ``category`` and a positive ``count``; an item's mix is its counts scaled
-    to sum 1. Distances are exact over all categories, and no vector grows with their number.
+    to sum 1. Every category has its own dimension. The vectors are sparse, so only the centres grow with them.
     """
     counts = materialize(counts)
-    commonest = counts.groupBy("category").count().orderBy(F.desc("count"), "category").take(_OWN_DIMENSIONS)
-    if not commonest:
+    dimensions = save(with_position(counts.select("category").distinct(), ["category"], "dimension"), n=F.count("*"))
+    if not dimensions.figures["n"]:
         return counts.select("item_id", F.lit(0).alias("segment"), F.lit(0.0).alias("distance"))
-    mixes = _mix_vectors(counts, [row.category for row in commonest])
+    mixes = _mix_vectors(skew_join(counts, dimensions.rows, "category"), dimensions.figures["n"])
     model = KMeans(k=n_segments, seed=seed, tol=1e-3, predictionCol="segment").fit(mixes)
     return _with_distances(materialize(model.transform(mixes).select("item_id", "segment", "total")), counts)
 
 
-def _mix_vectors(counts: DataFrame, categories: list[str]) -> DataFrame:
-    """Each item's ``total`` count, and as ``features`` the shares of the long tail and of the categories."""
-    dimension = F.col("dimension")
-    sums = (F.sum(F.when(dimension == place, F.col("count")).otherwise(0)) for place in range(len(categories) + 1))
-    summed = materialize(
-        counts.withColumn("dimension", F.array_position(text_array(categories), F.col("category")))
-        .groupBy("item_id")
-        .agg(F.sum("count").alias("total"), F.array(*sums).alias("sums"))
+def _mix_vectors(counts: DataFrame, n_dimensions: int) -> DataFrame:
+    """Each item's ``total`` count, and its shares by ``dimension`` as the sparse vector ``features``."""
+    entries = F.sort_array(F.collect_list(F.struct("dimension", "count"))).alias("entries")
+    vector = F.struct(
+        F.lit(_SPARSE).cast("tinyint").alias("type"),
+        F.lit(n_dimensions).alias("size"),
+        F.col("entries.dimension").cast("array<int>").alias("indices"),
+        F.transform("entries.count", lambda n: n / F.col("total")).alias("values"),
     )
-    return summed.withColumn("features", array_to_vector(F.transform("sums", lambda n: n / F.col("total"))))
+    items = counts.groupBy("item_id").agg(F.sum("count").alias("total"), entries)
+    stored = save(items.select("item_id", "total", vector.alias("features")))
+    # No SQL function makes a sparse vector, but this struct is the form in which Spark stores one.
+    schema = StructType([*stored.rows.schema.fields[:-1], StructField("features", VectorUDT())])
+    return counts.sparkSession.read.schema(schema).parquet(stored.path)
 
 
 def _with_distances(assigned: DataFrame, counts: DataFrame) -> DataFrame:

@@ -9,15 +9,12 @@ from propgraph.operators.ordering import greatest_per_key
 # A contributor's record is discounted as if they had this many more items without any label.
 _PRIOR_ITEMS = 2
 
-# A label is a contributor's specialty if it makes up this share of all labels on their items.
-_SPECIALTY_SHARE = 0.1
-
 
 def vote_on_labels(targets: DataFrame, links: DataFrame, known: DataFrame) -> DataFrame:
     """Add a ``label`` to each target item: the winner of its contributors' votes, else the commonest.
 
     ``links`` has distinct rows of ``item_id`` and ``contributor``, and ``known`` of ``item_id`` and
-    ``label``. Contributors vote for their specialties, each with the share of their items that have it.
+    ``label``. Contributors vote for every label of theirs, with the share of their items that have it.
     """
     fallback = known.groupBy("label").count().orderBy(F.desc("count"), "label").first()
     # Weighing each label by its item's number of labels counts items and labels in one aggregation.
@@ -27,16 +24,10 @@ def vote_on_labels(targets: DataFrame, links: DataFrame, known: DataFrame) -> Da
         .groupBy("contributor", "label")
         .agg(F.count("*").alias("n_items"), F.sum("part").alias("parts"))
     )
-    careers = records.groupBy("contributor").agg(
-        F.sum("n_items").alias("n_labels"), F.rint(F.sum("parts")).alias("all_items")
-    )
-    vote = (F.col("n_items") / (F.col("all_items") + _PRIOR_ITEMS)).cast("decimal(8, 7)")
-    specialties = (
-        records.join(careers, "contributor")
-        .where(F.col("n_items") >= _SPECIALTY_SHARE * F.col("n_labels"))
-        .select("contributor", "label", vote.alias("vote"))
-    )
-    ballots = skew_join(skew_join(links, targets, "item_id", "semi"), specialties, "contributor")
+    careers = records.groupBy("contributor").agg(F.rint(F.sum("parts")).alias("all_items"))
+    vote = (F.col("n_items") / (F.col("all_items") + _PRIOR_ITEMS)).cast("decimal(13, 12)")
+    leanings = records.join(careers, "contributor").select("contributor", "label", vote.alias("vote"))
+    ballots = skew_join(skew_join(links, targets, "item_id", "semi"), leanings, "contributor")
     tallies = ballots.groupBy("item_id", "label").agg(F.sum("vote").alias("votes"))
     winners = greatest_per_key(tallies, ["item_id"], ["votes"]).drop("votes")
     commonest = F.lit(fallback.label if fallback else None)

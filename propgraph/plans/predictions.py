@@ -76,7 +76,7 @@ def predict_movie_rating(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_missing_genre(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Propose a genre from the specialties of a movie's people.
+    """Propose a genre from the genres that a movie's people have worked in.
 
     Returns the movies without genres, and as ``held_out`` those with genres whose id is divisible by 5.
     """

@@ -11,6 +11,9 @@ import pytest
 
 from propgraph.algorithms.arcs import both_ways
 from propgraph.learning.embeddings import embed_nodes
+from propgraph.learning.matching import match_persons
+from propgraph.learning.segments import segment_mixes
+from propgraph.learning.voting import vote_on_labels
 from propgraph.operators.frames import local_table
 from propgraph.plans import collaboration, predictions, trade_analytics
 from propgraph.session import concurrently
@@ -125,6 +128,35 @@ def test_segments_are_tight_and_their_distances_exact(result, data_dir):
     assert sum(distances) <= 0.7 * ((vectors - vectors.mean(axis=0)) ** 2).sum()
 
 
+def test_groups_with_rare_genres_get_a_segment_each(spark):
+    generalists = [(item, f"common {genre}", 1) for item in range(100) for genre in range(60)]
+    specialists = [(1000 * group + item, f"rare {group}", 3) for group in range(1, 8) for item in range(20)]
+    counts = local_table(spark, generalists + specialists, "item_id bigint, category string, count bigint")
+    rows = segment_mixes(counts, 8).collect()
+    assert len({row.segment for row in rows}) == len({(row.item_id // 1000, row.segment) for row in rows}) == 8
+    assert sum(row.distance for row in rows) == pytest.approx(0, abs=1e-9)
+
+
+def test_a_person_spread_over_many_genres_still_votes(spark):
+    own = [(item, f"genre {item % 12}") for item in range(25)]
+    known = local_table(spark, own + [(item, "commonest") for item in range(50, 90)], "item_id bigint, label string")
+    links = local_table(spark, [(item, 1) for item in (*range(25), 99)], "item_id bigint, contributor bigint")
+    assert bag(vote_on_labels(local_table(spark, [(99,)], "item_id bigint"), links, known)) == bag([(99, "genre 0")])
+
+
+def test_unrelated_credits_change_no_match_score(spark):
+    # Made-up names. Both entries worked with the same five people, who each have forty movies.
+    entries = [(1, "Tobiah Ostrander", 1970, None), (2, "Tobiah Ostarnder", 1970, None)]
+    entries = local_table(spark, entries, "person_id bigint, name string, birth int, death int")
+    links = [(1, 0), (2, 1), *((person, movie) for person in range(10, 15) for movie in range(40))]
+    few, many = (
+        match_persons(entries, local_table(spark, rows, "person_id bigint, movie_id bigint")).collect()
+        for rows in (links, links + [(number, number) for number in range(100, 5000)])
+    )
+    assert few == many
+    assert few[0].collaborator_overlap > 0
+
+
 def test_embeddings_rank_held_out_credits_above_random_pairs(spark, medium_data):
     links, draw = sorted(query(medium_data, "FROM view_links")), random.Random(2)
     draw.shuffle(links)
