@@ -1,19 +1,22 @@
 """How central each node is: PageRank, sampled betweenness and neighbourhood sizes."""
 
-from pyspark.sql import Column, DataFrame
+import math
+from collections import defaultdict
+from statistics import pvariance
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from propgraph.algorithms.arcs import along, degrees, loops
 from propgraph.algorithms.routes import Routes
-from propgraph.operators.frames import union_all
-from propgraph.operators.joins import broadcast_if_few
+from propgraph.operators.frames import local_table, union_all
 from propgraph.workspace import Saved, materialize, read_all, save
 
 # 2^10 registers give a standard error of about 3 percent.
 _SKETCH_BITS = 10
 
 # A part that holds a twentieth of the nodes is missed by this many sources once in 700 times.
-_FIRST_SOURCES = 128
+_SOURCES_PER_BATCH = 128
 _STANDARD_ERRORS = 4
 _SEARCH_KEY = ("source", "node_id")
 
@@ -65,30 +68,41 @@ def neighbourhood_sizes(nodes: DataFrame, arcs: DataFrame, max_hops: int) -> Dat
     return union_all(estimates).groupBy("node_id", "hops").agg(F.max("n_nodes").alias("n_nodes"))
 
 
-def sampled_betweenness(nodes: DataFrame, arcs: DataFrame, tolerance: float = 0.05) -> DataFrame:
+def sampled_betweenness(
+    nodes: DataFrame, arcs: DataFrame, tolerance: float = 0.05, sum_tolerance: float = 0.15
+) -> DataFrame:
     """Each node's estimated ``betweenness`` in an undirected graph, as a share of all ordered pairs.
 
-    Brandes's algorithm runs from a sample of sources, all at once. A node's mean dependency over the
-    sources that reach it is scaled by the size of its component, which those searches reveal. The
-    sample doubles until four standard errors are within ``tolerance`` for every node, so it depends on
-    the graph's shape and not on its size. A hash picks the sources; with all nodes the result is exact.
+    Brandes's algorithm runs from a batch of sources at once. Each batch is folded into one row of sums per
+    node and then discarded. A node's mean dependency over the sources that reach it is scaled by the size of
+    its component, which those searches reveal. Batches are drawn until four standard errors are within
+    ``tolerance`` for every node, and within that or the share ``sum_tolerance`` for the sum over all nodes.
+    So their number depends on the graph's shape and not on its size. A hash picks the sources; with all nodes
+    the result is exact.
     """
     counted = save(nodes, n=F.count("*"))
     n_nodes = counted.figures["n"]
     shuffled = counted.rows.orderBy(F.xxhash64("node_id"), "node_id")
-    samples, n_taken = [], 0
+    betweenness, standard_error = _estimates(n_nodes)
+    sums, searches = None, []
     with Routes(arcs, _ARCS_PER_SEARCH_PARTITION) as routes:
         while True:
-            n_wanted = max(_FIRST_SOURCES, 2 * n_taken)
-            levels = _count_paths(routes, shuffled.limit(n_wanted).offset(n_taken))
-            samples += _gather_dependencies(routes, levels)
-            n_taken = n_wanted
-            estimate = save(_extrapolate(read_all(samples), n_nodes, n_taken), error=F.max("standard_error"))
-            if n_taken >= n_nodes or _STANDARD_ERRORS * (estimate.figures["error"] or 0) <= tolerance:
+            sources = shuffled.limit(len(searches) + _SOURCES_PER_BATCH).offset(len(searches))
+            levels = _gather_dependencies(routes, _count_paths(routes, sources))
+            batch = read_all(levels).groupBy("source").agg(F.count("*"), F.sum("dependency")).collect()
+            searches += batch
+            folded = _fold(read_all(levels), batch, sums)
+            sums = save(folded, replacing=sums, error=F.max(standard_error), total=F.sum(betweenness))
+            for level in levels:
+                level.discard()
+            if len(searches) >= n_nodes:
+                break
+            errors = sums.figures["error"] or 0, _error_of_sum(searches, n_nodes)
+            limits = tolerance, max(tolerance, sum_tolerance * sums.figures["total"])
+            if all(_STANDARD_ERRORS * error <= limit for error, limit in zip(errors, limits)):
                 break
-    for sample in samples:
-        sample.discard()
-    return counted.rows.join(estimate.rows.drop("standard_error"), "node_id", "left").fillna(0.0, "betweenness")
+    estimated = sums.rows.select("node_id", betweenness.alias("betweenness"))
+    return counted.rows.join(estimated, "node_id", "left").fillna(0.0, "betweenness")
 
 
 def _count_paths(routes: Routes, sources: DataFrame) -> list[Saved]:
@@ -124,23 +138,37 @@ def _gather_dependencies(routes: Routes, levels: list[Saved]) -> list[Saved]:
 
 def _meet(routes: Routes, senders: Saved, value: Column, known: DataFrame) -> DataFrame:
     """Per source and node: the sum of the values ``received``, and its ``paths`` if it is ``known``."""
-    frontier = broadcast_if_few(senders.rows.select(*_SEARCH_KEY, value.alias("received")), senders.figures["n"])
     return (
-        union_all([routes.send(frontier), known])
+        union_all([routes.send_from(senders, *_SEARCH_KEY, value.alias("received")), known])
         .groupBy(*_SEARCH_KEY)
         .agg(F.sum("received").alias("received"), F.max("paths").alias("paths"))
     )
 
 
-def _extrapolate(dependencies: DataFrame, n_nodes: int, n_sources: int) -> DataFrame:
-    components = dependencies.groupBy("source").agg(F.count("*").alias("component_size"))
-    size, n_samples = F.max("component_size"), F.count("*")
-    scale = size / max(float(n_nodes) * (n_nodes - 1), 1.0)
-    spread = F.sqrt(F.var_samp("dependency") / n_samples * (1 - n_samples / size))
+def _fold(dependencies: DataFrame, batch: list[Row], earlier: Saved | None) -> DataFrame:
+    """Per node: its component's ``size``, and the number ``n``, ``total`` and ``squares`` of its dependencies."""
+    sizes = local_table(dependencies.sparkSession, (search[:2] for search in batch), "source bigint, size bigint")
+    dependency = F.col("dependency")
     # A decimal sum does not depend on the order of its terms, so reruns agree.
-    mean = F.sum(F.col("dependency").cast("decimal(28, 6)")).cast("double") / n_samples
-    return (
-        dependencies.join(broadcast_if_few(components, n_sources), "source")
-        .groupBy("node_id")
-        .agg((scale * mean).alias("betweenness"), (scale * spread).alias("standard_error"))
-    )
+    terms = {"n": F.lit(1), "total": dependency.cast("decimal(28, 6)"), "squares": dependency * dependency}
+    rows = dependencies.join(F.broadcast(sizes), "source").withColumns(terms).select("node_id", "size", *terms)
+    if earlier:
+        rows = rows.union(earlier.rows)
+    return rows.groupBy("node_id", "size").agg(*(F.sum(name).alias(name) for name in terms))
+
+
+def _estimates(n_nodes: int) -> tuple[Column, Column]:
+    """A node's betweenness and the standard error of that, from its row of sums."""
+    size, n = F.col("size"), F.col("n")
+    scale, mean = size / max(float(n_nodes) * (n_nodes - 1), 1.0), F.col("total").cast("double") / n
+    variance = F.try_divide(F.greatest(F.col("squares") - n * mean * mean, F.lit(0.0)), n - 1)
+    return scale * mean, scale * F.sqrt(variance / n * (1 - n / size))
+
+
+def _error_of_sum(searches: list[Row], n_nodes: int) -> float:
+    """The standard error of the sum over all nodes. Only the spread within components of one size adds to it."""
+    by_size = defaultdict(list)
+    for _, size, total in searches:
+        by_size[size].append(total)
+    scatter = sum(len(totals) * pvariance(totals) for totals in by_size.values())
+    return math.sqrt(scatter * (1 - len(searches) / n_nodes)) / len(searches) / (n_nodes - 1)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from propgraph.algorithms.arcs import along, degrees
-from propgraph.algorithms.iteration import converge
+from propgraph.algorithms.iteration import SMALL_STATE_ROWS, spread
 from propgraph.algorithms.routes import Routes
 from propgraph.operators.joins import skew_join
 from propgraph.workspace import materialize
@@ -34,7 +34,7 @@ def triangle_counts(nodes: DataFrame, arcs: DataFrame) -> DataFrame:
     return counted.join(totals, "node_id", "left").fillna(0, "n_triangles").withColumn("clustering", clustering)
 
 
-def core_numbers(nodes: DataFrame, arcs: DataFrame) -> DataFrame:
+def core_numbers(nodes: DataFrame, arcs: DataFrame, small_state: int = SMALL_STATE_ROWS) -> DataFrame:
     """Each node's ``degree`` and ``core_number``.
 
     A node's bound starts at its degree and falls to the h-index of its neighbours' bounds until all
@@ -45,7 +45,7 @@ def core_numbers(nodes: DataFrame, arcs: DataFrame) -> DataFrame:
         counted = degrees(routes.arcs)
         nothing = dict.fromkeys(["level", "n", "previous"], F.lit(0).cast("bigint"))
         start = counted.toDF("node_id", "bound").withColumns({**nothing, "changed": F.lit(True)})
-        settled = converge(start, partial(_lower_bounds, routes))
+        settled = spread(routes, start, partial(_lower_bounds, routes), small_state)
     cores = settled.groupBy("node_id").agg(F.sum("n").alias("degree"), F.max("bound").cast("int").alias("core_number"))
     return nodes.join(cores, "node_id", "left").fillna(0)
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from propgraph.algorithms.arcs import along
+from propgraph.algorithms.crowds import Crowds
 from propgraph.algorithms.iteration import repeat
 from propgraph.algorithms.routes import Routes
 from propgraph.operators.frames import union_all
@@ -30,7 +31,9 @@ def label_propagation(nodes: DataFrame, arcs: DataFrame, iterations: int = 10) -
     return skew_join(labels, sizes, "community_id")
 
 
-def nested_communities(arcs: DataFrame, members: DataFrame | None = None, min_gain: float = 0.005) -> DataFrame:
+def nested_communities(
+    arcs: DataFrame, crowds: DataFrame | None = None, start: DataFrame | None = None, min_gain: float = 0.005
+) -> DataFrame:
     """A hierarchy of communities for an undirected graph whose arcs have a ``weight``.
 
     The Louvain method (Blondel et al., 2008): nodes move to the neighbouring community that raises
@@ -38,15 +41,23 @@ def nested_communities(arcs: DataFrame, members: DataFrame | None = None, min_ga
     when they gain less than ``min_gain``. Each node has one row per ``level``, from 1 for the finest,
     with ``community_id`` (its least member), ``community_size`` and the level's ``modularity``.
 
-    If the arcs already join groups of nodes, ``members`` gives each ``node_id`` its group as ``label``.
+    Args:
+        crowds: rows of ``member`` and ``group``. A group adds 1 to the weight between any two of its
+            members, exactly as arcs would, but those pairs are never listed.
+        start: each ``node_id`` with the ``label`` of the community that it starts in and is free to
+            leave. It may name nodes without any tie. By default every node starts alone.
     """
     graph = save(arcs.select("src", "dst", "weight"))
-    placed, modularity = _move_nodes(graph.rows, min_gain, seed=1)
-    levels = [(placed if members is None else _lift(members, placed), modularity)]
+    if crowds is not None:
+        crowds = Crowds(crowds.select(F.col("member").alias("node_id"), "group", F.lit(1.0).alias("n")))
+    placed, modularity = _move_nodes(graph.rows, crowds, start, min_gain, seed=1)
+    levels = [(placed, modularity)]
     while len(levels) == 1 or levels[-1][1] - levels[-2][1] >= min_gain:
         finer, reached = levels[-1]
         graph = save(_contract(graph.rows, placed), replacing=graph)
-        placed, modularity = _move_nodes(graph.rows, min_gain, seed=len(levels) + 1)
+        crowds = crowds and Crowds(crowds.headcounts(placed))
+        alone = placed.select(F.col("label").alias("node_id"), "label")
+        placed, modularity = _move_nodes(graph.rows, crowds, alone, min_gain, seed=len(levels) + 1)
         if modularity <= reached:
             break
         levels.append((_lift(finer, placed), modularity))
@@ -75,24 +86,31 @@ def _contract(arcs: DataFrame, placed: DataFrame) -> DataFrame:
     return ends.groupBy("label", "dst_label").agg(F.sum("weight")).toDF("src", "dst", "weight")
 
 
-def _move_nodes(arcs: DataFrame, min_gain: float, seed: int) -> tuple[DataFrame, float]:
+def _move_nodes(
+    arcs: DataFrame, crowds: Crowds | None, start: DataFrame | None, min_gain: float, seed: int
+) -> tuple[DataFrame, float]:
     """The best partition that simultaneous moves reach, as ``node_id`` and ``label``, and its modularity.
 
     Each sweep scores the present partition and proposes the next.
     """
-    is_loop, weight = F.col("src") == F.col("dst"), F.col("weight")
-    sums = (F.sum(weight).alias("strength"), F.sum(F.when(is_loop, weight)).alias("looped"))
-    nodes = save(
-        arcs.groupBy(F.col("src").alias("node_id")).agg(*sums), total=F.sum("strength"), looped=F.sum("looped")
+    is_loop, weight = F.col("src") == F.col("dst"), F.col("weight").cast("double")
+    listed = arcs.select("src", weight, F.when(is_loop, weight), F.lit(None).cast("bigint"))
+    facts = [listed.toDF("node_id", "strength", "looped", "label"), crowds and crowds.weights(), start]
+    gathered = union_all(rows for rows in facts if rows is not None).groupBy("node_id")
+    summed = gathered.agg(
+        F.coalesce(F.sum("strength"), F.lit(0.0)).alias("strength"),
+        F.sum("looped").alias("looped"),
+        F.coalesce(F.max("label"), "node_id").alias("label"),
     )
-    total = float(nodes.figures["total"] or 1)
-    strengths = nodes.rows.drop("looped")
+    nodes = save(summed, total=F.sum("strength"), looped=F.sum("looped"))
+    total = nodes.figures["total"] or 1.0
+    strengths = nodes.rows.select("node_id", "strength").toDF("dst", "dst_strength")
 
-    state = strengths.withColumn("label", F.col("node_id"))
+    state = nodes.rows.drop("looped")
     best, reached = None, float("-inf")
-    with Routes(skew_join(arcs.where(~is_loop), strengths.toDF("dst", "dst_strength"), "dst")) as routes:
+    with Routes(skew_join(arcs.where(~is_loop), strengths, "dst")) as routes:
         for sweep in count():
-            scored = save(_propose_moves(routes, state, total), surplus=F.sum("surplus"))
+            scored = save(_propose_moves(routes, crowds, state, total), surplus=F.sum("surplus"))
             modularity = round(((nodes.figures["looped"] or 0) + (scored.figures["surplus"] or 0)) / total, 9)
             gain = modularity - reached
             if gain > 0:
@@ -104,15 +122,15 @@ def _move_nodes(arcs: DataFrame, min_gain: float, seed: int) -> tuple[DataFrame,
             state = scored.rows.select("node_id", "strength", _next_label(seed, sweep).alias("label"))
 
 
-def _propose_moves(routes: Routes, state: DataFrame, total: float) -> DataFrame:
+def _propose_moves(routes: Routes, crowds: Crowds | None, state: DataFrame, total: float) -> DataFrame:
     """Each node's state, the community that pulls it most as ``proposal``, and its ``surplus``.
 
     The surplus is the weight that ties the node to its present community, less what chance would give.
     """
     is_own, is_home, strength = F.col("is_own"), F.col("is_home"), F.col("strength")
-    volumes = state.groupBy("label").agg(F.sum(strength).alias("volume"))
+    state = skew_join(state, state.groupBy("label").agg(F.sum(strength).alias("volume")), "label")
     options = (
-        routes.inbox(skew_join(state, volumes, "label"))
+        routes.inbox(state)
         .groupBy("node_id", "label")
         .agg(
             F.coalesce(F.sum("weight"), F.lit(0)).alias("tie"),
@@ -121,6 +139,8 @@ def _propose_moves(routes: Routes, state: DataFrame, total: float) -> DataFrame:
             F.max(F.when(is_own, strength).otherwise(F.col("dst_strength"))).alias("strength"),
         )
     )
+    if crowds:
+        options = crowds.add_ties(state, options)
     surplus = F.col("tie") - strength / total * F.col("volume")
     pull = surplus + F.when(is_home, strength / total * strength).otherwise(0)
     return options.groupBy("node_id").agg(

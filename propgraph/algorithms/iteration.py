@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from propgraph.algorithms.routes import Routes
+from propgraph.operators.joins import broadcast_if_few
 from propgraph.workspace import Saved, save
 
 Step = Callable[[DataFrame], DataFrame]
@@ -12,6 +14,12 @@ Step = Callable[[DataFrame], DataFrame]
 # Chaining steps saves writes. A longer chain costs more to plan, and to redo when an executor is lost.
 STEPS_PER_WRITE = 4
 
+# Below this many rows, shuffling a whole state costs less than the jobs that single out its active part.
+SMALL_STATE_ROWS = 250_000
+
+# A state is stepped in part while no more than one row in so many has changed or been patched.
+_PART_RATIO = 16
+
 
 def repeat(start: DataFrame, step: Step, times: int) -> DataFrame:
     """The stored state after a fixed number of steps. A step must read its state only once."""
@@ -37,6 +45,42 @@ def converge(start: DataFrame, step: Step, shortcut: Step | None = None) -> Data
         rows = shortcut(stored.rows) if shortcut else stored.rows
 
 
+def spread(routes: Routes, start: DataFrame, step: Step, small_state: int = SMALL_STATE_ROWS) -> DataFrame:
+    """``converge`` for a step in which only ``changed`` nodes send, and a node that hears nothing stays as it is.
+
+    While many nodes change, whole states are stepped. Once few do, a step takes only those and their
+    neighbours, and its rows go to a small patch over the stored state. The rest of the state is then neither
+    shuffled nor written, until the patch has grown enough to be folded in.
+    """
+    counts = {"n": F.count("*"), "n_changed": F.count_if("changed")}
+    base, patch = save(_chain(start, step, STEPS_PER_WRITE), **counts), None
+    while n_changed := (patch or base).figures["n_changed"]:
+        state, n_rows = _patched(base.rows, patch), base.figures["n"]
+        if n_rows < small_state or _PART_RATIO * (patch.figures["n"] if patch else n_changed) > n_rows:
+            base = save(_chain(state, step, STEPS_PER_WRITE), replacing=base, **counts)
+            if patch:
+                patch.discard()
+            patch = None
+        else:
+            senders = (patch or base).rows.where("changed").select("node_id")
+            active = save(senders.union(routes.send(senders).select("node_id")).distinct(), n=F.count("*"))
+            rows = step(state.join(_node_ids(active), "node_id", "semi"))
+            if patch:
+                rows = rows.unionByName(patch.rows.join(_node_ids(active), "node_id", "anti"))
+            patch = save(rows, replacing=patch, **counts)
+            active.discard()
+    return _patched(base.rows, patch).drop("changed")
+
+
+def _node_ids(counted: Saved) -> DataFrame:
+    return broadcast_if_few(counted.rows.select("node_id"), counted.figures["n"])
+
+
+def _patched(state: DataFrame, patch: Saved | None) -> DataFrame:
+    """The state with the patch's rows in place of all rows of the same nodes."""
+    return state.join(_node_ids(patch), "node_id", "anti").unionByName(patch.rows) if patch else state
+
+
 def _chain(state: DataFrame, step: Step, times: int) -> DataFrame:
     for _ in range(times):
         state = step(state)

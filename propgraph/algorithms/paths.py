@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from propgraph.algorithms.iteration import converge
+from propgraph.algorithms.iteration import SMALL_STATE_ROWS, spread
 from propgraph.algorithms.routes import Routes
-from propgraph.operators.joins import broadcast_if_few, skew_join, tiled_join
+from propgraph.operators.joins import tiled_join
 from propgraph.workspace import read_all, save
 
 
-def cheapest_paths(routes: Routes, sources: DataFrame) -> DataFrame:
+def cheapest_paths(routes: Routes, sources: DataFrame, small_state: int = SMALL_STATE_ROWS) -> DataFrame:
     """The least total ``cost`` from any source to each node reached, and the fewest ``hops`` at that cost.
 
     Arcs have a ``weight`` of at least 0. Each step relaxes the arcs of the nodes that just got cheaper.
@@ -29,32 +29,35 @@ def cheapest_paths(routes: Routes, sources: DataFrame) -> DataFrame:
         return offers.groupBy("node_id").agg(best.alias("best")).select("node_id", "best.*")
 
     start = {"cost": F.lit(0).cast("bigint"), "hops": F.lit(0), "changed": F.lit(True)}
-    return converge(sources.select("node_id").withColumns(start), relax)
+    return spread(routes, sources.select("node_id").withColumns(start), relax, small_state)
 
 
 def distances_through_groups(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     """Breadth-first search in which one step joins two members of a ``group``.
 
     Gives each ``member`` reached its ``distance`` and ``via``, the least member one step nearer. The
-    search passes through the groups, so the pairs within a group are never formed.
+    search passes through the groups, so the pairs within a group are never formed. The memberships are
+    partitioned once for each direction, and a level shuffles only what its frontier sends.
     """
-    first = sources.select("member", F.lit(0).alias("distance"), F.lit(None).cast("bigint").alias("via"))
-    levels = [save(first, n=F.count("*"))]
-    while n_members := levels[-1].figures["n"]:
-        frontier = broadcast_if_few(levels[-1].rows.select("member"), n_members)
-        entered = skew_join(memberships, frontier, "member", "semi").groupBy("group").agg(F.min("member").alias("via"))
-        reached = skew_join(memberships, entered, "group").select("member", "via")
-        # Without direction, a step can lead back only to the last two levels.
-        known = read_all(levels[-2:]).select("member", F.lit(None))
-        level = (
-            reached.union(known)
-            .groupBy("member")
-            .agg(F.min("via").alias("via"), (F.count("via") == F.count("*")).alias("is_new"))
-            .where("is_new")
-            .select("member", F.lit(len(levels)).alias("distance"), "via")
-        )
-        levels.append(save(level, n=F.count("*")))
-    return read_all(levels)
+    first = sources.select(F.col("member").alias("node_id"), F.lit(0), F.lit(None).cast("bigint"))
+    levels = [save(first.toDF("node_id", "distance", "via"), n=F.count("*"))]
+    inward = memberships.select("member", "group").toDF("src", "dst")
+    outward = memberships.select("group", "member").toDF("src", "dst")
+    with Routes(inward) as to_groups, Routes(outward) as to_members:
+        while levels[-1].figures["n"]:
+            arriving = to_groups.send_from(levels[-1], "node_id", F.col("node_id").alias("via"))
+            reached = to_members.send(arriving.groupBy("node_id").agg(F.min("via").alias("via")))
+            # Without direction, a step can lead back only to the last two levels.
+            known = read_all(levels[-2:]).select("node_id", F.lit(None))
+            level = (
+                reached.union(known)
+                .groupBy("node_id")
+                .agg(F.min("via").alias("via"), (F.count("via") == F.count("*")).alias("is_new"))
+                .where("is_new")
+                .select("node_id", F.lit(len(levels)).alias("distance"), "via")
+            )
+            levels.append(save(level, n=F.count("*")))
+    return read_all(levels).withColumnRenamed("node_id", "member")
 
 
 def transitive_closure(arcs: DataFrame) -> DataFrame:

@@ -5,7 +5,10 @@ from pyspark.sql import functions as F
 
 from propgraph.operators.joins import skew_join, tiled_join
 from propgraph.operators.ordering import top_per_group, with_position
-from propgraph.workspace import materialize
+from propgraph.workspace import materialize, save
+
+# The pairs of a larger group, a crowd, are never listed. The bound changes only the cost of a result.
+CROWD_SIZE = 512
 
 # Keeps a bound such as 0.1 * 30 from being rounded up past the whole number that it stands for.
 _SLACK = 1e-9
@@ -28,25 +31,19 @@ def largest_groups(memberships: DataFrame, sizes: DataFrame) -> DataFrame:
     return skew_join(memberships, sizes, "group").groupBy("member").agg(largest)
 
 
-def fold_large_groups(memberships: DataFrame, max_size: int) -> DataFrame:
-    """Each ``member`` with its ``unit``, so that few units are in any group.
+def split_off_crowds(memberships: DataFrame, crowd_size: int) -> tuple[DataFrame, DataFrame | None]:
+    """The stored memberships of the groups up to ``crowd_size``, and those of the larger ones if there are any."""
+    large = memberships.groupBy("group").count().where(F.col("count") > crowd_size)
+    large = save(large.select("group"), n=F.count("*"))
+    if not large.figures["n"]:
+        return memberships, None
+    small, crowds = (materialize(skew_join(memberships, large.rows, "group", how)) for how in ("anti", "semi"))
+    return small, crowds
 
-    A member of groups above ``max_size`` joins the unit of the largest, which its least member names.
-    Every other member is a unit alone.
-    """
-    large = memberships.groupBy("group").count().where(F.col("count") > max_size)
-    crowded = materialize(largest_groups(memberships, large))
-    folded = skew_join(crowded, crowded.groupBy("largest").agg(F.min("member").alias("unit")), "largest")
-    everyone = memberships.select("member").distinct()
-    return everyone.join(folded, "member", "left").select("member", F.coalesce("unit", "member").alias("unit"))
-
-
-def unit_ties(memberships: DataFrame, units: DataFrame) -> DataFrame:
-    """Arcs between units, loops included, whose ``weight`` counts the times that their members share a group."""
-    headcounts = materialize(skew_join(memberships, units, "member").groupBy("group", "unit").count())
-    met = tiled_join(headcounts.toDF("group", "src", "n_src"), headcounts.toDF("group", "dst", "n_dst"), "group")
-    n_others = F.col("n_dst") - (F.col("src") == F.col("dst")).cast("int")
-    return met.groupBy("src", "dst").agg(F.sum(F.col("n_src").cast("double") * n_others).alias("weight"))
+
+def twins(memberships: DataFrame) -> DataFrame:
+    """Each ``member`` with a ``label`` that it shares with the members of exactly the same groups."""
+    return memberships.groupBy("member").agg(F.bit_xor(F.xxhash64("group")).alias("label"))
 
 
 def top_partners(memberships: DataFrame, partners: DataFrame, limit: int) -> DataFrame:

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from propgraph.algorithms.arcs import degrees
+from propgraph.operators.joins import broadcast_if_few
 from propgraph.session import shuffle_width
-from propgraph.workspace import save
+from propgraph.workspace import Saved, save
 
 MIN_ARCS_PER_PARTITION = 20_000
 
@@ -36,9 +35,11 @@ class Routes:
         stored = save(arcs, n=F.count("*"))
         self.arcs, self.n_arcs = stored.rows, stored.figures["n"]
         n_partitions = min(shuffle_width(arcs.sparkSession), 2 + self.n_arcs // min_arcs_per_partition)
-        self._lanes_of_hubs = self._find_hubs(n_partitions) if self.n_arcs > min_arcs_per_partition else {}
+        self._hubs = self._find_hubs(n_partitions) if self.n_arcs > min_arcs_per_partition else None
         self._laid_out = (
-            self.arcs.withColumn("_lane", F.pmod(F.hash("dst"), self._n_lanes(F.col("src"))))
+            self._with_lanes(self.arcs)
+            .withColumn("_lane", F.pmod(F.hash("dst"), "_n_lanes"))
+            .drop("_n_lanes")
             .repartition(n_partitions, "src", "_lane")
             .sortWithinPartitions("src", "_lane")
             .persist()
@@ -52,15 +53,20 @@ class Routes:
 
     def send(self, state: DataFrame) -> DataFrame:
         """A row per arc from a node in ``state``: the receiver as ``node_id``, the sender's state, the arc."""
-        copies = self._copies(state, F.lit(0), self._n_lanes(F.col("node_id")) - 1)
-        return self._laid_out.join(copies, ["src", "_lane"]).drop("src", "_lane").withColumnRenamed("dst", "node_id")
+        return self._deliver(self._copies(state, F.lit(0), F.col("_n_lanes") - 1))
+
+    def send_from(self, frontier: Saved, *columns: Column | str) -> DataFrame:
+        """``send`` for some columns of a table counted as ``n``. A small one reaches the arcs without any shuffle."""
+        copies = self._copies(frontier.rows.select(*columns), F.lit(0), F.col("_n_lanes") - 1)
+        most_lanes = self._hubs.figures["most"] if self._hubs else 1
+        return self._deliver(broadcast_if_few(copies, frontier.figures["n"] * most_lanes))
 
     def inbox(self, state: DataFrame, only: Column | None = None) -> DataFrame:
         """What ``send`` gives, and each state row itself with ``is_own`` set and nulls for the arc.
 
         ``only`` picks the rows that are sent. The state is read once, so steps can be chained in one plan.
         """
-        last_lane = self._n_lanes(F.col("node_id")) - 1
+        last_lane = F.col("_n_lanes") - 1
         if only is not None:
             last_lane = F.when(only, last_lane).otherwise(_OWN_LANE)
         joined = self._copies(state, F.lit(_OWN_LANE), last_lane).join(self._laid_out, ["src", "_lane"], "left")
@@ -70,21 +76,22 @@ class Routes:
             F.coalesce("dst", "src").alias("node_id"), is_own.alias("is_own"), *carried
         )
 
-    def _find_hubs(self, n_partitions: int) -> dict[int, int]:
-        """The number of lanes of each hub. Each overfills a lane, so there are fewer hubs than lanes."""
-        lane_size = self.n_arcs / (n_partitions * _LANES_PER_PARTITION)
-        hubs = degrees(self.arcs).where(F.col("degree") > lane_size).collect()
-        return {node_id: math.ceil(degree / lane_size) for node_id, degree in hubs}
-
-    def _n_lanes(self, node: Column) -> Column:
-        if not self._lanes_of_hubs:
-            return F.lit(1)
-        hubs, lanes = list(self._lanes_of_hubs), list(self._lanes_of_hubs.values())
-        by_hub = F.map_from_arrays(F.lit(hubs).cast("array<bigint>"), F.lit(lanes))
-        return F.when(node.isin(hubs), by_hub[node]).otherwise(1)
-
-    @staticmethod
-    def _copies(state: DataFrame, first_lane: Column, last_lane: Column) -> DataFrame:
+    def _find_hubs(self, n_partitions: int) -> Saved | None:
+        """The hubs, if any, with their numbers of lanes. Each overfills a lane, so there are fewer hubs than lanes."""
+        n_lanes = F.ceil(F.col("degree") * (n_partitions * _LANES_PER_PARTITION / self.n_arcs)).cast("int")
+        lanes = degrees(self.arcs).select("node_id", n_lanes).toDF("src", "_n_lanes")
+        hubs = save(lanes.where(F.col("_n_lanes") > 1), most=F.max("_n_lanes"))
+        return hubs if hubs.figures["most"] else None
+
+    def _with_lanes(self, rows: DataFrame) -> DataFrame:
+        if not self._hubs:
+            return rows.withColumn("_n_lanes", F.lit(1))
+        return rows.join(F.broadcast(self._hubs.rows), "src", "left").fillna({"_n_lanes": 1})
+
+    def _copies(self, state: DataFrame, first_lane: Column, last_lane: Column) -> DataFrame:
         others = [name for name in state.columns if name != "node_id"]
-        lanes = F.explode(F.sequence(first_lane, last_lane))
-        return state.select(F.col("node_id").alias("src"), lanes.alias("_lane"), *others)
+        lanes = F.explode(F.sequence(first_lane, last_lane)).alias("_lane")
+        return self._with_lanes(state.withColumnRenamed("node_id", "src")).select("src", lanes, *others)
+
+    def _deliver(self, copies: DataFrame) -> DataFrame:
+        return self._laid_out.join(copies, ["src", "_lane"]).drop("src", "_lane").withColumnRenamed("dst", "node_id")

@@ -1,18 +1,18 @@
 """For each node, the non-neighbours with which it has the most neighbours in common.
 
-Walking all paths of two steps would pair up all neighbours of a hub. Instead each node carries a bit
-mask of the hubs next to it, and only paths through other nodes are walked:
+Walking all paths of two steps would pair up all neighbours of a hub, and all members of a crowd, a large
+group in which everyone is everyone's neighbour. So those nodes form blocks: each hub is one, and so are the
+other nodes that are in the same crowds. A node's profile says how much of each block is next to it.
 
-- For a pair found on such a path, the two masks tell what the hubs add.
-- For a pair that shares nothing but hubs, the score depends only on the two masks. All nodes with one
-  mask therefore share one ranking of such candidates, and each reads no further down it than it takes
-  to get past itself and its own neighbours.
+- Paths are walked only through a node whose block neither end has whole. The two profiles tell the rest.
+- For a pair on no such path, the score depends only on the two profiles. All nodes with one profile
+  therefore share one ranking of such candidates, and each reads no further down it than it takes to get
+  past itself and its listed neighbours.
 
-The result is exact.
+The result is exact, for any number of hubs and crowds.
 """
 
 import math
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,29 +22,10 @@ from propgraph.operators.joins import never_broadcast, skew_join, tiled_join
 from propgraph.operators.ordering import repeat_rows, top_per_group, with_rank
 from propgraph.workspace import materialize, save
 
-# One bit per hub in a bigint. Paths through any further busy nodes are walked like the others.
-_MAX_HUBS = 63
 
-
-@dataclass(frozen=True)
-class _Hubs:
-    """The busiest nodes, busiest first, and their weights. A hub's place is its bit in a mask."""
-
-    ids: list[int]
-    weights: list[int]
-
-    def bit(self, node: Column) -> Column:
-        """The node's bit, or 0 if it is no hub."""
-        place = F.array_position(F.lit(self.ids).cast("array<bigint>"), node).cast("int")
-        return F.when(place > 0, F.call_function("shiftleft", F.lit(1).cast("bigint"), place - 1)).otherwise(0)
-
-    def score(self, mask: Column) -> Column:
-        """The total weight of the hubs in a mask."""
-        terms = (F.getbit(mask, F.lit(place)).cast("bigint") * weight for place, weight in enumerate(self.weights))
-        return sum(terms, F.lit(0))
-
-
-def top_common_neighbours(arcs: DataFrame, limit: int, min_common: int = 1, hub_degree: int | None = None) -> DataFrame:
+def top_common_neighbours(
+    arcs: DataFrame, limit: int, min_common: int = 1, hub_degree: int | None = None, crowds: DataFrame | None = None
+) -> DataFrame:
     """Up to ``limit`` rows of ``node_id``, ``place``, ``suggested_id`` and ``score`` per node.
 
     Args:
@@ -53,78 +34,169 @@ def top_common_neighbours(arcs: DataFrame, limit: int, min_common: int = 1, hub_
             all neighbours of each other, so that paths between those need not be walked.
         min_common: the fewest common neighbours that a candidate must have.
         hub_degree: the degree above which a node is a hub; by default the square root of the arcs.
+        crowds: rows of ``member`` and ``group``. The members of a group have weight 1 and are
+            neighbours whether or not an arc says so.
     """
     stored = save(arcs, n=F.count("*"))
-    arcs = stored.rows
     if hub_degree is None:
         hub_degree = math.isqrt(stored.figures["n"])
-    busy = arcs.groupBy("src", "weight").count().where(F.col("count") > hub_degree)
-    busiest = busy.orderBy(F.desc("count"), "src").take(_MAX_HUBS)
-    hubs = _Hubs([row.src for row in busiest], [row.weight for row in busiest])
-
-    profile = (F.count("*").alias("degree"), F.bit_or(hubs.bit(F.col("dst"))).alias("mask"))
-    nodes = materialize(arcs.groupBy(F.col("src").alias("node_id")).agg(*profile))
-    candidates = _walked_candidates(arcs, nodes, hubs, min_common)
-    if len(hubs.ids) >= min_common:
-        # A pair in both tables has its full score in the walked one.
-        candidates = candidates.union(_hub_only_candidates(arcs, nodes, hubs, limit, min_common))
-        candidates = candidates.groupBy("src", "dst").agg(F.max("score").alias("score"))
-    best = top_per_group(candidates, "src", [F.desc("score"), "dst"], limit)
+    if crowds is None:
+        crowds = stored.rows.select("src", "dst").toDF("member", "group").limit(0)
+    placed = _place_in_blocks(stored.rows, crowds, hub_degree)
+    arcs = _tag_arcs(stored.rows, placed)
+    nodes, profiles = _profiles(arcs, placed)
+
+    # A pair in both tables has its full score in the walked one.
+    candidates = _walked_candidates(arcs, nodes, profiles, min_common).union(
+        _block_only_candidates(arcs, nodes, profiles, limit, min_common)
+    )
+    scored = candidates.groupBy("src", "dst").agg(F.max("score").alias("score"))
+    best = top_per_group(scored, "src", [F.desc("score"), "dst"], limit)
     return best.select(F.col("src").alias("node_id"), "place", F.col("dst").alias("suggested_id"), "score")
 
 
-def _walked_candidates(arcs: DataFrame, nodes: DataFrame, hubs: _Hubs, min_common: int) -> DataFrame:
-    """``src``, ``dst`` and the full ``score`` of the non-neighbours that share a neighbour other than a hub."""
-    masks = nodes.select(F.col("node_id").alias("dst"), "mask")
-    spokes = skew_join(arcs.where(~F.col("src").isin(hubs.ids)), masks, "dst")
-    spokes = materialize(spokes.select("src", "dst", "mask", "in_clique", "weight"))
+def _place_in_blocks(arcs: DataFrame, crowds: DataFrame, hub_degree: int) -> DataFrame:
+    """Each hub and crowd member with its ``crowds``, ``is_hub`` and ``block``.
+
+    A block is a struct of its ``rank``, which puts those with most neighbours first, its least node as
+    ``id``, its number ``n`` of nodes and their ``weight``.
+    """
+    hubs = arcs.groupBy(F.col("src").alias("node_id"), "weight").count().where(F.col("count") > hub_degree)
+    seats = crowds.groupBy(F.col("member").alias("node_id")).agg(F.sort_array(F.collect_list("group")).alias("crowds"))
+    is_hub, own_crowds = F.isnotnull("count"), F.coalesce("crowds", F.array())
+    likeness = F.struct(own_crowds.alias("crowds"), F.when(is_hub, F.col("node_id")).alias("hub")).alias("likeness")
+    special = materialize(hubs.join(seats, "node_id", "full").select("node_id", "weight", "count", likeness))
+    block = F.struct(
+        (-F.count("*") - F.coalesce(F.max("count"), F.lit(0))).alias("rank"),
+        F.min("node_id").alias("id"),
+        F.count("*").alias("n"),
+        F.sum(F.coalesce("weight", F.lit(1))).alias("weight"),
+    )
+    placed = skew_join(special, special.groupBy("likeness").agg(block.alias("block")), "likeness")
+    placed = placed.withColumn("is_hub", F.isnotnull("likeness.hub"))
+    return materialize(placed.select("node_id", "likeness.crowds", "is_hub", "block"))
+
+
+def _tag_arcs(arcs: DataFrame, placed: DataFrame) -> DataFrame:
+    """The arcs that no crowd implies, each with the ``block`` of its ``src`` and whether that ``is_hub``."""
+    tagged = skew_join(arcs, placed.withColumnRenamed("node_id", "src"), "src", "left").fillna({"is_hub": False})
+    tagged = skew_join(tagged, placed.select("node_id", "crowds").toDF("dst", "dst_crowds"), "dst", "left")
+    is_implied = F.coalesce(F.arrays_overlap("crowds", "dst_crowds"), F.lit(False))
+    return tagged.where(~is_implied).drop("crowds", "dst_crowds")
+
+
+def _profiles(arcs: DataFrame, placed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each ``node_id`` with its listed ``degree`` and ``profile``, and each profile with its ``crowds`` and ``shares``.
+
+    A share is the part of a block that is next to the node, and says whether that ``is_whole``.
+    """
+
+    def share(n: Column, weight: Column, is_whole: Column) -> Column:
+        fields = {"rank": F.col("block.rank"), "id": F.col("block.id"), "n": n, "weight": weight, "is_whole": is_whole}
+        return F.when(F.isnotnull("block"), F.struct(*(value.alias(name) for name, value in fields.items())))
+
+    counted = arcs.groupBy("dst", "block", "is_hub").agg(F.count("*").alias("n"), F.sum("weight").alias("weight"))
+    listed = counted.select("dst", "n", share(F.col("n"), F.col("weight"), F.col("is_hub")))
+
+    by_crowd = placed.select("block", F.explode("crowds").alias("group")).distinct()
+    beside = tiled_join(by_crowd.select("group", F.col("block.id").alias("own")), by_crowd, "group").drop("group")
+    members = placed.select("node_id", F.col("block.id").alias("own"))
+    implied = tiled_join(members, materialize(beside.distinct()), "own")
+    implied = implied.select("node_id", F.lit(0), share(F.col("block.n"), F.col("block.weight"), F.lit(True)))
+
+    gathered = listed.union(implied).toDF("node_id", "n", "share").groupBy("node_id")
+    described = gathered.agg(F.sum("n").alias("degree"), F.sort_array(F.collect_list("share")).alias("shares"))
+    described = described.join(placed.select("node_id", "crowds"), "node_id", "left")
+    contents = F.struct(F.coalesce("crowds", F.array()).alias("crowds"), "shares").alias("contents")
+    described = materialize(described.select("node_id", "degree", contents))
+    summary = (F.min("node_id").alias("profile"), F.count("*").alias("size"), F.max("degree").alias("max_degree"))
+    profiles = materialize(described.groupBy("contents").agg(*summary))
+    nodes = skew_join(described, profiles.select("contents", "profile"), "contents").drop("contents")
+    return materialize(nodes), profiles.select("profile", "size", "max_degree", "contents.*")
+
+
+def _with_block_scores(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Add what blocks give a ``profile`` and an ``other_profile``: ``n_implied`` common neighbours, worth ``implied``.
+
+    Pairs that share a crowd are neighbours, and are left out.
+    """
+    sides = profiles.select("profile", "crowds", "shares")
+    joined = skew_join(pairs, sides, "profile")
+    joined = skew_join(joined, sides.toDF("other_profile", "other_crowds", "other_shares"), "other_profile")
+
+    def in_common(field: str) -> Column:
+        def lesser(_: Column, one: Column, other: Column) -> Column:
+            counts = one.isNotNull() & other.isNotNull() & (one["is_whole"] | other["is_whole"])
+            return F.when(counts, F.least(one[field], other[field])).otherwise(0)
+
+        by_block = (F.map_from_arrays(f"{name}.id", name) for name in ("shares", "other_shares"))
+        terms = F.map_values(F.map_zip_with(*by_block, lesser))
+        return F.aggregate(terms, F.lit(0).cast("bigint"), lambda total, term: total + term)
+
+    strangers = joined.where(~F.arrays_overlap("crowds", "other_crowds"))
+    return strangers.select(*pairs.columns, in_common("n").alias("n_implied"), in_common("weight").alias("implied"))
+
+
+def _walked_candidates(arcs: DataFrame, nodes: DataFrame, profiles: DataFrame, min_common: int) -> DataFrame:
+    """``src``, ``dst`` and the full ``score`` of the non-neighbours that a walked path joins."""
+    spokes = skew_join(arcs.where(~F.col("is_hub")), nodes.select(F.col("node_id").alias("dst"), "profile"), "dst")
+    spokes = materialize(spokes.select("src", "dst", "profile", "in_clique", "weight"))
     # A path is walked from an end outside its centre's clique; if both are outside, from the lesser.
-    firsts = spokes.toDF("centre", "one", "mask", "in_clique", "weight").where(~F.col("in_clique")).drop("in_clique")
-    seconds = spokes.drop("weight").toDF("centre", "other", "other_mask", "in_clique")
+    firsts = spokes.toDF("centre", "one", "profile", "in_clique", "weight").where(~F.col("in_clique")).drop("in_clique")
+    seconds = spokes.drop("weight").toDF("centre", "other", "other_profile", "in_clique")
     pairs = (
         tiled_join(firsts, seconds, "centre")
         .where(F.col("in_clique") | (F.col("one") < F.col("other")))
         .groupBy(
             F.least("one", "other").alias("src"),
             F.greatest("one", "other").alias("dst"),
-            F.col("mask").bitwiseAND(F.col("other_mask")).alias("shared"),
+            F.least("profile", "other_profile").alias("profile"),
+            F.greatest("profile", "other_profile").alias("other_profile"),
         )
         .agg(F.count("*").alias("n_walked"), F.sum("weight").alias("walked"))
-        .where(F.col("n_walked") + F.bit_count("shared") >= min_common)
-        .select("src", "dst", (F.col("walked") + hubs.score(F.col("shared"))).alias("score"))
     )
-    return both_ways(pairs.join(arcs.where(F.col("src") < F.col("dst")), ["src", "dst"], "anti"))
+    scored = (
+        _with_block_scores(pairs, profiles)
+        .where(F.col("n_walked") + F.col("n_implied") >= min_common)
+        .select("src", "dst", (F.col("walked") + F.col("implied")).alias("score"))
+    )
+    return both_ways(scored.join(arcs.where(F.col("src") < F.col("dst")), ["src", "dst"], "anti"))
 
 
-def _hub_only_candidates(arcs: DataFrame, nodes: DataFrame, hubs: _Hubs, limit: int, min_common: int) -> DataFrame:
-    """For each ``src``: at least its best ``limit`` non-neighbours ``dst`` by the ``score`` of shared hubs."""
-    members = nodes.where(F.bit_count("mask") >= min_common).withColumn("depth", F.col("degree") + limit + 1)
-    readers = _with_places(members.select(F.col("node_id").alias("src"), "mask", "depth"), "depth")
-    pairs = skew_join(readers, _rankings(members, hubs, min_common), ["mask", "place"])
+def _block_only_candidates(
+    arcs: DataFrame, nodes: DataFrame, profiles: DataFrame, limit: int, min_common: int
+) -> DataFrame:
+    """For each ``src``: at least its best ``limit`` non-neighbours ``dst`` by the ``score`` that blocks give."""
+    overlaps = materialize(_overlapping_profiles(profiles, limit, min_common))
+    members = skew_join(nodes, overlaps.select("profile").distinct(), "profile", "semi")
+
+    # The nodes of another profile all tie, so it offers only its least ids.
+    candidates = members.select("profile", "node_id").toDF("other_profile", "dst")
+    by_id = with_rank(candidates, "other_profile", ["dst"], "place")
+    offered = skew_join(_with_places(overlaps, "n_offered"), by_id, ["other_profile", "place"])
+    offered = materialize(offered.select("profile", "dst", "score", (-F.col("score")).alias("negated")))
+    rankings = with_rank(offered, "profile", ["negated", "dst"], "place")
+
+    readers = members.select(F.col("node_id").alias("src"), "profile", (F.col("degree") + limit + 1).alias("depth"))
+    pairs = skew_join(_with_places(readers, "depth"), rankings, ["profile", "place"])
     return pairs.where(F.col("src") != F.col("dst")).select("src", "dst", "score").join(arcs, ["src", "dst"], "anti")
 
 
-def _rankings(members: DataFrame, hubs: _Hubs, min_common: int) -> DataFrame:
-    """For each ``mask``: candidates ``dst`` by ``place``, as deep as any of its members reads, with ``score``."""
-    classes = materialize(members.groupBy("mask").agg(F.max("depth").alias("depth"), F.count("*").alias("size")))
-
-    # Two masks with min_common hubs in common share one beyond the min_common - 1 busiest.
-    bits = F.sequence(F.lit(min_common - 1), F.lit(len(hubs.ids) - 1))
-    by_hub = classes.withColumn("hub", F.explode(bits)).where(F.getbit("mask", "hub") == 1)
-    offering = by_hub.select("hub", F.col("mask").alias("other_mask"), "size")
-    shared = F.col("mask").bitwiseAND(F.col("other_mask"))
-    overlaps = (
-        tiled_join(by_hub.drop("size"), offering, "hub")
-        .where(F.bit_count(shared) >= min_common)
-        .select("mask", "other_mask", F.least("depth", "size").alias("n_offered"), hubs.score(shared).alias("score"))
-        .distinct()
-    )
+def _overlapping_profiles(profiles: DataFrame, limit: int, min_common: int) -> DataFrame:
+    """Each ``profile`` with every ``other_profile`` whose nodes are candidates, and how many of them it may need."""
+
+    # The busiest blocks are passed over for as long as they alone could not make a candidate.
+    def can_decide(_: Column, place: Column) -> Column:
+        leading = (F.when(place >= one, F.get("shares", one)["n"]).otherwise(0) for one in range(min_common))
+        return sum(leading, F.lit(0)) >= min_common
 
-    # The members of another mask all tie, so it offers only its least ids.
-    by_id = with_rank(members.select("mask", "node_id").toDF("other_mask", "dst"), "other_mask", ["dst"], "place")
-    offered = skew_join(_with_places(overlaps, "n_offered"), by_id, ["other_mask", "place"])
-    offered = materialize(offered.select("mask", "dst", "score", (-F.col("score")).alias("negated")))
-    return with_rank(offered, "mask", ["negated", "dst"], "place")
+    deciding = F.explode(F.filter("shares", can_decide)["id"]).alias("id")
+    by_block = profiles.select("profile", "size", "max_degree", deciding)
+    offering = by_block.select("id", F.col("profile").alias("other_profile"), "size")
+    n_offered = F.least(F.col("max_degree") + limit + 1, "size").alias("n_offered")
+    met = tiled_join(by_block.drop("size"), offering, "id").select("profile", "other_profile", n_offered).distinct()
+    scored = _with_block_scores(met, profiles).where(F.col("n_implied") >= min_common)
+    return scored.drop("n_implied").withColumnRenamed("implied", "score")
 
 
 def _with_places(rows: DataFrame, depth: str) -> DataFrame:

@@ -44,7 +44,7 @@ def skew_join(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: s
     own_type, other_type = rows.schema[keys[0]].dataType, other.schema[keys[0]].dataType
     if isinstance(own_type, IntegralType) and isinstance(other_type, IntegralType):
         equalities[0] = F.bitwise_not(keys[0]) == F.bitwise_not(twins[0])
-    elif own_type == other_type:
+    elif own_type.simpleString() == other_type.simpleString():
         equalities.append(F.hash(keys[0]) == F.hash(twins[0]))
     else:
         raise TypeError(f"Join key {keys[0]!r} is {own_type} on one side and {other_type} on the other")

@@ -4,15 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propgraph.algorithms import components
+from propgraph.algorithms.arcs import both_ways
 from propgraph.algorithms.communities import nested_communities
 from propgraph.algorithms.paths import distances_through_groups
 from propgraph.algorithms.projection import (
-    fold_large_groups,
+    CROWD_SIZE,
     largest_groups,
     shared_group_counts,
     similar_sets,
+    split_off_crowds,
     top_partners,
-    unit_ties,
+    twins,
 )
 from propgraph.algorithms.suggestions import top_common_neighbours
 from propgraph.model import RelationshipTable
@@ -59,9 +61,11 @@ def similar_movies_by_people(
     return similar_sets(people, min_jaccard, min_shared).toDF("movie_a", "movie_b", "n_shared", "jaccard")
 
 
-def costar_suggestions(spark: SparkSession, data_dir: str, *, limit: int = 5, min_common: int = 2) -> DataFrame:
+def costar_suggestions(
+    spark: SparkSession, data_dir: str, *, limit: int = 5, min_common: int = 2, crowd_size: int = CROWD_SIZE
+) -> DataFrame:
     """For every actor, the persons they never acted with but share the most co-stars with."""
-    cast = _cast_links(spark, data_dir).toDF("member", "group")
+    cast, crowds = split_off_crowds(_cast_links(spark, data_dir).toDF("member", "group"), crowd_size)
     # A person's co-stars in their largest cast all know each other, so none is suggested to another.
     roles = skew_join(cast, largest_groups(cast, cast.groupBy("group").count()), "member").select(
         "group", F.col("member").alias("src"), (F.col("group") == F.col("largest")).alias("in_clique")
@@ -72,7 +76,8 @@ def costar_suggestions(spark: SparkSession, data_dir: str, *, limit: int = 5, mi
         .groupBy("src", "dst")
         .agg(F.bool_or("in_clique").alias("in_clique"), F.lit(1).alias("weight"))
     )
-    return top_common_neighbours(arcs, limit, min_common).toDF("person_id", "place", "suggested_id", "n_common")
+    suggestions = top_common_neighbours(arcs, limit, min_common, crowds=crowds)
+    return suggestions.toDF("person_id", "place", "suggested_id", "n_common")
 
 
 def connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,15 +94,17 @@ def costar_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     return actors.drop("count").join(reached, "member", "left").toDF("person_id", "distance", "via_person_id")
 
 
-def modularity_communities(spark: SparkSession, data_dir: str, large_cast: int = 256) -> DataFrame:
+def modularity_communities(spark: SparkSession, data_dir: str, crowd_size: int = CROWD_SIZE) -> DataFrame:
     """Nested communities of the co-star graph, in which two actors are tied by their number of movies.
 
     One row per actor and level, from 1 for the finest. Actors without co-stars are communities alone.
-    A cast above ``large_cast`` starts as one community, so its ties are all counted but never listed.
+    Actors with the very same movies start together, and everyone moves on their own. The ties of a cast
+    above ``crowd_size`` are counted without being listed, which gives the same result.
     """
     cast = _cast_links(spark, data_dir).toDF("member", "group")
-    units = materialize(fold_large_groups(cast, large_cast))
-    communities = nested_communities(unit_ties(cast, units), units.toDF("node_id", "label"))
+    listed, crowds = split_off_crowds(cast, crowd_size)
+    arcs = both_ways(shared_group_counts(listed, "member", "group")).withColumnRenamed("n_groups", "weight")
+    communities = nested_communities(arcs, crowds, twins(cast).toDF("node_id", "label"))
     return communities.withColumnRenamed("node_id", "person_id")
 
 

@@ -3,6 +3,7 @@
 from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime, timezone
+from pathlib import Path
 from unittest.mock import patch
 
 import duckdb
@@ -12,7 +13,7 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from propgraph import files
+from propgraph import files, workspace
 from propgraph.plans.sql import expand
 from propgraph.sources.tables import SCHEMAS
 
@@ -117,6 +118,19 @@ def folder_texts(destination):
     }
 
 
+@contextmanager
+def scratch_sizes():
+    """A list that gains the number of rows of every scratch table that is written within the block."""
+    sizes, saved = [], workspace.Saved
+
+    def measure(rows, figures, path):
+        sizes.append(sum(pq.read_metadata(part).num_rows for part in Path(path).glob("part-*")))
+        return saved(rows, figures, path)
+
+    with patch.object(workspace, "Saved", measure):
+        yield sizes
+
+
 class Stopped(Exception):
     """Stands in for the death of a job's process."""
 

@@ -8,13 +8,16 @@ import pytest
 
 from propgraph.algorithms import components
 from propgraph.algorithms.centrality import sampled_betweenness
+from propgraph.algorithms.cohesion import core_numbers
 from propgraph.algorithms.communities import nested_communities
+from propgraph.algorithms.paths import cheapest_paths
 from propgraph.algorithms.projection import similar_sets
+from propgraph.algorithms.routes import Routes
 from propgraph.algorithms.suggestions import top_common_neighbours
 from propgraph.operators.frames import local_table
 from propgraph.plans import collaboration, trade_analytics
 from tests import brute_force
-from tests.support import USUAL_DATA, bag, query, runs, write_tables
+from tests.support import USUAL_DATA, bag, query, runs, scratch_sizes, write_tables
 
 
 def node_ids(data_dir):
@@ -148,14 +151,79 @@ def test_costar_communities_are_nested_and_have_the_modularity_that_they_state(r
     assert max(stated.values()) > 0.7
 
 
-def test_large_casts_start_as_communities_and_still_count_in_full(spark, tmp_path):
-    casts = {1: range(30), 2: range(25, 50), 3: [0, 60, 61], 4: [60, 61], 5: [70]}
-    credits = [(f"tt{movie}", "1", f"nm{one}", "actor", None, None) for movie, cast in casts.items() for one in cast]
-    data_dir = write_tables(tmp_path, title_principals=credits)
-    rows = collaboration.modularity_communities(spark, data_dir, large_cast=10).where("level = 1").collect()
+def write_casts(folder, casts):
+    credits = [(f"tt{movie}", "1", f"nm{one}", "actor", None, None) for movie, cast in enumerate(casts) for one in cast]
+    return write_tables(folder, title_principals=credits)
 
-    pairs = query(data_dir, "FROM result_costar_pairs")
-    arcs = pairs + [(b, a, n_movies) for a, b, n_movies in pairs]
-    community_of = {row.person_id: row.community_id for row in rows}
-    assert {row.community_id % 100: row.community_size for row in rows} == {0: 30, 30: 20, 60: 2, 70: 1}
-    assert rows[0].modularity == pytest.approx(brute_force.modularity(arcs, community_of))
+
+def random_casts(seed):
+    """Three overlapping casts of 40 among many small ones, and a presenter in half of those."""
+    draw = random.Random(seed)
+    large = [draw.sample(range(start, start + 70), 40) for start in (0, 30, 90)]
+    return [*large, *(draw.sample(range(200), draw.randint(1, 4)) + [7] * (number % 2) for number in range(120))]
+
+
+@pytest.mark.parametrize("crowd_size", [100, 256, 512])
+def test_two_troupes_that_share_one_film_stay_two_communities(spark, tmp_path, crowd_size):
+    # Each film lacks some of its troupe, so that hardly any two actors start together.
+    draw = random.Random(1)
+    films = [draw.sample(troupe, 100) for troupe in (range(130), range(130, 260)) for _ in range(20)]
+    data_dir = write_casts(tmp_path, [range(260), *films])
+    rows = collaboration.modularity_communities(spark, data_dir, crowd_size).orderBy("level").collect()
+    assert {row.person_id % 1000: row.community_id % 1000 for row in rows} == {n: n // 130 * 130 for n in range(260)}
+    assert rows[-1].modularity > 0.4
+
+
+def test_communities_do_not_depend_on_which_casts_are_listed(spark, tmp_path):
+    data_dir = write_casts(tmp_path, random_casts(2))
+    listed, counted = (collaboration.modularity_communities(spark, data_dir, size) for size in (100, 10))
+    assert bag(counted) == bag(listed)
+
+
+@pytest.mark.parametrize("crowd_size", [3, 10])
+def test_suggestions_do_not_depend_on_which_casts_are_listed(spark, tmp_path, crowd_size):
+    data_dir = write_casts(tmp_path, random_casts(3))
+    found = collaboration.costar_suggestions(spark, data_dir, crowd_size=crowd_size)
+    assert bag(found) == bag(query(data_dir, "FROM result_costar_suggestions"))
+
+
+@pytest.mark.parametrize("job", [collaboration.modularity_communities, collaboration.costar_suggestions])
+def test_the_pairs_of_a_giant_cast_are_never_listed(spark, tmp_path, job):
+    # All pairs would be 900 million rows. Everyone also has a film of their own with someone from outside.
+    size = 30_000
+    data_dir = write_casts(tmp_path, [range(size), *([one, size + one] for one in range(size))])
+    with scratch_sizes() as sizes:
+        assert job(spark, data_dir).count() <= 10 * size
+    assert max(sizes) <= 3 * size
+
+
+@pytest.mark.parametrize("min_common", [1, 2])
+def test_suggestions_are_exact_with_two_hundred_hubs(spark, min_common):
+    draw = random.Random(4)
+    arcs = mirrored([(hub, node) for hub in range(200) for node in draw.sample(range(200, 700), 12)])
+    weights = {node: draw.randint(1, 3) for node in range(700)}
+    rows = [(src, dst, weights[src], False) for src, dst in arcs]
+    frame = local_table(spark, rows, "src bigint, dst bigint, weight int, in_clique boolean")
+    expected = brute_force.suggestions(arcs, weights, 3, min_common)
+    assert bag(top_common_neighbours(frame, 3, min_common, hub_degree=11)) == bag(expected)
+
+
+def test_late_steps_of_a_search_write_only_their_frontier(spark):
+    # A fan of 2000 settles at once. A chain beside it goes on, and at last undercuts a direct arc.
+    priced = [(0, leaf, 1) for leaf in range(100, 2100)] + [(node, node + 1, 1) for node in range(10)] + [(0, 9, 50)]
+    arcs = local_table(spark, priced, "src bigint, dst bigint, weight int")
+    with Routes(arcs) as routes, scratch_sizes() as sizes:
+        found = cheapest_paths(routes, spark.range(1).toDF("node_id"), small_state=0)
+    assert bag(found) == bag(brute_force.cheapest_paths(priced))
+    assert sizes[0] > 2000
+    assert max(sizes[1:]) <= 10
+
+
+def test_core_numbers_are_the_same_when_late_steps_take_only_their_frontier(spark):
+    tail, leaves = ((n, n + 1) for n in range(4, 15)), ((0, n) for n in range(20, 900))
+    arcs = mirrored([*combinations(range(5), 2), *tail, *leaves])
+    nodes = sorted({src for src, _ in arcs})
+    with scratch_sizes() as sizes:
+        found = core_numbers(local_table(spark, zip(nodes), "node_id bigint"), arc_table(spark, arcs), small_state=0)
+    assert bag(found) == bag(brute_force.core_numbers(nodes, arcs))
+    assert sizes[-1] < 50
