@@ -18,6 +18,8 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # No stream waits for a watermark to give its result, so a batch without input would only cost time.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ui.explainMode": "simple",

@@ -1,16 +1,19 @@
 """Parquet tables: plain ones, and ones that take numbered batches of changes exactly once."""
 
-from collections.abc import Sequence
+import json
+from collections.abc import Collection, Iterable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propgraph import files
 from propgraph.operators.frames import conform, fan_out, local_table
 from propgraph.operators.joins import skew_join
 from propgraph.operators.ordering import greatest_per_key
+from propgraph.session import shuffle_width
 
-_SNAPSHOT, _BATCH = "snapshot", "batch"
+_SNAPSHOT, _BATCH, _BUCKET = "snapshot", "batch", "key_bucket"
 
 
 def write_table(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -21,59 +24,111 @@ def write_table(rows: DataFrame, folder: str, name: str, partition_by: Sequence[
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+class _Layers(NamedTuple):
+    """A table at some moment: its snapshot's ``number``, the snapshot that wrote each bucket, and the batches since."""
+
+    number: int
+    n_buckets: int
+    buckets: dict[int, int]
+    batches: list[int]
+
+
 class BatchTable:
     """A table that grows by numbered batches. This base class appends them; subclasses merge by key.
 
-    The table is its latest snapshot plus the batches since. Merging writes only the batch, so its cost
-    does not depend on the table's size, and every ``compact_every`` batches are folded into a new
-    snapshot. A snapshot or batch counts once its marker stands in ``_commits``, and is never changed
-    after that. So a stopped merge leaves the table as it was, and a replayed one does nothing. One
-    writer at a time is assumed.
+    The table is its latest snapshot plus the batches since. Merging writes only the batch. A snapshot is cut
+    into buckets by a hash of ``key``, so a lookup reads only the buckets of its keys. Every ``compact_every``
+    batches are folded into a new snapshot, which rewrites the buckets that they touch and names the others.
+    Without a key they become one more bucket, and nothing is rewritten.
+
+    A snapshot or batch counts once its marker stands in ``_commits``, and is never changed after that. So a
+    stopped merge leaves the table as it was, and a replayed one does nothing. One writer at a time is assumed.
+
+    Args:
+        n_buckets: fixed by the first snapshot; by default the number of shuffle partitions.
+        keep_history: unless set, the writer removes what it wrote once that is ``superseded``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, compact_every: int = 32):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        key: Sequence[str] = (),
+        *,
+        compact_every: int = 32,
+        n_buckets: int | None = None,
+        keep_history: bool = False,
+    ):
         self.spark = spark
         self.folder = folder
         self.schema = schema
+        self.key = key
         self.compact_every = compact_every
+        self.keep_history = keep_history
+        self._n_buckets = n_buckets or shuffle_width(spark)
+        self._written: list[tuple[str, int]] = []
 
     def create(self, rows: DataFrame) -> None:
-        """Write the rows that the table starts from, unless that has been done."""
-        self._commit(_SNAPSHOT, 0, conform(rows, self.schema))
+        """Write the rows that the table starts from, unless it has started."""
+        if not self._committed():
+            self._commit_snapshot(0, conform(rows, self.schema), self._n_buckets, {})
 
     def merge(self, changes: DataFrame, batch: int) -> None:
         """Apply batch number ``batch``, unless it has been applied. Numbers rise from 0."""
         if batch < self.next_batch():
             return
-        self._commit(_BATCH, batch, self._reduce(conform(changes, self.schema)))
-        if len(self._layers()[1]) >= self.compact_every:
+        self._reduce(conform(changes, self.schema)).write.mode("overwrite").parquet(self._path(_BATCH, batch))
+        self._publish(_BATCH, batch, "")
+        n_batches = len(self._layers().batches)
+        if n_batches == 1 and not self.keep_history:
+            self._prune()
+        if n_batches >= self.compact_every:
             self.compact()
 
     def compact(self) -> None:
         """Fold all batches into a new snapshot, which makes reading a plain scan again."""
-        self._commit(_SNAPSHOT, self.next_batch(), self.read())
+        layers = self._layers()
+        if not layers.batches:
+            return
+        changes = self._scan(self._path(_BATCH, batch) for batch in layers.batches)
+        touched = self._buckets_of(changes, layers) if self.key else set()
+        kept = {bucket: number for bucket, number in layers.buckets.items() if bucket not in touched}
+        rows = self._apply(self._scan_buckets(layers, touched), changes)
+        self._commit_snapshot(layers.batches[-1] + 1, rows, layers.n_buckets, kept)
 
     def next_batch(self) -> int:
         """The least batch number that the table would still apply."""
-        snapshots, batches = self._layers()
-        return max([0, *snapshots, *(batch + 1 for batch in batches)])
+        return max([0, *(number + (kind == _BATCH) for kind, number in self._committed())])
 
     def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """The rows now, or as they were ``before`` a batch; optionally ``only`` for some distinct keys."""
-        snapshots, batches = self._layers(before)
-        layers = [self._scan(_SNAPSHOT, snapshots), self._scan(_BATCH, batches)]
+        layers = self._layers(before)
+        wanted = layers.buckets if only is None else self._buckets_of(only, layers)
+        parts = [self._scan_buckets(layers, wanted), self._scan(self._path(_BATCH, batch) for batch in layers.batches)]
         if only is not None:
-            layers = [skew_join(layer, only, only.columns, "semi") for layer in layers]
-        return self._apply(*layers) if batches else layers[0]
+            parts = [skew_join(part, only, self.key, "semi") for part in parts]
+        return self._apply(*parts) if layers.batches else parts[0]
 
     def changes(self, batch: int) -> DataFrame:
         """What an applied batch brought, as it was stored."""
-        return self._scan(_BATCH, [batch])
+        return self._scan([self._path(_BATCH, batch)])
 
     def superseded(self) -> list[str]:
-        """The folders that a retention job may remove: not even a replay of the last batch reads them."""
-        needed_from = max(self._layers(self.next_batch() - 1)[0], default=0)
-        return [self._path(kind, number) for kind, number in self._committed() if number < needed_from]
+        """The markers, and then the folders, that not even a replay of the last batch reads.
+
+        A writer removes only what it wrote itself, so those of earlier runs are left to a retention job.
+        """
+        needed = self._layers(self.next_batch() - 1)
+        markers = [self._path(*commit, "_commits") for commit in self._committed() if commit[1] < needed.number]
+        folders = []
+        for kind, number in _numbered(files.list_names(self.spark, self.folder)):
+            in_use = {bucket for bucket, writer in needed.buckets.items() if (_SNAPSHOT, writer) == (kind, number)}
+            if in_use:
+                folders += [self._bucket_path(number, one) for one in self._buckets_in(number) if one not in in_use]
+            elif number < needed.number:
+                folders.append(self._path(kind, number))
+        return markers + folders
 
     def _reduce(self, changes: DataFrame) -> DataFrame:
         """The fewest rows with the same effect as the changes."""
@@ -83,31 +138,68 @@ class BatchTable:
         """The rows of a snapshot after the changes of any number of batches."""
         return snapshot.union(changes)
 
-    def _layers(self, before: int | None = None) -> tuple[list[int], list[int]]:
-        """The latest snapshot, if any, and the batches since. Snapshot n holds the batches below n."""
+    def _layers(self, before: int | None = None) -> _Layers:
+        """Snapshot n holds the batches below n."""
         limit = float("inf") if before is None else before
         committed = self._committed()
-        latest = [number for kind, number in committed if kind == _SNAPSHOT and number <= limit][-1:]
-        first = max(latest, default=0)
-        return latest, [number for kind, number in committed if kind == _BATCH and first <= number < limit]
+        snapshots = [number for kind, number in committed if kind == _SNAPSHOT and number <= limit]
+        first = max(snapshots, default=0)
+        batches = [number for kind, number in committed if kind == _BATCH and first <= number < limit]
+        if not snapshots:
+            return _Layers(first, self._n_buckets, {}, batches)
+        marker = json.loads(files.read_text(self.spark, self._path(_SNAPSHOT, first, "_commits")))
+        return _Layers(first, marker["n_buckets"], dict(marker["buckets"]), batches)
 
     def _committed(self) -> list[tuple[str, int]]:
-        markers = (name.partition("-") for name in files.list_names(self.spark, files.join(self.folder, "_commits")))
-        return [(kind, int(number)) for kind, _, number in markers if number.isdigit()]
+        return _numbered(files.list_names(self.spark, files.join(self.folder, "_commits")))
 
     def _path(self, kind: str, number: int, *parents: str) -> str:
         return files.join(self.folder, *parents, f"{kind}-{number:010d}")
 
-    def _scan(self, kind: str, numbers: Sequence[int]) -> DataFrame:
-        if not numbers:
+    def _bucket_path(self, snapshot: int, bucket: int) -> str:
+        return files.join(self._path(_SNAPSHOT, snapshot), f"{_BUCKET}={bucket}")
+
+    def _bucket(self, n_buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*self.key), F.lit(n_buckets))
+
+    def _buckets_of(self, rows: DataFrame, layers: _Layers) -> set[int]:
+        """The buckets of the snapshot that the rows' keys fall in. One number per bucket is collected."""
+        if not layers.buckets:
+            return set()
+        return {bucket for (bucket,) in rows.select(self._bucket(layers.n_buckets)).distinct().collect()}
+
+    def _buckets_in(self, snapshot: int) -> list[int]:
+        names = (name.partition("=") for name in files.list_names(self.spark, self._path(_SNAPSHOT, snapshot)))
+        return [int(bucket) for prefix, _, bucket in names if prefix == _BUCKET]
+
+    def _scan_buckets(self, layers: _Layers, wanted: Collection[int]) -> DataFrame:
+        return self._scan(self._bucket_path(writer, one) for one, writer in layers.buckets.items() if one in wanted)
+
+    def _scan(self, paths: Iterable[str]) -> DataFrame:
+        paths = list(paths)
+        if not paths:
             return local_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*(self._path(kind, number) for number in numbers))
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def _commit_snapshot(self, number: int, rows: DataFrame, n_buckets: int, kept: dict[int, int]) -> None:
+        bucketed = rows.withColumn(_BUCKET, self._bucket(n_buckets) if self.key else F.lit(number))
+        write_table(bucketed.hint("rebalance", _BUCKET), self.folder, f"{_SNAPSHOT}-{number:010d}", [_BUCKET])
+        buckets = kept | dict.fromkeys(self._buckets_in(number), number)
+        self._publish(_SNAPSHOT, number, json.dumps({"n_buckets": n_buckets, "buckets": sorted(buckets.items())}))
+
+    def _publish(self, kind: str, number: int, text: str) -> None:
+        files.publish_text(self.spark, self._path(kind, number, "_commits"), text)
+        self._written.append((kind, number))
 
-    def _commit(self, kind: str, number: int, rows: DataFrame) -> None:
-        marker = self._path(kind, number, "_commits")
-        if not files.exists(self.spark, marker):
-            rows.write.mode("overwrite").parquet(self._path(kind, number))
-            files.publish_text(self.spark, marker, "")
+    def _prune(self) -> None:
+        """Remove the superseded markers and folders that this writer made, and nothing else."""
+        own = tuple(self._path(*commit, *parents) for commit in self._written for parents in ((), ("_commits",)))
+        for path in self.superseded():
+            if path.startswith(own):
+                system, location = files.locate(self.spark, path)
+                system.delete(location, True)
+        remaining = _numbered(files.list_names(self.spark, self.folder))
+        self._written = [commit for commit in self._written if commit in remaining]
 
 
 class UpsertTable(BatchTable):
@@ -120,8 +212,7 @@ class UpsertTable(BatchTable):
     def __init__(
         self, spark: SparkSession, folder: str, schema: str, key: Sequence[str], order: Sequence[str], **options
     ):
-        super().__init__(spark, folder, schema, **options)
-        self.key = key
+        super().__init__(spark, folder, schema, key, **options)
         self.order = order
 
     def differences(self, batch: int) -> DataFrame:
@@ -148,10 +239,6 @@ class UpsertTable(BatchTable):
 class CounterTable(BatchTable):
     """A table of counts per key, whose changes are added to them. Keys whose counts are all zero vanish."""
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, key: Sequence[str], **options):
-        super().__init__(spark, folder, schema, **options)
-        self.key = key
-
     def _reduce(self, changes: DataFrame) -> DataFrame:
         counts = [name for name in changes.columns if name not in self.key]
         totals = changes.groupBy(*self.key).agg(*(F.sum(name).alias(name) for name in counts))
@@ -159,3 +246,9 @@ class CounterTable(BatchTable):
 
     def _apply(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
         return self._reduce(snapshot.union(changes))
+
+
+def _numbered(names: Iterable[str]) -> list[tuple[str, int]]:
+    """The kind and number of the snapshots and batches among some names."""
+    parts = (name.partition("-") for name in names)
+    return [(kind, int(number)) for kind, _, number in parts if kind in (_SNAPSHOT, _BATCH) and number.isdigit()]

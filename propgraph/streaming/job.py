@@ -1,7 +1,7 @@
 """What all streaming jobs share: file sources, dropping repeated deliveries, and exactly-once batches.
 
-The feeds may bring a change, or a copy of it, arbitrarily late, and none may be dropped. So there is no
-watermark and state never expires. ``build_session`` keeps it on disk, in Spark's RocksDB state store.
+The feeds may bring a change, or a copy of it, arbitrarily late, and none may be dropped. So the ids of
+seen changes never expire. ``build_session`` keeps them on disk, in Spark's RocksDB state store.
 """
 
 from abc import ABC, abstractmethod
@@ -31,10 +31,12 @@ def first_deliveries(changes: DataFrame) -> DataFrame:
     """A stream of changes with each ``change_id`` only once, however far apart its copies arrive.
 
     A stream's rows are not combined before they are shuffled. So copies are first dropped per input
-    partition, which keeps a flood of copies of one change from landing on one task.
+    partition, which keeps a flood of copies of one change from landing on one task. That step forgets an id
+    an hour after processing it, and only the second keeps it for good.
     """
-    salted = changes.withColumn("_salt", F.spark_partition_id()).dropDuplicates(["change_id", "_salt"])
-    return salted.drop("_salt").dropDuplicates(["change_id"])
+    salted = changes.withColumns({"_salt": F.spark_partition_id(), "_processed_at": F.current_timestamp()})
+    thinned = salted.withWatermark("_processed_at", "1 hour").dropDuplicatesWithinWatermark(["change_id", "_salt"])
+    return thinned.drop("_salt", "_processed_at").dropDuplicates(["change_id"])
 
 
 class StreamJob(ABC):

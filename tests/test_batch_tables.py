@@ -5,14 +5,15 @@ import pytest
 from propgraph.operators.frames import local_table
 from propgraph.plans.change_feeds import credits_merge, ratings_upsert
 from propgraph.plans.sql import statement
-from propgraph.sinks.tables import CounterTable, UpsertTable
+from propgraph.sinks.tables import BatchTable, CounterTable, UpsertTable
 from tests.support import Stopped, assert_matches_sql, bag, stop_before_publishing
 
 SCHEMA = "key string, version int, value string"
 
 
 def test_the_greatest_version_wins_across_batches_replays_and_compactions(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), SCHEMA, ["key"], ["version"], compact_every=2)
+    options = {"compact_every": 2, "n_buckets": 1, "keep_history": True}
+    table = UpsertTable(spark, str(tmp_path), SCHEMA, ["key"], ["version"], **options)
     starting = [("a", None, "x"), ("a", None, "y"), ("c", None, "twice"), ("c", None, "twice")]
     table.create(local_table(spark, starting, SCHEMA))
     batches = [[("a", 5, "new"), ("a", 4, "old")], [("b", 1, "first")], [("a", 3, "late"), ("b", 2, "second")], []]
@@ -24,7 +25,32 @@ def test_the_greatest_version_wins_across_batches_replays_and_compactions(spark,
     assert bag(table.read(before=0)) == bag(starting)
     assert bag(table.differences(2)) == bag([("b", 1, "first", -1), ("b", 2, "second", 1)])
     superseded = [path.rpartition("/")[2] for path in table.superseded()]
-    assert superseded == ["batch-0000000000", "batch-0000000001", "snapshot-0000000000"]
+    assert superseded == ["batch-0000000000", "batch-0000000001", "snapshot-0000000000"] * 2
+
+
+def test_a_small_batch_reads_and_rewrites_a_small_part_of_a_large_table(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), SCHEMA, ["key"], ["version"], n_buckets=100)
+    table.create(spark.range(50_000).selectExpr("string(id) AS key", "0 AS version", "'old' AS value"))
+    table.merge(local_table(spark, [(str(key), 1, "new") for key in range(10)], SCHEMA), 0)
+    differences = table.differences(0)
+    assert differences.count() == 20
+    assert sum("snapshot" in path for path in differences.inputFiles()) <= 10
+
+    table.compact()
+    assert len(list(tmp_path.glob("snapshot-0000000001/key_bucket=*"))) <= 10
+    assert bag(table.read().groupBy("value").count()) == bag([("old", 49_990), ("new", 10)])
+
+
+@pytest.mark.parametrize("new_table", [BatchTable, lambda *place, **options: CounterTable(*place, ["key"], **options)])
+def test_a_writer_removes_only_its_own_superseded_folders_and_markers(spark, tmp_path, new_table):
+    schema = "key string, n bigint"
+    for batches in (range(1), range(1, 7)):
+        table = new_table(spark, str(tmp_path), schema, compact_every=2)
+        for number in batches:
+            table.merge(local_table(spark, [("always", 1), (str(number), 1)], schema), number)
+    assert sum(row.n for row in table.read().collect()) == 14
+    assert [path.rpartition("/")[2] for path in table.superseded()] == ["batch-0000000000"] * 2
+    assert len(list(tmp_path.glob("_commits/[bs]*"))) == 3
 
 
 def test_counts_add_up_and_vanish_at_zero(spark, tmp_path):
@@ -50,7 +76,7 @@ def test_a_stopped_merge_leaves_the_earlier_table_readable(spark, tmp_path):
 def test_a_stopped_job_continues_with_the_unfinished_batch(spark, awkward_data, tmp_path, job, unfinished):
     with stop_before_publishing(unfinished), pytest.raises(Stopped):
         job(spark, awkward_data, str(tmp_path))
-    finished = {part for part in tmp_path.glob("*/*-*/part-*") if part.parent.name != unfinished}
+    finished = {part for part in tmp_path.glob("*/*-*/**/part-*") if part.parent.name != unfinished}
     assert_matches_sql(job(spark, awkward_data, str(tmp_path)), awkward_data, statement(job.__name__))
     assert finished
     assert all(part.exists() for part in finished)
