@@ -8,7 +8,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from propgraph import files
 from propgraph.errors import IntegrityError, MalformedRowError, SchemaError
+from propgraph.manifest import Manifest
 from propgraph.operators.integrity import by_label
 from propgraph.plans.jobs import JOBS
 from propgraph.plans.movie_graph import export_catalogue, movie_graph_specs, store_catalogue
@@ -16,6 +18,7 @@ from propgraph.session import build_session
 from propgraph.sinks.store import StoreResult, store_graph
 from propgraph.sinks.tables import write_table
 from propgraph.sources.bulk_files import read_export
+from propgraph.sources.bulk_tree import read_folder_tree
 from propgraph.sources.tables import Catalogue
 from propgraph.specs import Spec
 from propgraph.streaming.catalogue import GenreDiscovery, LatestRatings
@@ -33,6 +36,7 @@ STREAMS = {
     "genre_nodes": (GenreDiscovery, None),
 }
 
+# The whole tally is in the table ``tally`` below the output.
 _TALLY_LINES = 200
 
 
@@ -79,7 +83,11 @@ def _store(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _import(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    _show_tally(store_graph(read_export(spark, arguments.input), arguments.output, by_label(arguments.prefer)))
+    if files.exists(spark, Manifest.path(arguments.input)):
+        graph = read_export(spark, arguments.input)
+    else:
+        graph = read_folder_tree(spark, arguments.input).quarantine(arguments.output)
+    _show_tally(store_graph(graph, arguments.output, by_label(arguments.prefer)))
 
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -127,7 +135,7 @@ def _parser() -> argparse.ArgumentParser:
     store.set_defaults(handler=_store)
 
     load = commands.add_parser("import", help="store an exported graph as Parquet, under an importer's rules")
-    load.add_argument("input", help="the folder that an export was written to")
+    load.add_argument("input", help="an export's folder, or any tree of folders that each have a header.csv")
     load.add_argument(
         "--prefer", action="append", default=[], metavar="LABELS", help="label text that wins a shared id; repeatable"
     )

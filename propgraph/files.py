@@ -16,6 +16,11 @@ def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def takes_unicode_names(spark: SparkSession) -> bool:
+    """Whether the JVM can name local files in any script. Under the C locale it cannot."""
+    return spark._jvm.System.getProperty("sun.jnu.encoding", "").upper() == "UTF-8"
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     system, location = locate(spark, path)

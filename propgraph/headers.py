@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -145,7 +145,7 @@ class Header:
     @classmethod
     def parse(cls, line: str) -> Header:
         """Read a header line, whose cells are not quoted."""
-        return cls(tuple(map(HeaderCell.parse, line.rstrip("\r\n").split(","))))
+        return cls(tuple(map(HeaderCell.parse, line.removeprefix("\ufeff").rstrip("\r\n").split(","))))
 
     @classmethod
     def around(cls, kind: str, properties: list[HeaderCell]) -> Header:
@@ -155,10 +155,24 @@ class Header:
     def __str__(self) -> str:
         return ",".join(map(str, self.cells))
 
+    @property
+    def places(self) -> dict[HeaderCell, int]:
+        """The field that feeds each cell; the first, if a cell is repeated.
+
+        A named key cell acts as the bare one. ``personId:ID`` also gives nodes its text as the property ``personId``.
+        """
+        places = {}
+        for place, cell in enumerate(self.cells):
+            bare = replace(cell, name="")
+            places.setdefault(bare if bare.is_key else cell, place)
+            if bare == ID and cell.name:
+                places.setdefault(HeaderCell(cell.name, "string"), place)
+        return places
+
     @property
     def kind(self) -> str:
         """Whether the records are nodes or relationships."""
-        return NODE if ID in self.cells else RELATIONSHIP
+        return NODE if ID in self.places else RELATIONSHIP
 
 
 def _iso(moment: Column) -> Column:

@@ -38,9 +38,15 @@ IMPORT_OPTIONS = {
 GROUP_FLAGS = {NODE: "--nodes", RELATIONSHIP: "--relationships"}
 
 # Label combinations and types are schema. Far more of them means that data has leaked into labels.
-MAX_FILE_GROUPS = 10_000
+MAX_FILE_GROUPS_SETTING, _MAX_FILE_GROUPS = "spark.propgraph.maxFileGroups", 10_000
 
-_MAX_FOLDER_NAME = 100
+# A file name has at most 255 bytes. This leaves room for "name=" and a digest.
+_MAX_FOLDER_BYTES = 237
+
+
+def max_file_groups(spark: SparkSession) -> int:
+    """How many folders an export or a delivery may have before a job refuses it."""
+    return int(spark.conf.get(MAX_FILE_GROUPS_SETTING, str(_MAX_FILE_GROUPS)))
 
 
 def csv_root(destination: str) -> str:
@@ -48,13 +54,16 @@ def csv_root(destination: str) -> str:
     return files.join(destination, "csv")
 
 
-def folder_names(names: Iterable[str]) -> dict[str, str]:
-    """A distinct, portable folder name for each label text or relationship type.
+def folder_names(names: Iterable[str], *, ascii_only: bool = False) -> dict[str, str]:
+    """A distinct folder name for each label text or relationship type.
 
-    Labels are joined by ``_``, which also stands in for unsafe characters. Names that would coincide,
-    even if only on a file system that ignores case, get a digest of their exact text.
+    Letters and digits of any script stay. Labels are joined by ``_``, which also stands in for every other
+    character. Names that would coincide, even if only on a file system that ignores case, get a digest of
+    their exact text.
     """
-    plain = {name: re.sub(r"[^A-Za-z0-9]", "_", name)[:_MAX_FOLDER_NAME] or "unnamed" for name in names}
+    unsafe = re.compile(r"\W", re.ASCII if ascii_only else re.UNICODE)
+    plain = {name: unsafe.sub("_", name).encode()[:_MAX_FOLDER_BYTES].decode(errors="ignore") for name in names}
+    plain = {name: folder or "unnamed" for name, folder in plain.items()}
     uses = Counter(folder.lower() for folder in plain.values())
     return {
         name: folder if uses[folder.lower()] == 1 else f"{folder}-{hashlib.sha256(name.encode()).hexdigest()[:12]}"

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,12 +66,14 @@ class RelationshipTable:
     """The relationships in ``source`` that have ``rel_type``, or all of them if that is not set.
 
     ``connects`` optionally names the labels that their start and end nodes are meant to have.
+    Unless ``has_own_ids``, their ids are generated and may repeat those of another table.
     """
 
     source: DataFrame
     properties: tuple[str, ...]
     rel_type: str | None = None
     connects: tuple[str, str] | None = None
+    has_own_ids: bool = False
 
     @classmethod
     def declare(
@@ -99,7 +101,7 @@ class RelationshipTable:
             (_existing(rows, type_column) if type_column else F.lit(rel_type)).alias("rel_type"),
             *_property_columns(rows, properties, RELATIONSHIP_COLUMNS),
         )
-        return cls(source, tuple(properties), rel_type, connects)
+        return cls(source, tuple(properties), rel_type, connects, bool(id_column))
 
     @property
     def rows(self) -> DataFrame:
@@ -111,7 +113,7 @@ class RelationshipTable:
         kept = self.properties if properties is None else tuple(properties)
         if self.rel_type not in (None, rel_type) or not set(kept) <= set(self.properties):
             raise SchemaError(f"The table has no type {rel_type!r} with the properties {list(kept)}")
-        return RelationshipTable(self.source, kept, rel_type, self.connects)
+        return replace(self, properties=kept, rel_type=rel_type)
 
 
 @dataclass(frozen=True, eq=False)
@@ -175,6 +177,14 @@ class PropertyGraph:
         found = [table.rows.select("rel_type") for table in tables if table.rel_type is None]
         return union_all([local_table(self.spark, declared, "rel_type string"), *found]).distinct()
 
+    @classmethod
+    def combining(cls, parts: Sequence[PropertyGraph]) -> PropertyGraph:
+        """One graph with the tables of all parts."""
+        return cls(
+            [table for part in parts for table in part.node_tables],
+            [table for part in parts for table in part.relationship_tables],
+        )
+
     @classmethod
     def from_scans(cls, nodes: DataFrame | None, relationships: DataFrame | None = None) -> PropertyGraph:
         """A graph from rows shaped like the result of ``nodes()`` and ``relationships()``."""

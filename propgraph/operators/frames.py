@@ -7,7 +7,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
+
+from propgraph.functions.lists import ARRAY_DELIMITER
 
 
 def column(name: str) -> Column:
@@ -33,16 +35,23 @@ def any_row(rows: DataFrame) -> Row | None:
 
 
 def conform(rows: DataFrame, schema: str) -> DataFrame:
-    """The columns of ``schema`` in its order and types, null where ``rows`` lacks one."""
-    present = set(rows.columns)
-    return rows.select(
-        *(
-            (column(field.name) if field.name in present else F.lit(None))
-            .try_cast(field.dataType)
-            .alias(field.name)
-            for field in StructType.fromDDL(schema)
-        )
-    )
+    """The columns of ``schema`` in its order and types, null where ``rows`` lacks one.
+
+    A single value where a list is wanted becomes its only element, and a list where a single value is
+    wanted becomes its delimited text.
+    """
+
+    def fitted(field: StructField) -> Column:
+        if field.name not in rows.columns:
+            return F.lit(None)
+        value, is_list = column(field.name), isinstance(rows.schema[field.name].dataType, ArrayType)
+        if is_list == isinstance(field.dataType, ArrayType):
+            return value
+        if is_list:
+            return F.array_join(value.cast("array<string>"), ARRAY_DELIMITER)
+        return F.when(value.isNotNull(), F.array(value))
+
+    return rows.select(*(fitted(one).try_cast(one.dataType).alias(one.name) for one in StructType.fromDDL(schema)))
 
 
 def compute_once(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:

@@ -15,13 +15,6 @@ from propgraph.operators.joins import skew_join
 MISSING_LABELS = "(missing)"
 
 
-def element_names(nodes: DataFrame, relationships: DataFrame) -> DataFrame:
-    """One row per node and relationship: its ``kind``, and its label text or type as ``name``."""
-    return nodes.select(F.lit(NODE).alias("kind"), label_text(F.col("node_labels")).alias("name")).union(
-        relationships.select(F.lit(RELATIONSHIP), "rel_type")
-    )
-
-
 def describe_labels(graph: PropertyGraph) -> DataFrame:
     """Per label text: its rows, its distinct ids, and the properties that some or all of its rows fill."""
     nodes = graph.nodes()

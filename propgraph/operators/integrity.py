@@ -13,7 +13,7 @@ from propgraph.errors import IntegrityError
 from propgraph.functions.lists import element_problem, label_set, label_text, text_array, translate
 from propgraph.model import NODE_COLUMNS, PropertyGraph
 from propgraph.operators.frames import any_row, column, fan_out
-from propgraph.operators.joins import flag_known, skew_join
+from propgraph.operators.joins import BROADCAST_ROWS, flag_known, skew_join
 from propgraph.operators.ordering import repeat_rows
 from propgraph.operators.parsing import Checked
 from propgraph.workspace import materialize
@@ -55,19 +55,18 @@ def absent_endpoints(relationships: DataFrame, node_ids: DataFrame) -> DataFrame
     return ids.where(~F.col("is_node")).select("id")
 
 
-def check_endpoints(relationships: DataFrame, node_ids: DataFrame) -> DataFrame:
+def check_endpoints(relationships: DataFrame, node_ids: DataFrame, n_nodes: int | None = None) -> DataFrame:
     """Add ``missing``: ``start``, ``end``, ``both``, or null if both are among the ``node_ids``.
 
-    The rows are joined with the absent ids and not with all nodes. Those are usually few enough for Spark
-    to broadcast, and then no relationship is shuffled.
+    Node ids that were counted and are few get broadcast. Otherwise a first pass finds the absent ids, and the
+    rows are joined with those. They are usually few too, and then no relationship is shuffled either.
     """
-    absent = materialize(absent_endpoints(relationships, node_ids))
-    flagged = flag_known(relationships, "start_id", absent, "_lacks_start")
-    flagged = flag_known(flagged, "end_id", absent, "_lacks_end")
-    lacks_start = F.col("_lacks_start") | F.col("start_id").isNull()
-    lacks_end = F.col("_lacks_end") | F.col("end_id").isNull()
+    lists_nodes = n_nodes is not None and n_nodes <= BROADCAST_ROWS
+    listed = F.broadcast(node_ids.distinct()) if lists_nodes else materialize(absent_endpoints(relationships, node_ids))
+    flagged = flag_known(flag_known(relationships, "start_id", listed, "_start_id"), "end_id", listed, "_end_id")
+    lacks_start, lacks_end = ((F.col(f"_{end}") != lists_nodes) | F.isnull(end) for end in ("start_id", "end_id"))
     missing = F.when(lacks_start & lacks_end, "both").when(lacks_start, "start").when(lacks_end, "end")
-    return flagged.withColumn("missing", missing).drop("_lacks_start", "_lacks_end")
+    return flagged.withColumn("missing", missing).drop("_start_id", "_end_id")
 
 
 def between_nodes(relationships: DataFrame, node_ids: DataFrame) -> DataFrame:

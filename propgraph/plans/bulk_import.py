@@ -1,5 +1,7 @@
 """The film awards: a graph that another party delivers as bulk-import CSV folders."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,14 +9,24 @@ from propgraph.headers import NODE, RELATIONSHIP, Header
 from propgraph.operators.frames import conform, union_all
 from propgraph.operators.integrity import check_endpoints
 from propgraph.operators.joins import skew_join
+from propgraph.session import concurrently
 from propgraph.sinks.store import store_graph
 from propgraph.sinks.tables import write_table
 from propgraph.sources.bulk_records import collect_headers, decode_records, read_all_records, read_records
+from propgraph.sources.bulk_tree import read_folder_tree
 from propgraph.sources.tables import read_table
 from propgraph.workspace import materialize, output_folder
 
 _LOCATION = ("record_no", "folder", "file_name")
 
+_AWARD_RECORDS = (
+    "folder string, file_name string, line_no bigint, kind string, node_id bigint, node_labels array<string>, "
+    "personId string, start_id bigint, end_id bigint, rel_type string, name string, year int, prize double, "
+    "televised boolean, sponsors array<string>, editions array<int>, won boolean, score double, works array<string>"
+)
+_NODE_PROPERTIES = ("personId", "name", "prize", "televised", "sponsors", "editions")
+_RELATIONSHIP_PROPERTIES = ("won", "score", "works")
+
 
 def read_delivery(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict[str, Header]]:
     """The records of the delivery, and the header of each folder."""
@@ -49,10 +61,12 @@ def bulk_import_dry_run(spark: SparkSession, data_dir: str, output: str | None =
     whose id an earlier record holds is a ``duplicate_node``, and a relationship may name a
     ``missing_node``.
     """
-    decoded = decode_records(*read_delivery(spark, data_dir))
+    records, headers = read_delivery(spark, data_dir)
+    decoded = decode_records(records, headers)
     keyed = materialize(decoded.select(*_LOCATION, "reason", "typed.node_id", "typed.start_id", "typed.end_id"))
     sound = keyed.where(F.col("reason").isNull())
-    nodes, relationships = sound.where(F.col("node_id").isNotNull()), sound.where(F.col("node_id").isNull())
+    holds_nodes = F.col("folder").isin([name for name, header in headers.items() if header.kind == NODE])
+    nodes, relationships = sound.where(holds_nodes), sound.where(~holds_nodes)
 
     holders = nodes.groupBy("node_id").agg(F.min("record_no").alias("first_no"), F.count("*").alias("n_records"))
     contested = skew_join(nodes, holders.where(F.col("n_records") > 1), "node_id")
@@ -75,3 +89,26 @@ def bulk_import_load(spark: SparkSession, data_dir: str, output: str | None = No
     read = read_all_records(*read_delivery(spark, data_dir))
     earliest = F.bitwise_not("record_no")
     return read.process(lambda graph: store_graph(graph, output, earliest), output).tally
+
+
+def import_folder_tree(spark: SparkSession, root: str, output: str) -> list[DataFrame]:
+    """Write the typed ``nodes`` and ``relationships`` of a tree of files, and its ``quarantine``; return all three.
+
+    Repeated ids and dangling relationships stay. ``store_graph`` applies an importer's rules to them.
+    """
+    read = read_folder_tree(spark, root)
+    graph = read.accepted
+    tables = {"nodes": graph.nodes(), "relationships": graph.relationships(), "quarantine": read.rejected}
+    return concurrently(spark, *(partial(write_table, rows, output, name) for name, rows in tables.items()))
+
+
+def list_award_tree(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Import the awards from their files, and list every record and rejected line by where it starts."""
+    nodes, relationships, rejected = import_folder_tree(spark, root, output_folder(spark, "imported_tree", output))
+    kinds = {
+        NODE: nodes.drop(*_RELATIONSHIP_PROPERTIES),
+        RELATIONSHIP: relationships.drop(*_NODE_PROPERTIES),
+        "rejected": rejected,
+    }
+    listed = union_all(conform(rows.withColumn("kind", F.lit(kind)), _AWARD_RECORDS) for kind, rows in kinds.items())
+    return listed.withColumnRenamed("personId", "person_key")

@@ -52,6 +52,13 @@ def parse_rating_changes(changes: DataFrame) -> Checked[DataFrame]:
     return parse_rows(changes.withColumns(kept), "rating_changes", fields, [*CHANGE_ORDER, "is_delete"])
 
 
+def starting_ratings(raw: DataFrame) -> Checked[DataFrame]:
+    """The rows that ``rating_table`` starts from: each movie's catalogue rating with most votes."""
+    parsed = parse_rows(raw, "title_ratings", [MOVIE_KEY, *_RATING_VALUES])
+    best = greatest_per_key(parsed.accepted, ["movie_id"], ["num_votes", "average_rating"])
+    return Checked(best.withColumn("is_delete", F.lit(False)), parsed.rejected)
+
+
 def merge_by_arrival(table: UpsertTable, changes: DataFrame, n_batches: int) -> None:
     """Merge a feed in batches of about equal size, in order of ``arrived_at``, and compact the table.
 
@@ -79,12 +86,11 @@ def ratings_upsert(spark: SparkSession, data_dir: str, output: str | None = None
     """
     output = output_folder(spark, "ratings", output)
     table = rating_table(spark, output)
-    starting = parse_rows(read_table(spark, data_dir, "title_ratings"), "title_ratings", [MOVIE_KEY, *_RATING_VALUES])
+    starting = starting_ratings(read_table(spark, data_dir, "title_ratings"))
     changes = parse_rating_changes(read_table(spark, data_dir, "rating_changes"))
-    best = greatest_per_key(starting.accepted, ["movie_id"], ["num_votes", "average_rating"])
     concurrently(
         spark,
-        lambda: table.create(best.withColumn("is_delete", F.lit(False))),
+        lambda: table.create(starting.accepted),
         lambda: write_table(starting.rejected.union(changes.rejected), output, "quarantine"),
     )
     table.merge(changes.accepted, table.next_batch())

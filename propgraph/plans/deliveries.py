@@ -1,16 +1,21 @@
 """Later deliveries of the title file, which arrive as raw lines."""
 
+from collections.abc import Callable
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propgraph import files
 from propgraph.errors import MalformedRowError
 from propgraph.functions.cells import parse_text
+from propgraph.model import NodeTable, PropertyGraph
 from propgraph.operators.changes import diff_tables
 from propgraph.operators.frames import union_all
 from propgraph.operators.joins import skew_join
 from propgraph.operators.parsing import check_cells, source_file
-from propgraph.plans.catalogue import IN_GENRE, MOVIE_KEY, MOVIES, TITLE_PROPERTIES
+from propgraph.plans.catalogue import GENRES, IN_GENRE, MOVIE_KEY, MOVIES, TITLE_PROPERTIES
 from propgraph.session import concurrently
 from propgraph.sinks.export import export_graph
 from propgraph.sinks.tables import write_table
@@ -67,27 +72,44 @@ def title_delivery_diff(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def title_delta_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Export only the Movie nodes and IN_GENRE relationships of the titles that a delivery alters.
+    """Export only what a title delivery alters: Movie nodes, their IN_GENRE relationships, and Genre nodes.
 
-    ``<output>/removals`` has them as they were loaded and ``<output>/additions`` as they are now, so a
-    loaded graph needs no full import. Each has its own quarantine. Returns the records per folder.
+    Taking ``<output>/removals`` from the loaded graph and putting ``<output>/additions`` in gives the graph of a
+    full import. A movie is altered if the rows with its id differ in any way, however their keys are spelt.
+    Each side has its own quarantine. Returns the records per folder.
     """
     output = output_folder(spark, "title_delta", output)
-    altered = title_delivery_diff(spark, data_dir, output).select("tconst")
+    # A row without an id is compared under its key's text, so that it still reaches the quarantine.
+    entity = F.coalesce(MOVIE_KEY.value().cast("string"), F.concat_ws(":", F.lit("key"), "tconst")).alias("entity")
+    loaded, delivered = _loaded_and_delivered(spark, data_dir)
+
+    def unbalanced(rows_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        signed = rows_of(loaded).withColumn("net", F.lit(-1)).union(rows_of(delivered).withColumn("net", F.lit(1)))
+        return signed.groupBy(*signed.columns[:-1]).agg(F.sum("net").alias("net")).where(F.col("net") != 0)
+
+    fingerprint = F.xxhash64(F.to_json(F.struct(*TITLE_COLUMNS))).alias("fingerprint")
+    altered, genres = concurrently(
+        spark,
+        lambda: materialize(unbalanced(lambda titles: titles.select(entity, fingerprint)).select("entity").distinct()),
+        lambda: materialize(unbalanced(lambda titles: GENRES.build({GENRES.table: titles}).accepted.nodes())),
+    )
 
     def only_altered(rows: DataFrame) -> DataFrame:
-        return materialize(skew_join(rows.select("*", source_file(rows)), altered, "tconst", "semi"))
+        keyed = rows.select("*", source_file(rows), entity)
+        return materialize(skew_join(keyed, altered, "entity", "semi").drop("entity"))
 
     ratings = only_altered(read_table(spark, data_dir, "title_ratings"))
 
-    def export(side: str, titles: DataFrame) -> DataFrame:
+    def export(side: str, titles: DataFrame, sign: int) -> DataFrame:
         folder = files.join(output, side)
         built = build_graph({"title_basics": only_altered(titles), "title_ratings": ratings}, [MOVIES, IN_GENRE])
-        manifest = built.process(lambda graph: export_graph(graph, folder), folder)
+        own_genres = PropertyGraph([NodeTable(genres.where(F.col("net") == sign).drop("net"), (GENRES.label,))])
+        built = replace(built, accepted=PropertyGraph.combining([built.accepted, own_genres]))
+        manifest = built.process(partial(export_graph, destination=folder), folder)
         return manifest.to_frame(spark).select(F.lit(side).alias("side"), "kind", "name", "n_records")
 
-    loaded, delivered = _loaded_and_delivered(spark, data_dir)
-    return union_all(concurrently(spark, lambda: export("removals", loaded), lambda: export("additions", delivered)))
+    sides = partial(export, "removals", loaded, -1), partial(export, "additions", delivered, 1)
+    return union_all(concurrently(spark, *sides))
 
 
 def _loaded_and_delivered(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

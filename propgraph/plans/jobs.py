@@ -16,6 +16,7 @@ from propgraph.plans import (
     movie_reports,
     predictions,
     quality,
+    refresh,
     trade_analytics,
     trade_graph,
 )
@@ -35,6 +36,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         movie_graph.movie_graph_properties,
         movie_graph.id_collision_report,
         movie_graph.misattached_relationship_report,
+        movie_graph.collision_free_ids,
+        refresh.movie_graph_refresh,
         enrichment.rels_title_type,
         enrichment.decode_role_lists,
         enrichment.rels_known_for,
@@ -62,6 +65,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         trade_graph.array_delimiter_report,
         trade_graph.merge_parallel_relationships,
         trade_graph.dense_node_ids,
+        trade_graph.match_graph_pattern,
+        trade_graph.relationship_load_batches,
         exports.export_nodes_csv,
         exports.export_relationships_csv,
         exports.export_manifest,

@@ -1,16 +1,23 @@
 """The movie graph: three node tables and eight relationship tables built from the film catalogue."""
 
+import re
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from propgraph import files
+from propgraph.errors import IntegrityError
 from propgraph.functions.lists import parse_json_list_or_text
 from propgraph.manifest import Manifest
 from propgraph.model import PropertyGraph
+from propgraph.operators.collisions import ENTITY, Identity, assign_free_ids, move_entities
+from propgraph.operators.frames import any_row
 from propgraph.operators.graph_schema import describe_properties
-from propgraph.operators.integrity import by_label, misattached_ids, repeated_ids
+from propgraph.operators.integrity import by_label, misattached_ids, repeated_ids, require_unique
+from propgraph.operators.parsing import Checked, Field
 from propgraph.plans.catalogue import (
     CAST,
     CREDITS,
@@ -24,11 +31,13 @@ from propgraph.plans.catalogue import (
     ROLES,
     TITLE_TYPES,
 )
+from propgraph.session import concurrently
 from propgraph.sinks.export import export_graph
 from propgraph.sinks.store import StoreResult, store_graph
+from propgraph.sinks.tables import write_table
 from propgraph.sources.tables import Catalogue
 from propgraph.specs import Spec, build_graph
-from propgraph.workspace import output_folder
+from propgraph.workspace import materialize, output_folder
 
 NODE_SPECS = (MOVIES, PERSONS, GENRES)
 RELATIONSHIP_SPECS = (IN_GENRE, CREDITS)
@@ -68,6 +77,12 @@ def movie_graph_specs(
     return specs
 
 
+def build_catalogue(catalogue: Catalogue, specs: Sequence[Spec]) -> Checked[PropertyGraph]:
+    """The graph of a catalogue, and the rows and lines that it rejects."""
+    built = build_graph(catalogue, specs)
+    return built if catalogue.rejected is None else replace(built, rejected=built.rejected.union(catalogue.rejected))
+
+
 def export_catalogue(
     spark: SparkSession,
     input_folder: str,
@@ -75,22 +90,28 @@ def export_catalogue(
     *,
     specs: Sequence[Spec] = MOVIE_GRAPH,
     strict: bool = False,
+    run_id: str | None = None,
     **export_options,
 ) -> Manifest:
     """The whole job: turn the four catalogue files into CSV folders for a bulk importer.
 
     Malformed rows go to ``<output>/quarantine``; in strict mode the first one stops the job before an
-    earlier export is touched. ``export_options`` are those of ``export_graph``.
+    earlier export is touched. ``run_id`` and ``export_options`` are those of ``export_graph``. A run with
+    another input folder or other specs starts over, whatever its id.
     """
-    built = build_graph(Catalogue.from_tsv(spark, input_folder), specs)
-    return built.process(lambda graph: export_graph(graph, output, **export_options), output, strict=strict)
+    if run_id is not None:
+        # The addresses of the specs' functions differ from process to process.
+        run_id = re.sub(r" at 0x[0-9a-fA-F]+>", ">", repr((run_id, input_folder, list(specs))))
+    built = build_catalogue(Catalogue.from_tsv(spark, input_folder), specs)
+    export = partial(export_graph, destination=output, run_id=run_id, **export_options)
+    return built.process(export, output, strict=strict)
 
 
 def store_catalogue(
     catalogue: Catalogue, output: str, *, specs: Sequence[Spec] = MOVIE_GRAPH, strict: bool = False
 ) -> StoreResult:
     """Build the movie graph and store it without duplicate nodes and dangling relationships."""
-    built, preference = build_graph(catalogue, specs), by_label(LABEL_PRECEDENCE)
+    built, preference = build_catalogue(catalogue, specs), by_label(LABEL_PRECEDENCE)
     return built.process(lambda graph: store_graph(graph, output, preference), output, strict=strict)
 
 
@@ -179,5 +200,44 @@ def misattached_relationship_report(spark: SparkSession, data_dir: str) -> DataF
     return misattached_ids(graph, by_label(LABEL_PRECEDENCE))
 
 
+def collision_free_ids(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Give new ids to the entities that lose an id collision, so that nothing is skipped or misattached.
+
+    Writes ``nodes/<label>``, ``relationships`` and the table ``new_ids`` below ``output``. Returns every movie,
+    person and genre that a row names, with its old and its present id and the written rows that hold the latter.
+    """
+    output = output_folder(spark, "collision_free_graph", output)
+    # Two genres may share a hash, so an IN_GENRE relationship carries the name that it was listed under.
+    identity = Identity(node_names={"Genre": "name"}, end_names={"Genre": "genre_name"})
+    in_genre = replace(IN_GENRE, properties=[Field.verbatim("genre_name", "genre")])
+    built = build_graph(Catalogue.from_parquet(spark, data_dir), [*NODE_SPECS, in_genre, CREDITS])
+    before = built.process(lambda graph: materialize(identity.census(graph)), output)
+    moves = write_table(assign_free_ids(before, LABEL_PRECEDENCE), output, "new_ids")
+    after = identity.census(_write_tables(move_entities(built.accepted, identity, moves), output))
+
+    expected = before.withColumnRenamed("id", "old_id").join(moves, ENTITY, "left")
+    expected = expected.withColumn("id", F.coalesce("new_id", "old_id"))
+    entities = materialize(expected.join(after.withColumn("is_written", F.lit(True)), after.columns, "full"))
+    if stray := any_row(entities.where(F.isnull("old_id") | F.isnull("is_written"))):
+        raise IntegrityError(f"Rows of {stray.label} {stray.id} were lost or tied to another entity")
+    require_unique(entities, "id")
+    moved = F.isnotnull("new_id").alias("moved")
+    return entities.select("label", "old_id", F.col("name").alias("genre_name"), "id", moved, "n_rows", "n_ends")
+
+
+def _write_tables(graph: PropertyGraph, output: str) -> PropertyGraph:
+    """Write all rows of a graph of declared tables, and return the graph as written."""
+    folder = files.join(output, "nodes")
+    relationships, *nodes = concurrently(
+        graph.spark,
+        partial(write_table, graph.relationships(), output, "relationships", ["rel_type"]),
+        *(partial(write_table, table.rows, folder, *table.labels) for table in graph.node_tables),
+    )
+    return PropertyGraph(
+        [replace(table, rows=rows) for table, rows in zip(graph.node_tables, nodes)],
+        [replace(table, source=relationships) for table in graph.relationship_tables],
+    )
+
+
 def _plain_nodes(nodes: DataFrame) -> DataFrame:
     return nodes.drop("node_labels").withColumnsRenamed(_NODE_COLUMNS)

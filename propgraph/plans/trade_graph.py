@@ -5,10 +5,24 @@ from pyspark.sql import functions as F
 
 from propgraph.model import PropertyGraph
 from propgraph.operators import graph_schema, integrity, reshaping
+from propgraph.operators.patterns import Link, Pattern, match_pattern
+from propgraph.sinks.load_plan import write_load_batches
 from propgraph.sinks.tables import write_table
 from propgraph.sources.tables import read_table
 from propgraph.workspace import output_folder
 
+# Starting from the deal keeps an owner of many nodes from pairing them all up.
+DEALS_UNDER_ONE_OWNER = Pattern(
+    {"owner_id": ["Company"], "seller_id": [], "buyer_id": []},
+    [
+        Link("seller_id", "buyer_id", ["LICENSES_TO", "DISTRIBUTES_FOR"], "deal_id"),
+        Link("owner_id", "seller_id", ["OWNS"], "owns_seller_id"),
+        Link("owner_id", "buyer_id", ["OWNS"], "owns_buyer_id"),
+    ],
+    forbidden=[Link("seller_id", "buyer_id", ["OWNS"], directed=False)],
+    optional=[Link("seller_id", "buyer_id", ["CO_PRODUCES_WITH"], "coproduction_id", directed=False)],
+)
+
 
 def read_trade_graph(spark: SparkSession, data_dir: str) -> PropertyGraph:
     """Companies, festivals and venues, and the relationships between them."""
@@ -90,3 +104,17 @@ def dense_node_ids(spark: SparkSession, data_dir: str, output: str | None = None
     numbers = write_table(reshaping.number_nodes(graph.nodes()), output, "node_numbers")
     renumbered = graph_schema.with_endpoint_columns(graph.relationships(), numbers)
     return renumbered.select("edge_id", "start_no", "end_no", "rel_type")
+
+
+def match_graph_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deals between two nodes that one company owns and that do not own each other, with any co-production."""
+    matches = match_pattern(read_trade_graph(spark, data_dir), DEALS_UNDER_ONE_OWNER)
+    return matches.select(*DEALS_UNDER_ONE_OWNER.nodes, "owns_seller_id", "owns_buyer_id", "deal_id", "coproduction_id")
+
+
+def relationship_load_batches(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, n_writers: int = 8
+) -> DataFrame:
+    """Plan a load into a running database: rounds of batches in which no two writers touch the same node."""
+    batches = write_load_batches(read_trade_graph(spark, data_dir), n_writers, output_folder(spark, "load", output))
+    return batches.select("edge_id", "start_id", "end_id", "rel_type", "round_no", "writer_no")

@@ -39,8 +39,8 @@ def export_graph(
     Args:
         run_id: names the input, for example by its delivery date. If an export with the same id and
             plan was stopped, its finished folders are kept and only the others are written.
-        folders_per_write: how many folders one pass over the graph writes. The default, all of them,
-            is fastest; fewer lose less work when a run is stopped.
+        folders_per_write: how many folders one pass over the graph writes. By default an export with a
+            ``run_id`` commits the folders of one source table at a time, and one without writes all at once.
         verify: read the files again and compare their records with the number written. A resumed
             export is always verified.
         on_progress: called with the folders of each finished pass.
@@ -56,13 +56,14 @@ def export_graph(
 
     done = [group for group in plan.groups if resuming and files.exists(spark, group.header_path(destination))]
     pending = [group for group in plan.groups if group not in done]
-    size = folders_per_write or max(len(pending), 1)
-    # A graph without folders takes one pass too, which clears an earlier export.
-    for start in range(0, max(len(pending), 1), size):
-        starts_over = start == 0 and not resuming
-        groups = _write_groups(plan, pending[start : start + size], destination, replace_all=starts_over)
-        if starts_over and run_id is not None:
-            files.publish_text(spark, run_file, run)
+    turns = [pending] if run_id is None else plan.by_scan(pending)
+    if folders_per_write and pending:
+        turns = [pending[start : start + folders_per_write] for start in range(0, len(pending), folders_per_write)]
+    if run_id is not None and not resuming:
+        _write_records(plan.records([]), destination, replace_all=True)
+        files.publish_text(spark, run_file, run)
+    for number, turn in enumerate(turns):
+        groups = _write_groups(plan, turn, destination, replace_all=number == 0 and run_id is None)
         _write_headers(spark, destination, groups)
         done += groups
         if on_progress:

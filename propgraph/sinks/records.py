@@ -14,11 +14,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from propgraph import files
 from propgraph.errors import SchemaError
 from propgraph.functions.csv_fields import quote_field
 from propgraph.functions.lists import ARRAY_DELIMITER, label_text, translate
 from propgraph.headers import LABEL, NODE, RELATIONSHIP, TYPE, Header, HeaderCell
-from propgraph.manifest import MAX_FILE_GROUPS, FileGroup, folder_names
+from propgraph.manifest import FileGroup, folder_names, max_file_groups
 from propgraph.model import NodeTable, PropertyGraph, RelationshipTable, group_by_source, scan_together
 from propgraph.operators.frames import column, local_table, union_all
 from propgraph.session import concurrently
@@ -68,9 +69,10 @@ class _Scan:
         if self.declared is not None:
             return self.declared
         counts = [F.count(column(cell.name)) for cell in self.properties]
-        found = self.rows.groupBy(_GROUP).agg(F.count("*"), *counts).take(MAX_FILE_GROUPS + 1)
-        if len(found) > MAX_FILE_GROUPS:
-            raise SchemaError(f"The graph would need more than {MAX_FILE_GROUPS} {self.kind} folders")
+        limit = max_file_groups(self.rows.sparkSession)
+        found = self.rows.groupBy(_GROUP).agg(F.count("*"), *counts).take(limit + 1)
+        if len(found) > limit:
+            raise SchemaError(f"The graph would need more than {limit} {self.kind} folders")
         if any(row[0] is None for row in found):
             raise SchemaError("A relationship without a type cannot be exported")
         return [
@@ -100,6 +102,15 @@ class RecordPlan:
                 frames.append(self._render(scan, rows, fed))
         return union_all(frames or [local_table(self._spark, [], "kind string, name string, record string")])
 
+    def by_scan(self, groups: Sequence[FileGroup]) -> list[list[FileGroup]]:
+        """The groups, gathered by the first scan that feeds each. Writing them in these turns repeats no scan."""
+        turns, waiting = [], list(groups)
+        for scan, shares in zip(self._scans, self._shares):
+            names = {share.name for share in shares}
+            turns.append([group for group in waiting if group.kind == scan.kind and group.name in names])
+            waiting = [group for group in waiting if group not in turns[-1]]
+        return [turn for turn in turns if turn]
+
     def _properties(self, kind: str) -> list[HeaderCell]:
         """All properties of one kind, in the one order that every header follows."""
         return list(dict.fromkeys(cell for scan in self._scans if scan.kind == kind for cell in scan.properties))
@@ -111,7 +122,8 @@ class RecordPlan:
                 by_name[share.name].append(share)
         in_order = self._properties(kind)
         groups = []
-        for name, folder_name in sorted(folder_names(by_name).items()):
+        folders = folder_names(by_name, ascii_only=not files.takes_unicode_names(self._spark))
+        for name, folder_name in sorted(folders.items()):
             cells = [cell for cell in in_order if any(cell in share.properties for share in by_name[name])]
             if len({cell.name for cell in cells}) < len(cells):
                 raise SchemaError(f"The tables of {name!r} disagree on a property's type: {list(map(str, cells))}")

@@ -4,22 +4,27 @@
     <folder>/skipped_nodes                    the other node rows, with their reason
     <folder>/relationships/outcome=stored     partitioned further by type
     <folder>/relationships/outcome=skipped    with their reason
+    <folder>/tally                            per label text and type, how many rows went where
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from propgraph import files
 from propgraph.errors import IntegrityError
+from propgraph.functions.lists import ARRAY_DELIMITER, label_text
+from propgraph.headers import NODE, RELATIONSHIP
 from propgraph.model import PropertyGraph
 from propgraph.operators import integrity
-from propgraph.operators.frames import union_all
-from propgraph.operators.graph_schema import element_names
+from propgraph.operators.frames import fan_out, local_table, union_all
+from propgraph.operators.joins import skew_join
 from propgraph.session import concurrently
 from propgraph.sinks.tables import write_table
-from propgraph.workspace import save
+from propgraph.workspace import Saved, save
+
+_CENSUS = "kind string, name string, id bigint, n_stored int, n_skipped int"
 
 
 @dataclass(frozen=True)
@@ -35,37 +40,24 @@ class StoreResult:
 def store_graph(graph: PropertyGraph, folder: str, preference: Column | None = None) -> StoreResult:
     """Store one node per id and the relationships between stored nodes, replacing an earlier store.
 
-    Of several nodes with one id, that with the greatest ``preference`` is stored. The written tables are
-    read back and verified: ids are unique, nothing dangles, and every row is either stored or skipped.
+    Of several nodes with one id, that with the greatest ``preference`` is stored. Relationships are numbered
+    anew unless all have ids of their own. Each written table is read back once and verified: node and
+    relationship ids are unique, nothing dangles, and every row is either stored or skipped.
     """
-    spark = graph.spark
-    # Every later step reads these rows, so the graph's own plans run only once.
-    staged = concurrently(spark, lambda: save(graph.nodes()), lambda: save(graph.relationships()))
-    nodes, relationships = (table.rows for table in staged)
-
+    nodes, read = save(graph.nodes(), n=F.count("*")), Observation()
+    relationships = graph.relationships()
+    if not all(table.has_own_ids for table in graph.relationship_tables):
+        relationships = relationships.drop("edge_id")
     (kept, skipped_nodes), judged = concurrently(
-        spark,
-        lambda: _write_nodes(nodes, folder, preference),
-        lambda: _write_relationships(relationships, nodes.select("node_id"), folder),
+        graph.spark,
+        lambda: write_nodes(nodes.rows, folder, preference),
+        lambda: write_relationships(relationships, nodes, folder, read),
     )
-    stored = _stored_graph(kept, judged)
+    nodes.discard()
+    n_read = {NODE: nodes.figures["n"], RELATIONSHIP: read.get["n"]}
+    tally = write_table(verify_store(kept, judged, skipped_nodes, n_read, _declared_names(graph)), folder, "tally")
     skipped_relationships = judged.where(F.col("outcome") == "skipped").drop("outcome")
-
-    stages = {
-        "n_declared": element_names(*_declared_only(graph)),
-        "n_read": element_names(nodes, relationships),
-        "n_stored": element_names(stored.nodes(), stored.relationships()),
-        "n_skipped": element_names(skipped_nodes, skipped_relationships),
-    }
-    tally, _, _ = concurrently(
-        spark,
-        lambda: _reconcile(stages),
-        lambda: integrity.require_unique(kept, "node_id"),
-        lambda: integrity.require_endpoints(stored.relationships(), kept.select("node_id")),
-    )
-    for table in staged:
-        table.discard()
-    return StoreResult(stored, skipped_nodes, skipped_relationships, tally)
+    return StoreResult(stored_graph(kept, judged), skipped_nodes, skipped_relationships, tally)
 
 
 def load_graph(spark: SparkSession, folder: str) -> PropertyGraph:
@@ -76,48 +68,93 @@ def load_graph(spark: SparkSession, folder: str) -> PropertyGraph:
         return PropertyGraph.from_scans(nodes.drop("n_rows"))
     # Left to inference, types that look like numbers would be read as numbers.
     schema = spark.read.parquet(relationships).withColumn("rel_type", F.col("rel_type").cast("string")).schema
-    return _stored_graph(nodes, spark.read.schema(schema).parquet(relationships))
-
+    return stored_graph(nodes, spark.read.schema(schema).parquet(relationships))
+
+
+def write_nodes(nodes: DataFrame, folder: str, preference: Column | None) -> tuple[DataFrame, DataFrame]:
+    """The kept and the skipped ones of stored nodes, as written. Only the rows of contested ids are shuffled."""
+    contested = save(nodes.groupBy("node_id").count().where(F.col("count") > 1).select("node_id"))
+    rivals = save(skew_join(nodes, contested.rows, "node_id", "semi"))
+    winners = integrity.keep_one_node_per_id(rivals.rows, preference)
+    unrivalled = skew_join(nodes, contested.rows, "node_id", "anti").withColumn("n_rows", F.lit(1))
+    losers = integrity.dropped_duplicates(rivals.rows, winners).withColumn("reason", F.lit("duplicate_node"))
+    kept, skipped = concurrently(
+        nodes.sparkSession,
+        lambda: write_table(unrivalled.unionByName(winners), folder, "nodes"),
+        lambda: write_table(losers, folder, "skipped_nodes"),
+    )
+    contested.discard()
+    rivals.discard()
+    return kept, skipped
 
-def _write_nodes(nodes: DataFrame, folder: str, preference: Column | None) -> tuple[DataFrame, DataFrame]:
-    """The kept and the skipped nodes, as written."""
-    kept = write_table(integrity.keep_one_node_per_id(nodes, preference), folder, "nodes")
-    duplicates = integrity.dropped_duplicates(nodes, kept).withColumn("reason", F.lit("duplicate_node"))
-    return kept, write_table(duplicates, folder, "skipped_nodes")
 
+def write_relationships(relationships: DataFrame, nodes: Saved, folder: str, read: Observation) -> DataFrame:
+    """All relationships as written, counted as ``n`` on their way. Stored and skipped ones share one write.
 
-def _write_relationships(relationships: DataFrame, node_ids: DataFrame, folder: str) -> DataFrame:
-    """All relationships as written. Stored and skipped ones are partitions of one write."""
+    ``nodes`` have been counted as ``n``. Rows without an ``edge_id`` get one.
+    """
     missing = F.col("missing")
-    judged = integrity.check_endpoints(relationships, node_ids).withColumns(
-        {
-            "reason": F.concat(F.lit("missing_"), missing),
-            "outcome": F.when(missing.isNull(), "stored").otherwise("skipped"),
-        }
-    )
-    return write_table(judged.drop("missing"), folder, "relationships", ["outcome", "rel_type"])
+    judged = integrity.check_endpoints(relationships, nodes.rows.select("node_id"), nodes.figures["n"])
+    if "edge_id" not in judged.columns:
+        judged = judged.withColumn("edge_id", F.monotonically_increasing_id())
+    outcome = F.when(missing.isNull(), "stored").otherwise("skipped")
+    judged = judged.withColumns({"reason": F.concat(F.lit("missing_"), missing), "outcome": outcome}).drop("missing")
+    return write_table(judged.observe(read, F.count("*").alias("n")), folder, "relationships", ["outcome", "rel_type"])
 
 
-def _stored_graph(nodes: DataFrame, relationships: DataFrame) -> PropertyGraph:
+def stored_graph(nodes: DataFrame, relationships: DataFrame) -> PropertyGraph:
+    """The graph in the tables of ``write_nodes`` and ``write_relationships``."""
     stored = relationships.where(F.col("outcome") == "stored").drop("outcome", "reason")
     # A partition value of empty text is read back as null.
     return PropertyGraph.from_scans(nodes.drop("n_rows"), stored.fillna("", "rel_type"))
 
 
-def _declared_only(graph: PropertyGraph) -> tuple[DataFrame, DataFrame]:
-    """The label sets and types that are tallied even if they have no rows."""
-    declared = PropertyGraph(
-        [table for table in graph.node_tables if table.labels is not None],
-        [table for table in graph.relationship_tables if table.rel_type is not None],
+def verify_store(
+    nodes: DataFrame,
+    relationships: DataFrame,
+    skipped_nodes: DataFrame,
+    n_read: dict[str, int],
+    declared: list[tuple[str, str]],
+) -> DataFrame:
+    """Check written tables against the rules and the rows read of each kind, and return their tally.
+
+    One aggregation does it all. It counts the holders of each id beside the rows of each label text and type;
+    a relationship's end names a node id without holding it. The ``declared`` names are tallied even if empty.
+    """
+
+    def entry(kind: str, name: Column, key: Column, is_stored: Column, is_skipped: Column) -> dict[str, Column]:
+        counts = {"n_stored": is_stored.cast("int"), "n_skipped": is_skipped.cast("int")}
+        return {"kind": F.lit(kind), "name": name.cast("string"), "id": key.cast("bigint"), **counts}
+
+    none, yes, no = F.lit(None), F.lit(True), F.lit(False)
+    labels, is_stored = label_text(F.col("node_labels")), F.col("outcome") == "stored"
+    entries = [
+        local_table(nodes.sparkSession, [(*name, None, 0, 0) for name in declared], _CENSUS),
+        fan_out(nodes, entry(NODE, labels, none, yes, no), entry("node id", none, F.col("node_id"), yes, no)),
+        fan_out(skipped_nodes, entry(NODE, labels, none, no, yes)),
+        fan_out(
+            relationships,
+            entry(RELATIONSHIP, F.coalesce("rel_type", F.lit("")), none, is_stored, ~is_stored),
+            entry("relationship id", none, F.col("edge_id"), yes, no),
+            *(entry("node id", none, F.when(is_stored, F.col(end)), no, no) for end in ("start_id", "end_id")),
+        ),
+    ]
+    sums = (F.sum(name).alias(name) for name in ("n_stored", "n_skipped"))
+    census = union_all(entries).groupBy("kind", "name", "id").agg(*sums)
+    is_fault, n_found = F.isnotnull("id") & (F.col("n_stored") != 1), F.col("n_stored") + F.col("n_skipped")
+    findings = save(
+        census.where(is_fault | F.isnotnull("name")),
+        fault=F.min(F.when(is_fault, F.format_string("The %s %d has %d stored rows", "kind", "id", "n_stored"))),
+        **{kind: F.sum(F.when(F.col("kind") == kind, n_found)) for kind in n_read},
     )
-    return declared.label_combinations(), declared.relationship_types()
+    if findings.figures["fault"]:
+        raise IntegrityError(findings.figures["fault"])
+    for kind, n_rows in n_read.items():
+        if (findings.figures[kind] or 0) != n_rows:
+            raise IntegrityError(f"Of {n_rows} {kind} rows, {findings.figures[kind]} are stored or skipped")
+    return findings.rows.select("kind", "name", n_found.alias("n_read"), "n_stored", "n_skipped")
 
 
-def _reconcile(stages: dict[str, DataFrame]) -> DataFrame:
-    rows = union_all(frame.withColumn("stage", F.lit(stage)) for stage, frame in stages.items())
-    counts = (F.count_if(F.col("stage") == stage).alias(stage) for stage in ("n_read", "n_stored", "n_skipped"))
-    is_off = F.col("n_read") != F.col("n_stored") + F.col("n_skipped")
-    tally = save(rows.groupBy("kind", "name").agg(*counts), unbalanced=F.min(F.when(is_off, F.col("name"))))
-    if tally.figures["unbalanced"] is not None:
-        raise IntegrityError(f"Some rows of {tally.figures['unbalanced']!r} were neither stored nor skipped")
-    return tally.rows
+def _declared_names(graph: PropertyGraph) -> list[tuple[str, str]]:
+    labels = [(NODE, ARRAY_DELIMITER.join(table.labels)) for table in graph.node_tables if table.labels is not None]
+    return labels + [(RELATIONSHIP, one.rel_type) for one in graph.relationship_tables if one.rel_type is not None]

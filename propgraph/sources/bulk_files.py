@@ -1,4 +1,4 @@
-"""Rebuild a property graph from bulk-import CSV files, guided only by their headers."""
+"""Rebuild a property graph from the files of an export, guided only by their headers."""
 
 import uuid
 from collections import defaultdict
@@ -25,7 +25,7 @@ def read_export(
     """
     groups = [group for group in Manifest.load(spark, destination).groups if names is None or group.name in names]
     locations = [(group.header_path(destination), group.folder(destination)) for group in groups]
-    return read_file_groups(spark, locations, split_lists=split_lists)
+    return read_exported_groups(spark, locations, split_lists=split_lists)
 
 
 def find_file_groups(spark: SparkSession, destination: str) -> list[tuple[str, str]]:
@@ -35,13 +35,13 @@ def find_file_groups(spark: SparkSession, destination: str) -> list[tuple[str, s
     return [(files.join(folder, HEADER_FILE), folder) for folder in folders]
 
 
-def read_file_groups(
+def read_exported_groups(
     spark: SparkSession, locations: Iterable[tuple[str, str]], *, split_lists: bool = True
 ) -> PropertyGraph:
-    """A graph from pairs of a header file and its data: a file, a folder or a glob.
+    """A graph from pairs of a header file and a folder that this library wrote.
 
-    Groups with equal headers become one table. A malformed record fails the job that meets it; use
-    ``sources.bulk_records`` to sort out input that cannot be trusted.
+    Groups with equal headers become one table. A malformed record fails the job that meets it. Files from
+    elsewhere, which may end their lines otherwise, are read by ``sources.bulk_tree``.
     """
     paths_by_header = defaultdict(list)
     for header_path, data_path in locations:
@@ -74,7 +74,7 @@ def audit_export(spark: SparkSession, destination: str) -> DataFrame:
     One row per ``kind`` and label text or type ``name``, with ``n_records`` and ``n_distinct``, the
     distinct node ids or pairs of start and end.
     """
-    graph = read_file_groups(spark, find_file_groups(spark, destination))
+    graph = read_exported_groups(spark, find_file_groups(spark, destination))
     nodes = graph.nodes().select(F.lit(NODE), label_field(), "node_id", "node_id")
     relationships = graph.relationships().select(F.lit(RELATIONSHIP), "rel_type", "start_id", "end_id")
     return (

@@ -4,42 +4,64 @@ All folders are decoded in one pass: a row's folder selects the field that feeds
 """
 
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
+from itertools import chain, count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from propgraph.errors import SchemaError
 from propgraph.functions.csv_fields import split_record
-from propgraph.headers import END_ID, ID, NODE, RELATIONSHIP, REQUIRED_CELLS, START_ID, Header
-from propgraph.manifest import MAX_FILE_GROUPS
+from propgraph.functions.lists import split_list
+from propgraph.headers import END_ID, KEY_COLUMNS, NODE, RELATIONSHIP, REQUIRED_CELLS, Header, HeaderCell
+from propgraph.manifest import max_file_groups
 from propgraph.model import PropertyGraph
 from propgraph.operators.frames import compute_once, union_all
 from propgraph.operators.parsing import Checked
 
 _REQUIRED = {cell for cells in REQUIRED_CELLS.values() for cell in cells}
 
+# Columns of a graph and of its store, which no property may be named like.
+_RESERVED = (*KEY_COLUMNS.values(), "edge_id", "n_rows", "missing", "reason", "outcome")
+
 
 def collect_headers(headers: DataFrame) -> dict[str, Header]:
     """Parse a table of ``folder`` and ``header_line``. Headers are schema, so their number is bounded."""
-    rows = headers.select("folder", "header_line").take(MAX_FILE_GROUPS + 1)
-    if len(rows) > MAX_FILE_GROUPS:
-        raise SchemaError(f"A delivery may have at most {MAX_FILE_GROUPS} folders")
+    limit = max_file_groups(headers.sparkSession)
+    rows = headers.select("folder", "header_line").take(limit + 1)
+    if len(rows) > limit:
+        raise SchemaError(f"A delivery may have at most {limit} folders")
     return {folder: Header.parse(line) for folder, line in sorted(rows)}
 
 
-def decode_records(records: DataFrame, headers: Mapping[str, Header]) -> DataFrame:
+def property_columns(headers: Iterable[Header], taken: Sequence[str] = ()) -> dict[str, str]:
+    """The column for each property name of the headers.
+
+    Spark ignores the case of column names. So a name that is ``taken``, reserved or differs from another
+    only by case gets a number, as in ``Name_2``. Lower-case names choose first.
+    """
+    names = dict.fromkeys(cell.column for header in headers for cell in header.places if not cell.is_key)
+    used = {name.lower() for name in (*_RESERVED, *taken)}
+    for name in sorted(names, key=lambda name: name != name.lower()):
+        names[name] = next(one for one in chain([name], (f"{name}_{n}" for n in count(2))) if one.lower() not in used)
+        used.add(names[name].lower())
+    return names
+
+
+def decode_records(
+    records: DataFrame, headers: Mapping[str, Header], columns: Mapping[str, str] | None = None
+) -> DataFrame:
     """Add ``typed`` and ``reason`` to rows of ``folder`` and ``record_text``.
 
-    ``typed`` is a struct of the graph's key columns and every property of any header. ``reason`` is
+    ``typed`` is a struct of the graph's key columns and of the properties that ``columns`` names. ``reason`` is
     ``no_header``, ``bad_record`` (broken quoting or a wrong field count), ``bad_value`` or null.
     """
     folder, fields = F.col("folder"), F.col("_fields")
     places = {cell: {} for kind in (NODE, RELATIONSHIP) for cell in Header.around(kind, []).cells}
     for name, header in headers.items():
-        for cell in header.cells:
-            places.setdefault(cell, {})[name] = header.cells.index(cell)
-    texts = {cell: F.get(fields, _by_folder(place)) for cell, place in places.items()}
+        for cell, place in header.places.items():
+            places.setdefault(cell, {})[name] = place
+    texts = {cell: F.get(fields, by_folder(place, folder)) for cell, place in places.items()}
     slots = {cell: f"_value_{number}" for number, cell in enumerate(places)}
 
     split = compute_once(records, {"_fields": split_record(F.col("record_text"))})
@@ -51,55 +73,67 @@ def decode_records(records: DataFrame, headers: Mapping[str, Header]) -> DataFra
             has_bad_value |= (F.col(slot).isNull() | (texts[cell] == "")) & folder.isin(list(places[cell]))
         elif cell.is_checked:
             has_bad_value |= F.col(slot).isNull() & (texts[cell] != "")
-    width = _by_folder({name: len(header.cells) for name, header in headers.items()})
+    width = by_folder({name: len(header.cells) for name, header in headers.items()}, folder)
     reason = (
         F.when(width.isNull(), "no_header")
         .when(fields.isNull() | (F.size(fields) != width), "bad_record")
         .when(has_bad_value, "bad_value")
     )
 
-    cells_by_column = defaultdict(list)
-    for cell in places:
-        cells_by_column[cell.column].append(cell)
-    # A property whose type differs between folders stays text.
-    typed = [
-        (F.col(slots[cells[0]]) if len(cells) == 1 else F.coalesce(*map(texts.get, cells))).alias(name)
-        for name, cells in cells_by_column.items()
-    ]
+    typed = [F.col(slot).alias(cell.column) for cell, slot in slots.items() if cell.is_key]
+    for name, target in (columns or {}).items():
+        own = {cell: texts[cell] for cell in places if not cell.is_key and cell.column == name}
+        typed.append((F.col(slots[next(iter(own))]) if len(own) == 1 else _as_text(own)).alias(target))
     return decoded.select(*records.columns, F.struct(*typed).alias("typed"), reason.alias("reason"))
 
 
-def read_records(records: DataFrame, headers: Mapping[str, Header], kind: str) -> Checked[PropertyGraph]:
-    """The nodes or the relationships of a delivery, with ``record_no`` as a further property."""
-    required = REQUIRED_CELLS[kind]
-    own = {name: header for name, header in headers.items() if required[0] in header.cells}
-    decoded = decode_records(records.where(F.col("folder").isin(list(own))), own)
+def read_records(
+    records: DataFrame, headers: Mapping[str, Header], kind: str, keep: Sequence[str] = ("record_no",)
+) -> Checked[PropertyGraph]:
+    """The nodes or the relationships of a delivery, with the columns in ``keep`` as further properties."""
+    own = _usable(headers, kind)
+    columns = property_columns(own.values(), keep)
+    decoded = decode_records(records.where(F.col("folder").isin(list(own))), own, columns)
 
     typed, reason = F.col("typed"), F.col("reason")
     # A record can fit its header and still be unusable, because the header lacks a required cell.
-    for cell in required:
+    for cell in REQUIRED_CELLS[kind]:
         lack = "missing_node" if cell == END_ID else "bad_value"
         reason = F.coalesce(reason, F.when(typed[cell.column].isNull(), lack))
-    properties = [cell for header in own.values() for cell in header.cells if not cell.is_key]
-    names = dict.fromkeys(cell.column for cell in Header.around(kind, properties).cells)
-    rows = decoded.where(reason.isNull()).select("record_no", *(typed[name].alias(name) for name in names))
+    names = [*(cell.column for cell in Header.around(kind, []).cells), *columns.values()]
+    rows = decoded.where(reason.isNull()).select(*keep, *(typed[name].alias(name) for name in names))
     graph = PropertyGraph.from_scans(rows) if kind == NODE else PropertyGraph.from_scans(None, rows)
     return Checked(graph, decoded.where(reason.isNotNull()).select(*records.columns, reason.alias("reason")))
 
 
-def read_all_records(records: DataFrame, headers: Mapping[str, Header]) -> Checked[PropertyGraph]:
+def read_all_records(
+    records: DataFrame, headers: Mapping[str, Header], keep: Sequence[str] = ("record_no",)
+) -> Checked[PropertyGraph]:
     """The whole graph of a delivery. Records of a folder without a usable header are rejected too."""
-    nodes, relationships = (read_records(records, headers, kind) for kind in (NODE, RELATIONSHIP))
-    usable = [name for name, header in headers.items() if ID in header.cells or START_ID in header.cells]
+    parts = [read_records(records, headers, kind, keep) for kind in (NODE, RELATIONSHIP)]
+    usable = [*_usable(headers, NODE), *_usable(headers, RELATIONSHIP)]
     strays = records.where(~F.col("folder").isin(usable)).withColumn("reason", F.lit("no_header"))
-    graph = PropertyGraph(nodes.accepted.node_tables, relationships.accepted.relationship_tables)
-    return Checked(graph, union_all([nodes.rejected, relationships.rejected, strays]))
+    graph = PropertyGraph.combining([part.accepted for part in parts])
+    return Checked(graph, union_all([*(part.rejected for part in parts), strays]))
 
 
-def _by_folder(numbers: Mapping[str, int]) -> Column:
-    """The number given for the row's folder, as one set lookup per distinct number."""
+def by_folder(numbers: Mapping[str, int], folder: Column) -> Column:
+    """The number given for a folder, as one set lookup per distinct number."""
     folders = defaultdict(list)
-    for folder, number in numbers.items():
-        folders[number].append(folder)
-    cases = (F.when(F.col("folder").isin(names), number) for number, names in folders.items())
+    for name, number in numbers.items():
+        folders[number].append(name)
+    cases = (F.when(folder.isin(names), number) for number, names in folders.items())
     return F.coalesce(*cases, F.lit(None).cast("int"))
+
+
+def _usable(headers: Mapping[str, Header], kind: str) -> dict[str, Header]:
+    first_id = REQUIRED_CELLS[kind][0]
+    return {name: header for name, header in headers.items() if header.kind == kind and first_id in header.places}
+
+
+def _as_text(texts: Mapping[HeaderCell, Column]) -> Column:
+    """A property whose type differs between folders: its text, or a list of texts if it is a list anywhere."""
+    if not any(cell.is_list for cell in texts):
+        return F.coalesce(*texts.values())
+    lists = (split_list(one) if cell.is_list else F.when(one.isNotNull(), F.array(one)) for cell, one in texts.items())
+    return F.coalesce(*lists)

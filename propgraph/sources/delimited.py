@@ -4,15 +4,13 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from propgraph.errors import SchemaError
 from propgraph.functions.cells import NULL_MARKER, parse_text
+from propgraph.functions.lists import text_array
 from propgraph.operators.frames import column, compute_once
-
-# Cells cannot hold tabs, so nothing is quoted. With quoting on, a title that opens with a quote would
-# swallow the rest of its line.
-TSV_OPTIONS = {"sep": "\t", "header": "true", "quote": ""}
+from propgraph.operators.parsing import Checked
+from propgraph.workspace import materialize
 
 
 def read_tsv(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
@@ -20,21 +18,30 @@ def read_tsv(spark: SparkSession, path: str, columns: Mapping[str, str]) -> Data
 
     ``columns`` maps each result column to its name in the header row. Files may order their columns as
     they like and have more, but all files under ``path`` must agree. Only one line is read ahead; there
-    is no inference pass.
+    is no inference pass. Nothing is quoted, and only LF or CRLF ends a line, so a cell may hold any other
+    character. Empty cells, and those that a short line lacks, are null.
     """
-    first_lines = spark.read.text(path).where(F.col("value") != "").take(1)
-    header = first_lines[0].value.split("\t") if first_lines else list(columns.values())
-    absent = [name for name in columns.values() if name not in header]
-    if absent:
-        raise SchemaError(f"{path} lacks the columns {absent}; its header has {header}")
-    schema = StructType([StructField(name, StringType()) for name in header])
-    raw = spark.read.options(**TSV_OPTIONS, enforceSchema="false").schema(schema).csv(path)
-    return raw.select(*(column(source).alias(name) for name, source in columns.items()))
+    return _split_files(spark, path, columns).select(*map(column, columns))
+
+
+def load_tsv(spark: SparkSession, path: str, columns: Mapping[str, str], table_name: str) -> Checked[DataFrame]:
+    """``read_tsv`` for jobs that read a table several times and account for every line.
+
+    The files are scanned once, into a columnar scratch table that also names each row's ``source_file``.
+    A line with more or fewer fields than the header is rejected as a ``ragged_line``.
+    """
+    stored = materialize(_split_files(spark, path, columns))
+    fault = {"table_name": F.lit(table_name), "source_file": F.col("source_file")}
+    fault |= dict.fromkeys(("column_name", "cell"), F.lit(None).cast("string"))
+    fault |= {"reason": F.lit("ragged_line"), "row": F.to_json(F.struct(F.col("_ragged").alias("line")))}
+    rejected = stored.where(F.isnotnull("_ragged")).select(*(value.alias(name) for name, value in fault.items()))
+    return Checked(stored.where(F.isnull("_ragged")).drop("_ragged"), rejected)
 
 
 def read_tsv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Read an unknown tab-separated file with inferred types, at the price of a second pass."""
-    return spark.read.options(**TSV_OPTIONS, inferSchema="true", nullValue=NULL_MARKER).csv(path)
+    # With quoting on, a title that opens with a quote would swallow the rest of its line.
+    return spark.read.csv(path, sep="\t", header=True, quote="", inferSchema=True, nullValue=NULL_MARKER)
 
 
 def is_data_line(columns: Sequence[str]) -> Column:
@@ -49,12 +56,35 @@ def split_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     One final carriage return is removed. Short lines are padded with nulls, further fields are dropped,
     and missing cells are null.
     """
-    line = F.col("line_text")
-    body = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
     fields = F.col("_fields")
-    split = compute_once(lines.where(is_data_line(columns)), {"_fields": F.split(body, "\t")})
+    split = compute_once(lines.where(is_data_line(columns)), {"_fields": _fields(F.col("line_text"))})
     return split.select(
         *lines.columns,
         F.size(fields).alias("n_fields"),
         *(parse_text(F.get(fields, place)).alias(name) for place, name in enumerate(columns)),
     )
+
+
+def _fields(line: Column) -> Column:
+    return F.split(F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line), "\t")
+
+
+def _split_files(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
+    """The declared cells of each data line, its ``source_file``, and the line itself as ``_ragged`` if it is."""
+    line, fields = F.col("value"), F.col("_fields")
+    lines = spark.read.text(path, lineSep="\n").select(line, F.col("_metadata.file_path").alias("source_file"))
+    lines = lines.where(~line.isin("", "\r"))
+    header_line = next((row.value.removesuffix("\r") for row in lines.take(1)), "\t".join(columns.values()))
+    header, wanted = header_line.split("\t"), list(columns.values())
+    absent = [name for name in wanted if name not in header]
+    if absent:
+        raise SchemaError(f"{path} lacks the columns {absent}; its header has {header}")
+
+    split = compute_once(lines.where(~line.isin(header_line, f"{header_line}\r")), {"_fields": _fields(line)})
+    is_other_header = F.array_contains(fields, wanted[0]) & (F.size(F.array_except(text_array(header), fields)) == 0)
+    complaint = F.raise_error(F.concat("source_file", F.lit(f" does not have the header {header}")))
+    return split.where(F.when(is_other_header, complaint).otherwise(True)).select(
+        *(F.nullif(F.get(fields, header.index(source)), F.lit("")).alias(name) for name, source in columns.items()),
+        "source_file",
+        F.when(F.size(fields) != len(header), line).alias("_ragged"),
+    )

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from propgraph import files
-from propgraph.sources.delimited import read_tsv
+from propgraph.operators.frames import union_all
+from propgraph.session import concurrently
+from propgraph.sources.delimited import load_tsv
 
 # The film catalogue as it is delivered: the file of each table.
 CATALOGUE_FILES = {
@@ -80,10 +82,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 class Catalogue(Mapping[str, DataFrame]):
-    """The four raw tables of the film catalogue by name. A table is opened when it is first used."""
+    """The four raw tables of the film catalogue by name. A table is opened when it is first used.
 
-    def __init__(self, open_table: Callable[[str], DataFrame]):
+    ``rejected`` holds the lines of its files, if it came from files, that are no row of any table.
+    """
+
+    def __init__(self, open_table: Callable[[str], DataFrame], rejected: DataFrame | None = None):
         self._open_table = cache(open_table)
+        self.rejected = rejected
 
     def __getitem__(self, name: str) -> DataFrame:
         return self._open_table(name)
@@ -96,8 +102,11 @@ class Catalogue(Mapping[str, DataFrame]):
 
     @classmethod
     def from_tsv(cls, spark: SparkSession, folder: str) -> Catalogue:
-        """The catalogue in its delivered form; each name may also be a folder of files."""
-        return cls(lambda name: read_tsv(spark, files.join(folder, CATALOGUE_FILES[name]), CATALOGUE_COLUMNS[name]))
+        """The catalogue in its delivered form, scanned once; each name may also be a folder of files."""
+        paths = {name: files.join(folder, file) for name, file in CATALOGUE_FILES.items()}
+        loads = (partial(load_tsv, spark, path, CATALOGUE_COLUMNS[name], name) for name, path in paths.items())
+        loaded = dict(zip(paths, concurrently(spark, *loads)))
+        return cls(lambda name: loaded[name].accepted, union_all(table.rejected for table in loaded.values()))
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, data_dir: str) -> Catalogue:

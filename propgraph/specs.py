@@ -195,10 +195,7 @@ class RelationshipSpec(Spec):
 def build_graph(tables: RawTables, specs: Sequence[Spec]) -> Checked[PropertyGraph]:
     """One graph from several specs, and the rows that any of them rejects."""
     built = [spec.build(tables) for spec in specs]
-    graph = PropertyGraph(
-        [table for part in built for table in part.accepted.node_tables],
-        [table for part in built for table in part.accepted.relationship_tables],
-    )
+    graph = PropertyGraph.combining([part.accepted for part in built])
     rejected = (part.rejected for spec, part in zip(specs, built) if not _repeats_checks(spec, specs))
     return Checked(graph, union_all(rejected))
 

@@ -14,7 +14,7 @@ from propgraph.plans.change_feeds import credit_table
 from propgraph.session import concurrently
 from propgraph.sinks.export import append_batch
 from propgraph.sinks.tables import BatchTable, CounterTable, UpsertTable
-from propgraph.sources.bulk_files import find_file_groups, read_file_groups
+from propgraph.sources.bulk_files import find_file_groups, read_exported_groups
 from propgraph.sources.tables import SCHEMAS, Catalogue
 from propgraph.streaming.job import StreamJob, first_deliveries
 from propgraph.workspace import save
@@ -53,7 +53,7 @@ class RelationshipExport(StreamJob):
         )
 
     def result(self) -> DataFrame:
-        written = read_file_groups(self.spark, find_file_groups(self.spark, self.output)).relationships()
+        written = read_exported_groups(self.spark, find_file_groups(self.spark, self.output)).relationships()
         return conform(
             written.withColumnsRenamed({"start_id": "person_id", "end_id": "movie_id"}),
             "change_id bigint, rel_type string, person_id bigint, movie_id bigint, is_delete boolean, "
@@ -107,8 +107,8 @@ class EndpointCheck(StreamJob):
         super().__init__(spark, output)
         schema = f"{SCHEMAS['credit_changes']}, person_id bigint, movie_id bigint, status string"
         self.catalogue = catalogue
-        self.persons = BatchTable(spark, files.join(output, "person_ids"), "person_id bigint")
-        self.movies = BatchTable(spark, files.join(output, "movie_ids"), "movie_id bigint")
+        self.persons = BatchTable(spark, files.join(output, "person_ids"), "person_id bigint", ["person_id"])
+        self.movies = BatchTable(spark, files.join(output, "movie_ids"), "movie_id bigint", ["movie_id"])
         self.accepted = BatchTable(spark, files.join(output, "accepted"), schema)
         self.held_back = BatchTable(spark, files.join(output, "held_back"), schema)
 
@@ -121,9 +121,9 @@ class EndpointCheck(StreamJob):
             lambda: self.persons.create(person_ids(self.catalogue)),
             lambda: self.movies.create(movie_ids(self.catalogue)),
         )
-        flagged = compute_once(rows, {key.name: key.value() for key in (PERSON_KEY, MOVIE_KEY)})
-        flagged = flag_known(flagged, "person_id", self.persons.read(), "has_person")
-        flagged = flag_known(flagged, "movie_id", self.movies.read(), "has_movie")
+        keyed = compute_once(rows, {key.name: key.value() for key in (PERSON_KEY, MOVIE_KEY)})
+        persons, movies = (ids.read(only=keyed.select(*ids.key).distinct()) for ids in (self.persons, self.movies))
+        flagged = flag_known(flag_known(keyed, "person_id", persons, "has_person"), "movie_id", movies, "has_movie")
         has_person, has_movie = F.col("has_person"), F.col("has_movie")
         status = (
             F.when(F.col("person_id").isNull() | F.col("movie_id").isNull(), "bad_key")

@@ -76,12 +76,13 @@ def test_a_cluster_must_name_its_shared_folder(master):
         workspace.shared_root(SimpleNamespace(conf={}, sparkContext=context))
 
 
-def test_a_local_session_without_a_shared_folder_gets_one_of_its_own(monkeypatch, tmp_path):
-    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
-    folders = [None]
-    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append)
-    session = SimpleNamespace(conf={}, sparkContext=context)
-    assert workspace.shared_root(session) == workspace.shared_root(session) == str(*tmp_path.iterdir())
+def test_a_local_session_without_a_shared_folder_works_in_its_warehouse_unless_told_otherwise(monkeypatch):
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(conf={"spark.sql.warehouse.dir": "warehouse"}, sparkContext=context)
+    monkeypatch.delenv(workspace.WORK_DIR_VARIABLE, raising=False)
+    assert workspace.shared_root(session) == "warehouse"
+    monkeypatch.setenv(workspace.WORK_DIR_VARIABLE, "elsewhere")
+    assert workspace.shared_root(session) == "elsewhere"
 
 
 def test_concurrent_actions_return_in_order_and_pass_errors_on(spark):

@@ -8,11 +8,12 @@ from pathlib import Path
 import pytest
 
 from propgraph import IntegrityError, Manifest, NodeTable, PropertyGraph, SchemaError, export_graph
-from propgraph.manifest import folder_names
+from propgraph.manifest import MAX_FILE_GROUPS_SETTING, folder_names
 from propgraph.operators.frames import local_table
 from propgraph.plans.exports import export_manifest, export_round_trip
 from propgraph.sinks.export import append_batch
-from propgraph.sources.bulk_files import audit_export, read_export, read_file_groups
+from propgraph.sources.bulk_files import audit_export, read_export, read_exported_groups
+from propgraph.sources.bulk_tree import read_file_groups
 from tests.support import Stopped, bag, folder_texts, settings
 
 NODES = [
@@ -89,11 +90,24 @@ def test_a_label_that_holds_the_delimiter_is_found_as_it_was_written(spark, tmp_
 
 
 def test_folder_names_never_coincide():
-    names = ["A|B", "A_B", "a_b", "..", "", "unnamed", "x" * 500, "x" * 501, "Plain|Name"]
+    names = ["A|B", "A_B", "a_b", "..", "", "unnamed", "x" * 500, "x" * 501, "Plain|Name", "Café|東京", "東" * 500]
     folders = folder_names(names)
     assert len({folder.lower() for folder in folders.values()}) == len(names)
-    assert folders["Plain|Name"] == "Plain_Name"
-    assert max(map(len, folders.values())) < 128
+    assert (folders["Plain|Name"], folders["Café|東京"]) == ("Plain_Name", "Café_東京")
+    assert max(len(f"name={folder}".encode()) for folder in folders.values()) == 255
+
+
+def test_long_and_foreign_labels_are_written_and_found(spark, tmp_path):
+    labels = ["Café", "東" * 500, "x" * 500, "x" * 501]
+    export_graph(make_graph(spark, [(1, [label], None, None) for label in labels], []), str(tmp_path), verify=True)
+    assert bag(audit_export(spark, str(tmp_path)).select("name")) == bag(zip(labels))
+
+
+def test_the_limit_on_folders_is_a_setting(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(MAX_FILE_GROUPS_SETTING, "1")
+    with pytest.raises(SchemaError, match="more than 1 "):
+        export_graph(make_graph(session), str(tmp_path))
 
 
 def test_any_text_survives_the_round_trip(spark, tmp_path):
@@ -183,6 +197,16 @@ def test_a_resumed_export_keeps_finished_folders_and_redoes_the_torn_one(spark,
     assert set(tmp_path.rglob("part-*")) == complete
 
 
+def test_by_default_a_named_run_commits_one_source_table_at_a_time(spark, tmp_path):
+    with pytest.raises(Stopped):
+        export_graph(make_graph(spark), str(tmp_path), run_id="a", on_progress=stop_after(1))
+    assert sorted(folder_texts(tmp_path)) == ["kind=node/name=Company_Studio", "kind=node/name=Venue"]
+    finished = set(tmp_path.rglob("part-*"))
+    export_graph(make_graph(spark), str(tmp_path), run_id="a")
+    assert finished < set(tmp_path.rglob("part-*"))
+    assert bag(audit_export(spark, str(tmp_path))) == bag(CONTENTS)
+
+
 def test_another_run_does_not_build_on_a_stopped_one(spark, tmp_path):
     with pytest.raises(Stopped):
         export_graph(make_graph(spark), str(tmp_path), run_id="a", folders_per_write=2, on_progress=stop_after(1))
@@ -237,8 +261,12 @@ def test_files_of_another_layout_are_read_by_their_header(spark, tmp_path):
     assert bag(graph.nodes()) == bag([(7, ["A", "B"], True, "x, y")])
 
 
-def test_a_damaged_value_fails_the_read(spark, tmp_path):
+@pytest.mark.parametrize(
+    "read, message",
+    [(read_exported_groups, "Malformed year:int: 19x9"), (read_file_groups, "year:int.*19x9.*bad_value")],
+)
+def test_a_damaged_value_fails_the_read(spark, tmp_path, read, message):
     (tmp_path / "header.csv").write_text(":ID,year:int,:LABEL")
     (tmp_path / "part-0.csv").write_text("1,19x9,A\n")
-    with pytest.raises(Exception, match="Malformed year:int: 19x9"):
-        read_file_groups(spark, [(str(tmp_path / "header.csv"), str(tmp_path / "part-*"))]).nodes().collect()
+    with pytest.raises(Exception, match=message):
+        read(spark, [(str(tmp_path / "header.csv"), str(tmp_path / "part-*"))]).nodes().collect()

@@ -100,21 +100,37 @@ def test_the_delta_export_holds_one_record_per_added_or_removed_relationship(spa
         assert bag(records) == bag(expected)
 
 
-def test_the_title_delta_holds_the_old_and_new_elements_of_the_altered_titles(spark, awkward_data, tmp_path):
-    counts = deliveries.title_delta_export(spark, awkward_data, str(tmp_path)).collect()
+def test_the_title_delta_turns_the_old_graph_into_that_of_a_full_import(spark, awkward_data, tmp_path):
+    def line(number, key, genres):
+        return 10**9 + number, "extra.tsv", "\t".join([key, "movie", "T", "T", "0", "2000", "\\N", "9", genres])
+
+    # One spelling of a key goes and another stays, a repeated row loses its copy, and genres come and go.
+    loaded = [line(0, "tt0777", "Gone"), line(1, "tt777", "Drama"), *(line(n, "tt778", "Drama") for n in (2, 3))]
     ratings = query(awkward_data, "FROM title_ratings")
-    for side, titles in (("removals", "title_basics"), ("additions", "result_tsv_scan")):
-        cells = ", ".join(deliveries.TITLE_COLUMNS)
-        altered = f"SELECT {cells} FROM {titles} SEMI JOIN result_title_delivery_diff USING (tconst)"
-        expected = write_tables(tmp_path / "expected", title_basics=query(awkward_data, altered), title_ratings=ratings)
-        movies, links = query(expected, "FROM result_nodes_movie"), query(expected, "FROM result_rels_in_genre")
+    old = write_tables(
+        tmp_path / "old",
+        title_basics=query(awkward_data, "FROM title_basics") + [text.split("\t") for *_, text in loaded],
+        title_lines=[*query(awkward_data, "FROM title_lines"), *loaded[1:3], line(4, "tt779", "Slow-Cinema")],
+        title_ratings=ratings,
+    )
+    delivered = query(old, f"SELECT {', '.join(deliveries.TITLE_COLUMNS)} FROM result_tsv_scan")
+    new = write_tables(tmp_path / "new", title_basics=delivered, title_ratings=ratings)
+    counts = deliveries.title_delta_export(spark, old, str(tmp_path)).collect()
 
+    def exported(side):
         graph = read_export(spark, str(tmp_path / side))
-        nodes = graph.nodes().drop("node_labels").withColumn("averageRating", F.col("averageRating").cast("float"))
-        assert movies
-        assert bag(nodes) == bag(movies)
-        assert bag(graph.relationships().drop("edge_id")) == bag(links)
-        assert [row.n_records for row in counts if row.side == side] == [len(movies), len(links)]
+        movies = graph.nodes(["Movie"]).withColumn("averageRating", F.col("averageRating").cast("float"))
+        tables = graph.nodes(["Genre"]).select("node_id", "name"), movies.drop("node_labels", "name")
+        found = [*map(bag, tables), bag(graph.relationships().drop("edge_id"))]
+        assert [row.n_records for row in counts if row.side == side] == [rows.total() for rows in found]
+        return found
+
+    names = ("nodes_genre", "nodes_movie", "rels_in_genre")
+    for name, removed, added in zip(names, exported("removals"), exported("additions")):
+        before, after = (bag(query(data_dir, f"FROM result_{name}")) for data_dir in (old, new))
+        assert removed and added
+        assert removed < before
+        assert before - removed + added == after
 
 
 def test_an_import_refuses_and_skips_just_what_its_dry_run_foretold(spark, awkward_data, tmp_path, written):

@@ -1,13 +1,14 @@
 """The whole job on four hand-written catalogue files. Their titles, names and faults are made up."""
 
 import json
+import shutil
 
 import pytest
 
-from propgraph import MalformedRowError, Manifest, SchemaError, build_graph, load_graph
+from propgraph import MalformedRowError, Manifest, SchemaError, build_graph, export_graph, load_graph
 from propgraph.cli import main
 from propgraph.plans import enrichment, movie_graph
-from propgraph.sources.delimited import read_tsv, read_tsv_inferred
+from propgraph.sources.delimited import load_tsv, read_tsv, read_tsv_inferred
 from propgraph.sources.tables import Catalogue
 from tests.support import bag, folder_texts, write_tables
 
@@ -181,6 +182,43 @@ def test_columns_are_found_by_their_name_in_the_header(spark, tmp_path):
         read_tsv(spark, str(path), {"third": "c"})
 
 
+def test_control_characters_survive_and_ragged_lines_are_reported(spark, tmp_path):
+    (tmp_path / "one.tsv").write_bytes(b"a\tb\nA\rB\t\0x\ncut\n1\t2\t3\n")
+    (tmp_path / "two.tsv").write_bytes(b"a\tb\r\n\tend\r\r\n")
+    loaded = load_tsv(spark, str(tmp_path), {"a": "a", "b": "b"}, "letters")
+    assert bag(loaded.accepted.drop("source_file")) == bag([("A\rB", "\0x"), (None, "end\r")])
+    rejected = [(row.source_file[-7:], row.reason, json.loads(row.row)["line"]) for row in loaded.rejected.collect()]
+    assert sorted(rejected) == [("one.tsv", "ragged_line", "1\t2\t3"), ("one.tsv", "ragged_line", "cut")]
+
+    (tmp_path / "swapped.tsv").write_bytes(b"b\ta\n")
+    with pytest.raises(Exception, match="does not have the header"):
+        load_tsv(spark, str(tmp_path), {"a": "a", "b": "b"}, "letters")
+
+
+def test_the_files_are_not_scanned_again_once_the_catalogue_is_open(spark, catalogue_files, tmp_path):
+    copy = shutil.copytree(catalogue_files, tmp_path / "files")
+    with (copy / "title.ratings.tsv").open("a") as ratings:
+        ratings.write("tt0000002\t9.9\n")
+    catalogue = Catalogue.from_tsv(spark, str(copy))
+    for path in copy.iterdir():
+        path.write_text("")
+    built = movie_graph.build_catalogue(catalogue, movie_graph.MOVIE_GRAPH)
+    export_graph(built.accepted, str(tmp_path))
+    assert folder_texts(tmp_path) == EXPORTED
+    assert sorted(row.reason for row in built.rejected.collect()) == ["bad_int", "bad_key", "ragged_line"]
+
+
+def test_a_run_id_resumes_only_under_the_same_options(spark, catalogue_files, tmp_path):
+    def export(**options):
+        specs = movie_graph.movie_graph_specs(**options)
+        movie_graph.export_catalogue(spark, catalogue_files, str(tmp_path), specs=specs, run_id="monday")
+        return set(tmp_path.glob("csv/*/*/part-*"))
+
+    assert export() == export()
+    export(titles_where="title_type = 'short'")
+    assert len(folder_texts(tmp_path)["kind=node/name=Movie"][1]) == 1
+
+
 def test_type_inference_sees_past_the_null_marker(spark, catalogue_files):
     ratings = read_tsv_inferred(spark, f"{catalogue_files}/title.ratings.tsv")
     assert ratings.dtypes == [("tconst", "string"), ("averageRating", "double"), ("numVotes", "int")]
