@@ -105,7 +105,8 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     found = find_contamination(read_corpus(spark, data_dir, "documents"), read_corpus(spark, data_dir, "benchmark"))
     listed = F.array_join(F.sort_array(F.col("items").cast("array<string>")), ",")
     n_items = F.size("items").cast("bigint").alias("n_items")
-    return found.select("doc_id", "n_words", "n_hit", n_items, F.sha2(listed, 256).alias("items_sha256"), "contaminated")
+    digest = F.sha2(listed, 256).alias("items_sha256")
+    return found.select("doc_id", "n_words", "n_hit", n_items, digest, "contaminated")
 
 
 def packing_plan(spark: SparkSession, data_dir: str) -> DataFrame:

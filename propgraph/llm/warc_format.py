@@ -42,7 +42,8 @@ def digest(payload: bytes) -> str:
 
 def render(fields: Mapping[str, object], block: bytes, gzip_level: int | None) -> bytes:
     """A record with those of the fields that are not None."""
-    lines = [f"{name}: {value}" for name, value in {**fields, "Content-Length": len(block)}.items() if value is not None]
+    stated = {**fields, "Content-Length": len(block)}
+    lines = [f"{name}: {value}" for name, value in stated.items() if value is not None]
     record = "\r\n".join(["WARC/1.1", *lines]).encode() + BLANK_LINE + block + BLANK_LINE
     if gzip_level is None:
         return record

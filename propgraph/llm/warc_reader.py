@@ -135,4 +135,5 @@ def _describe(record: Record) -> dict[str, object]:
         return described | {"payload": payload, "payload_bytes": len(payload), "payload_digest": digest(payload)}
     stated_length = _HTTP_LENGTH.search(http_head)
     stated_digest = fields.get("warc-payload-digest", "").removeprefix("sha1:")
-    return described | {"payload_bytes": stated_length and int(stated_length[1]), "payload_digest": stated_digest or None}
+    n_bytes = int(stated_length[1]) if stated_length else None
+    return described | {"payload_bytes": n_bytes, "payload_digest": stated_digest or None}

@@ -43,7 +43,8 @@ def planted():
     items += [(None, prose("no id", 13)), (5, "É"), (6, "two Words"), (7, prose("nine", 9)), (8, "la " * 15)]
     texts = [", ".join(question[start : start + length]).upper() for start in range(8) for length in (12, 13)]
     texts += [" ".join(question[:13]) + " " + prose(seed, seed) for seed in (247, 248)]
-    texts += ["two-words two\nwords", "words two", f"x {prose('nine', 9)} y", prose("nine", 8), "la " * 12, "la " * 5000]
+    texts += ["two-words two\nwords", "words two", f"x {prose('nine', 9)} y", prose("nine", 8)]
+    texts += ["la " * 12, "la " * 5000]
     return [*enumerate(texts), *odd_documents()], items
 
 

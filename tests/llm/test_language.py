@@ -62,5 +62,6 @@ def test_the_model_keeps_to_its_bound_and_the_filter_to_the_columns(spark):
 def test_nothing_to_learn_from(spark, tmp_path):
     model = train_language_model(table(spark, []))
     assert identify(spark, model, ["word"]) == [("und", 0)]
-    assert [row.doc_id for row in keep_identified(table(spark, [(1, "word"), (2, "12"), (3, None)]), model).collect()] == [1]
+    kept = keep_identified(table(spark, [(1, "word"), (2, "12"), (3, None)]), model)
+    assert [row.doc_id for row in kept.collect()] == [1]
     assert language_predictions(spark, write_corpus(tmp_path)).collect() == []

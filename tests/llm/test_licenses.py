@@ -8,7 +8,7 @@ from propgraph.llm.licenses import scan_licenses
 from tests.llm.corpora import odd_documents, prose, sample_rows, table
 from tests.support import bag, executed_plan
 
-ENGLISH = "This is the source of the program that we use for the work of our office, and it is free of any cost to you. "
+ENGLISH = "This is the source of the program that we use for the work of our office, and it is free of any cost. "
 
 
 def scan(spark, texts, **options):
