@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from propgraph import files
@@ -55,6 +55,11 @@ def join_by_text(docs: DataFrame, text: str, per_text: DataFrame, how: str = "le
     return skew_join(keyed, per_text, "text_key", how)
 
 
+def one_per_task(rows: DataFrame, number: str, n_groups: int) -> GroupedData:
+    """The rows grouped by an int below ``n_groups``. Hashing would give some tasks several groups and others none."""
+    return rows.repartitionById(n_groups, number).groupBy(number)
+
+
 def ascii_lower(text: Column) -> Column:
     """The text with A to Z in lower case and every other character as it is."""
     return F.translate(text, ascii_uppercase, ascii_lowercase)

@@ -14,11 +14,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from propgraph.llm.corpus import content_key, store_step, text_of
+from propgraph.llm.corpus import content_key, one_per_task, store_step, text_of
 from propgraph.llm.suffix_sort import PIECES, RANK_BYTES, RUNS, SPANS, cut_runs, find_runs, remove_spans, sort_bucket
 from propgraph.operators.frames import column
 from propgraph.operators.joins import skew_join
-from propgraph.session import shuffle_width
 from propgraph.workspace import Saved, read_all
 
 BUCKET_SUFFIXES = 1 << 19
@@ -69,7 +68,7 @@ def _repeated_spans(texts: DataFrame, depth: int, bucket_suffixes: int) -> DataF
 
         unsettled = _open_runs(kinds, bucket_suffixes if anchor_bytes < depth else None)
         light = _cut(texts, unsettled.rows.where(~F.col("crowded")), depth)
-        found.append(store_step(_sort(light, depth, (unsettled.figures["n_light"] or 0) // bucket_suffixes)))
+        found.append(store_step(_sort(light, depth, 1 + (unsettled.figures["n_light"] or 0) // bucket_suffixes)))
         if not unsettled.figures["n_crowded"]:
             unsettled.discard()
             break
@@ -115,5 +114,5 @@ def _sort(pieces: DataFrame, depth: int, n_buckets: int) -> DataFrame:
     def sort(bucket: pa.Table) -> pa.Table:
         return sort_bucket(depth, bucket)
 
-    bucket = F.pmod("anchor", F.lit(max(n_buckets, shuffle_width(pieces.sparkSession))))
-    return pieces.withColumn("bucket", bucket).groupBy("bucket").applyInArrow(sort, SPANS)
+    dealt = pieces.withColumn("bucket", F.pmod("anchor", F.lit(n_buckets)).cast("int"))
+    return one_per_task(dealt, "bucket", n_buckets).applyInArrow(sort, SPANS)
