@@ -79,10 +79,12 @@ def test_redaction_masks_all_but_examples_and_keeps_every_row(spark):
     untouched = [*odd_documents(), (2, "password=example-only", "en", "a", 7)]
     secret = (1, f"🎭 token='{made_up(1)}' and {made_up(2)}", "en", "a", 0)
     masked = (1, "🎭 token='<SECRET>' and <SECRET>", "en", "a", 31)
-    docs = table(spark, [secret, secret, *untouched])
+    dump, masked_dump = (3, " ".join(map(made_up, range(20_000)))), " ".join(["<SECRET>"] * 20_000)
+    docs = table(spark, [secret, secret, dump, *untouched])
     redacted = redact_secrets(docs, DOCUMENT_OWNERSHIP, length="n_chars")
     assert redacted.dtypes == docs.dtypes
-    assert bag(redacted) == bag(table(spark, [masked, masked, *untouched]))
+    expected = [masked, masked, (3, masked_dump, None, None, len(masked_dump)), *untouched]
+    assert bag(redacted) == bag(table(spark, expected))
 
 
 def test_an_empty_table(spark, tmp_path):
