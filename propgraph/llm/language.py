@@ -25,6 +25,7 @@ from propgraph.operators.frames import column
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1000
 
+_LONGEST_WORD = 100
 _COUNTS = "language string, order int, feature string, n bigint"
 
 # The features of one order, and a row of log frequencies for each, with a column per language.
@@ -88,7 +89,9 @@ def keep_identified(docs: DataFrame, model: LanguageModel, *, text: str = "text"
 
 
 def _words(texts: pa.Array) -> Words:
-    return index_words(pc.split_pattern_regex(pc.utf8_lower(texts), r"[^\pL\pM]+"))
+    """The lower-case runs of letters. An endless one counts as several, which bounds a word's n-grams."""
+    spaced = pc.replace_substring_regex(pc.utf8_lower(texts), rf"\S{{{_LONGEST_WORD}}}", r"\0 ")
+    return index_words(pc.split_pattern_regex(spaced, r"[^\pL\pM]+"))
 
 
 def _grams(words: np.ndarray, order: int) -> tuple[pa.Array, np.ndarray]:

@@ -54,7 +54,7 @@ def test_the_model_keeps_to_its_bound_and_the_filter_to_the_columns(spark):
     model = train_language_model(table(spark, examples), max_features=100)
     assert all(0 < len(features) <= 100 for features, _ in model.tables.value)
 
-    clean = [(1, prose(1, 20, "abcdef")), (None, prose(2, 50_000, "defghi"))]
+    clean = [(1, prose(1, 20, "abcdef")), (None, prose(2, 50_000, "defghi")), (5, "abc" * 1_000_000)]
     kept = keep_identified(table(spark, [*clean, (2, None), (3, "1234"), (4, "東京 大阪")]), model)
     assert bag(kept) == bag(table(spark, clean))
 
