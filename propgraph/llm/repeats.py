@@ -63,7 +63,7 @@ def _repeated_spans(texts: DataFrame, depth: int, bucket_suffixes: int) -> DataF
         runs = _runs_with_company(pieces, depth, anchor_bytes)
         kinds = _distinct_runs(runs.rows)
         copied = skew_join(runs.rows, kinds.rows.where(F.col("copies") > 1).select("digest"), "digest", "semi")
-        end = F.col("start") + F.col("n_suffixes") + (depth - 1)
+        end = F.col("start") + F.col("n_suffixes") * F.col("times") + (depth - 1)
         found.append(store_step(copied.select("text_key", "start", end.alias("end")), replacing=runs))
 
         unsettled = _open_runs(kinds, bucket_suffixes if anchor_bytes < depth else None)
@@ -79,14 +79,14 @@ def _repeated_spans(texts: DataFrame, depth: int, bucket_suffixes: int) -> DataF
 def _runs_with_company(pieces: DataFrame, depth: int, anchor_bytes: int) -> Saved:
     """The runs whose anchor another run has too. The suffixes of all others are settled by that digit."""
     runs = store_step(pieces.mapInArrow(partial(find_runs, depth, anchor_bytes), RUNS))
-    shared = runs.rows.groupBy("anchor").count().where(F.col("count") > 1).select("anchor")
+    shared = runs.rows.groupBy("anchor").agg(F.sum("times").alias("n")).where(F.col("n") > 1).select("anchor")
     return store_step(skew_join(runs.rows, shared, "anchor", "semi"), replacing=runs)
 
 
 def _distinct_runs(runs: DataFrame) -> Saved:
     """One of the runs with the same bytes, and their number of ``copies``. Only that one is sorted."""
     place = F.min(F.struct("text_key", "start", "n_suffixes", "anchor_at")).alias("place")
-    kinds = runs.groupBy("anchor", "digest").agg(F.count("*").alias("copies"), place)
+    kinds = runs.groupBy("anchor", "digest").agg(F.sum("times").alias("copies"), place)
     return store_step(kinds.select("anchor", "digest", "copies", "place.*"))
 
 

@@ -7,7 +7,7 @@ choose the same stretch; they form a run, which is handled as one row.
 
 from collections.abc import Iterator
 from hashlib import sha256
-from itertools import pairwise
+from itertools import groupby, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +16,7 @@ import xxhash
 
 from propgraph.llm.batches import objects, offsets, owners, run_bounds, slices
 
-RUNS = "text_key binary, start int, n_suffixes int, anchor_at int, anchor bigint, digest binary"
+RUNS = "text_key binary, start int, n_suffixes int, anchor_at int, anchor bigint, digest binary, times int"
 PIECES = "text_key binary, start int, anchor_at int, anchor bigint, data binary"
 SPANS = "text_key binary, start int, end int"
 
@@ -25,25 +25,26 @@ RANK_BYTES = 8
 DIGIT_BYTES = 40
 
 _SUFFIXES_AT_ONCE = 1 << 18
+_RUNS_AT_ONCE = 1 << 16
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _SPAN_LIST = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
 
 def find_runs(depth: int, anchor_bytes: int, pieces: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The ``RUNS`` of pieces of text. A run's ``digest`` stands for all the bytes that its windows cover."""
+    """The ``RUNS`` of pieces of text.
+
+    A run's ``digest`` stands for all the bytes that its windows cover. In periodic text the same run follows
+    itself many ``times``, which makes one row.
+    """
     for batch in pieces:
-        rows = []
-        for key, origin, data in zip(objects(batch["text_key"]), batch["start"].to_pylist(), batch["data"]):
-            data = memoryview(data.as_buffer())
-            for start, n_suffixes, anchor_at in _runs(data, depth, anchor_bytes):
-                anchor = xxhash.xxh3_64_intdigest(data[anchor_at : anchor_at + anchor_bytes]) >> 1
-                digest = sha256(data[start : start + n_suffixes + depth - 1]).digest()[:16]
-                rows.append((key, origin + start, n_suffixes, anchor_at - start, anchor, digest))
-                if len(rows) == _SUFFIXES_AT_ONCE // 4:
-                    yield _run_batch(rows)
-                    rows = []
-        if rows:
-            yield _run_batch(rows)
+        places = zip(objects(batch["text_key"]), batch["start"].to_pylist(), batch["data"])
+        rows = (
+            (key, origin + start, *run)
+            for key, origin, data in places
+            for start, *run in _described_runs(memoryview(data.as_buffer()), depth, anchor_bytes)
+        )
+        while part := list(islice(rows, _RUNS_AT_ONCE)):
+            yield _run_batch(part)
 
 
 def cut_runs(depth: int, texts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,12 +151,23 @@ def _runs(data: memoryview, depth: int, anchor_bytes: int) -> Iterator[tuple[int
         yield from zip((bounds[:-1] + low).tolist(), np.diff(bounds).tolist(), (least[bounds[:-1]] % 2**32).tolist())
 
 
+def _described_runs(data: memoryview, depth: int, anchor_bytes: int) -> Iterator[tuple]:
+    def digest(run: tuple[int, int, int]) -> bytes:
+        return sha256(data[run[0] : run[0] + run[1] + depth - 1]).digest()[:16]
+
+    for shared_digest, equals in groupby(_runs(data, depth, anchor_bytes), digest):
+        start, n_suffixes, anchor_at = next(equals)
+        anchor = xxhash.xxh3_64_intdigest(data[anchor_at : anchor_at + anchor_bytes]) >> 1
+        yield start, n_suffixes, anchor_at - start, anchor, shared_digest, 1 + sum(1 for _ in equals)
+
+
 def _run_batch(rows: list[tuple]) -> pa.RecordBatch:
     types = {
         "text_key": pa.binary(),
         **dict.fromkeys(("start", "n_suffixes", "anchor_at"), pa.int32()),
         "anchor": pa.int64(),
         "digest": pa.binary(),
+        "times": pa.int32(),
     }
     return pa.record_batch([pa.array(values, kind) for values, kind in zip(zip(*rows), types.values())], list(types))
 
