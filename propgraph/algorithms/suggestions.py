@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from propgraph.algorithms.arcs import both_ways
 from propgraph.operators.joins import never_broadcast, skew_join, tiled_join
 from propgraph.operators.ordering import repeat_rows, top_per_group, with_rank
+from propgraph.session import concurrently
 from propgraph.workspace import materialize, save
 
 
@@ -40,32 +41,41 @@ def top_common_neighbours(
     stored = save(arcs, n=F.count("*"))
     if hub_degree is None:
         hub_degree = math.isqrt(stored.figures["n"])
-    if crowds is None:
-        crowds = stored.rows.select("src", "dst").toDF("member", "group").limit(0)
     placed = _place_in_blocks(stored.rows, crowds, hub_degree)
-    arcs = _tag_arcs(stored.rows, placed)
-    nodes, profiles = _profiles(arcs, placed)
-
-    # A pair in both tables has its full score in the walked one.
-    candidates = _walked_candidates(arcs, nodes, profiles, min_common).union(
-        _block_only_candidates(arcs, nodes, profiles, limit, min_common)
+    arcs = skew_join(stored.rows, placed.withColumnRenamed("node_id", "src"), "src", "left").fillna({"is_hub": False})
+    if crowds is None:
+        shares = _listed_shares(arcs)
+    else:
+        arcs = _not_implied(arcs, placed)
+        shares = _listed_shares(arcs).union(_implied_shares(placed))
+    nodes, profiles = _profiles(shares, placed)
+
+    candidates, overlaps = concurrently(
+        arcs.sparkSession,
+        lambda: _walked_candidates(arcs, nodes, profiles, min_common),
+        lambda: save(_overlapping_profiles(profiles, limit, min_common), n=F.count("*")),
     )
-    scored = candidates.groupBy("src", "dst").agg(F.max("score").alias("score"))
-    best = top_per_group(scored, "src", [F.desc("score"), "dst"], limit)
+    if overlaps.figures["n"]:
+        # A pair in both tables has its full score in the walked one.
+        candidates = candidates.union(_block_only_candidates(arcs, nodes, overlaps.rows, limit))
+        candidates = candidates.groupBy("src", "dst").agg(F.max("score").alias("score"))
+    best = top_per_group(candidates, "src", [F.desc("score"), "dst"], limit)
     return best.select(F.col("src").alias("node_id"), "place", F.col("dst").alias("suggested_id"), "score")
 
 
-def _place_in_blocks(arcs: DataFrame, crowds: DataFrame, hub_degree: int) -> DataFrame:
+def _place_in_blocks(arcs: DataFrame, crowds: DataFrame | None, hub_degree: int) -> DataFrame:
     """Each hub and crowd member with its ``crowds``, ``is_hub`` and ``block``.
 
     A block is a struct of its ``rank``, which puts those with most neighbours first, its least node as
     ``id``, its number ``n`` of nodes and their ``weight``.
     """
+    if crowds is None:
+        crowds = arcs.select("src", "dst").toDF("member", "group").limit(0)
     hubs = arcs.groupBy(F.col("src").alias("node_id"), "weight").count().where(F.col("count") > hub_degree)
     seats = crowds.groupBy(F.col("member").alias("node_id")).agg(F.sort_array(F.collect_list("group")).alias("crowds"))
     is_hub, own_crowds = F.isnotnull("count"), F.coalesce("crowds", F.array())
     likeness = F.struct(own_crowds.alias("crowds"), F.when(is_hub, F.col("node_id")).alias("hub")).alias("likeness")
-    special = materialize(hubs.join(seats, "node_id", "full").select("node_id", "weight", "count", likeness))
+    special = hubs.join(seats, "node_id", "full").select("node_id", "weight", "count", likeness)
     block = F.struct(
         (-F.count("*") - F.coalesce(F.max("count"), F.lit(0))).alias("rank"),
         F.min("node_id").alias("id"),
@@ -77,34 +87,37 @@ def _place_in_blocks(arcs: DataFrame, crowds: DataFrame, hub_degree: int) -> Dat
     return materialize(placed.select("node_id", "likeness.crowds", "is_hub", "block"))
 
 
-def _tag_arcs(arcs: DataFrame, placed: DataFrame) -> DataFrame:
-    """The arcs that no crowd implies, each with the ``block`` of its ``src`` and whether that ``is_hub``."""
-    tagged = skew_join(arcs, placed.withColumnRenamed("node_id", "src"), "src", "left").fillna({"is_hub": False})
-    tagged = skew_join(tagged, placed.select("node_id", "crowds").toDF("dst", "dst_crowds"), "dst", "left")
-    is_implied = F.coalesce(F.arrays_overlap("crowds", "dst_crowds"), F.lit(False))
-    return tagged.where(~is_implied).drop("crowds", "dst_crowds")
+def _not_implied(arcs: DataFrame, placed: DataFrame) -> DataFrame:
+    """The arcs whose ends share no crowd."""
+    tagged = skew_join(arcs, placed.select("node_id", "crowds").toDF("dst", "dst_crowds"), "dst", "left")
+    return tagged.where(~F.coalesce(F.arrays_overlap("crowds", "dst_crowds"), F.lit(False))).drop("dst_crowds")
 
 
-def _profiles(arcs: DataFrame, placed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each ``node_id`` with its listed ``degree`` and ``profile``, and each profile with its ``crowds`` and ``shares``.
+def _share(n: str, weight: str, is_whole: Column) -> Column:
+    """The part of a ``block`` that is next to a node, or null without a block."""
+    fields = {"rank": "block.rank", "id": "block.id", "n": n, "weight": weight}
+    share = F.struct(*(F.col(source).alias(name) for name, source in fields.items()), is_whole.alias("is_whole"))
+    return F.when(F.isnotnull("block"), share).alias("share")
 
-    A share is the part of a block that is next to the node, and says whether that ``is_whole``.
-    """
-
-    def share(n: Column, weight: Column, is_whole: Column) -> Column:
-        fields = {"rank": F.col("block.rank"), "id": F.col("block.id"), "n": n, "weight": weight, "is_whole": is_whole}
-        return F.when(F.isnotnull("block"), F.struct(*(value.alias(name) for name, value in fields.items())))
 
+def _listed_shares(arcs: DataFrame) -> DataFrame:
+    """Rows of ``node_id``, a number ``n`` of its arcs, and the ``share`` that those lead to."""
     counted = arcs.groupBy("dst", "block", "is_hub").agg(F.count("*").alias("n"), F.sum("weight").alias("weight"))
-    listed = counted.select("dst", "n", share(F.col("n"), F.col("weight"), F.col("is_hub")))
+    return counted.select(F.col("dst").alias("node_id"), "n", _share("n", "weight", F.col("is_hub")))
+
 
+def _implied_shares(placed: DataFrame) -> DataFrame:
+    """Such rows for the blocks that a node has whole because it shares a crowd with them."""
     by_crowd = placed.select("block", F.explode("crowds").alias("group")).distinct()
     beside = tiled_join(by_crowd.select("group", F.col("block.id").alias("own")), by_crowd, "group").drop("group")
     members = placed.select("node_id", F.col("block.id").alias("own"))
     implied = tiled_join(members, materialize(beside.distinct()), "own")
-    implied = implied.select("node_id", F.lit(0), share(F.col("block.n"), F.col("block.weight"), F.lit(True)))
+    return implied.select("node_id", F.lit(0), _share("block.n", "block.weight", F.lit(True)))
 
-    gathered = listed.union(implied).toDF("node_id", "n", "share").groupBy("node_id")
+
+def _profiles(shares: DataFrame, placed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each ``node_id`` with its listed ``degree`` and ``profile``, and each profile's ``crowds`` and ``shares``."""
+    gathered = shares.groupBy("node_id")
     described = gathered.agg(F.sum("n").alias("degree"), F.sort_array(F.collect_list("share")).alias("shares"))
     described = described.join(placed.select("node_id", "crowds"), "node_id", "left")
     contents = F.struct(F.coalesce("crowds", F.array()).alias("crowds"), "shares").alias("contents")
@@ -112,7 +125,7 @@ def _profiles(arcs: DataFrame, placed: DataFrame) -> tuple[DataFrame, DataFrame]
     summary = (F.min("node_id").alias("profile"), F.count("*").alias("size"), F.max("degree").alias("max_degree"))
     profiles = materialize(described.groupBy("contents").agg(*summary))
     nodes = skew_join(described, profiles.select("contents", "profile"), "contents").drop("contents")
-    return materialize(nodes), profiles.select("profile", "size", "max_degree", "contents.*")
+    return nodes, profiles.select("profile", "size", "max_degree", "contents.*")
 
 
 def _with_block_scores(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -163,11 +176,8 @@ def _walked_candidates(arcs: DataFrame, nodes: DataFrame, profiles: DataFrame, m
     return both_ways(scored.join(arcs.where(F.col("src") < F.col("dst")), ["src", "dst"], "anti"))
 
 
-def _block_only_candidates(
-    arcs: DataFrame, nodes: DataFrame, profiles: DataFrame, limit: int, min_common: int
-) -> DataFrame:
+def _block_only_candidates(arcs: DataFrame, nodes: DataFrame, overlaps: DataFrame, limit: int) -> DataFrame:
     """For each ``src``: at least its best ``limit`` non-neighbours ``dst`` by the ``score`` that blocks give."""
-    overlaps = materialize(_overlapping_profiles(profiles, limit, min_common))
     members = skew_join(nodes, overlaps.select("profile").distinct(), "profile", "semi")
 
     # The nodes of another profile all tie, so it offers only its least ids.
