@@ -54,7 +54,7 @@ class Saved:
         _remove_scratch(self.rows.sparkSession, self.path)
 
 
-def save(rows: DataFrame, *, replacing: Saved | None = None, **figures: Column) -> Saved:
+def save(rows: DataFrame, *, replacing: Saved | None = None, codec: str | None = None, **figures: Column) -> Saved:
     """Write rows to a scratch table and compute the aggregates in ``figures`` in the same pass.
 
     The table in ``replacing``, such as the previous state of a loop, is discarded after the write.
@@ -64,7 +64,7 @@ def save(rows: DataFrame, *, replacing: Saved | None = None, **figures: Column)
     observation = Observation()
     if figures:
         rows = rows.observe(observation, *(figure.alias(name) for name, figure in figures.items()))
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=codec)
     _scratch_tables.add(path)
     if replacing:
         replacing.discard()

@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from functools import partial
 from itertools import combinations, permutations
 
 import pytest
@@ -16,6 +17,7 @@ from propgraph.algorithms.routes import Routes
 from propgraph.algorithms.suggestions import top_common_neighbours
 from propgraph.operators.frames import local_table
 from propgraph.plans import collaboration, trade_analytics
+from propgraph.session import concurrently
 from tests import brute_force
 from tests.support import USUAL_DATA, bag, query, runs, scratch_sizes, write_tables
 
@@ -163,20 +165,27 @@ def random_casts(seed):
     return [*large, *(draw.sample(range(200), draw.randint(1, 4)) + [7] * (number % 2) for number in range(120))]
 
 
-@pytest.mark.parametrize("crowd_size", [100, 256, 512])
-def test_two_troupes_that_share_one_film_stay_two_communities(spark, tmp_path, crowd_size):
+def communities_by_crowd_size(spark, data_dir, *sizes):
+    def run(size):
+        return collaboration.modularity_communities(spark, data_dir, size).orderBy("level").collect()
+
+    return concurrently(spark, *(partial(run, size) for size in sizes))
+
+
+def test_two_troupes_that_share_one_film_stay_two_communities(spark, tmp_path):
     # Each film lacks some of its troupe, so that hardly any two actors start together.
     draw = random.Random(1)
     films = [draw.sample(troupe, 100) for troupe in (range(130), range(130, 260)) for _ in range(20)]
     data_dir = write_casts(tmp_path, [range(260), *films])
-    rows = collaboration.modularity_communities(spark, data_dir, crowd_size).orderBy("level").collect()
-    assert {row.person_id % 1000: row.community_id % 1000 for row in rows} == {n: n // 130 * 130 for n in range(260)}
-    assert rows[-1].modularity > 0.4
+    for rows in communities_by_crowd_size(spark, data_dir, 50, 256, 512):
+        found = {row.person_id % 1000: row.community_id % 1000 for row in rows}
+        assert found == {actor: actor // 130 * 130 for actor in range(260)}
+        assert rows[-1].modularity > 0.4
 
 
 def test_communities_do_not_depend_on_which_casts_are_listed(spark, tmp_path):
     data_dir = write_casts(tmp_path, random_casts(2))
-    listed, counted = (collaboration.modularity_communities(spark, data_dir, size) for size in (100, 10))
+    listed, counted = communities_by_crowd_size(spark, data_dir, 100, 10)
     assert bag(counted) == bag(listed)
 
 
