@@ -61,7 +61,8 @@ def find_contamination(
     contaminated if some word, and ``min_percent`` of all, are hit.
 
     A null text has no words, on either side. Texts of any length are taken whole. Repeated items change
-    nothing, and repeated documents get the same result. ``gram`` changes only the cost.
+    nothing, and repeated documents get the same result. Other columns are ignored. An empty benchmark hits
+    nothing, and an empty table gives no rows. ``gram`` and ``block_fingerprints`` change only the cost.
     """
     hits = _hits_by_text(docs, benchmark, text, window, gram, block_fingerprints).drop("n_words")
     content = text_of(text)
@@ -79,7 +80,10 @@ def find_contamination(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, *, text: str = "text", window: int = 13, gram: int = 8, min_percent: int = 5
 ) -> DataFrame:
-    """The rows, with all their columns, that ``find_contamination`` does not call contaminated."""
+    """The rows, with all their columns, that ``find_contamination`` does not call contaminated.
+
+    Null and empty texts stay, repeated rows share their fate, and further columns may have any name.
+    """
     hits = _hits_by_text(docs, benchmark, text, window, gram, BLOCK_FINGERPRINTS)
     unwanted = store_step(hits.where(_is_contaminated(min_percent)).select("text_key")).rows
     return join_by_text(docs, text, unwanted, "anti").select("doc.*")

@@ -11,11 +11,7 @@ from propgraph.operators.frames import column
 from propgraph.operators.joins import skew_join
 from propgraph.workspace import Saved, save
 
-# A stored step is never computed again, so its shuffle files can go as soon as it is written.
-_STEP_SETTINGS = {
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.parquet.compression.codec": "zstd",
-}
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -24,16 +20,19 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def store_step(rows: DataFrame, *, replacing: Saved | None = None, **figures: Column) -> Saved:
-    """``workspace.save`` for steps as large as the corpus: compressed harder, and freeing their shuffles."""
+    """``workspace.save`` for steps as large as the corpus.
+
+    The table is compressed harder. And since a stored step is never computed again, Spark is told to free its
+    shuffle files at once, not whenever garbage is next collected.
+    """
     conf = rows.sparkSession.conf
-    before = {key: conf.get(key) for key in _STEP_SETTINGS}
+    was_set = conf.get(_FREE_SHUFFLES) == "true"
+    conf.set(_FREE_SHUFFLES, "true")
     try:
-        for key, value in _STEP_SETTINGS.items():
-            conf.set(key, value)
-        return save(rows, replacing=replacing, **figures)
+        return save(rows, replacing=replacing, codec="zstd", **figures)
     finally:
-        for key, value in before.items():
-            conf.set(key, value)
+        if not was_set:
+            conf.set(_FREE_SHUFFLES, "false")
 
 
 def text_of(name: str) -> Column:

@@ -62,7 +62,8 @@ def train_language_model(
 
     The model is broadcast, so it has at most ``max_features`` of each order: for every language an equal
     share of its most frequent ones. Equally frequent features are kept or left out together, and a word
-    that is left out is scored by its n-grams like any unseen word. A repeated row counts each time.
+    that is left out is scored by its n-grams like any unseen word. A repeated row counts each time, and a text
+    of any length whole. Other columns are ignored, and an empty table gives a model without languages.
     """
     labelled = examples.select(text_of(text).alias("text"), column(language).cast("string").alias("language"))
     words = _add_up(labelled.where(F.col("language").isNotNull()).mapInArrow(_count_words, _COUNTS))
@@ -81,7 +82,9 @@ def train_language_model(
 def keep_identified(docs: DataFrame, model: LanguageModel, *, text: str = "text", min_score: float = 0.5) -> DataFrame:
     """The rows, with all their columns, whose text has a score of ``min_score`` or more for some language.
 
-    A model without languages has nothing to judge by, so then only the texts without a letter go.
+    Null and empty texts go. Each row is judged alone, so repeated rows share their fate, whatever their other
+    columns are named or hold. A model without languages has nothing to judge by, so then only the texts without
+    a letter go.
     """
     if not model.languages:
         return docs.where(column(text).rlike(r"\p{L}"))

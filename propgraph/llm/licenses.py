@@ -71,6 +71,7 @@ def scan_licenses(
     that names a licence differs. An altered statement is reported but confirms nothing.
 
     A null or empty text has no findings. A text of any length is scanned whole. Ties go to the earlier template.
+    A null or repeated id is carried along. Other columns are ignored, and an empty table gives no rows.
     """
     for template in templates:
         if list(candidate_blocks(template.wording, re.compile(cue))) != [(0, len(template.wording))]:

@@ -37,7 +37,11 @@ def merkle_tree(text: Column) -> Column:
 
 
 def fingerprint_documents(docs: DataFrame, *, id_column: str = "doc_id", text: str = "text") -> DataFrame:
-    """For each document its id and ``tree``. Rows with equal texts have equal trees."""
+    """For each document its id and ``tree``. Rows with equal texts have equal trees.
+
+    A null text is an empty one, and a text of any length is taken whole. A null or repeated id is carried along.
+    Other columns are ignored, and an empty table gives no rows.
+    """
     return docs.select(column(id_column), merkle_tree(column(text)).alias("tree"))
 
 

@@ -45,7 +45,7 @@ def pack_best_fit(pieces: DataFrame, capacity: int, *, length: str = "length") -
     A sequence holds at most ``capacity`` tokens, longest piece first and without gaps from offset 0. Columns
     with the two new names are replaced. Pieces of equal length are interchangeable, and repeated rows are
     packed each. A piece whose length is null or 0 takes no room and gets null in both columns. A negative
-    length or one above the capacity is refused.
+    length or one above the capacity is refused. An empty table gives no rows.
     """
     size = column(length).cast("bigint")
     whole_row = F.struct(*(column(name) for name in pieces.columns if name.lower() not in ("sequence_id", "offset")))

@@ -37,7 +37,9 @@ def remove_repeats(
     anywhere else, in the same document or another. Occurrences may overlap but never cross documents, and
     all of them go, so a repeated row loses its whole text if that is long enough. Spans are maximal, in
     bytes, with exclusive ends; they may cut a character in two. A null text has no bytes, and a text of any
-    length is taken whole. A task sorts about ``bucket_suffixes`` suffixes at a time.
+    length is taken whole. A null id is carried along. Other columns are ignored, and an empty table gives no rows.
+
+    A task sorts about ``bucket_suffixes`` suffixes, which changes only the cost.
     """
     if min_bytes < RANK_BYTES:
         raise ValueError(f"Repeats must be at least {RANK_BYTES} bytes long")

@@ -54,7 +54,8 @@ def judge_urls(
 
     A null URL is scored as an empty one, and a URL of any length is scored whole. A repeated URL trains the
     models once. If the held-out URLs cannot tell the two verdicts apart, ``p_block`` is null and pages
-    without a rule are allowed.
+    without a rule are allowed. A null id is carried along. Other columns are ignored, and an empty table gives
+    no rows.
     """
     if any(rule.verdict not in VERDICTS for rule in rules):
         raise ValueError(f"A rule's verdict is one of {VERDICTS}")

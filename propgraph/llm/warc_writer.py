@@ -42,7 +42,8 @@ def write_warc(
     The payload is the whole html in UTF-8, and empty for null. Of the pages with one payload of at least
     ``min_revisit_bytes``, that with the greatest id, and then URL, is a ``response``; null is least. The
     others are ``revisit`` records without the payload. A repeated row gives the same record again. A null
-    id is left out, and a null URL is ``about:blank``. With ``gzip_level=None`` the archives are plain.
+    id is left out, and a null URL is ``about:blank``. With ``gzip_level=None`` the archives are plain. Other
+    columns are ignored, and an empty table leaves an empty folder.
 
     Each task writes one archive under a hidden name and renames it when it is complete, so a task that runs
     again leaves neither half an archive nor a second one.
