@@ -11,7 +11,6 @@ from propgraph import files
 from propgraph.operators.frames import conform, fan_out, local_table
 from propgraph.operators.joins import skew_join
 from propgraph.operators.ordering import greatest_per_key
-from propgraph.session import shuffle_width
 
 _SNAPSHOT, _BATCH, _BUCKET = "snapshot", "batch", "key_bucket"
 
@@ -45,7 +44,7 @@ class BatchTable:
     stopped merge leaves the table as it was, and a replayed one does nothing. One writer at a time is assumed.
 
     Args:
-        n_buckets: fixed by the first snapshot; by default the number of shuffle partitions.
+        bucket_rows: the size that a bucket should have. A table that has doubled beyond it is cut anew.
         keep_history: unless set, the writer removes what it wrote once that is ``superseded``.
     """
 
@@ -57,7 +56,7 @@ class BatchTable:
         key: Sequence[str] = (),
         *,
         compact_every: int = 32,
-        n_buckets: int | None = None,
+        bucket_rows: int = 1_000_000,
         keep_history: bool = False,
     ):
         self.spark = spark
@@ -66,13 +65,13 @@ class BatchTable:
         self.key = key
         self.compact_every = compact_every
         self.keep_history = keep_history
-        self._n_buckets = n_buckets or shuffle_width(spark)
+        self.bucket_rows = bucket_rows
         self._written: list[tuple[str, int]] = []
 
     def create(self, rows: DataFrame) -> None:
         """Write the rows that the table starts from, unless it has started."""
         if not self._committed():
-            self._commit_snapshot(0, conform(rows, self.schema), self._n_buckets, {})
+            self._commit_snapshot(0, conform(rows, self.schema), self._buckets_for(rows), {})
 
     def merge(self, changes: DataFrame, batch: int) -> None:
         """Apply batch number ``batch``, unless it has been applied. Numbers rise from 0."""
@@ -92,10 +91,14 @@ class BatchTable:
         if not layers.batches:
             return
         changes = self._scan(self._path(_BATCH, batch) for batch in layers.batches)
-        touched = self._buckets_of(changes, layers) if self.key else set()
+        n_buckets = self._buckets_for(self._scan_buckets(layers, layers.buckets).union(changes))
+        if n_buckets > 2 * layers.n_buckets:
+            touched = set(layers.buckets)
+        else:
+            n_buckets, touched = layers.n_buckets, self._buckets_of(changes, layers) if self.key else set()
         kept = {bucket: number for bucket, number in layers.buckets.items() if bucket not in touched}
         rows = self._apply(self._scan_buckets(layers, touched), changes)
-        self._commit_snapshot(layers.batches[-1] + 1, rows, layers.n_buckets, kept)
+        self._commit_snapshot(layers.batches[-1] + 1, rows, n_buckets, kept)
 
     def next_batch(self) -> int:
         """The least batch number that the table would still apply."""
@@ -146,7 +149,7 @@ class BatchTable:
         first = max(snapshots, default=0)
         batches = [number for kind, number in committed if kind == _BATCH and first <= number < limit]
         if not snapshots:
-            return _Layers(first, self._n_buckets, {}, batches)
+            return _Layers(first, 1, {}, batches)
         marker = json.loads(files.read_text(self.spark, self._path(_SNAPSHOT, first, "_commits")))
         return _Layers(first, marker["n_buckets"], dict(marker["buckets"]), batches)
 
@@ -162,10 +165,13 @@ class BatchTable:
     def _bucket(self, n_buckets: int) -> Column:
         return F.pmod(F.xxhash64(*self.key), F.lit(n_buckets))
 
+    def _buckets_for(self, rows: DataFrame) -> int:
+        return 1 + rows.count() // self.bucket_rows if self.key else 1
+
     def _buckets_of(self, rows: DataFrame, layers: _Layers) -> set[int]:
         """The buckets of the snapshot that the rows' keys fall in. One number per bucket is collected."""
-        if not layers.buckets:
-            return set()
+        if layers.n_buckets == 1:
+            return {0}
         return {bucket for (bucket,) in rows.select(self._bucket(layers.n_buckets)).distinct().collect()}
 
     def _buckets_in(self, snapshot: int) -> list[int]:
@@ -183,7 +189,9 @@ class BatchTable:
 
     def _commit_snapshot(self, number: int, rows: DataFrame, n_buckets: int, kept: dict[int, int]) -> None:
         bucketed = rows.withColumn(_BUCKET, self._bucket(n_buckets) if self.key else F.lit(number))
-        write_table(bucketed.hint("rebalance", _BUCKET), self.folder, f"{_SNAPSHOT}-{number:010d}", [_BUCKET])
+        if n_buckets > 1:
+            bucketed = bucketed.hint("rebalance", _BUCKET)
+        write_table(bucketed, self.folder, f"{_SNAPSHOT}-{number:010d}", [_BUCKET])
         buckets = kept | dict.fromkeys(self._buckets_in(number), number)
         self._publish(_SNAPSHOT, number, json.dumps({"n_buckets": n_buckets, "buckets": sorted(buckets.items())}))
 

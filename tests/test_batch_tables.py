@@ -12,8 +12,7 @@ SCHEMA = "key string, version int, value string"
 
 
 def test_the_greatest_version_wins_across_batches_replays_and_compactions(spark, tmp_path):
-    options = {"compact_every": 2, "n_buckets": 1, "keep_history": True}
-    table = UpsertTable(spark, str(tmp_path), SCHEMA, ["key"], ["version"], **options)
+    table = UpsertTable(spark, str(tmp_path), SCHEMA, ["key"], ["version"], compact_every=2, keep_history=True)
     starting = [("a", None, "x"), ("a", None, "y"), ("c", None, "twice"), ("c", None, "twice")]
     table.create(local_table(spark, starting, SCHEMA))
     batches = [[("a", 5, "new"), ("a", 4, "old")], [("b", 1, "first")], [("a", 3, "late"), ("b", 2, "second")], []]
@@ -29,7 +28,7 @@ def test_the_greatest_version_wins_across_batches_replays_and_compactions(spark,
 
 
 def test_a_small_batch_reads_and_rewrites_a_small_part_of_a_large_table(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), SCHEMA, ["key"], ["version"], n_buckets=100)
+    table = UpsertTable(spark, str(tmp_path), SCHEMA, ["key"], ["version"], bucket_rows=500)
     table.create(spark.range(50_000).selectExpr("string(id) AS key", "0 AS version", "'old' AS value"))
     table.merge(local_table(spark, [(str(key), 1, "new") for key in range(10)], SCHEMA), 0)
     differences = table.differences(0)
@@ -41,6 +40,14 @@ def test_a_small_batch_reads_and_rewrites_a_small_part_of_a_large_table(spark, t
     assert bag(table.read().groupBy("value").count()) == bag([("old", 49_990), ("new", 10)])
 
 
+def test_a_growing_table_is_cut_into_more_buckets(spark, tmp_path):
+    table = CounterTable(spark, str(tmp_path), "id bigint, n bigint", ["id"], compact_every=1, bucket_rows=100)
+    for batch, n_keys in enumerate([50, 500]):
+        table.merge(spark.range(n_keys).selectExpr("id", "1 AS n"), batch)
+    assert len(list(tmp_path.glob("snapshot-0000000002/key_bucket=*"))) == 6
+    assert bag(table.read(only=spark.range(49, 51))) == bag([(49, 2), (50, 1)])
+
+
 @pytest.mark.parametrize("new_table", [BatchTable, lambda *place, **options: CounterTable(*place, ["key"], **options)])
 def test_a_writer_removes_only_its_own_superseded_folders_and_markers(spark, tmp_path, new_table):
     schema = "key string, n bigint"
