@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from propgraph.llm.batches import index_words, objects, offsets, pack, run_bounds, slices, unpack
+from propgraph.llm.corpus import one_per_task
 from propgraph.session import shuffle_width
 
 CHUNK_BYTES = 8 << 20
@@ -24,7 +25,7 @@ CHUNK_BYTES = 8 << 20
 # A text's distinct shingles, and for each the number of texts that hold it.
 CountedSet = tuple[np.ndarray, np.ndarray]
 
-_MESSAGES = "chunk bigint, bucket bigint, keys binary, counts binary"
+_MESSAGES = "chunk int, bucket int, keys binary, counts binary"
 _WORD = np.dtype("<u4")
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -66,17 +67,18 @@ def map_counted_sets(
         shingles = np.concatenate(list(shingle_sets(chunk["text"].combine_chunks(), width)))
         keys, counts = np.unique(_shorten(shingles, n_chunks), return_counts=True)
         bounds = run_bounds(keys >> 32)
-        buckets = (keys[bounds[:-1]] >> 32).astype(np.int64)
+        buckets = (keys[bounds[:-1]] >> 32).astype(np.int32)
         return _messages(np.full_like(buckets, chunk["chunk"][0].as_py()), buckets, keys, counts, bounds)
 
     def look_up(chunk: pa.Table, answers: pa.Table) -> pa.Table:
         sets = shingle_sets(chunk["text"].combine_chunks(), width)
         return describe(chunk, _with_counts(sets, answers, n_chunks))
 
-    chunks = texts.withColumn("chunk", F.pmod(F.xxhash64("text"), F.lit(n_chunks)))
-    counts = chunks.groupBy("chunk").applyInArrow(count, _MESSAGES)
-    answers = counts.groupBy("bucket").applyInArrow(_add_up, _MESSAGES)
-    return chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(look_up, schema)
+    chunks = texts.withColumn("chunk", F.pmod(F.xxhash64("text"), F.lit(n_chunks)).cast("int"))
+    counts = one_per_task(chunks, "chunk", n_chunks).applyInArrow(count, _MESSAGES)
+    answers = one_per_task(counts, "bucket", n_chunks).applyInArrow(_add_up, _MESSAGES)
+    paired = one_per_task(chunks, "chunk", n_chunks).cogroup(one_per_task(answers, "chunk", n_chunks))
+    return paired.applyInArrow(look_up, schema)
 
 
 def _hash_runs(hashes: np.ndarray, width: int) -> np.ndarray:
