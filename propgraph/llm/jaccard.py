@@ -8,15 +8,16 @@ After Li, Yu and Koudas, "LES3: Learning-based Exact Set Similarity Search" (202
 4. A query's overlap with a union bounds its overlap with each member. Only if that bound reaches the
    threshold is the group opened.
 
-The grouping decides the cost and never the result. No step lists pairs of documents. Counting the links
-within a family of distinct near copies does take quadratic time; that work is cut into matrix products
-between groups, which are spread over the cluster.
+The grouping decides the cost and never the result, and no step lists pairs of documents. A family of
+distinct near copies may fill many groups. To count its links, every two of those are multiplied as matrices,
+which takes quadratic time but is spread over the cluster. Dropping duplicates needs no counts, so there
+groups that are known to be connected are never compared.
 """
 
 from fractions import Fraction
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from propgraph.algorithms.components import connected_components
@@ -30,6 +31,9 @@ from propgraph.workspace import Saved
 GROUP_TOKENS = 1 << 18
 GROUP_MEMBERS = 1 << 10
 
+# Comparing all of so few parts of a signature costs less than a second pass that avoids it.
+_FEW_PARTS = 16
+
 
 def jaccard_classes(
     docs: DataFrame,
@@ -46,9 +50,18 @@ def jaccard_classes(
     or more; shingles are compared as 64-bit hashes. ``component_id`` is the least id that links lead to,
     the document's own included, and null only if all of those are null. ``n_links`` counts the other
     rows that it links with, so a repeated row links with its copies. A text without words, or a null one,
-    links with nothing. A text of any length is taken whole.
+    links with nothing. A text of any length is taken whole. Other columns are ignored, and an empty table gives
+    no rows.
     """
-    texts = _link_texts(docs, text, width, threshold, group_tokens)
+    ratio = _checked_ratio(width, threshold)
+    sets = _describe_texts(docs, text, width, ratio)
+    groups = _group_similar(sets.rows.withColumn("family", F.lit(None).cast("bigint")), group_tokens)
+    links = _visit(groups, _probe_pairs(groups.rows), ratio)
+    counts = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
+    n_links = F.when(F.col("size") > 0, F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).otherwise(0)
+    texts = _label_texts(sets, links).join(counts, "node", "left")
+    texts = texts.select("text_key", "size", F.coalesce("label", "node").alias("label"), n_links.alias("n_links"))
+
     joined = skew_join(docs.select(column(id_column).alias("id"), content_key(text_of(text))), texts, "text_key")
     members = store_step(joined.drop("text_key")).rows
     names = members.groupBy("label").agg(F.min("id").alias("least"))
@@ -61,14 +74,25 @@ def jaccard_classes(
 
 
 def drop_near_duplicates(
-    docs: DataFrame, *, id_column: str = "doc_id", text: str = "text", width: int = 5, threshold: float = 0.75
+    docs: DataFrame,
+    *,
+    id_column: str = "doc_id",
+    text: str = "text",
+    width: int = 5,
+    threshold: float = 0.75,
+    group_tokens: int = GROUP_TOKENS,
 ) -> DataFrame:
     """One row of each class of ``jaccard_classes``, with all its columns: that with the least id.
 
-    Null ids come last, and a hash of the text breaks ties. All rows without words stay.
+    Null ids come last, and a hash of the text breaks ties, so of repeated rows one stays. All rows without words
+    stay, null texts included. Texts of any length, any further columns and an empty table are taken as they are.
     """
-    texts = _link_texts(docs, text, width, threshold, GROUP_TOKENS).where(F.col("n_links") > 0)
-    texts = store_step(texts.select("text_key", "label")).rows
+    ratio = _checked_ratio(width, threshold)
+    sets = _describe_texts(docs, text, width, ratio)
+    texts = _label_texts(sets, _connecting_links(sets.rows, ratio, group_tokens))
+    texts = texts.where(F.isnotnull("label") | ((F.col("copies") > 1) & (F.col("size") > 0)))
+    texts = store_step(texts.select("text_key", F.coalesce("label", "node").alias("label"))).rows
+
     members = skew_join(docs.select(column(id_column).alias("id"), content_key(text_of(text))), texts, "text_key")
     firsts = members.groupBy("label").agg(F.min(F.struct(F.isnull("id"), "id", "text_key")).alias("first"))
     stays = F.col("text_key") == F.col("first.text_key")
@@ -79,22 +103,10 @@ def drop_near_duplicates(
     return judged.where(F.isnull("stays")).union(chosen.dropDuplicates(["text_key"])).select("doc.*")
 
 
-def _link_texts(docs: DataFrame, text: str, width: int, threshold: float, group_tokens: int) -> DataFrame:
-    """For each distinct text its ``text_key``, ``size``, ``n_links`` and the ``label`` of its class."""
+def _checked_ratio(width: int, threshold: float) -> Fraction:
     if not 0 < threshold <= 1 or width < 1:
         raise ValueError("The threshold must be above 0 and at most 1, and a shingle needs a word")
-    ratio = Fraction(threshold).limit_denominator(1_000_000)
-    sets = _describe_texts(docs, text, width, ratio)
-    groups = _group_similar(sets.rows.where(F.col("n_probes") > 0), group_tokens)
-    nodes = store_step(sets.rows.select("node", "text_key", "copies", "size"), replacing=sets).rows
-    links = _find_links(groups, ratio)
-
-    edges = links.where(F.col("node") != F.col("leader")).select("node", "leader").toDF("src", "dst")
-    labels = connected_components(edges).select("node_id", "component_id").toDF("node", "label")
-    counts = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-    n_links = F.when(F.col("size") > 0, F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).otherwise(0)
-    linked = nodes.join(labels, "node", "left").join(counts, "node", "left")
-    return linked.select("text_key", "size", n_links.alias("n_links"), F.coalesce("label", "node").alias("label"))
+    return Fraction(threshold).limit_denominator(1_000_000)
 
 
 def _describe_texts(docs: DataFrame, text: str, width: int, threshold: Fraction) -> Saved:
@@ -105,42 +117,89 @@ def _describe_texts(docs: DataFrame, text: str, width: int, threshold: Fraction)
     return store_step(sets, replacing=texts)
 
 
+def _share_of_group(group_tokens: int) -> Column:
+    return F.greatest(F.size("tokens") / group_tokens, F.lit(1 / GROUP_MEMBERS))
+
+
 def _group_similar(sets: DataFrame, group_tokens: int) -> Saved:
-    """One row per ``group``: its ``members``, the ``union`` of their tokens and that of their ``probes``.
+    """One row per ``group``: its ``members``, the ``union`` of their tokens, and their ``probes`` and ``leads``.
 
-    The sets with one signature are salted into as many groups as keep each near the limits on size.
+    The sets of one ``family``, or else of one signature, are salted into as many parts as keep each group
+    near the limits on size. Sets that cannot have a link are in none.
     """
-    share = F.greatest(F.size("tokens") / group_tokens, F.lit(1 / GROUP_MEMBERS))
-    crowded = sets.groupBy("signature").agg(F.ceil(F.sum(share)).alias("n_parts")).where(F.col("n_parts") > 1)
+    sets = sets.where(F.col("n_probes") > 0).withColumn("signature", F.coalesce("family", "signature"))
+    n_parts = F.ceil(F.sum(_share_of_group(group_tokens))).alias("n_parts")
+    crowded = store_step(sets.groupBy("signature").agg(n_parts).where(F.col("n_parts") > 1))
     part = F.pmod(F.xxhash64("node"), F.coalesce("n_parts", F.lit(1)))
-    salted = skew_join(sets, store_step(crowded).rows, "signature", "left").withColumn("part", part)
-    groups = salted.groupBy("signature", "part").agg(
+    salted = skew_join(sets, crowded.rows, "signature", "left").withColumn("part", part)
+    groups = salted.groupBy("signature", "family", "part").agg(
         F.min("node").alias("group"),
         F.collect_list(F.struct("node", "copies", "size", "tokens")).alias("members"),
         F.array_distinct(F.flatten(F.collect_list(F.slice("tokens", 1, "n_probes")))).alias("probes"),
+        F.array_distinct(F.flatten(F.collect_list(F.slice("tokens", 1, "n_leads")))).alias("leads"),
     )
     union = F.sort_array(F.array_distinct(F.flatten("members.tokens")))
-    return store_step(groups.select("group", "members", "probes", union.alias("union")))
+    return store_step(groups.withColumn("union", union), replacing=crowded, last_part=F.max("part"))
+
+
+def _probe_pairs(groups: DataFrame) -> DataFrame:
+    """Each ``group`` with every lesser ``guest`` where a lead of one is a probe of the other."""
+    cells = groups.select("group", F.size("leads").alias("n_leads"), F.posexplode(F.array_union("leads", "probes")))
+    matrix = cells.select(F.col("col").alias("token"), "group", (F.col("pos") < F.col("n_leads")).alias("is_lead"))
+    joins_groups = (F.min("group") < F.max("group")) & F.bool_or("is_lead")
+    useful = matrix.groupBy("token").agg(joins_groups.alias("joins_groups")).where("joins_groups").select("token")
+    columns = store_step(skew_join(matrix, never_broadcast(useful), "token", "semi").distinct())
 
+    leads = columns.rows.where("is_lead").select("token", F.col("group").alias("other"))
+    meetings = tiled_join(leads, columns.rows.drop("is_lead"), "token").where(F.col("group") != F.col("other"))
+    pairs = meetings.select(F.greatest("group", "other").alias("group"), F.least("group", "other").alias("guest"))
+    return store_step(pairs.distinct(), replacing=columns).rows
 
-def _find_links(groups: Saved, threshold: Fraction) -> DataFrame:
-    """Rows of ``LINKS`` from each group alone and from each two groups that share a probe."""
-    matrix = never_broadcast(groups.rows.select(F.explode("probes").alias("token"), "group"))
-    in_several = matrix.groupBy("token").count().where(F.col("count") > 1).select("token")
-    columns = store_step(skew_join(matrix, in_several, "token", "semi"))
-    meetings = tiled_join(columns.rows, columns.rows.toDF("token", "guest"), "token")
-    pairs = store_step(meetings.where(F.col("guest") < F.col("group")).drop("token").distinct(), replacing=columns)
 
+def _visit(groups: Saved, pairs: DataFrame, threshold: Fraction) -> DataFrame:
+    """Replace the groups by rows of ``LINKS``: from each alone, and from each with its guests as queries."""
     hosts = groups.rows.select("group", "members", "union")
-    visits = _with_contents(pairs.rows, hosts).unionByName(hosts.drop("group"), allowMissingColumns=True)
+    guests = hosts.select("group", "members").toDF("guest", "queries")
+    visits = skew_join(skew_join(pairs, guests, "guest"), hosts, "group").select("queries", "members", "union")
+    visits = visits.unionByName(hosts.drop("group"), allowMissingColumns=True)
     found = visits.mapInArrow(partial(open_groups, threshold), LINKS)
-    summed = found.groupBy("node", "leader").agg(F.sum("n_links").alias("n_links"))
-    links = store_step(summed, replacing=groups)
-    pairs.discard()
-    return links.rows
+    return store_step(found.groupBy("node", "leader").agg(F.sum("n_links").alias("n_links")), replacing=groups).rows
 
 
-def _with_contents(pairs: DataFrame, hosts: DataFrame) -> DataFrame:
-    """For each pair the guest's members as ``queries``, and the ``members`` and ``union`` of the other group."""
-    guests = hosts.select("group", "members").toDF("guest", "queries")
-    return skew_join(skew_join(pairs, guests, "guest"), hosts, "group").select("queries", "members", "union")
+def _connecting_links(sets: DataFrame, threshold: Fraction, group_tokens: int) -> DataFrame:
+    """Rows of ``LINKS`` that connect all that all links do, but whose counts mean nothing.
+
+    At first only one part of each signature meets the other groups, and its further parts hang on it in a tree.
+    What that connects beyond the size of a group is a family. A second pass compares all but the groups of one family.
+    """
+    groups = _group_similar(sets.withColumn("family", F.lit(None).cast("bigint")), group_tokens)
+    if (groups.figures["last_part"] or 0) < _FEW_PARTS:
+        return _visit(groups, _probe_pairs(groups.rows), threshold)
+    pairs = _probe_pairs(groups.rows.where(F.col("part") == 0))
+    parents = groups.rows.select("signature", "part", F.col("group").alias("guest"))
+    children = groups.rows.where(F.col("part") > 0).withColumn("part", F.shiftright("part", 1))
+    first = _visit(groups, pairs.union(children.join(parents, ["signature", "part"]).select(*pairs.columns)), threshold)
+
+    labelled = sets.join(_labels(first), "node", "left")
+    shares = labelled.groupBy("label").agg(F.sum(_share_of_group(group_tokens)).alias("share"))
+    families = store_step(shares.where(F.col("share") > 1).select("label", F.col("label").alias("family"))).rows
+    groups = _group_similar(skew_join(labelled, families, "label", "left"), group_tokens)
+    sides = groups.rows.withColumn("side", F.coalesce("family", "group"))
+    pairs = _probe_pairs(sides.select(F.col("side").alias("group"), "probes", "leads"))
+    for end in ("group", "guest"):
+        of_side = sides.select("side", F.col("group").alias(end))
+        expanded = tiled_join(pairs.withColumnRenamed(end, "side"), of_side, "side")
+        pairs = store_step(expanded.drop("side")).rows
+    return first.union(_visit(groups, pairs, threshold))
+
+
+def _labels(links: DataFrame) -> DataFrame:
+    """Each linked ``node`` with the least node of its class as ``label``."""
+    edges = links.where(F.col("node") != F.col("leader")).select("node", "leader").toDF("src", "dst")
+    return connected_components(edges).select("node_id", "component_id").toDF("node", "label")
+
+
+def _label_texts(sets: Saved, links: DataFrame) -> DataFrame:
+    """Replace the sets by their ``node``, ``text_key``, ``copies``, ``size`` and ``label``, null if unlinked."""
+    nodes = store_step(sets.rows.select("node", "text_key", "copies", "size"), replacing=sets).rows
+    return nodes.join(_labels(links), "node", "left")

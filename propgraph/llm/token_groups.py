@@ -11,7 +11,10 @@ import pyarrow as pa
 from propgraph.llm.batches import offsets, owners
 from propgraph.llm.shingles import CountedSet
 
-SETS = "node bigint, text_key binary, copies bigint, size bigint, n_probes int, signature bigint, tokens array<bigint>"
+SETS = (
+    "node bigint, text_key binary, copies bigint, size bigint, n_probes int, n_leads int, signature bigint, "
+    "tokens array<bigint>"
+)
 LINKS = "node bigint, leader bigint, n_links bigint"
 
 # Overlaps are products of 0/1 matrices, taken over this many columns of a union at a time.
@@ -33,21 +36,25 @@ def describe_sets(threshold: Fraction, chunk: pa.Table, sets: Iterator[CountedSe
     """A row of ``SETS`` for each text of a chunk.
 
     A shingle that no other text holds is in no intersection, so ``tokens`` has only the others, rarest
-    first. It is null if they are too few for any link. Two linked sets share one of their first
-    ``n_probes`` tokens. The ``signature`` is a min-hash over the tokens of typical frequency: neither
-    boilerplate nor the edits of one near copy decide it, so a family of near copies has few signatures.
+    first. It is null if they are too few for any link. If two sets are linked, one of the first ``n_leads``
+    tokens of the smaller is among the first ``n_probes`` of the other (Xiao et al., 2008).
+
+    The ``signature`` is a min-hash over the tokens of typical frequency: neither boilerplate nor the edits
+    of one near copy decide it, so a family of near copies has few signatures.
     """
-    sizes, n_probes, signatures, tokens = [], [], [], []
+    among_equals = 2 * threshold / (1 + threshold)
+    sizes, n_probes, n_leads, signatures, tokens = [], [], [], [], []
     for shingles, counts in sets:
-        n_spare = np.count_nonzero(counts > 1) - max(1, ceil(threshold * len(shingles)))
+        size, n_shared = len(shingles), np.count_nonzero(counts > 1)
+        sizes.append(size)
+        for prefixes, needed_share in ((n_probes, threshold), (n_leads, among_equals)):
+            prefixes.append(max(0, n_shared + 1 - max(1, ceil(needed_share * size))))
         signature = shared = None
-        if n_spare >= 0:
-            rarest_first = np.argsort(counts, kind="stable")[np.count_nonzero(counts == 1) :]
+        if n_probes[-1]:
+            rarest_first = np.argsort(counts, kind="stable")[size - n_shared :]
             shared, counts = shingles[rarest_first].view(np.int64), counts[rarest_first]
             median = counts[len(counts) // 2]
             signature = shared[(2 * counts >= median) & (counts <= 2 * median)].min()
-        sizes.append(len(shingles))
-        n_probes.append(max(0, n_spare + 1))
         signatures.append(signature)
         tokens.append(shared)
     return pa.table(
@@ -55,6 +62,7 @@ def describe_sets(threshold: Fraction, chunk: pa.Table, sets: Iterator[CountedSe
             **{name: chunk[name] for name in ("node", "text_key", "copies")},
             "size": pa.array(sizes, pa.int64()),
             "n_probes": pa.array(n_probes, pa.int32()),
+            "n_leads": pa.array(n_leads, pa.int32()),
             "signature": pa.array(signatures, pa.int64()),
             "tokens": pa.array(tokens, pa.list_(pa.int64())),
         }

@@ -10,7 +10,7 @@ from propgraph.llm.jaccard import drop_near_duplicates, jaccard_classes
 from propgraph.llm.jobs import near_duplicate_classes
 from tests import brute_force
 from tests.llm.corpora import edited, odd_documents, prose, sample_rows, table
-from tests.support import bag
+from tests.support import bag, scratch_sizes
 
 
 def classes_by_hand(rows, width=5, threshold="0.75"):
@@ -63,15 +63,33 @@ def test_the_sample_corpus(spark, small_data):
     assert bag(near_duplicate_classes(spark, small_data)) == bag(classes_by_hand(sample_rows(small_data, "documents")))
 
 
-def test_one_row_of_each_class_stays_with_all_its_columns(spark):
+@pytest.mark.parametrize("group_tokens", [1 << 18, 500])
+def test_one_row_of_each_class_stays_with_all_its_columns(spark, group_tokens):
     rows = families() + odd_documents()
     docs = table(spark, rows)
     expected = {row for row, (doc_id, _, component, _) in zip(rows, classes_by_hand(rows)) if doc_id == component}
-    kept = drop_near_duplicates(docs)
+    kept = drop_near_duplicates(docs, group_tokens=group_tokens)
     assert kept.dtypes == docs.dtypes
     assert bag(kept) == bag(table(spark, expected))
 
 
+def test_groups_that_share_only_a_long_passage_never_meet(spark):
+    # Four fifths of each text are the passage, which gives a similarity of two thirds. There are 2000 groups.
+    rows = [(number, f"{prose('passage', 84)} {prose(number, 20)}") for number in range(4000)]
+    with scratch_sizes() as sizes:
+        found = jaccard_classes(table(spark, rows), group_tokens=160)
+    assert bag(found) == bag((number, 100, number, 0) for number, _ in rows)
+    assert max(sizes) == len(rows)
+
+
+def test_dropping_a_large_family_does_not_pair_up_its_groups(spark):
+    # The family fills about 1000 groups, whose pairs would be half a million.
+    rows = [(number, f"{prose('family', 44)} {number}") for number in range(8000)]
+    with scratch_sizes() as sizes:
+        assert [row.doc_id for row in drop_near_duplicates(table(spark, rows), group_tokens=320).collect()] == [0]
+    assert max(sizes) <= 4 * len(rows)
+
+
 def test_an_empty_table_and_a_wrong_threshold(spark):
     assert jaccard_classes(table(spark, [])).collect() == []
     with pytest.raises(ValueError):
