@@ -1,9 +1,9 @@
 """Documents as token ids, cut into pieces that fit a training sequence."""
 
-import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -11,16 +11,19 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from propgraph.llm.batches import index_words, objects, offsets, owners, pack, slices
+from propgraph.llm.batches import index_words, objects, offsets, owners, pack, slices, unpack
 from propgraph.llm.corpus import text_of
 from propgraph.operators.frames import column
 
 ID_TYPE = np.dtype("<u4")
 
+# These take about 80 MB in a task.
 _REMEMBERED_WORDS = 500_000
 
-# Latin-1 letters, which Unicode normalisation leaves alone, and the punctuation that may follow a word.
-_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
+# A plain word: Latin-1 letters, which Unicode normalisation leaves alone, and then any of this punctuation.
+_LETTERS = ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_PUNCTUATION = ".,;:!?"
+_PLAIN_WORD = f"^[{_LETTERS}]+[{_PUNCTUATION}]*$"
 
 # A byte-level vocabulary writes each byte as one character; these bytes are moved to the characters from 256 on.
 _UNPRINTABLE_BYTES = {byte: 256 + rank for rank, byte in enumerate([*range(33), *range(127, 161), 173])}
@@ -64,6 +67,17 @@ def _cut(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int) -
     )
 
 
+class _Memo(dict):
+    """The results of a function by argument, computed on first use."""
+
+    def __init__(self, function: Callable[[str], bytes]):
+        self._function = function
+
+    def __missing__(self, argument: str) -> bytes:
+        self[argument] = result = self._function(argument)
+        return result
+
+
 class _Encoder:
     """A tokenizer that encodes each distinct word only once, if its vocabulary allows that.
 
@@ -76,41 +90,42 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._merge = self._tokenizer.model.tokenize
-        self._known: dict[str, bytes] = {}
+        self._letters, self._others = _Memo(self._encode_letters), _Memo(self._encode_text)
         self._by_word = self._encode_words(pa.array([_PROBE]))[0].tobytes() == self._encode_text(_PROBE)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds between the texts."""
         if self._by_word:
             return self._encode_words(texts)
-        return _end_to_end([self._encode_text(text) for text in objects(texts)])
+        return _end_to_end(pa.array(map(self._encode_text, objects(texts)), pa.large_binary()))
 
     def _encode_text(self, text: str) -> bytes:
         return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
+    def _encode_letters(self, letters: str) -> bytes:
+        spelt = letters if letters.isascii() else letters.encode().decode("latin-1").translate(_UNPRINTABLE_BYTES)
+        return array("I", [token.id for token in self._merge(spelt)]).tobytes()
+
     def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
+        """The letters of a plain word go straight to the merges. All else takes every step of the tokenizer."""
+        if len(self._letters) + len(self._others) > _REMEMBERED_WORDS:
+            self._letters.clear()
+            self._others.clear()
         words = index_words(pc.ascii_split_whitespace(texts))
-        ids, bounds = _end_to_end([self._encode_word(word) for word in objects(words.distinct)])
+        is_plain = pc.match_substring_regex(words.distinct, _PLAIN_WORD)
+        letters = pc.if_else(is_plain, pc.utf8_lower(pc.ascii_rtrim(words.distinct, _PUNCTUATION)), "")
+        others = pc.if_else(is_plain, pc.utf8_ltrim(words.distinct, _LETTERS), words.distinct)
+        encoded = pc.binary_join_element_wise(_look_up(self._letters, letters), _look_up(self._others, others), b"")
+        ids, bounds = _end_to_end(encoded)
         in_turn = pa.LargeListArray.from_arrays(bounds, ids).take(words.codes)
         return in_turn.values.to_numpy(), in_turn.offsets.to_numpy()[words.bounds]
 
-    def _encode_word(self, word: str) -> bytes:
-        """Plain letters go straight to the merges. Anything else takes all of the tokenizer's steps."""
-        known, head, rest = self._known, b"", word
-        if plain := _PLAIN_WORD.fullmatch(word):
-            letters, rest = plain[1].lower(), plain[2]
-            head = known.get(letters)
-            if head is None:
-                spelt = letters if letters.isascii() else letters.encode().decode("latin-1").translate(_UNPRINTABLE_BYTES)
-                head = known[letters] = array("I", [token.id for token in self._merge(spelt)]).tobytes()
-        tail = known.get(rest)
-        if tail is None:
-            tail = known[rest] = self._encode_text(rest)
-        return head + tail
-
-
-def _end_to_end(parts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    sizes = np.fromiter(map(len, parts), np.int64, len(parts)) // ID_TYPE.itemsize
-    return np.frombuffer(b"".join(parts), np.uint32).astype(ID_TYPE, copy=False), offsets(sizes)
+
+def _look_up(memo: _Memo, texts: pa.Array) -> pa.Array:
+    distinct = texts.dictionary_encode()
+    return pa.array(list(map(memo.__getitem__, objects(distinct.dictionary))), pa.binary()).take(distinct.indices)
+
+
+def _end_to_end(encoded: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    sizes = pc.binary_length(encoded).to_numpy() // ID_TYPE.itemsize
+    return unpack(encoded, np.dtype(np.uint32)).astype(ID_TYPE, copy=False), offsets(sizes)
