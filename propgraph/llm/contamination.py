@@ -85,7 +85,7 @@ def drop_contaminated(
     Null and empty texts stay, repeated rows share their fate, and further columns may have any name.
     """
     hits = _hits_by_text(docs, benchmark, text, window, gram, BLOCK_FINGERPRINTS)
-    unwanted = store_step(hits.where(_is_contaminated(min_percent)).select("text_key")).rows
+    unwanted = store_step(hits.where(_is_contaminated(min_percent)).select("text_key"), n=F.count("*"))
     return join_by_text(docs, text, unwanted, "anti").select("doc.*")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from propgraph import files
 from propgraph.operators.frames import column
-from propgraph.operators.joins import skew_join
+from propgraph.operators.joins import broadcast_if_few, skew_join
 from propgraph.workspace import Saved, save
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -45,13 +45,14 @@ def content_key(text: Column) -> Column:
     return F.unhex(F.substring(F.sha2(text, 256), 1, 32)).alias("text_key")
 
 
-def join_by_text(docs: DataFrame, text: str, per_text: DataFrame, how: str = "left") -> DataFrame:
+def join_by_text(docs: DataFrame, text: str, per_text: Saved, how: str = "left") -> DataFrame:
     """Each document as the struct ``doc``, beside the row of ``per_text`` with its ``text_key``.
 
-    Inside the struct no column of the caller can clash with one of the operator.
+    Inside the struct no column of the caller can clash with one of the operator. ``per_text`` has its
+    entries counted as ``n``; if they are few, it is broadcast and no document is shuffled.
     """
     keyed = docs.select(F.struct("*").alias("doc"), content_key(text_of(text)))
-    return skew_join(keyed, per_text, "text_key", how)
+    return skew_join(keyed, broadcast_if_few(per_text.rows, per_text.figures["n"] or 0), "text_key", how)
 
 
 def one_per_task(rows: DataFrame, number: str, n_groups: int) -> GroupedData:

@@ -21,11 +21,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from propgraph.algorithms.components import connected_components
-from propgraph.llm.corpus import content_key, join_by_text, store_step, text_of
+from propgraph.llm.corpus import content_key, store_step, text_of
 from propgraph.llm.shingles import map_counted_sets
 from propgraph.llm.token_groups import LINKS, SETS, describe_sets, open_groups
 from propgraph.operators.frames import column
 from propgraph.operators.joins import never_broadcast, skew_join, tiled_join
+from propgraph.operators.ordering import top_per_group
 from propgraph.workspace import Saved
 
 GROUP_TOKENS = 1 << 18
@@ -90,17 +91,19 @@ def drop_near_duplicates(
     ratio = _checked_ratio(width, threshold)
     sets = _describe_texts(docs, text, width, ratio)
     texts = _label_texts(sets, _connecting_links(sets.rows, ratio, group_tokens))
-    texts = texts.where(F.isnotnull("label") | ((F.col("copies") > 1) & (F.col("size") > 0)))
-    texts = store_step(texts.select("text_key", F.coalesce("label", "node").alias("label"))).rows
+    texts = store_step(texts.where(F.isnotnull("label")).select("text_key", "label")).rows
 
-    members = skew_join(docs.select(column(id_column).alias("id"), content_key(text_of(text))), texts, "text_key")
+    content = text_of(text)
+    has_words = content.rlike(r"[^\x20\x09-\x0D]")
+    keyed = docs.where(has_words).select(F.struct("*"), column(id_column), content_key(content))
+    keyed = keyed.toDF("doc", "id", "text_key")
+    members = skew_join(keyed.drop("doc"), texts, "text_key")
     firsts = members.groupBy("label").agg(F.min(F.struct(F.isnull("id"), "id", "text_key")).alias("first"))
-    stays = F.col("text_key") == F.col("first.text_key")
-    verdicts = store_step(skew_join(texts, firsts, "label").select("text_key", stays.alias("stays"), "first.id")).rows
-
-    judged = join_by_text(docs, text, verdicts)
-    chosen = judged.where(F.coalesce("stays", F.lit(False)) & F.col("doc")[id_column].eqNullSafe(F.col("id")))
-    return judged.where(F.isnull("stays")).union(chosen.dropDuplicates(["text_key"])).select("doc.*")
+    losers = skew_join(texts, firsts, "label").where(F.col("text_key") != F.col("first.text_key")).select("text_key")
+    # The documents are shuffled once: exact copies go before and after that, and the join needs no other.
+    one_per_text = top_per_group(keyed, "text_key", [F.asc_nulls_last("id")], 1)
+    kept = one_per_text.join(store_step(losers).rows, "text_key", "anti")
+    return kept.select("doc.*").union(docs.where(~has_words))
 
 
 def _checked_ratio(width: int, threshold: float) -> Fraction:
