@@ -1,5 +1,7 @@
 """Array helpers for the code that runs inside tasks, on Arrow batches."""
 
+import ctypes
+import os
 from collections.abc import Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -9,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Arrays with an entry per word take many times the memory of the text, so batches are worked off in slices.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 
 class Words(NamedTuple):
@@ -21,9 +23,21 @@ class Words(NamedTuple):
 
 
 def slices(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
-    """Consecutive slices of non-null texts, each with at most ``limit`` bytes besides its first text."""
+    """Consecutive slices of non-null texts, each with at most ``limit`` bytes besides its first text.
+
+    What working them off took is released after the last.
+    """
     ends = np.cumsum(pc.binary_length(values).to_numpy(), dtype=np.int64)
-    return (slice(low, high) for low, high in pairwise(run_bounds(ends // limit).tolist()))
+    for low, high in pairwise(run_bounds(ends // limit).tolist()):
+        yield slice(low, high)
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task, and would keep the peak of each allocator."""
+    pa.default_memory_pool().release_unused()
+    if os.name == "posix" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def index_words(split_texts: pa.ListArray) -> Words:

@@ -116,7 +116,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _count_grams(max_order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in slices(batch["feature"], SLICE_BYTES // 16):
+        for part in slices(batch["feature"], SLICE_BYTES // 8):
             words = batch[part]
             for order in range(1, max_order + 1):
                 grams, word = _grams(objects(words["feature"]), order)

@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from propgraph.llm.batches import index_words, objects, offsets, pack, run_bounds, slices, unpack
+from propgraph.llm.batches import index_words, objects, offsets, pack, release_memory, run_bounds, slices, unpack
 from propgraph.llm.corpus import one_per_task
 from propgraph.session import shuffle_width
 
@@ -72,7 +72,9 @@ def map_counted_sets(
 
     def look_up(chunk: pa.Table, answers: pa.Table) -> pa.Table:
         sets = shingle_sets(chunk["text"].combine_chunks(), width)
-        return describe(chunk, _with_counts(sets, answers, n_chunks))
+        described = describe(chunk, _with_counts(sets, answers, n_chunks))
+        release_memory()
+        return described
 
     chunks = texts.withColumn("chunk", F.pmod(F.xxhash64("text"), F.lit(n_chunks)).cast("int"))
     counts = one_per_task(chunks, "chunk", n_chunks).applyInArrow(count, _MESSAGES)

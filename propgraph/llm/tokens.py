@@ -11,7 +11,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from propgraph.llm.batches import index_words, objects, offsets, owners, pack, slices, unpack
+from propgraph.llm.batches import (
+    SLICE_BYTES,
+    index_words,
+    objects,
+    offsets,
+    owners,
+    pack,
+    release_memory,
+    slices,
+    unpack,
+)
 from propgraph.llm.corpus import text_of
 from propgraph.operators.frames import column
 
@@ -47,9 +57,10 @@ def tokenize_into_pieces(
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _Encoder(definition.value)
         for batch in batches:
-            for part in slices(batch["text"]):
+            for part in slices(batch["text"], 2 * SLICE_BYTES):
                 ids, bounds = encoder.encode(batch["text"][part])
                 yield _cut(batch["id"][part], np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1, capacity)
+        encoder.forget()
 
     texts = docs.select(column(id_column).alias("id"), text_of(text).alias("text"))
     schema = f"id {texts.schema['id'].dataType.simpleString()}, piece int, start bigint, length bigint, ids binary"
@@ -99,6 +110,12 @@ class _Encoder:
             return self._encode_words(texts)
         return _end_to_end(pa.array(map(self._encode_text, objects(texts)), pa.large_binary()))
 
+    def forget(self) -> None:
+        """Free the words that have been encoded so far."""
+        self._letters.clear()
+        self._others.clear()
+        release_memory()
+
     def _encode_text(self, text: str) -> bytes:
         return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
@@ -109,8 +126,7 @@ class _Encoder:
     def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The letters of a plain word go straight to the merges. All else takes every step of the tokenizer."""
         if len(self._letters) + len(self._others) > _REMEMBERED_WORDS:
-            self._letters.clear()
-            self._others.clear()
+            self.forget()
         words = index_words(pc.ascii_split_whitespace(texts))
         is_plain = pc.match_substring_regex(words.distinct, _PLAIN_WORD)
         letters = pc.if_else(is_plain, pc.utf8_lower(pc.ascii_rtrim(words.distinct, _PUNCTUATION)), "")
