@@ -106,10 +106,7 @@ def sampled_betweenness(
 
 
 def _count_paths(routes: Routes, sources: DataFrame) -> list[Saved]:
-    """For each distance from 0: the nodes that far from each ``source``, with their shortest ``paths``.
-
-    The last table is empty.
-    """
+    """For each distance from 0: the nodes that far from each ``source``, with their shortest ``paths``."""
     start = sources.select(F.col("node_id").alias("source"), "node_id", F.lit(1.0).alias("paths"))
     levels = [save(start, n=F.count("*"))]
     while levels[-1].figures["n"]:
@@ -117,6 +114,8 @@ def _count_paths(routes: Routes, sources: DataFrame) -> list[Saved]:
         met = _meet(routes, levels[-1], F.col("paths"), read_all(levels[-2:]))
         reached = met.where(F.col("paths").isNull()).select(*_SEARCH_KEY, F.col("received").alias("paths"))
         levels.append(save(reached, n=F.count("*")))
+    if len(levels) > 1:
+        levels.pop().discard()
     return levels
 
 
@@ -124,14 +123,16 @@ def _gather_dependencies(routes: Routes, levels: list[Saved]) -> list[Saved]:
     """Replace the levels, farthest first, by ones that have a ``dependency``.
 
     That is the number of targets whose shortest paths from the source pass through the node, in fractions.
+    No path passes through its source or through the farthest level, so those two need no messages.
     """
-    paths, is_source = F.col("paths"), F.col("node_id") == F.col("source")
-    dependency = F.coalesce(F.when(~is_source, paths * F.col("received")), F.lit(0.0)).alias("dependency")
-    *levels, beyond = levels
-    settled = [save(beyond.rows.withColumn("dependency", F.lit(0.0)), replacing=beyond, n=F.count("*"))]
+    paths, settled = F.col("paths"), []
+    dependency = F.coalesce(paths * F.col("received"), F.lit(0.0)).alias("dependency")
     for level in reversed(levels):
-        met = _meet(routes, settled[-1], (1 + F.col("dependency")) / paths, level.rows)
-        rows = met.where(paths.isNotNull()).select(*_SEARCH_KEY, paths, dependency)
+        if level is levels[0] or level is levels[-1]:
+            rows = level.rows.withColumn("dependency", F.lit(0.0))
+        else:
+            met = _meet(routes, settled[-1], (1 + F.col("dependency")) / paths, level.rows)
+            rows = met.where(paths.isNotNull()).select(*_SEARCH_KEY, paths, dependency)
         settled.append(save(rows, replacing=level, n=F.count("*")))
     return settled
 

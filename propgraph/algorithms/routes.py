@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from propgraph.algorithms.arcs import degrees
-from propgraph.operators.joins import broadcast_if_few
+from propgraph.operators.joins import BROADCAST_ROWS
 from propgraph.session import shuffle_width
 from propgraph.workspace import Saved, save
 
@@ -53,13 +53,17 @@ class Routes:
 
     def send(self, state: DataFrame) -> DataFrame:
         """A row per arc from a node in ``state``: the receiver as ``node_id``, the sender's state, the arc."""
-        return self._deliver(self._copies(state, F.lit(0), F.col("_n_lanes") - 1))
+        return self._deliver(self._copies(state, F.lit(0), F.col("_n_lanes") - 1), "src", "_lane")
 
     def send_from(self, frontier: Saved, *columns: Column | str) -> DataFrame:
-        """``send`` for some columns of a table counted as ``n``. A small one reaches the arcs without any shuffle."""
-        copies = self._copies(frontier.rows.select(*columns), F.lit(0), F.col("_n_lanes") - 1)
-        most_lanes = self._hubs.figures["most"] if self._hubs else 1
-        return self._deliver(broadcast_if_few(copies, frontier.figures["n"] * most_lanes))
+        """``send`` for some columns of a table counted as ``n``.
+
+        A small one is broadcast. It then reaches every lane without a shuffle, and without a look at the hubs.
+        """
+        state = frontier.rows.select(*columns)
+        if frontier.figures["n"] > BROADCAST_ROWS:
+            return self.send(state)
+        return self._deliver(F.broadcast(state.withColumnRenamed("node_id", "src")), "src")
 
     def inbox(self, state: DataFrame, only: Column | None = None) -> DataFrame:
         """What ``send`` gives, and each state row itself with ``is_own`` set and nulls for the arc.
@@ -93,5 +97,5 @@ class Routes:
         lanes = F.explode(F.sequence(first_lane, last_lane)).alias("_lane")
         return self._with_lanes(state.withColumnRenamed("node_id", "src")).select("src", lanes, *others)
 
-    def _deliver(self, copies: DataFrame) -> DataFrame:
-        return self._laid_out.join(copies, ["src", "_lane"]).drop("src", "_lane").withColumnRenamed("dst", "node_id")
+    def _deliver(self, senders: DataFrame, *keys: str) -> DataFrame:
+        return self._laid_out.join(senders, list(keys)).drop("src", "_lane").withColumnRenamed("dst", "node_id")

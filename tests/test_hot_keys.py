@@ -12,6 +12,7 @@ from propgraph.operators import joins, ordering
 from propgraph.plans.change_feeds import rating_history
 from propgraph.plans.movie_graph import nodes_movie
 from propgraph.plans.sql import statement
+from propgraph.workspace import save
 from tests.support import assert_matches_sql, bag, executed_plan, settings
 
 # Scales Spark's thresholds down to the test's size, and rules broadcasts out as large tables would.
@@ -140,6 +141,16 @@ def test_routes_split_a_hub_and_shuffle_only_the_state(spark, routes):
     assert executed_plan(routes.send(state)).count("ENSURE_REQUIREMENTS") == 1
 
 
+@pytest.mark.parametrize("bound, n_shuffles", [(N_ROWS, 0), (N_ROWS - 1, 1)])
+def test_a_frontier_reaches_all_lanes_and_is_shuffled_only_if_large(spark, routes, monkeypatch, bound, n_shuffles):
+    monkeypatch.setattr("propgraph.algorithms.routes.BROADCAST_ROWS", bound)
+    frontier = save(spark.range(N_ROWS).toDF("node_id"), n=F.count("*"))
+    sent = routes.send_from(frontier, "node_id", (F.col("node_id") + 1).alias("note"))
+    assert bag(sent) == bag(routes.arcs.select("dst", F.col("src") + 1))
+    assert largest_share(sent) < 0.1
+    assert executed_plan(sent).count("ENSURE_REQUIREMENTS") == n_shuffles
+
+
 def test_routes_outlive_their_cache(spark, routes):
     state = spark.range(N_ROWS).toDF("node_id")
     sent = bag(routes.send(state))
