@@ -2,13 +2,15 @@
 
 A block of text that states a licence shrinks when zstandard may copy from that licence's wording. Each
 candidate block is compressed with every template as a raw dictionary, and the templates are ranked by the
-bytes that they save. Compression hardly tells "version 2" from "version 3", so the winners are then
-compared with the block word by word.
+bytes that they save. Compression hardly tells "version 2" from "version 3", and may save nothing on a
+one-line notice, so the templates are then compared with the block word by word, all down the ranking. One is
+passed over only if the block has too few of its words for it to be found, or to beat the best so far.
 
 The scan is one pass without a shuffle. Texts without a cue word never leave the JVM.
 """
 
 import re
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from difflib import SequenceMatcher
 from functools import lru_cache
@@ -52,6 +54,11 @@ class _Match(NamedTuple):
     coverage: float
     differences: list[str]
 
+    @property
+    def merit(self) -> float:
+        """Every difference costs a word, and an altered match loses to a confirmed one of about its length."""
+        return (self.n_equal - len(self.differences)) / (1 + (self.status == "altered"))
+
 
 def scan_licenses(
     docs: DataFrame,
@@ -60,17 +67,17 @@ def scan_licenses(
     id_column: str = "doc_id",
     text: str = "text",
     cue: str = CUE,
-    winners: int = 8,
     min_coverage: float = 0.75,
 ) -> DataFrame:
     """For each document its id, the sorted confirmed ``licenses``, and all ``findings`` in text order.
 
-    The ``winners`` best templates of a block are compared with it, and one is found if the block holds
+    A template is found, however little it saves in compression, if a block holds
     ``min_coverage`` of its words in order. A finding has its span in code points, the ``differences`` in
     wording, and a ``status``: ``exact``, ``reworded``, or ``altered`` if a negation, a version or a word
     that names a licence differs. An altered statement is reported but confirms nothing.
 
-    A null or empty text has no findings. A text of any length is scanned whole. Ties go to the earlier template.
+    A null or empty text has no findings. A text of any length is scanned whole. Ties go to the template that
+    saves more, then to the earlier one.
     A null or repeated id is carried along. Other columns are ignored, and an empty table gives no rows.
     """
     for template in templates:
@@ -81,7 +88,7 @@ def scan_licenses(
 
     @F.arrow_udf(result_type)
     def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        scanner = _Scanner(templates, cue, winners, min_coverage)
+        scanner = _Scanner(templates, cue, min_coverage)
         for texts in batches:
             yield pa.array([scanner.scan(one) for one in texts.to_pylist()], arrow_type)
 
@@ -116,6 +123,7 @@ class _Dictionary:
     def __init__(self, template: Template, plain: zstandard.ZstdCompressor):
         self.template = template
         self.words = _normal_words(_WORD.findall(template.wording))
+        self._counts = Counter(self.words)
         content = " ".join(self.words).encode()
         dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         dictionary.precompute_compress(level=_COMPRESSION_LEVEL)
@@ -126,14 +134,18 @@ class _Dictionary:
         """The bytes saved on a block, as a share of those saved on the template itself."""
         return (plain_size - len(self._compressor.compress(block))) / self._full_saving
 
+    def n_shared(self, block: Counter) -> int:
+        """How many of the template's words a block has in any order. No alignment finds more."""
+        return sum(min(self._counts[word], block[word]) for word in self._counts.keys() & block.keys())
+
 
 class _Scanner:
     """The compressors of one task. A block that many documents share is judged once."""
 
-    def __init__(self, templates: Sequence[Template], cue: str, winners: int, min_coverage: float):
+    def __init__(self, templates: Sequence[Template], cue: str, min_coverage: float):
         self._plain = zstandard.ZstdCompressor(level=_COMPRESSION_LEVEL)
         self._dictionaries = [_Dictionary(template, self._plain) for template in templates]
-        self._cue, self._winners, self._min_coverage = re.compile(cue), winners, min_coverage
+        self._cue, self._min_coverage = re.compile(cue), min_coverage
         self._stride = 2 * max((len(one.words) for one in self._dictionaries), default=1)
         self._identify = lru_cache(_REMEMBERED_BLOCKS)(self._best_match)
 
@@ -169,13 +181,18 @@ class _Scanner:
         joined = " ".join(words)
         if not self._cue.search(joined):
             return None
-        block = joined.encode()
+        block, counts = joined.encode(), Counter(words)
+        possible = [one for one in self._dictionaries if one.n_shared(counts) / len(one.words) >= self._min_coverage]
         plain_size = len(self._plain.compress(block))
-        ranked = sorted(((one.reduction(block, plain_size), one) for one in self._dictionaries), key=lambda x: -x[0])
-        compared = (_compare(one, words, reduction) for reduction, one in ranked[: self._winners])
-        found = [match for match in compared if match and match.coverage >= self._min_coverage]
-        # Every difference costs a word, and an altered match loses to a confirmed one of about its length.
-        return max(found, key=lambda m: (m.n_equal - len(m.differences)) / (1 + (m.status == "altered")), default=None)
+        ranked = sorted(((one.reduction(block, plain_size), one) for one in possible), key=lambda x: -x[0])
+        best = None
+        for reduction, one in ranked:
+            if best and one.n_shared(counts) <= best.merit:
+                continue
+            match = _compare(one, words, reduction)
+            if match and match.coverage >= self._min_coverage and (not best or match.merit > best.merit):
+                best = match
+        return best
 
 
 def _compare(dictionary: _Dictionary, words: tuple[str, ...], reduction: float) -> _Match | None:

@@ -38,6 +38,24 @@ def test_differences_in_wording_confirm_or_refuse_a_winner(spark):
     assert found == [(licenses, (status, differences)) for licenses, status, differences in cases.values()]
 
 
+def test_a_notice_is_found_however_little_its_template_saves(spark):
+    # Made-up prose, after which a notice can compress worse with its own template than without.
+    texts = [
+        "Blehaor iner erth from as, ther it anes ly ndanre ererat.",
+        "And therhean is the is esndha.\nThenwhan moron a this tionhe. idiot\nNt onor. The of it.",
+        "Threednt asouened. Reorin, hainha.\nAnd therhean is the is esndha.",
+    ]
+    notices = {
+        "All-Rights-Reserved": "All rights reserved.",
+        "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
+        "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
+        "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
+        "MIT": "Released under the MIT License.",
+    }
+    rows = scan(spark, [f"{text}\n{notice}" for text in texts for notice in notices.values()])
+    assert [row.licenses for row in rows] == [[name] for name in notices] * len(texts)
+
+
 def test_all_statements_of_a_long_block_are_found(spark):
     lines = "Licensed under CC BY-NC 4.0.\nAll rights reserved.\n" * 300
     [row] = scan(spark, [prose(2, 30_000) + "\n" + lines + TEXTS["BSD-3-Clause"]])
