@@ -4,11 +4,15 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """One way to state a licence. ``form`` is ``tag``, ``notice`` or ``text``."""
+    """One way to state a licence. ``form`` is ``tag``, ``notice`` or ``text``.
+
+    ``grant`` is a part of the wording that is often quoted alone, and is enough to state the licence.
+    """
 
     license: str
     form: str
     wording: str
+    grant: str = ""
 
 
 # SPDX identifiers, each with the names under which a one-line notice cites the licence.
@@ -66,8 +70,8 @@ _GNU_HEADER = """
     published by the Free Software Foundation, either version {version} of the License, or (at your option) any
     later version."""
 
-# The granting paragraphs of the licences that are usually quoted, and the standard headers of the others.
-TEXTS = {
+# The granting paragraphs of the licences that are usually quoted, and of the standard headers of the others.
+GRANTS = {
     "MIT": """
         Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
         documentation files (the "Software"), to deal in the Software without restriction, including without
@@ -101,9 +105,74 @@ TEXTS = {
     "AGPL-3.0": _GNU_HEADER.format(work="program", name="GNU Affero General Public License", version="3"),
 }
 
+_MIT_DISCLAIMER = """
+    The Software is provided "as is", without warranty of any kind, express or implied, including but not limited
+    to the warranties of merchantability, fitness for a particular purpose and noninfringement. In no event shall
+    the {who} be liable for any claim, damages or other liability, whether in an action of contract, tort or
+    otherwise, arising from, out of or in connection with the Software or the use or other dealings in the
+    Software."""
+
+_BSD_LIABILITY = """
+    In no event shall the copyright holder or contributors be liable for any direct, indirect, incidental, special,
+    exemplary, or consequential damages (including, but not limited to, procurement of substitute goods or
+    services; loss of use, data, or profits; or business interruption) however caused and on any theory of
+    liability, whether in contract, strict liability, or tort (including negligence or otherwise) arising in any
+    way out of the use of this software, even if advised of the possibility of such damage."""
+
+_GNU_DISCLAIMER = """
+    This {work} is distributed in the hope that it will be useful, but without any warranty; without even the
+    implied warranty of merchantability or fitness for a particular purpose. See the {name} for more details.
+    You should have received a copy of the {name} along with this {work}. If not, see
+    https://www.gnu.org/licenses."""
+
+_DEDICATION = """
+    In jurisdictions that recognize copyright laws, the author or authors of this software dedicate any and all
+    copyright interest in the software to the public domain. We make this dedication for the benefit of the public
+    at large and to the detriment of our heirs and successors. We intend this dedication to be an overt act of
+    relinquishment in perpetuity of all present and future rights to this software under copyright law."""
+
+_BEFORE_GRANT = {
+    "Zlib": """
+        This software is provided 'as-is', without any express or implied warranty. In no event will the authors be
+        held liable for any damages arising from the use of this software.""",
+}
+
+_AFTER_GRANT = {
+    "MIT": _MIT_DISCLAIMER.format(who="authors or copyright holders"),
+    "ISC": """
+        The software is provided "as is" and the author disclaims all warranties with regard to this software
+        including all implied warranties of merchantability and fitness. In no event shall the author be liable for
+        any special, direct, indirect, or consequential damages or any damages whatsoever resulting from loss of
+        use, data or profits, whether in an action of contract, negligence or other tortious action, arising out of
+        or in connection with the use or performance of this software.""",
+    "Zlib": """
+        If you use this software in a product, an acknowledgment in the product documentation would be appreciated
+        but is not required. 2. Altered source versions must be plainly marked as such, and must not be
+        misrepresented as being the original software. 3. This notice may not be removed or altered from any source
+        distribution.""",
+    "Unlicense": _DEDICATION
+    + _MIT_DISCLAIMER.format(who="authors")
+    + " For more information, please refer to https://unlicense.org",
+    "BSD-2-Clause": _BSD_LIABILITY,
+    "BSD-3-Clause": _BSD_LIABILITY,
+    "Apache-2.0": """
+        http://www.apache.org/licenses/LICENSE-2.0
+        Unless required by applicable law or agreed to in writing, software distributed under the License is
+        distributed on an "as is" basis, without warranties or conditions of any kind, either express or implied.
+        See the License for the specific language governing permissions and limitations under the License.""",
+    "MPL-2.0": " https://mozilla.org/MPL/2.0.",
+    "GPL-2.0": _GNU_DISCLAIMER.format(work="program", name="GNU General Public License"),
+    "GPL-3.0": _GNU_DISCLAIMER.format(work="program", name="GNU General Public License"),
+    "LGPL-2.1": _GNU_DISCLAIMER.format(work="library", name="GNU Lesser General Public License"),
+    "LGPL-3.0": _GNU_DISCLAIMER.format(work="program", name="GNU Lesser General Public License"),
+    "AGPL-3.0": _GNU_DISCLAIMER.format(work="program", name="GNU Affero General Public License"),
+}
+
+TEXTS = {spdx: _BEFORE_GRANT.get(spdx, "") + grant + _AFTER_GRANT[spdx] for spdx, grant in GRANTS.items()}
+
 TEMPLATES = (
     Template("All-Rights-Reserved", "notice", "All rights reserved"),
     *(Template(spdx, "tag", f"SPDX-License-Identifier: {spdx}") for spdx in NAMES),
     *(Template(spdx, "notice", f"Licensed under {name}") for spdx, names in NAMES.items() for name in names),
-    *(Template(spdx, "text", wording) for spdx, wording in TEXTS.items()),
+    *(Template(spdx, "text", wording, GRANTS[spdx]) for spdx, wording in TEXTS.items()),
 )

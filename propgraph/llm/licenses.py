@@ -12,7 +12,7 @@ The scan is one pass without a shuffle. Texts without a cue word never leave the
 import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
-from difflib import SequenceMatcher
+from difflib import Match, SequenceMatcher
 from functools import lru_cache
 from itertools import pairwise
 from typing import NamedTuple
@@ -27,7 +27,8 @@ from pyspark.sql.types import DataType
 from propgraph.llm.license_templates import DECISIVE_WORDS, NEGATIONS, TEMPLATES, Template
 from propgraph.operators.frames import column
 
-# A candidate block is the text within REACH characters of a cue. Java and Python read the pattern alike.
+# A candidate block reaches beyond a cue by the longest template and REACH characters more.
+# Java and Python read the pattern alike.
 CUE = r"(?i)licen[sc]e|copyright|rights\s+reserved|redistribut|permission|public\s+domain|commons|cc[\s-]by|cc0"
 REACH = 400
 
@@ -37,9 +38,11 @@ FINDING = (
 )
 
 _WORD = re.compile(r"\d+(?:\.\d+)+|[^\W_]+")
-_SPELLINGS = {"licence": "license", "licenced": "licensed", "v": "version"}
+_SPELLINGS = {"licence": "license", "licenced": "licensed", "v": "version", "http": "https"}
 _COMPRESSION_LEVEL = 9
 _REMEMBERED_BLOCKS = 1024
+# Unrelated sentences may begin with so many equal words, such as "This program is".
+_CHANCE_WORDS = 3
 
 
 class _Match(NamedTuple):
@@ -71,18 +74,19 @@ def scan_licenses(
 ) -> DataFrame:
     """For each document its id, the sorted confirmed ``licenses``, and all ``findings`` in text order.
 
-    A template is found, however little it saves in compression, if a block holds
-    ``min_coverage`` of its words in order. A finding has its span in code points, the ``differences`` in
-    wording, and a ``status``: ``exact``, ``reworded``, or ``altered`` if a negation, a version or a word
-    that names a licence differs. An altered statement is reported but confirms nothing.
+    A template is found, however little it saves in compression, if a block holds ``min_coverage`` of its words,
+    or of those of its grant, in order. A finding has its span in code points, its ``coverage`` of and ``differences``
+    from the whole wording, and a ``status``: ``exact``, ``reworded``, ``partial`` if the text begins late or
+    breaks off outside the grant, or ``altered`` if a negation, a version or a word that names a licence differs.
+    An altered statement is reported but confirms nothing.
 
     A null or empty text has no findings. A text of any length is scanned whole. Ties go to the template that
     saves more, then to the earlier one.
     A null or repeated id is carried along. Other columns are ignored, and an empty table gives no rows.
     """
     for template in templates:
-        if list(candidate_blocks(template.wording, re.compile(cue))) != [(0, len(template.wording))]:
-            raise ValueError(f"The cue would miss part of the {template.form} of {template.license}")
+        if not re.search(cue, template.wording):
+            raise ValueError(f"The cue would miss the {template.form} of {template.license}")
     result_type = DataType.fromDDL(f"array<{FINDING}>")
     arrow_type = to_arrow_type(result_type)
 
@@ -99,16 +103,16 @@ def scan_licenses(
     return scanned.select(column(id_column), licenses.alias("licenses"), "findings")
 
 
-def candidate_blocks(text: str, cue: re.Pattern) -> Iterator[tuple[int, int]]:
-    """The maximal spans that lie within ``REACH`` characters of a cue."""
+def candidate_blocks(text: str, cue: re.Pattern, reach: int = REACH) -> Iterator[tuple[int, int]]:
+    """The maximal spans that lie within ``reach`` characters of a cue."""
     start = end = None
     for hit in cue.finditer(text):
-        if end is not None and hit.start() - REACH > end:
+        if end is not None and hit.start() - reach > end:
             yield start, end
             start = None
         if start is None:
-            start = max(0, hit.start() - REACH)
-        end = min(len(text), hit.end() + REACH)
+            start = max(0, hit.start() - reach)
+        end = min(len(text), hit.end() + reach)
     if start is not None:
         yield start, end
 
@@ -123,6 +127,8 @@ class _Dictionary:
     def __init__(self, template: Template, plain: zstandard.ZstdCompressor):
         self.template = template
         self.words = _normal_words(_WORD.findall(template.wording))
+        start = len(_WORD.findall(template.wording[: template.wording.index(template.grant)]))
+        self.grant = range(start, start + len(_WORD.findall(template.grant or template.wording)))
         self._counts = Counter(self.words)
         content = " ".join(self.words).encode()
         dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
@@ -147,12 +153,13 @@ class _Scanner:
         self._dictionaries = [_Dictionary(template, self._plain) for template in templates]
         self._cue, self._min_coverage = re.compile(cue), min_coverage
         self._stride = 2 * max((len(one.words) for one in self._dictionaries), default=1)
+        self._reach = REACH + max((len(template.wording) for template in templates), default=0)
         self._identify = lru_cache(_REMEMBERED_BLOCKS)(self._best_match)
 
     def scan(self, text: str) -> list[tuple]:
         """The findings of one text."""
         findings = []
-        for block in candidate_blocks(text, self._cue):
+        for block in candidate_blocks(text, self._cue, self._reach):
             hits = list(_WORD.finditer(text, *block))
             for match in self._matches_in_block(_normal_words([hit.group() for hit in hits])):
                 span = hits[match.first].start(), hits[match.last].end()
@@ -182,45 +189,85 @@ class _Scanner:
         if not self._cue.search(joined):
             return None
         block, counts = joined.encode(), Counter(words)
-        possible = [one for one in self._dictionaries if one.n_shared(counts) / len(one.words) >= self._min_coverage]
+        possible = [one for one in self._dictionaries if one.n_shared(counts) / len(one.grant) >= self._min_coverage]
         plain_size = len(self._plain.compress(block))
         ranked = sorted(((one.reduction(block, plain_size), one) for one in possible), key=lambda x: -x[0])
         best = None
         for reduction, one in ranked:
             if best and one.n_shared(counts) <= best.merit:
                 continue
-            match = _compare(one, words, reduction)
-            if match and match.coverage >= self._min_coverage and (not best or match.merit > best.merit):
+            match = _compare(one, words, reduction, self._min_coverage)
+            if match and (not best or match.merit > best.merit):
                 best = match
         return best
 
 
-def _compare(dictionary: _Dictionary, words: tuple[str, ...], reduction: float) -> _Match | None:
-    """Align a template with the words around their longest common stretch, and list what differs."""
-    expected = dictionary.words
-    core = SequenceMatcher(None, expected, words, autojunk=False).find_longest_match()
+def _compare(dictionary: _Dictionary, words: tuple[str, ...], reduction: float, min_coverage: float) -> _Match | None:
+    """Align a whole template with the words around the longest stretch of its grant, and list what differs."""
+    expected, grant = dictionary.words, dictionary.grant
+    core = SequenceMatcher(None, expected, words, autojunk=False).find_longest_match(grant.start, grant.stop)
     if not core.size:
         return None
-    slack = 2 + len(expected) // 3
-    low = max(0, core.b - core.a - slack)
-    near = words[low : core.b - core.a + len(expected) + slack]
-    equal = SequenceMatcher(None, expected, near, autojunk=False).get_matching_blocks()[:-1]
-    first, last = low + equal[0].b, low + equal[-1].b + equal[-1].size - 1
-
-    lead = words[max(0, first - equal[0].a - 1) : first]
-    changes = [
-        (expected[: equal[0].a], tuple(word for word in lead if word in NEGATIONS)),
-        *((expected[one.a + one.size : two.a], near[one.b + one.size : two.b]) for one, two in pairwise(equal)),
-        (expected[equal[-1].a + equal[-1].size :], ()),
-    ]
-    changes = [(dropped, added) for dropped, added in changes if dropped or added]
-    changed = {word for dropped, added in changes for word in dropped + added}
-    status = "altered" if changed & _decisive_words(dictionary) else "reworded" if changes else "exact"
-    differences = [f"{' '.join(dropped)} -> {' '.join(added)}".strip() for dropped, added in changes]
-    n_equal = sum(stretch.size for stretch in equal)
+    slack = 2 + len(grant) // 3
+    shift = core.b - core.a
+    granted = _align(expected, grant, words, range(max(0, shift + grant.start - slack), shift + grant.stop + slack))
+    equal = _extend(granted, dictionary, words, min_coverage) if len(grant) < len(expected) else granted
+    n_equal, n_granted = (sum(stretch.size for stretch in stretches) for stretches in (equal, granted))
+    if max(n_equal / len(expected), n_granted / len(grant)) < min_coverage:
+        return None
+    first, last = equal[0].b, equal[-1].b + equal[-1].size - 1
+    start, stop = equal[0].a, equal[-1].a + equal[-1].size
+
+    lead = words[max(0, first - max(0, start - grant.start) - 1) : first]
+    negations = tuple(word for word in lead if word in NEGATIONS)
+    inner = [(expected[one.a + one.size : two.a], words[one.b + one.size : two.b]) for one, two in pairwise(equal)]
+    changed = {*negations, *expected[grant.start : start], *expected[stop : grant.stop]}
+    changed.update(word for dropped, added in inner for word in dropped + added)
+    changes = [(expected[:start], negations), *inner, (expected[stop:], ())]
+    differences = [f"{' '.join(old)} -> {' '.join(new)}".strip() for old, new in changes if old or new]
+    if changed & _decisive_words(dictionary):
+        status = "altered"
+    elif min(start, grant.start) > 0 or max(stop, grant.stop) < len(expected):
+        status = "partial"
+    else:
+        status = "reworded" if differences else "exact"
     return _Match(dictionary.template, first, last, status, reduction, n_equal, n_equal / len(expected), differences)
 
 
+def _align(expected: tuple[str, ...], part: range, words: tuple[str, ...], near: range) -> list[Match]:
+    """The stretches that a part of a template has in common with some of the words, in order."""
+    matcher = SequenceMatcher(None, expected[part.start : part.stop], words[near.start : near.stop], autojunk=False)
+    return [Match(part.start + a, near.start + b, size) for a, b, size in matcher.get_matching_blocks()[:-1]]
+
+
+def _extend(granted: list[Match], dictionary: _Dictionary, words: tuple[str, ...], min_coverage: float) -> list[Match]:
+    """Carry the alignment of a grant on to both sides, as far as the text goes on quoting the template.
+
+    That is to where equal words most outnumber the others, since any text has words like "the" by chance.
+    A second copy of the grant belongs to another statement.
+    """
+    expected = dictionary.words
+    grant = Counter(expected[place] for place in dictionary.grant)
+
+    def quoted(rest: tuple[str, ...], beyond: tuple[str, ...]) -> list[Match]:
+        equal, gains = _align(rest, range(len(rest)), beyond, range(2 * len(rest))), [0]
+        for one, two in pairwise([Match(0, 0, 0), *equal]):
+            added = beyond[one.b + one.size : two.b]
+            if (grant & Counter(added)).total() / grant.total() >= min_coverage:
+                break
+            gains.append(gains[-1] + two.size - max(two.a - one.a - one.size, len(added)))
+        return equal[: gains.index(max(gains))] if max(gains) > min(_CHANCE_WORDS, len(rest) - 1) else []
+
+    head, tail = granted[0], granted[-1]
+    a, b = tail.a + tail.size, tail.b + tail.size
+    before = quoted(expected[: head.a][::-1], words[: head.b][::-1])
+    return [
+        *(Match(head.a - one.a - one.size, head.b - one.b - one.size, one.size) for one in reversed(before)),
+        *granted,
+        *(Match(a + one.a, b + one.b, one.size) for one in quoted(expected[a:], words[b:])),
+    ]
+
+
 def _decisive_words(dictionary: _Dictionary) -> frozenset[str]:
     """The general decisive words and the template's versions. A full text also numbers its clauses."""
     is_text = dictionary.template.form == "text"

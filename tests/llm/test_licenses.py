@@ -3,7 +3,7 @@
 import pytest
 
 from propgraph.llm.jobs import license_report
-from propgraph.llm.license_templates import TEMPLATES, TEXTS, Template
+from propgraph.llm.license_templates import GRANTS, TEMPLATES, TEXTS, Template
 from propgraph.llm.licenses import scan_licenses
 from tests.llm.corpora import odd_documents, prose, sample_rows, table
 from tests.support import bag, executed_plan
@@ -56,6 +56,35 @@ def test_a_notice_is_found_however_little_its_template_saves(spark):
     assert [row.licenses for row in rows] == [[name] for name in notices] * len(texts)
 
 
+def test_a_licence_is_compared_to_its_last_clause(spark):
+    # The changed clauses are made up for the test.
+    cases = {
+        TEXTS["Zlib"].replace("must be plainly", "must not be plainly").replace("may not", "may"): ["-> not", "not ->"],
+        TEXTS["MIT"].replace("In no event", "In any event"): ["no -> any"],
+        TEXTS["ISC"].replace("disclaims", "never disclaims"): ["-> never"],
+        TEXTS["BSD-2-Clause"].replace("even if advised", "not if advised"): ["even -> not"],
+    }
+    found = [(row.licenses, *((one.status, one.differences) for one in row.findings)) for row in scan(spark, cases)]
+    assert found == [([], ("altered", differences)) for differences in cases.values()]
+
+    ending = "portions of the Software."
+    [row] = scan(spark, [TEXTS["MIT"].replace(ending, f"{ending} The Software shall be used for Good, not Evil.")])
+    assert (row.licenses, [one.status for one in row.findings]) == ([], ["altered"])
+
+
+@pytest.mark.parametrize("around", ["", ENGLISH * 9])
+def test_a_grant_alone_states_its_licence_in_part(spark, around):
+    rows = scan(spark, [f"{around}{grant}\n{around}" for grant in GRANTS.values()])
+    found = [(row.licenses, [one.status for one in row.findings]) for row in rows]
+    assert found == [([name], ["partial"]) for name in GRANTS]
+
+
+def test_a_grant_alone_takes_nothing_from_the_next_statement(spark):
+    rows = scan(spark, [f"{GRANTS[name]}\n{TEXTS[name]}" for name in GRANTS])
+    found = [[(one.license, one.status) for one in row.findings] for row in rows]
+    assert found == [[(name, "partial"), (name, "exact")] for name in GRANTS]
+
+
 def test_all_statements_of_a_long_block_are_found(spark):
     lines = "Licensed under CC BY-NC 4.0.\nAll rights reserved.\n" * 300
     [row] = scan(spark, [prose(2, 30_000) + "\n" + lines + TEXTS["BSD-3-Clause"]])
