@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from propgraph.llm.contamination import find_contamination
 from propgraph.llm.corpus import read_corpus
 from propgraph.llm.jaccard import jaccard_classes
-from propgraph.llm.language import train_language_model
+from propgraph.llm.language import identify_languages, train_language_model
 from propgraph.llm.licenses import scan_licenses
 from propgraph.llm.merkle import fingerprint_documents
 from propgraph.llm.packing import pack_best_fit
@@ -71,9 +71,9 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs = read_corpus(spark, data_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
-    guess = train_language_model(docs.where(~held_out)).identify(F.col("text")).alias("guess")
-    guessed = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), guess)
-    return guessed.select("doc_id", "held_out", F.col("guess.language").alias("lang_pred"), "guess.score")
+    guessed = identify_languages(docs, train_language_model(docs.where(~held_out)))
+    marked = guessed.withColumn("held_out", F.coalesce(held_out, F.lit(False)))
+    return marked.select("doc_id", "held_out", F.col("language").alias("lang_pred"), "score")
 
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,10 +4,11 @@ After Jauhiainen, Lindén and Jauhiainen, "HeLI, a Word-Based Backoff Method for
 (2016). A word that the model knows scores its log frequency in each language. Any other word scores the
 mean log frequency of its longest character n-grams that the model knows. The best sum over all words wins.
 
-A feature's order is the length of its n-gram, or 0 for a word.
+A feature's order is the length of its n-gram, or 0 for a word. The model keeps every feature. The most frequent
+ones are broadcast, and the others are found by joins, which shuffle only rare words and no text.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -19,8 +20,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from propgraph.llm.batches import SLICE_BYTES, Words, index_words, objects, offsets, owners, slices
-from propgraph.llm.corpus import store_step, text_of
+from propgraph.llm.corpus import content_key, join_by_text, store_step, text_of
 from propgraph.operators.frames import column
+from propgraph.operators.joins import broadcast_if_few, never_broadcast, skew_join
+from propgraph.workspace import Saved
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1000
@@ -34,10 +37,14 @@ _Table = tuple[pa.Array, np.ndarray]
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The sorted languages, and a table of features for each order."""
+    """The sorted languages, and a broadcast table of features for each order.
+
+    If those tables lack any feature, ``stored`` has all words and all n-grams.
+    """
 
     languages: Sequence[str]
     tables: Broadcast
+    stored: tuple[Saved, Saved] | None = None
 
     def identify(self, text: Column) -> Column:
         """A struct of the ``language`` of a whole text and a ``score`` from 0 to 1.
@@ -45,7 +52,11 @@ class LanguageModel:
         The score is the winner's posterior probability times the share of words of which the model knows
         anything, so it is 0 for an unknown script. Ties go to the first language. A null text, one without
         a letter, and any text under a model without languages are ``und`` with score 0.
+
+        An expression cannot join, so a model larger than its broadcast needs ``identify_languages``.
         """
+        if self.stored:
+            raise ValueError("The model is larger than its broadcast; use identify_languages or keep_identified")
         languages, tables = self.languages, self.tables
 
         @F.arrow_udf("struct<language string, score double>")
@@ -60,10 +71,10 @@ def train_language_model(
 ) -> LanguageModel:
     """Count the words and n-grams of all examples. Rows with a null text or language teach nothing.
 
-    The model is broadcast, so it has at most ``max_features`` of each order: for every language an equal
-    share of its most frequent ones. Equally frequent features are kept or left out together, and a word
-    that is left out is scored by its n-grams like any unseen word. A repeated row counts each time, and a text
-    of any length whole. Other columns are ignored, and an empty table gives a model without languages.
+    At most ``max_features`` of each order are broadcast: for every language an equal share of its most frequent
+    ones. The others stay in scratch tables, so the bound decides the cost and not the result. A repeated row
+    counts each time, and a text of any length whole. Other columns are ignored, and an empty table gives a model
+    without languages.
     """
     labelled = examples.select(text_of(text).alias("text"), column(language).cast("string").alias("language"))
     words = _add_up(labelled.where(F.col("language").isNotNull()).mapInArrow(_count_words, _COUNTS))
@@ -72,11 +83,32 @@ def train_language_model(
     languages = sorted(row.language for row in words.rows.select("language").distinct().take(MAX_LANGUAGES + 1))
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"Column {language!r} has more than {MAX_LANGUAGES} values; it cannot hold languages")
-    kept = _most_frequent(words.rows.union(grams.rows), max_features // max(1, len(languages))).toArrow()
+    limit = max_features // max(1, len(languages))
+    figures = {"n": F.count("*"), "n_rare": F.count_if(~F.col("is_frequent"))}
+    words, grams = (store_step(_scored(one.rows, languages, limit), replacing=one, **figures) for one in (words, grams))
+    kept = words.rows.union(grams.rows).where("is_frequent").toArrow()
+    tables = [_tabulate(kept.filter(pc.field("order") == order), languages) for order in range(max_order + 1)]
+    broadcast = examples.sparkSession.sparkContext.broadcast(tables)
+    if words.figures["n_rare"] or grams.figures["n_rare"]:
+        return LanguageModel(languages, broadcast, (words, grams))
     words.discard()
     grams.discard()
-    tables = [_tabulate(kept.filter(pc.field("order") == order), languages) for order in range(max_order + 1)]
-    return LanguageModel(languages, examples.sparkSession.sparkContext.broadcast(tables))
+    return LanguageModel(languages, broadcast)
+
+
+def identify_languages(
+    docs: DataFrame, model: LanguageModel, *, id_column: str = "doc_id", text: str = "text"
+) -> DataFrame:
+    """For each row its id, ``language`` and ``score``, as ``LanguageModel.identify`` defines them, under any model.
+
+    A null or repeated id is carried along. Other columns are ignored, and an empty table gives no rows.
+    """
+    if model.stored:
+        keyed = docs.select(column(id_column).alias("id"), content_key(text_of(text)))
+        guessed = skew_join(keyed, _stored_guesses(docs, model, text).rows, "text_key", "left")
+    else:
+        guessed = docs.select(column(id_column).alias("id"), model.identify(column(text)).alias("guess"))
+    return guessed.select(F.col("id").alias(id_column), "guess.language", "guess.score")
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, *, text: str = "text", min_score: float = 0.5) -> DataFrame:
@@ -88,7 +120,11 @@ def keep_identified(docs: DataFrame, model: LanguageModel, *, text: str = "text"
     """
     if not model.languages:
         return docs.where(column(text).rlike(r"\p{L}"))
-    return docs.where(model.identify(column(text))["score"] >= min_score)
+    if not model.stored:
+        return docs.where(model.identify(column(text))["score"] >= min_score)
+    guesses = _stored_guesses(docs, model, text)
+    unsure = guesses.rows.where(F.col("guess.score") < min_score).select("text_key")
+    return join_by_text(docs, text, store_step(unsure, replacing=guesses, n=F.count("*")), "anti").select("doc.*")
 
 
 def _words(texts: pa.Array) -> Words:
@@ -134,31 +170,35 @@ def _add_up(counts: DataFrame) -> DataFrame:
     return counts.groupBy("language", "order", "feature").agg(F.sum("n").alias("n"))
 
 
-def _most_frequent(counts: DataFrame, limit: int) -> DataFrame:
-    """At most ``limit`` features per language and order, with their ``log_frequency``.
+def _scored(counts: DataFrame, languages: Sequence[str], limit: int) -> DataFrame:
+    """Every feature with its ``scores``, a log frequency per language, and whether it ``is_frequent`` in any.
 
-    The cut-off comes from the number of features with each count. Those are few rows, because n different
-    counts add up to about n * n / 2 or more, so no vocabulary is sorted in one task.
+    A language that lacks a feature gets a tenth of the least frequency of that order. At most ``limit`` features
+    per language and order are frequent. The cut-off comes from the number of features with each count. Those are
+    few rows, because n different counts add up to about n * n / 2 or more, so no vocabulary is sorted in one task.
     """
     table = ["language", "order"]
     levels = counts.groupBy(*table, "n").agg(F.count("*").alias("n_features"))
     levels = levels.withColumn("rank", F.sum("n_features").over(Window.partitionBy(*table).orderBy(F.desc("n"))))
     cuts = levels.groupBy(*table).agg(
         F.min(F.when(F.col("rank") <= limit, F.col("n"))).alias("least"),
+        F.min("n").alias("rarest"),
         F.sum(F.col("n") * F.col("n_features")).alias("total"),
     )
-    kept = counts.join(F.broadcast(cuts), table).where(F.col("n") >= F.col("least"))
-    return kept.select(*table, "feature", F.log(F.col("n") / F.col("total")).alias("log_frequency"))
+    cuts = cuts.withColumn("floor", F.min(F.col("rarest") / F.col("total") / 10).over(Window.partitionBy("order")))
+    shares = counts.join(F.broadcast(cuts), table).withColumn("share", F.col("n") / F.col("total"))
+    features = shares.groupBy("order", "feature").agg(
+        F.map_from_entries(F.collect_list(F.struct("language", "share"))).alias("shares"),
+        F.min("floor").alias("floor"),
+        (F.count_if(F.col("n") >= F.col("least")) > 0).alias("is_frequent"),
+    )
+    scores = F.array(*(F.log(F.coalesce(F.col("shares")[name], "floor")) for name in languages))
+    return features.select("order", "feature", scores.cast("array<float>").alias("scores"), "is_frequent")
 
 
 def _tabulate(kept: pa.Table, languages: Sequence[str]) -> _Table:
-    """A language that lacks a feature gets a tenth of the least frequency in the table."""
-    features = kept["feature"].combine_chunks().dictionary_encode()
-    values = kept["log_frequency"].to_numpy()
-    matrix = np.full((len(features.dictionary), len(languages)), values.min(initial=0) - np.log(10), np.float32)
-    columns = pc.index_in(kept["language"], pa.array(languages, pa.string())).to_numpy()
-    matrix[features.indices.to_numpy(), columns] = values
-    return features.dictionary, matrix
+    matrix = kept["scores"].combine_chunks().flatten().to_numpy().reshape(len(kept), len(languages))
+    return kept["feature"].combine_chunks(), matrix
 
 
 def _sum_rows(matrix: np.ndarray, rows: np.ndarray, targets: np.ndarray, n_targets: int) -> np.ndarray:
@@ -201,3 +241,88 @@ def _identify(texts: pa.Array, languages: Sequence[str], tables: Sequence[_Table
         confidence = np.where(has_letter, posterior * known_share, confidence)
     names = pa.array([*languages, UNDETERMINED], pa.string()).take(choices)
     return pa.StructArray.from_arrays([names, pa.array(confidence)], ["language", "score"])
+
+
+def _stored_guesses(docs: DataFrame, model: LanguageModel, text: str) -> Saved:
+    """The ``guess`` for each ``text_key``: the sum of its broadcast words, its stored words and its unseen words."""
+    languages, tables, (words, grams) = model.languages, model.tables, model.stored
+
+    @F.arrow_udf("struct<scores array<double>, n_known bigint, n_words bigint, has_letter boolean, rare array<string>>")
+    def tally(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([_tally(texts[part], tables.value[0]) for part in slices(texts)])
+
+    def each_language(aggregate: Callable[[Column], Column]) -> Column:
+        return F.array(*(aggregate(F.col("scores")[place]) for place in range(len(languages)))).alias("scores")
+
+    def total(values: Column) -> Column:
+        return F.coalesce(F.sum(values), F.lit(0.0))
+
+    tallied = docs.select(content_key(text_of(text)), tally(text_of(text)).alias("tally"))
+    frequent = store_step(tallied.select(F.monotonically_increasing_id().alias("row"), "text_key", "tally.*"))
+
+    rare = never_broadcast(frequent.rows.select("row", F.explode("rare").alias("feature")))
+    unseen = F.collect_list(F.when(F.isnull("scores"), F.col("feature"))).alias("unseen")
+    per_row = skew_join(rare, words.rows.select("feature", "scores"), "feature", "left").groupBy("row")
+    looked_up = store_step(per_row.agg(each_language(total), F.count("scores").alias("n_known"), unseen))
+
+    asked = looked_up.rows.select("row", F.posexplode("unseen").alias("place", "word"))
+    asked = asked.mapInArrow(partial(_list_grams, tables), "row bigint, place int, order int, feature string")
+    known = broadcast_if_few(grams.rows, grams.figures["n"] * len(languages))
+    found = skew_join(never_broadcast(asked), known, ["feature", "order"])
+    means = found.groupBy("row", "place", "order").agg(each_language(F.avg))
+    # Single-precision terms add up without rounding, so the order of the rows does not show in a sum.
+    backed_off = means.groupBy("row", "place").agg(F.max_by("scores", "order").cast("array<float>").alias("scores"))
+
+    parts = frequent.rows.drop("rare")
+    for more in looked_up.rows, backed_off.withColumn("n_known", F.lit(1)):
+        parts = parts.unionByName(more.select("row", "scores", "n_known"), allowMissingColumns=True)
+    facts = (F.max(name).alias(name) for name in ("text_key", "n_words", "has_letter"))
+    sums = parts.groupBy("row").agg(each_language(total), F.sum("n_known").alias("n_known"), *facts)
+    guesses = store_step(sums.select("text_key", _guess(languages).alias("guess")).dropDuplicates(["text_key"]))
+    frequent.discard()
+    looked_up.discard()
+    return guesses
+
+
+def _tally(texts: pa.Array, table: _Table) -> pa.StructArray:
+    """For each text, the sum of the words that a table has, and the list of the others."""
+    words, (features, matrix) = _words(texts), table
+    rows = pc.index_in(words.distinct, features).fill_null(-1).to_numpy()[words.codes]
+    is_known = rows >= 0
+    totals = _sum_rows(matrix, rows[is_known], owners(words.bounds)[is_known], len(texts))
+    rare_bounds = offsets(~is_known)[words.bounds]
+    fields = {
+        "scores": pa.ListArray.from_arrays(np.arange(len(texts) + 1) * matrix.shape[1], totals.ravel()),
+        "n_known": np.diff(words.bounds - rare_bounds),
+        "n_words": np.diff(words.bounds),
+        "has_letter": pc.match_substring_regex(texts, r"\pL"),
+        "rare": pa.ListArray.from_arrays(rare_bounds, words.distinct.take(words.codes[~is_known])),
+    }
+    return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+
+def _list_grams(tables: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each word's n-grams, from the longest down to the first order of which the broadcast has any."""
+    for batch in batches:
+        for part in slices(batch["word"], SLICE_BYTES // 8):
+            waiting = batch[part]
+            for order in range(len(tables.value) - 1, 0, -1):
+                if not len(waiting):
+                    break
+                grams, word = _grams(objects(waiting["word"]), order)
+                places = {name: waiting[name].take(word) for name in ("row", "place")}
+                yield pa.record_batch({**places, "order": np.full(len(word), order, np.int32), "feature": grams})
+                is_known = pc.is_in(grams, tables.value[order][0]).to_numpy(zero_copy_only=False)
+                waiting = waiting.filter(np.bincount(word[is_known], minlength=len(waiting)) == 0)
+
+
+def _guess(languages: Sequence[str]) -> Column:
+    """The language and score that follow from a text's sums."""
+    best = F.array_max("scores")
+    language = F.element_at(F.lit(list(languages)), F.array_position("scores", best).cast("int"))
+    posterior = 1 / F.aggregate("scores", F.lit(0.0), lambda mass, score: mass + F.exp(score - best))
+    score = posterior * F.col("n_known") / F.greatest("n_words", F.lit(1))
+    return F.struct(
+        F.when(F.col("has_letter"), language).otherwise(UNDETERMINED).alias("language"),
+        F.when(F.col("has_letter"), score).otherwise(0.0).alias("score"),
+    )

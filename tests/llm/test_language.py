@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from propgraph.llm.jobs import language_predictions
-from propgraph.llm.language import keep_identified, train_language_model
+from propgraph.llm.language import identify_languages, keep_identified, train_language_model
 from tests.llm.corpora import odd_documents, prose, sample_rows, table, write_corpus
 from tests.support import bag
 
@@ -59,6 +59,27 @@ def test_the_model_keeps_to_its_bound_and_the_filter_to_the_columns(spark):
     assert bag(kept) == bag(table(spark, clean))
 
 
+def test_a_word_beyond_the_broadcast_is_still_known(spark):
+    examples = [(1, "abab abab abab xyz", "one"), (2, "cdcd cdcd cdcd", "two")]
+    model = train_language_model(table(spark, examples), max_features=2)
+    kept = keep_identified(table(spark, [(1, "xyz"), (2, "qq")]), model)
+    assert [row.doc_id for row in kept.collect()] == [1]
+    with pytest.raises(ValueError, match="identify_languages"):
+        model.identify(F.col("text"))
+
+
+@pytest.mark.parametrize("max_features", [0, 100])
+def test_the_size_of_the_broadcast_changes_no_result(spark, max_features):
+    examples = table(spark, [(1, prose(1, 900, "abcdef"), "one"), (2, prose(2, 700, "bcdefg"), "two")])
+    texts = [*prose(1, 40, "abcdef").split(), *(prose(seed, 3, "abcdefgxy") for seed in range(200))]
+    texts += [None, "", "12 ?", "東京", "abc 東京", "abc 東京", "fed fed fed"]
+    expected = identify(spark, train_language_model(examples), texts)
+    model = train_language_model(examples, max_features=max_features)
+    rows = sorted(identify_languages(table(spark, enumerate(texts)), model).collect())
+    assert [row[1:] for row in rows] == [(language, pytest.approx(score, abs=1e-5)) for language, score in expected]
+    assert identify_languages(table(spark, []), model).collect() == []
+
+
 def test_nothing_to_learn_from(spark, tmp_path):
     model = train_language_model(table(spark, []))
     assert identify(spark, model, ["word"]) == [("und", 0)]
