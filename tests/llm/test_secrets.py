@@ -87,5 +87,22 @@ def test_redaction_masks_all_but_examples_and_keeps_every_row(spark):
     assert bag(redacted) == bag(table(spark, expected))
 
 
+def test_tokens_of_a_few_owners_are_reported_and_masked(spark):
+    # All tokens are made up for the test.
+    cases = [
+        (f"ghp_{made_up(1)[:18]}Z{made_up(2)[:17]}", "ab", [("vendor", "shared"), ("opaque", "shared")]),
+        (f"sk_live_{made_up(3)[:20]}", "abc", [("vendor", "shared")]),
+        (f"Zq7{made_up(4)[:24]}", "ab", [("opaque", "shared")]),
+        (f"sk_live_{made_up(5)[:20]}", "abcd", []),
+        ("Zq7" * 8, "a", []),
+    ]
+    copies = [(f"see {token}", owner, found) for token, owners, found in cases for owner in owners]
+    docs = table(spark, [(number, text, None, owner) for number, (text, owner, _) in enumerate(copies)])
+    scanned = scan_secrets(docs, DOCUMENT_OWNERSHIP).orderBy("doc_id").collect()
+    assert [[(one.kind, one.verdict) for one in row.findings] for row in scanned] == [found for *_, found in copies]
+    redacted = redact_secrets(docs, DOCUMENT_OWNERSHIP).orderBy("doc_id").collect()
+    assert [row.text for row in redacted] == ["see <SECRET>" if found else text for text, _, found in copies]
+
+
 def test_an_empty_table(spark, tmp_path):
     assert secret_report(spark, write_corpus(tmp_path)).collect() == []
