@@ -22,7 +22,7 @@ def made_up(seed):
 
 def report_by_hand(doc_id, text):
     spans = sorted(
-        (found.start(group), rank, kind, found.end(group))
+        (found.start(), rank, kind, found.end())
         for rank, (kind, (pattern, group, length)) in enumerate(BASE_KINDS.items())
         for found in re.finditer(pattern, text or "")
         if len(found[group]) >= length
@@ -43,6 +43,14 @@ def test_base_spans_are_those_of_the_patterns(spark, small_data, tmp_path):
     assert not re.search("Python|Arrow|Pandas", executed_plan(report))
 
 
+def test_an_assignment_spans_its_whole_match_and_only_its_value_is_masked(spark, tmp_path):
+    rows = [(1, f"🎭 Token = '{made_up(1)}'")]
+    [report] = secret_report(spark, write_corpus(tmp_path, documents=rows)).collect()
+    assert report.spans == "assign:2:51,hex:11:51"
+    assert report.base_sha256 == sha256(report.spans.encode()).hexdigest()
+    assert redact_secrets(table(spark, rows), DOCUMENT_OWNERSHIP).first().text == "🎭 Token = '<SECRET>'"
+
+
 def test_who_holds_a_value_decides_its_verdict(spark):
     opaque = "Zq7" + made_up("opaque")[:24]
     holders = {
