@@ -2,12 +2,12 @@
 
 import unicodedata
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from propgraph.functions.cells import normalize_name
 from propgraph.functions.ids import unit_hash
-from propgraph.operators.joins import skew_join, tiled_join
+from propgraph.operators.joins import never_broadcast, skew_join, tiled_join
 from propgraph.operators.ordering import greatest_per_key
 from propgraph.workspace import materialize
 
@@ -37,43 +37,67 @@ def match_persons(entries: DataFrame, links: DataFrame, min_score: float = MIN_S
     name = F.translate(normalize_name(F.col("name")), "".join(_BASE_LETTERS), "".join(_BASE_LETTERS.values()))
     entries = materialize(entries.withColumn("name", name).dropna(subset="name").distinct())
     hashed = entries.withColumn("name_hash", F.xxhash64("name"))
-    blocked = materialize(skew_join(hashed, _name_blocks(entries), "name_hash"))
-    signatures = _collaborator_signatures(links, blocked.select("person_id").distinct())
-    scored = _compare(_meetings(skew_join(blocked, signatures, "person_id", "left")))
+    blocked = skew_join(hashed, _name_blocks(entries), "name_hash")
+    blocked = materialize(blocked.withColumn("entry", F.monotonically_increasing_id()).drop("name_hash"))
+    signatures = materialize(_collaborator_signatures(links, blocked.select("person_id").distinct()))
+    pairs = _meetings(blocked, signatures)
+    for side in ("one", "other"):
+        signed = skew_join(pairs.withColumn("person_id", F.col(side)["person_id"]), signatures, "person_id", "left")
+        pairs = signed.withColumn(side, F.col(side).withField("signature", F.col("signature"))).select("one", "other")
+    scored = _compare(pairs)
     return greatest_per_key(scored.where(F.col("score") >= min_score), ["person_id", "matched_id"], ["score"])
 
 
-def _meetings(blocked: DataFrame) -> DataFrame:
+def _meetings(blocked: DataFrame, signatures: DataFrame) -> DataFrame:
     """The pairs of entries, ``one`` and an ``other`` with a smaller id, that share a block and a clue.
 
     Entries that are equal in name and dates are represented by their least id. So a name that is repeated
     a million times gives a million pairs, not their square.
     """
-    entry = F.struct("person_id", "name", "birth", "death", "signature")
-    clues = F.array_compact(F.concat(F.array(F.col("birth").cast("bigint")), F.coalesce("signature", F.array())))
-    placed = blocked.select("block", F.explode(clues).alias("clue"), entry.alias("one"))
-    placed = materialize(placed.select(F.xxhash64("block", "clue").alias("place"), "one"))
+    described = blocked.select("entry", F.struct("person_id", "name", "birth", "death").alias("one"))
+    placed = materialize(skew_join(_shared_places(blocked, signatures), described, "entry").drop("entry"))
     representatives = placed.groupBy("place", "one.name", "one.birth", "one.death").agg(F.min("one").alias("other"))
     pairs = tiled_join(placed, representatives.select("place", "other"), "place")
     return pairs.where(F.col("one.person_id") > F.col("other.person_id")).select("one", "other").distinct()
 
 
+def _shared_places(blocked: DataFrame, signatures: DataFrame) -> DataFrame:
+    """Each ``entry`` with every ``place``, a hash of a block and a clue, at which it is not alone.
+
+    The more names there are, the more of them are alike by chance, but hardly any of those share a clue too.
+    So nothing but these two numbers is shuffled until a place is known to be shared.
+    """
+    clues = F.array_compact(F.concat(F.array(F.col("birth").cast("bigint")), F.coalesce("signature", F.array())))
+    places = (
+        skew_join(blocked, signatures, "person_id", "left")
+        .select("entry", "blocks", F.explode(clues).alias("clue"))
+        .withColumn("block", F.explode("blocks"))
+        .select("entry", F.xxhash64("block", "clue").alias("place"))
+    )
+    shared = materialize(places.groupBy("place").count().where(F.col("count") > 1).select("place"))
+    return skew_join(places, shared, "place", "semi")
+
+
 def _name_blocks(entries: DataFrame) -> DataFrame:
-    """``name_hash`` and a ``block`` for each spelling that the name shares with another entry's.
+    """``name_hash`` and ``blocks``, the spellings that the name shares with another entry's, if there are any.
 
     Names are alike if they are equal after at most one letter is deleted from each. That covers one
-    missing, extra or wrong letter, and two swapped ones.
+    missing, extra or wrong letter, and two swapped ones. The different names of a block are one letter
+    from its spelling, so its size is bounded however many entries there are.
     """
     name, block, name_hash = F.col("name"), F.col("block"), F.col("name_hash")
     # Deleting beyond the last letter leaves the whole name.
     deletions = entries.groupBy(name).count().withColumn("place", F.explode(F.sequence(F.lit(1), F.length(name) + 1)))
     spellings = deletions.select(
-        F.xxhash64(name).alias("name_hash"), F.xxhash64(F.overlay(name, F.lit(""), "place", 1)).alias("block"), "count"
+        F.xxhash64(name).alias("name_hash"),
+        F.xxhash64(F.overlay(name, F.lit(""), "place", 1)).alias("block"),
+        # Entries with the very same name need to meet only once, under the whole name.
+        ((F.col("count") > 1) & (F.col("place") > F.length(name))).alias("is_repeated"),
     )
-    # Entries with the very same name need to meet only once, under the whole name.
-    is_shared = (F.min(name_hash) != F.max(name_hash)) | F.bool_or((block == name_hash) & (F.col("count") > 1))
-    shared = materialize(spellings.groupBy(block).agg(is_shared.alias("is_shared")).where("is_shared").select(block))
-    return skew_join(spellings, shared, "block", "semi").select(name_hash, block).distinct()
+    alike = Window.partitionBy(block)
+    is_shared = (F.min(name_hash).over(alike) != F.max(name_hash).over(alike)) | F.col("is_repeated")
+    shared = spellings.withColumn("is_shared", is_shared).where("is_shared")
+    return shared.groupBy(name_hash).agg(F.collect_set(block).alias("blocks"))
 
 
 def _collaborator_signatures(links: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -86,12 +110,15 @@ def _collaborator_signatures(links: DataFrame, wanted: DataFrame) -> DataFrame:
     links = materialize(links)
     slowness = links.groupBy("person_id").agg(F.sqrt(F.count("*")).alias("slowness"))
     waits = {f"wait_{seed}": -F.log1p(-unit_hash("person_id", seed=seed)) for seed in range(_MIN_HASHES)}
+    credited = materialize(skew_join(links, wanted, "person_id", "semi"))
+    # A shuffle join brings each crew together while its rows are narrow, so its minima are shuffled only once.
+    movies = never_broadcast(credited.select("movie_id").distinct())
     crews = (
-        skew_join(links, slowness, "person_id")
+        skew_join(skew_join(links, slowness, "person_id"), movies, "movie_id", "semi")
         .groupBy("movie_id")
         .agg(*(F.min(wait * F.col("slowness")).alias(name) for name, wait in waits.items()))
     )
-    careers = skew_join(skew_join(links, wanted, "person_id", "semi"), crews, "movie_id")
+    careers = skew_join(credited, crews, "movie_id")
     return careers.groupBy("person_id").agg(F.array(*(F.xxhash64(F.min(name)) for name in waits)).alias("signature"))
 
 
