@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from propgraph.operators.joins import skew_join
-from propgraph.operators.ordering import greatest_per_key
+from propgraph.operators.joins import never_broadcast, skew_join
+from propgraph.operators.ordering import greatest_per_key, in_ranges
+from propgraph.workspace import materialize, save
 
 # A contributor's record is discounted as if they had this many more items without any label.
 _PRIOR_ITEMS = 2
@@ -19,16 +20,40 @@ def vote_on_labels(targets: DataFrame, links: DataFrame, known: DataFrame) -> Da
     fallback = known.groupBy("label").count().orderBy(F.desc("count"), "label").first()
     # Weighing each label by its item's number of labels counts items and labels in one aggregation.
     labelled = skew_join(known, known.groupBy("item_id").agg((1 / F.count("*")).alias("part")), "item_id")
-    records = (
-        skew_join(links, labelled, "item_id")
-        .groupBy("contributor", "label")
-        .agg(F.count("*").alias("n_items"), F.sum("part").alias("parts"))
+    worked_on = in_ranges(skew_join(links, labelled, "item_id"), ["contributor", "label", "item_id"], links.count())
+    records = materialize(
+        worked_on.groupBy("contributor", "label").agg(F.count("*").alias("n_items"), F.sum("part").alias("parts"))
     )
-    careers = records.groupBy("contributor").agg(F.rint(F.sum("parts")).alias("all_items"))
-    vote = (F.col("n_items") / (F.col("all_items") + _PRIOR_ITEMS)).cast("decimal(13, 12)")
-    leanings = records.join(careers, "contributor").select("contributor", "label", vote.alias("vote"))
-    ballots = skew_join(skew_join(links, targets, "item_id", "semi"), leanings, "contributor")
-    tallies = ballots.groupBy("item_id", "label").agg(F.sum("vote").alias("votes"))
+    careers = records.groupBy("contributor").agg(
+        F.rint(F.sum("parts")).alias("all_items"),
+        F.count("*").alias("n_labels"),
+        F.max(F.struct("n_items", "label"))["label"].alias("favourite"),
+    )
+    voters = skew_join(skew_join(links, targets, "item_id", "semi"), careers, "contributor")
+    tallies = _tallies(materialize(voters), records.drop("parts"))
     winners = greatest_per_key(tallies, ["item_id"], ["votes"]).drop("votes")
     commonest = F.lit(fallback.label if fallback else None)
     return targets.join(winners, "item_id", "left").withColumn("label", F.coalesce("label", commonest))
+
+
+def _tallies(voters: DataFrame, records: DataFrame) -> DataFrame:
+    """Each ``item_id`` with the exact ``votes`` of every ``label`` that can win it.
+
+    Someone who works everywhere has every label, so the votes of an item's voter with most labels are looked up
+    and not listed. Of the labels that nobody else votes for, none can beat that voter's favourite.
+    """
+    vote = (F.col("n_items") / (F.col("all_items") + _PRIOR_ITEMS)).cast("decimal(13, 12)")
+    widest = materialize(greatest_per_key(voters, ["item_id"], ["n_labels"]))
+    others = save(voters.join(widest, ["item_id", "contributor"], "anti"), n_votes=F.sum("n_labels"))
+    ballots = skew_join(others.rows, never_broadcast(records), "contributor")
+    ballots = ballots.select("item_id", "label", "contributor", vote.alias("vote"))
+    ballots = ballots.union(widest.select("item_id", "favourite", "contributor", F.lit(0)))
+    listed = (
+        in_ranges(ballots, ["item_id", "label", "contributor"], (others.figures["n_votes"] or 0) + widest.count())
+        .groupBy("item_id", "label")
+        .agg(F.sum("vote").alias("votes"))
+    )
+    is_own = (F.col("contributor") == F.col("voter")) & F.col("label").eqNullSafe(F.col("choice"))
+    choices = never_broadcast(records.toDF("voter", "choice", "n_items"))
+    completed = skew_join(listed, widest, "item_id").join(choices, is_own, "left")
+    return completed.select("item_id", "label", (F.col("votes") + F.coalesce(vote, F.lit(0))).alias("votes"))

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from propgraph.operators.frames import column, local_table
 from propgraph.operators.joins import skew_join
-from propgraph.session import shuffle_width
+from propgraph.session import shuffle_width, task_count
 from propgraph.workspace import materialize
 
 COPIES_PER_TASK = 100_000
+ROWS_PER_RANGE = 500_000
 
 
 def top_per_group(rows: DataFrame, group: str, order: Sequence[Column | str], limit: int) -> DataFrame:
@@ -52,6 +53,15 @@ def repeat_rows(rows: DataFrame, times: str, per_task: int = COPIES_PER_TASK) ->
     return few.union(many).withColumn("copy_no", F.explode(copies)).drop("_first", times)
 
 
+def in_ranges(rows: DataFrame, order: Sequence[str], n_rows: int) -> DataFrame:
+    """About ``n_rows`` rows in partitions of bounded size, to be grouped by the leading columns of ``order``.
+
+    Straight after a join on another key, a task holds a group in memory for nearly every row that it produces.
+    In a range it holds few groups, nearly all of them whole. The last columns spread a hot group over tasks.
+    """
+    return rows.repartitionByRange(task_count(rows.sparkSession, n_rows, ROWS_PER_RANGE), *order)
+
+
 def cut_into_segments(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add ``segment``, which cuts the rows, sorted by ``order``, into ranges of about equal size.
 
