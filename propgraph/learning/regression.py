@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from propgraph.operators.joins import skew_join
+from propgraph.operators.ordering import in_ranges
 from propgraph.workspace import materialize, save
 
 # A trait's effect is shrunk as if it had also been seen on this many average items.
@@ -34,10 +35,11 @@ def regress_on_traits(traits: DataFrame, known: DataFrame, kinds: Sequence[str])
     others_total = F.col("total") - F.coalesce("deviation", F.lit(0.0))
     n_others = F.col("n") - F.col("deviation").isNotNull().cast("int")
     effect = F.coalesce(others_total / (n_others + _PRIOR_ITEMS), F.lit(0.0))
+    weighed = skew_join(seen, totals, ["trait", "kind"], "left").select(*seen.columns, effect.alias("effect"))
     effects = materialize(
-        skew_join(seen, totals, ["trait", "kind"], "left")
+        in_ranges(weighed, ["item_id", "trait"], seen.count())
         .groupBy("item_id", "deviation")
-        .agg(*(F.avg(F.when(F.col("kind") == kind, effect)).alias(kind) for kind in kinds))
+        .agg(*(F.avg(F.when(F.col("kind") == kind, F.col("effect"))).alias(kind) for kind in kinds))
         .fillna(0.0, list(kinds))
     )
 
