@@ -2,6 +2,7 @@
 
 import math
 from collections import defaultdict
+from collections.abc import Callable
 from statistics import pvariance
 
 from pyspark.sql import Column, DataFrame, Row
@@ -15,13 +16,13 @@ from propgraph.workspace import Saved, materialize, read_all, save
 # 2^10 registers give a standard error of about 3 percent.
 _SKETCH_BITS = 10
 
-# A part that holds a twentieth of the nodes is missed by this many sources once in 700 times.
+# A part that holds a twentieth of the nodes is missed by this many sources once in 700 times. A byte numbers them.
 _SOURCES_PER_BATCH = 128
 _STANDARD_ERRORS = 4
-_SEARCH_KEY = ("source", "node_id")
 
 # An arc carries a message for every source, so fewer of them fill a task.
 _ARCS_PER_SEARCH_PARTITION = 10_000
+_ARCS_PER_RECEIVING_TASK = 200_000
 
 
 def pagerank(nodes: DataFrame, arcs: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -89,9 +90,10 @@ def sampled_betweenness(
         while True:
             sources = shuffled.limit(len(searches) + _SOURCES_PER_BATCH).offset(len(searches))
             levels = _gather_dependencies(routes, _count_paths(routes, sources))
-            batch = read_all(levels).groupBy("source").agg(F.count("*"), F.sum("dependency")).collect()
+            visits = _unpack(read_all(levels), "dependency")
+            batch = visits.groupBy("source").agg(F.count("*"), F.sum("dependency")).collect()
             searches += batch
-            folded = _fold(read_all(levels), batch, sums)
+            folded = _fold(visits, batch, sums)
             sums = save(folded, replacing=sums, error=F.max(standard_error), total=F.sum(betweenness))
             for level in levels:
                 level.discard()
@@ -106,14 +108,21 @@ def sampled_betweenness(
 
 
 def _count_paths(routes: Routes, sources: DataFrame) -> list[Saved]:
-    """For each distance from 0: the nodes that far from each ``source``, with their shortest ``paths``."""
-    start = sources.select(F.col("node_id").alias("source"), "node_id", F.lit(1.0).alias("paths"))
-    levels = [save(start, n=F.count("*"))]
+    """For each distance from 0: the nodes that far from some ``source``, with their shortest ``paths``.
+
+    A level has one row per node, in which those columns are lists, and ``n`` counts their entries. So an arc
+    carries one message per level for all sources together.
+    """
+    numbered = ((node, [number], [1.0]) for number, (node,) in enumerate(sources.select("node_id").collect()))
+    start = local_table(sources.sparkSession, numbered, "node_id bigint, source array<tinyint>, paths array<double>")
+
+    def reached(met: DataFrame) -> DataFrame:
+        return met.where(F.col("paths").isNull()).select("node_id", "source", F.col("received").alias("paths"))
+
+    levels = [_save_level(start)]
     while levels[-1].figures["n"]:
         # Without direction, a step can lead back only to the last two levels.
-        met = _meet(routes, levels[-1], F.col("paths"), read_all(levels[-2:]))
-        reached = met.where(F.col("paths").isNull()).select(*_SEARCH_KEY, F.col("received").alias("paths"))
-        levels.append(save(reached, n=F.count("*")))
+        levels.append(_save_level(_meet(routes, levels[-1], F.col("paths"), read_all(levels[-2:]), reached)))
     if len(levels) > 1:
         levels.pop().discard()
     return levels
@@ -127,28 +136,58 @@ def _gather_dependencies(routes: Routes, levels: list[Saved]) -> list[Saved]:
     """
     paths, settled = F.col("paths"), []
     dependency = F.coalesce(paths * F.col("received"), F.lit(0.0)).alias("dependency")
+    per_path = F.zip_with("dependency", "paths", lambda beyond, n_paths: (1 + beyond) / n_paths)
+
+    def depending(met: DataFrame) -> DataFrame:
+        return met.where(paths.isNotNull()).select("node_id", "source", paths, dependency)
+
     for level in reversed(levels):
         if level is levels[0] or level is levels[-1]:
-            rows = level.rows.withColumn("dependency", F.lit(0.0))
+            rows = level.rows.withColumn("dependency", F.array_repeat(F.lit(0.0), F.size("source")))
         else:
-            met = _meet(routes, settled[-1], (1 + F.col("dependency")) / paths, level.rows)
-            rows = met.where(paths.isNotNull()).select(*_SEARCH_KEY, paths, dependency)
-        settled.append(save(rows, replacing=level, n=F.count("*")))
+            rows = _meet(routes, settled[-1], per_path, level.rows, depending)
+        settled.append(_save_level(rows, replacing=level))
     return settled
 
 
-def _meet(routes: Routes, senders: Saved, value: Column, known: DataFrame) -> DataFrame:
-    """Per source and node: the sum of the values ``received``, and its ``paths`` if it is ``known``."""
-    return (
-        union_all([routes.send_from(senders, *_SEARCH_KEY, value.alias("received")), known])
-        .groupBy(*_SEARCH_KEY)
-        .agg(F.sum("received").alias("received"), F.max("paths").alias("paths"))
-    )
+def _meet(
+    routes: Routes, senders: Saved, values: Column, known: DataFrame, conclude: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The level that follows from sending a list of ``values``, one per source, along every arc of the senders.
+
+    ``conclude`` gets a row per node and source: the sum ``received``, and its ``paths`` if it is ``known``.
+    """
+    value, is_known = F.col("value"), F.col("is_known")
+
+    def digest(messages: DataFrame) -> DataFrame:
+        sums = F.sum(F.when(~is_known, value)).alias("received"), F.max(F.when(is_known, value)).alias("paths")
+        return _pack(conclude(_unpack(messages, "value").groupBy("node_id", "source").agg(*sums)))
+
+    sent = routes.send_from(senders, "node_id", "source", values.alias("value")).withColumn("is_known", F.lit(False))
+    own = known.select("node_id", "source", F.col("paths").alias("value"), F.lit(True).alias("is_known"))
+    return routes.per_receiver(union_all([sent, own]), digest, _ARCS_PER_RECEIVING_TASK)
+
+
+def _pack(visits: DataFrame) -> DataFrame:
+    """One row per ``node_id``, with a list for each other column. Sorted lists recur, so they compress well."""
+    names = [name for name in visits.columns if name != "node_id"]
+    packed = visits.groupBy("node_id").agg(F.sort_array(F.collect_list(F.struct(*names))).alias("visits"))
+    return packed.select("node_id", *(F.col("visits")[name].alias(name) for name in names))
+
+
+def _unpack(packed: DataFrame, name: str) -> DataFrame:
+    """One row per listed ``source``, with its entry of the list ``name``."""
+    listed = packed.withColumnRenamed("source", "sources").select("*", F.posexplode("sources").alias("place", "source"))
+    return listed.withColumn(name, F.col(name)[F.col("place")])
+
+
+def _save_level(rows: DataFrame, replacing: Saved | None = None) -> Saved:
+    return save(rows, replacing=replacing, n=F.sum(F.size("source")))
 
 
 def _fold(dependencies: DataFrame, batch: list[Row], earlier: Saved | None) -> DataFrame:
     """Per node: its component's ``size``, and the number ``n``, ``total`` and ``squares`` of its dependencies."""
-    sizes = local_table(dependencies.sparkSession, (search[:2] for search in batch), "source bigint, size bigint")
+    sizes = local_table(dependencies.sparkSession, (search[:2] for search in batch), "source tinyint, size bigint")
     dependency = F.col("dependency")
     # A decimal sum does not depend on the order of its terms, so reruns agree.
     terms = {"n": F.lit(1), "total": dependency.cast("decimal(28, 6)"), "squares": dependency * dependency}

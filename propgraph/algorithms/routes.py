@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from propgraph.algorithms.arcs import degrees
 from propgraph.operators.joins import BROADCAST_ROWS
-from propgraph.session import shuffle_width
+from propgraph.session import shuffle_width, task_count
 from propgraph.workspace import Saved, save
 
 MIN_ARCS_PER_PARTITION = 20_000
@@ -80,12 +82,26 @@ class Routes:
             F.coalesce("dst", "src").alias("node_id"), is_own.alias("is_own"), *carried
         )
 
+    def per_receiver(
+        self, messages: DataFrame, digest: Callable[[DataFrame], DataFrame], arcs_per_task: int
+    ) -> DataFrame:
+        """``digest(messages)`` in an undirected graph, for a digest whose groups all lie within one ``node_id``.
+
+        An ordinary node's messages are shuffled once, as they are, however often the digest explodes and groups
+        them. A hub's would overfill a task, so they are combined where they arise and shuffled for each grouping.
+        """
+        n_tasks = task_count(messages.sparkSession, self.n_arcs, arcs_per_task)
+        if not self._hubs:
+            return digest(messages.repartition(n_tasks, "node_id"))
+        is_hub = F.col("node_id").isin(self._hubs.figures["ids"])
+        return digest(messages.where(~is_hub).repartition(n_tasks, "node_id")).union(digest(messages.where(is_hub)))
+
     def _find_hubs(self, n_partitions: int) -> Saved | None:
         """The hubs, if any, with their numbers of lanes. Each overfills a lane, so there are fewer hubs than lanes."""
         n_lanes = F.ceil(F.col("degree") * (n_partitions * _LANES_PER_PARTITION / self.n_arcs)).cast("int")
         lanes = degrees(self.arcs).select("node_id", n_lanes).toDF("src", "_n_lanes")
-        hubs = save(lanes.where(F.col("_n_lanes") > 1), most=F.max("_n_lanes"))
-        return hubs if hubs.figures["most"] else None
+        hubs = save(lanes.where(F.col("_n_lanes") > 1), ids=F.collect_list("src"))
+        return hubs if hubs.figures["ids"] else None
 
     def _with_lanes(self, rows: DataFrame) -> DataFrame:
         if not self._hubs:
