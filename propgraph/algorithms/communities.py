@@ -2,7 +2,7 @@
 
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from propgraph.algorithms.arcs import along
@@ -10,9 +10,13 @@ from propgraph.algorithms.crowds import Crowds
 from propgraph.algorithms.iteration import repeat
 from propgraph.algorithms.routes import Routes
 from propgraph.operators.frames import union_all
-from propgraph.operators.joins import skew_join
+from propgraph.operators.joins import broadcast_if_few, skew_join
 from propgraph.workspace import materialize, save
 
+# The options of a stronger node may not fit one task, so each of its arcs tells its strength.
+_HEAVY_STRENGTH = 10_000
+_ARCS_PER_TASK = 1_000_000
+
 
 def label_propagation(nodes: DataFrame, arcs: DataFrame, iterations: int = 10) -> DataFrame:
     """Each node's ``community_id`` and ``community_size`` after synchronous majority votes.
@@ -102,13 +106,15 @@ def _move_nodes(
         F.sum("looped").alias("looped"),
         F.coalesce(F.max("label"), "node_id").alias("label"),
     )
-    nodes = save(summed, total=F.sum("strength"), looped=F.sum("looped"))
+    is_heavy = F.col("strength") > _HEAVY_STRENGTH
+    nodes = save(summed, total=F.sum("strength"), looped=F.sum("looped"), n_heavy=F.count_if(is_heavy))
     total = nodes.figures["total"] or 1.0
-    strengths = nodes.rows.select("node_id", "strength").toDF("dst", "dst_strength")
+    strengths = nodes.rows.where(is_heavy).select("node_id", "strength").toDF("dst", "dst_strength")
+    strengths = broadcast_if_few(strengths, nodes.figures["n_heavy"] or 0)
 
     state = nodes.rows.drop("looped")
     best, reached = None, float("-inf")
-    with Routes(skew_join(arcs.where(~is_loop), strengths, "dst")) as routes:
+    with Routes(skew_join(arcs.where(~is_loop), strengths, "dst", "left")) as routes:
         for sweep in count():
             scored = save(_propose_moves(routes, crowds, state, total), surplus=F.sum("surplus"))
             modularity = round(((nodes.figures["looped"] or 0) + (scored.figures["surplus"] or 0)) / total, 9)
@@ -129,26 +135,33 @@ def _propose_moves(routes: Routes, crowds: Crowds | None, state: DataFrame, tota
     """
     is_own, is_home, strength = F.col("is_own"), F.col("is_home"), F.col("strength")
     state = skew_join(state, state.groupBy("label").agg(F.sum(strength).alias("volume")), "label")
-    options = (
-        routes.inbox(state)
-        .groupBy("node_id", "label")
-        .agg(
+    told = F.when(is_own, strength).otherwise(F.col("dst_strength")).alias("strength")
+    inbox = routes.inbox(state).select("weight", is_own, told, "volume", "label", "node_id")
+
+    def list_options(heard: DataFrame) -> DataFrame:
+        options = heard.groupBy("node_id", "label").agg(
             F.coalesce(F.sum("weight"), F.lit(0)).alias("tie"),
             F.max("volume").alias("volume"),
             F.bool_or(is_own).alias("is_home"),
-            F.max(F.when(is_own, strength).otherwise(F.col("dst_strength"))).alias("strength"),
+            F.max(strength).alias("strength"),
         )
-    )
+        # A node that is not heavy learns its strength from its own row.
+        together = Window.partitionBy("node_id", F.when(strength > _HEAVY_STRENGTH, F.col("label")))
+        return options.withColumn("strength", F.max(strength).over(together))
+
+    def choose(options: DataFrame) -> DataFrame:
+        surplus = F.col("tie") - strength / total * F.col("volume")
+        pull = surplus + F.when(is_home, strength / total * strength).otherwise(0)
+        return options.groupBy("node_id").agg(
+            F.max(strength).alias("strength"),
+            F.max(F.when(is_home, F.col("label"))).alias("label"),
+            F.max(F.struct(pull, is_home, "label"))["label"].alias("proposal"),
+            F.sum(F.when(is_home, surplus)).alias("surplus"),
+        )
+
     if crowds:
-        options = crowds.add_ties(state, options)
-    surplus = F.col("tie") - strength / total * F.col("volume")
-    pull = surplus + F.when(is_home, strength / total * strength).otherwise(0)
-    return options.groupBy("node_id").agg(
-        F.max(strength).alias("strength"),
-        F.max(F.when(is_home, F.col("label"))).alias("label"),
-        F.max(F.struct(pull, is_home, "label"))["label"].alias("proposal"),
-        F.sum(F.when(is_home, surplus)).alias("surplus"),
-    )
+        return choose(crowds.add_ties(state, routes.per_receiver(inbox, list_options, _ARCS_PER_TASK)))
+    return routes.per_receiver(inbox, lambda heard: choose(list_options(heard)), _ARCS_PER_TASK)
 
 
 def _next_label(seed: int, sweep: int) -> Column:
