@@ -9,7 +9,7 @@ from propgraph.algorithms.arcs import both_ways, name_groups
 from propgraph.algorithms.iteration import converge
 from propgraph.algorithms.routes import Routes
 from propgraph.operators.frames import fan_out, union_all
-from propgraph.operators.joins import skew_join
+from propgraph.operators.joins import never_broadcast, skew_join
 from propgraph.workspace import materialize, save
 
 _LEAST_BIGINT = -(2**63)
@@ -60,7 +60,7 @@ def strongly_connected_components(nodes: DataFrame, arcs: DataFrame) -> DataFram
         is_settled = F.col("upstream") == F.col("downstream")
         found.append(pivots.where(is_settled).select("node_id", F.col("upstream").alias("label")))
 
-        sides = pivots.where(~is_settled).select("node_id", F.struct("upstream", "downstream"))
+        sides = never_broadcast(pivots.where(~is_settled).select("node_id", F.struct("upstream", "downstream")))
         placed = skew_join(remaining.rows, sides.toDF("src", "src_side"), "src")
         placed = skew_join(placed, sides.toDF("dst", "dst_side"), "dst")
         uncut = placed.where(F.col("src_side") == F.col("dst_side")).select("src", "dst")
@@ -111,10 +111,14 @@ def _rank(node: Column, first: int) -> Column:
 
 
 def _skip_ahead(state: DataFrame) -> DataFrame:
-    """Take over each pivot's own pivot, which doubles the distance that news has travelled."""
+    """Take over each pivot's own pivot, which doubles the distance that news has travelled.
+
+    Most nodes share a few pivots, so a stored state looks small enough to broadcast. That would collect all of
+    it in one process, twice for every skip.
+    """
     rows = state
     for side in _TRAVELS_FORWARD:
         overtaken = state.where(F.col(side) != F.col("node_id")).select("node_id", side).toDF(side, "further")
         updates = {side: F.coalesce("further", side), "changed": F.col("changed") | F.col("further").isNotNull()}
-        rows = skew_join(rows, overtaken, side, "left").withColumns(updates).drop("further")
+        rows = skew_join(rows, never_broadcast(overtaken), side, "left").withColumns(updates).drop("further")
     return rows
