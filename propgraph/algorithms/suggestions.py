@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from propgraph.algorithms.arcs import both_ways
+from propgraph.operators.frames import union_all
 from propgraph.operators.joins import never_broadcast, skew_join, tiled_join
 from propgraph.operators.ordering import repeat_rows, top_per_group, with_rank
 from propgraph.session import concurrently
@@ -55,11 +56,12 @@ def top_common_neighbours(
         lambda: _walked_candidates(arcs, nodes, profiles, min_common),
         lambda: save(_overlapping_profiles(profiles, limit, min_common), n=F.count("*")),
     )
+    order = [F.desc("score"), "dst"]
+    best = top_per_group(candidates, "src", order, limit)
     if overlaps.figures["n"]:
-        # A pair in both tables has its full score in the walked one.
-        candidates = candidates.union(_block_only_candidates(arcs, nodes, overlaps.rows, limit))
-        candidates = candidates.groupBy("src", "dst").agg(F.max("score").alias("score"))
-    best = top_per_group(candidates, "src", [F.desc("score"), "dst"], limit)
+        # A pair in both tables has its full score in the walked one. If it cannot place there, it cannot at all.
+        candidates = best.drop("place").union(_block_only_candidates(arcs, nodes, overlaps.rows, limit))
+        best = top_per_group(candidates.groupBy("src", "dst").agg(F.max("score").alias("score")), "src", order, limit)
     return best.select(F.col("src").alias("node_id"), "place", F.col("dst").alias("suggested_id"), "score")
 
 
@@ -157,28 +159,37 @@ def _walked_candidates(arcs: DataFrame, nodes: DataFrame, profiles: DataFrame, m
     # A path is walked from an end outside its centre's clique; if both are outside, from the lesser.
     firsts = spokes.toDF("centre", "one", "profile", "in_clique", "weight").where(~F.col("in_clique")).drop("in_clique")
     seconds = spokes.drop("weight").toDF("centre", "other", "other_profile", "in_clique")
-    pairs = (
+    paths = (
         tiled_join(firsts, seconds, "centre")
         .where(F.col("in_clique") | (F.col("one") < F.col("other")))
-        .groupBy(
+        .select(
             F.least("one", "other").alias("src"),
             F.greatest("one", "other").alias("dst"),
             F.least("profile", "other_profile").alias("profile"),
             F.greatest("profile", "other_profile").alias("other_profile"),
+            "weight",
         )
-        .agg(F.count("*").alias("n_walked"), F.sum("weight").alias("walked"))
     )
-    scored = (
+    # Arcs are grouped with the paths, which rules neighbours out without shuffling the pairs again.
+    ties = arcs.where(F.col("src") < F.col("dst")).select("src", "dst", F.lit(True).alias("is_tied"))
+    carried = (F.max(name).alias(name) for name in ("is_tied", "profile", "other_profile"))
+    pairs = (
+        union_all([paths, ties])
+        .groupBy("src", "dst")
+        .agg(*carried, F.count("*").alias("n_walked"), F.sum("weight").alias("walked"))
+        .where(F.isnull("is_tied"))
+    )
+    return both_ways(
         _with_block_scores(pairs, profiles)
         .where(F.col("n_walked") + F.col("n_implied") >= min_common)
         .select("src", "dst", (F.col("walked") + F.col("implied")).alias("score"))
     )
-    return both_ways(scored.join(arcs.where(F.col("src") < F.col("dst")), ["src", "dst"], "anti"))
 
 
 def _block_only_candidates(arcs: DataFrame, nodes: DataFrame, overlaps: DataFrame, limit: int) -> DataFrame:
     """For each ``src``: at least its best ``limit`` non-neighbours ``dst`` by the ``score`` that blocks give."""
-    members = skew_join(nodes, overlaps.select("profile").distinct(), "profile", "semi")
+    members = materialize(skew_join(nodes, overlaps.select("profile").distinct(), "profile", "semi"))
+    arcs = skew_join(arcs, members.select(F.col("node_id").alias("src")), "src", "semi")
 
     # The nodes of another profile all tie, so it offers only its least ids.
     candidates = members.select("profile", "node_id").toDF("other_profile", "dst")
