@@ -18,13 +18,16 @@ from propgraph.functions.lists import ARRAY_DELIMITER, label_text
 from propgraph.headers import NODE, RELATIONSHIP
 from propgraph.model import PropertyGraph
 from propgraph.operators import integrity
-from propgraph.operators.frames import fan_out, local_table, union_all
+from propgraph.operators.frames import any_row, fan_out, local_table, union_all
 from propgraph.operators.joins import skew_join
 from propgraph.session import concurrently
 from propgraph.sinks.tables import write_table
 from propgraph.workspace import Saved, save
 
-_CENSUS = "kind string, name string, id bigint, n_stored int, n_skipped int"
+_TALLY = "kind string, name string, n_stored bigint, n_skipped bigint"
+
+# A bigint has a bit for each of 2^6 consecutive ids.
+_WORD_SHIFT = 6
 
 
 @dataclass(frozen=True)
@@ -41,7 +44,7 @@ def store_graph(graph: PropertyGraph, folder: str, preference: Column | None = N
     """Store one node per id and the relationships between stored nodes, replacing an earlier store.
 
     Of several nodes with one id, that with the greatest ``preference`` is stored. Relationships are numbered
-    anew unless all have ids of their own. Each written table is read back once and verified: node and
+    anew unless all have ids of their own. Each written table is read back and verified: node and
     relationship ids are unique, nothing dangles, and every row is either stored or skipped.
     """
     nodes, read = save(graph.nodes(), n=F.count("*")), Observation()
@@ -118,41 +121,67 @@ def verify_store(
 ) -> DataFrame:
     """Check written tables against the rules and the rows read of each kind, and return their tally.
 
-    One aggregation does it all. It counts the holders of each id beside the rows of each label text and type;
-    a relationship's end names a node id without holding it. The ``declared`` names are tallied even if empty.
+    The ``declared`` names are tallied even if empty.
     """
+    spark, is_stored = nodes.sparkSession, F.col("outcome") == "stored"
 
-    def entry(kind: str, name: Column, key: Column, is_stored: Column, is_skipped: Column) -> dict[str, Column]:
-        counts = {"n_stored": is_stored.cast("int"), "n_skipped": is_skipped.cast("int")}
-        return {"kind": F.lit(kind), "name": name.cast("string"), "id": key.cast("bigint"), **counts}
+    def counted(rows: DataFrame, kind: str, key: str, name: Column, stored: Column) -> DataFrame:
+        counts = rows.groupBy(key).agg(F.count_if(stored).alias("n_stored"), F.count_if(~stored).alias("n_skipped"))
+        return counts.select(F.lit(kind).alias("kind"), name.cast("string").alias("name"), "n_stored", "n_skipped")
 
-    none, yes, no = F.lit(None), F.lit(True), F.lit(False)
-    labels, is_stored = label_text(F.col("node_labels")), F.col("outcome") == "stored"
+    labels, n_found = label_text(F.col("node_labels")), F.col("n_stored") + F.col("n_skipped")
     entries = [
-        local_table(nodes.sparkSession, [(*name, None, 0, 0) for name in declared], _CENSUS),
-        fan_out(nodes, entry(NODE, labels, none, yes, no), entry("node id", none, F.col("node_id"), yes, no)),
-        fan_out(skipped_nodes, entry(NODE, labels, none, no, yes)),
-        fan_out(
-            relationships,
-            entry(RELATIONSHIP, F.coalesce("rel_type", F.lit("")), none, is_stored, ~is_stored),
-            entry("relationship id", none, F.col("edge_id"), yes, no),
-            *(entry("node id", none, F.when(is_stored, F.col(end)), no, no) for end in ("start_id", "end_id")),
-        ),
+        local_table(spark, [(*name, 0, 0) for name in declared], _TALLY),
+        counted(nodes, NODE, "node_labels", labels, F.lit(True)),
+        counted(skipped_nodes, NODE, "node_labels", labels, F.lit(False)),
+        counted(relationships, RELATIONSHIP, "rel_type", F.coalesce("rel_type", F.lit("")), is_stored),
     ]
     sums = (F.sum(name).alias(name) for name in ("n_stored", "n_skipped"))
-    census = union_all(entries).groupBy("kind", "name", "id").agg(*sums)
-    is_fault, n_found = F.isnotnull("id") & (F.col("n_stored") != 1), F.col("n_stored") + F.col("n_skipped")
-    findings = save(
-        census.where(is_fault | F.isnotnull("name")),
-        fault=F.min(F.when(is_fault, F.format_string("The %s %d has %d stored rows", "kind", "id", "n_stored"))),
-        **{kind: F.sum(F.when(F.col("kind") == kind, n_found)) for kind in n_read},
+    census = union_all(entries).groupBy("kind", "name").agg(*sums)
+    tally, fault = concurrently(
+        spark,
+        lambda: save(census, **{kind: F.sum(F.when(F.col("kind") == kind, n_found)) for kind in n_read}),
+        lambda: _find_fault(_mentions(nodes, relationships)),
     )
-    if findings.figures["fault"]:
-        raise IntegrityError(findings.figures["fault"])
+    if fault:
+        raise IntegrityError(fault)
     for kind, n_rows in n_read.items():
-        if (findings.figures[kind] or 0) != n_rows:
-            raise IntegrityError(f"Of {n_rows} {kind} rows, {findings.figures[kind]} are stored or skipped")
-    return findings.rows.select("kind", "name", n_found.alias("n_read"), "n_stored", "n_skipped")
+        if (tally.figures[kind] or 0) != n_rows:
+            raise IntegrityError(f"Of {n_rows} {kind} rows, {tally.figures[kind]} are stored or skipped")
+    return tally.rows.select("kind", "name", n_found.alias("n_read"), "n_stored", "n_skipped")
+
+
+def _mentions(nodes: DataFrame, relationships: DataFrame) -> DataFrame:
+    """A row for each ``id`` that a row holds, and for each that a stored relationship names as an end."""
+
+    def mention(key: Column, is_node: bool, is_held: bool) -> dict[str, Column]:
+        return {"id": key.cast("bigint"), "is_node": F.lit(is_node), "is_held": F.lit(is_held)}
+
+    ends = (mention(F.when(F.col("outcome") == "stored", F.col(end)), True, False) for end in ("start_id", "end_id"))
+    by_nodes = fan_out(nodes, mention(F.col("node_id"), True, True))
+    return by_nodes.union(fan_out(relationships, mention(F.col("edge_id"), False, True), *ends)).dropna()
+
+
+def _words(mentions: DataFrame) -> DataFrame:
+    """A row per word, whose bits stand for consecutive ids. It ``is_faulty`` unless each is held exactly once.
+
+    That is exact for any ids, and where they are dense it leaves far fewer groups to hold and shuffle.
+    """
+    key, is_held = F.col("id"), F.col("is_held")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), key.bitwiseAND(2**_WORD_SHIFT - 1).cast("int"))
+    held = F.bit_or(F.when(is_held, bit).otherwise(0))
+    is_faulty = (F.bit_count(held) != F.count_if(is_held)) | (held != F.bit_or(bit))
+    return mentions.groupBy("is_node", F.shiftright(key, _WORD_SHIFT)).agg(is_faulty.alias("is_faulty"))
+
+
+def _find_fault(mentions: DataFrame) -> str | None:
+    """Describe an id that is not held exactly once, if there is one. Only then are single ids counted."""
+    if any_row(_words(mentions).where("is_faulty")) is None:
+        return None
+    key = F.col("id")
+    faults = mentions.groupBy("is_node", key).agg(F.count_if("is_held").alias("n")).where(F.col("n") != 1)
+    kind = F.when(F.col("is_node"), "node").otherwise("relationship")
+    return faults.agg(F.min(F.format_string("The %s id %d has %d stored rows", kind, key, "n"))).first()[0]
 
 
 def _declared_names(graph: PropertyGraph) -> list[tuple[str, str]]:
