@@ -20,8 +20,9 @@ from propgraph.llm.corpus import ascii_lower, content_key, join_by_text, let, st
 from propgraph.operators.frames import column, compute_once, union_all
 from propgraph.operators.joins import skew_join
 
-# A word is a run of digits, letters from A to Z in either case, and characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# A word is a run of digits, letters from A to Z in either case, and characters beyond ASCII. The separators are
+# listed singly: Java looks those up in one table, but tries ranges in turn, which takes many times as long.
+WORD = "[^" + "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
 
 # This many fingerprints, of three numbers each, are broadcast at once. More take further passes.
 BLOCK_FINGERPRINTS = 4_000_000

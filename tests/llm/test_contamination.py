@@ -8,7 +8,7 @@ from hashlib import sha256
 import pytest
 from pyspark.sql import functions as F
 
-from propgraph.llm.contamination import drop_contaminated, find_contamination, winnow
+from propgraph.llm.contamination import WORD, drop_contaminated, find_contamination, winnow
 from propgraph.llm.jobs import contamination_report
 from tests.llm.corpora import odd_documents, prose, sample_rows, table
 from tests.support import bag, executed_plan
@@ -55,6 +55,13 @@ def test_planted_passages_short_items_and_odd_rows(spark, options):
     assert bag(found) == bag(contamination_by_hand(rows, items))
 
 
+def test_words_are_parted_by_a_table_of_separators_and_not_by_ranges(spark):
+    rows, items = [(code, f"Two{chr(code)}words") for code in (*range(258), 0xFFFF, 0x1F3AD)], [(1, "two words")]
+    found = find_contamination(table(spark, rows), table(spark, items, "benchmark"))
+    assert bag(found) == bag(contamination_by_hand(rows, items))
+    assert "-" not in WORD
+
+
 def test_no_window_is_missed_where_hashes_tie(spark):
     draw = random.Random(6)
     rows, items = ([(number, " ".join(draw.choices("ab", k=60))) for number in range(n)] for n in (150, 10))
