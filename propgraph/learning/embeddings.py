@@ -1,44 +1,177 @@
 """Node vectors whose cosine similarity reflects closeness in the graph."""
 
-from functools import reduce
-from operator import add
+import sys
+from collections.abc import Callable, Sequence
+from math import ceil
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, FloatType, StructField, StructType
 
-from propgraph.algorithms.arcs import along, degrees
+from propgraph.algorithms.blocks import BLOCK_ARCS, deal_into_blocks, holding
+from propgraph.algorithms.iteration import STEPS_PER_WRITE
+from propgraph.operators.frames import conform, local_table, union_all
 from propgraph.workspace import materialize
 
+# What a block hears of a node in a hop: its ``vector`` of packed floats, or for a hub the ``sums`` of its neighbours.
+_MESSAGES = "block int, hop int, node_id {}, vector binary, sums array<double>"
 
-def embed_nodes(arcs: DataFrame, dimensions: int = 32, hops: int = 4, seed: int = 0) -> DataFrame:
-    """``node_id`` and a unit-length ``embedding`` for each node of an undirected graph.
+# The code that runs inside tasks travels with them, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def embed_nodes(
+    arcs: DataFrame,
+    dimensions: int = 32,
+    hops: int = 4,
+    seed: int = 0,
+    *,
+    keep: Sequence[str] = (),
+    side: Column | None = None,
+    block_arcs: int = BLOCK_ARCS,
+) -> DataFrame:
+    """The stored ``node_id`` and unit-length ``embedding`` of each node of an undirected graph.
 
     Iterated random projection (Chen et al., 2019): nodes start from random signs and repeatedly take
     the normalized sum of their neighbours, in which a busy neighbour counts less. The last two
-    iterations are added, which puts both sides of a bipartite graph in one space. Each dimension is a
-    column, so that the sums are compiled and combined before the shuffle.
+    iterations are added, which puts both sides of a bipartite graph in one space.
+
+    The sums are taken within blocks of close nodes. A vector is shuffled only to the other blocks that hold
+    a neighbour, once to each, and a hub gets one partial sum from each block.
+
+    The columns in ``keep`` describe an arc's ``src``; a node has a row for each distinct description.
+    ``side`` and ``block_arcs`` are those of ``deal_into_blocks``, and change only the cost.
     """
     if hops < 2:
         raise ValueError("An embedding takes at least two hops")
-    names = [f"x{place}" for place in range(dimensions)]
-    weighted = materialize(along(arcs, degrees(arcs)).select("src", "dst", (1 / F.sqrt("degree")).alias("weight")))
+    blocks = deal_into_blocks(arcs, keep, side, block_arcs)
+    message_schema = _MESSAGES.format(arcs.schema["src"].dataType.simpleString())
+    signs = {
+        f"{end}_signs_{word}": F.xxhash64(end, F.lit(seed), F.lit(word))
+        for end in ("src", "dst")
+        for word in range(ceil(dimensions / 64))
+    }
+    contents, inboxes = blocks.deliver(blocks.contents(arcs), **signs), []
 
-    def normalized_sums(rows: DataFrame, key: str, scale: Column) -> DataFrame:
-        sums = rows.groupBy(F.col(key).alias("node_id")).agg(*(F.sum(F.col(x) * scale).alias(x) for x in names))
-        length = F.greatest(F.sqrt(reduce(add, (F.col(x) * F.col(x) for x in names))), F.lit(1e-12))
-        measured = sums.withColumn("length", length)
-        return measured.select("node_id", *((F.col(x) / F.col("length")).cast("float").alias(x) for x in names))
+    def in_each_block(work: Callable[[_Block], pa.Table], hop: int, schema: StructType | str) -> DataFrame:
+        def run(own: pa.Table, inbox: pa.Table) -> pa.Table:
+            number = own["block"][0].as_py()
+            return work(_Block(number, _elements(own["parcel"]), _elements(inbox["parcel"]), dimensions, hop))
 
-    def spread(layer: DataFrame) -> DataFrame:
-        return normalized_sums(along(weighted, layer), "dst", F.col("weight"))
+        inbox = union_all(inboxes or [blocks.deliver(local_table(arcs.sparkSession, [], message_schema))])
+        return contents.groupBy("block").cogroup(inbox.groupBy("block")).applyInArrow(run, schema)
 
-    signs = {
-        name: F.getbit(F.xxhash64("src", F.lit(seed), F.lit(place // 64)), F.lit(place % 64)) * 2 - 1
-        for place, name in enumerate(names)
-    }
-    layer = normalized_sums(weighted.withColumns(signs), "dst", F.col("weight"))
-    for _ in range(hops - 2):
-        layer = spread(layer)
-    layer = materialize(layer)
-    combined = normalized_sums(layer.union(spread(layer)), "node_id", F.lit(1))
-    return combined.select("node_id", F.array(*names).alias("embedding"))
+    with holding() as hold:
+        hold(contents)
+        for hop in range(1, hops + 1):
+            sent = in_each_block(_Block.messages if hop < hops else _Block.hub_sums, hop, message_schema)
+            is_part = F.col("sums").isNotNull().alias("is_part")
+            # Each hop's plan holds those of all before it, until a write cuts it short.
+            arrived = hold(blocks.deliver(sent if hop % STEPS_PER_WRITE else materialize(sent), is_part))
+            totals = materialize(_add_up(arrived.where("is_part").select("block", F.inline("parcel")), dimensions))
+            inboxes += [arrived.where(~F.col("is_part")), blocks.deliver(conform(totals, message_schema))]
+        described = blocks.nodes.schema["rows"].dataType.elementType
+        schema = StructType([*described, StructField("embedding", ArrayType(FloatType()))])
+        return materialize(in_each_block(_Block.embeddings, hops, schema))
+
+
+def _add_up(parts: DataFrame, dimensions: int) -> DataFrame:
+    """Each hub's whole ``sums``, for every block that gave a part of them."""
+    sums = F.array(*(F.sum(F.col("sums")[place]) for place in range(dimensions)))
+    totals = parts.groupBy("hop", "node_id").agg(F.collect_list("block").alias("block"), sums.alias("sums"))
+    return totals.withColumn("block", F.explode("block"))
+
+
+class _Block:
+    """One block after ``hop`` hops. Matrices have a row for each dimension and a column for each node.
+
+    Earlier hops are taken again from the messages that have arrived, which spares shuffling the block's own vectors.
+    """
+
+    def __init__(self, number: int, contents: pa.Table, inbox: pa.Table, dimensions: int, hop: int):
+        self.number, self.hop = number, hop
+        edges, self.own = contents.filter(contents["dst"].is_valid()), contents.filter(contents["dst"].is_null())
+
+        def of_ends(suffix: str) -> pa.Array:
+            src, dst = f"src{suffix}", f"dst{suffix}"
+            return pa.concat_arrays([*edges[src].chunks, *edges[dst].chunks, *self.own[src].chunks])
+
+        encoded = of_ends("").dictionary_encode()
+        self.ids, places = encoded.dictionary, encoded.indices.to_numpy().astype(np.int64)
+        nodes = np.unique(places, return_index=True)[1]
+        self.homes = of_ends("_home").to_numpy()[nodes]
+        first, second = places[: len(edges)], places[len(edges) : 2 * len(edges)]
+        self.src, self.dst = np.append(first, second[first != second]), np.append(second, first[first != second])
+
+        weights = 1 / np.sqrt(of_ends("_degree").to_numpy()[nodes])
+        words = [of_ends(f"_signs_{word}").to_numpy()[nodes] for word in range(ceil(dimensions / 64))]
+        self.layer = np.array([(words[place // 64] >> place % 64 & 1) * 2 - 1 for place in range(dimensions)])
+        for taken in range(1, hop + 1):
+            self.sums = np.zeros(self.layer.shape)
+            for sums, values in zip(self.sums, self.layer):
+                sums += np.bincount(self.dst, (values * weights)[self.src], len(nodes))
+            heard = inbox.filter(pc.equal(inbox["hop"], taken))
+            hubs, others = heard.filter(heard["sums"].is_valid()), heard.filter(heard["sums"].is_null())
+            self._take_over(self.sums, hubs["node_id"], pc.list_flatten(hubs["sums"]).to_numpy())
+            self.earlier, self.layer = self.layer, _normalized(self.sums)
+            self._take_over(self.layer, others["node_id"], _unpacked(others["vector"]))
+
+    def hub_sums(self) -> pa.Table:
+        """This block's part of the sums of each hub that it touches."""
+        hubs = np.flatnonzero(self.homes < 0)
+        return self._addressed(np.full(len(hubs), self.number), hubs, sums=_lists(self.sums[:, hubs]))
+
+    def messages(self) -> pa.Table:
+        """``hub_sums``, and each own vector for the other blocks that are home to a neighbour."""
+        targets = self.homes[self.dst].astype(np.int64)
+        leaves = (self.homes[self.src] == self.number) & (targets != self.number) & (targets >= 0)
+        targets, senders = np.divmod(np.unique(targets[leaves] * len(self.ids) + self.src[leaves]), len(self.ids))
+        vectors = self._addressed(targets, senders, vector=_packed(self.layer[:, senders]))
+        return pa.concat_tables([self.hub_sums(), vectors])
+
+    def embeddings(self) -> pa.Table:
+        """The rows of the block's own nodes, with the normalized sum of their last two vectors."""
+        rows = _elements(self.own["rows"])
+        nodes = self._places(rows["node_id"])
+        combined = _normalized(self.earlier[:, nodes].astype(np.float64) + self.layer[:, nodes])
+        return rows.append_column("embedding", _lists(combined))
+
+    def _places(self, ids: pa.ChunkedArray) -> np.ndarray:
+        return pc.index_in(ids, self.ids).to_numpy()
+
+    def _take_over(self, matrix: np.ndarray, ids: pa.ChunkedArray, values: np.ndarray) -> None:
+        matrix[:, self._places(ids)] = values.reshape(-1, len(matrix)).T
+
+    def _addressed(self, targets: np.ndarray, nodes: np.ndarray, **payload: pa.Array) -> pa.Table:
+        n_rows = len(nodes)
+        head = {"block": targets.astype(np.int32), "hop": np.full(n_rows, self.hop, np.int32)}
+        blank = {"vector": pa.nulls(n_rows, pa.binary()), "sums": pa.nulls(n_rows, pa.list_(pa.float64()))}
+        return pa.table({**head, "node_id": self.ids.take(nodes), **blank, **payload})
+
+
+def _normalized(sums: np.ndarray) -> np.ndarray:
+    return (sums / np.maximum(np.sqrt(sum(values * values for values in sums)), 1e-12)).astype(np.float32)
+
+
+def _elements(lists: pa.ChunkedArray) -> pa.Table:
+    """The structs in all lists as one table."""
+    return pa.Table.from_struct_array(lists.combine_chunks().flatten())
+
+
+def _lists(matrix: np.ndarray) -> pa.Array:
+    """A matrix's columns as lists."""
+    return pa.ListArray.from_arrays(np.arange(0, matrix.size + 1, len(matrix), dtype=np.int32), matrix.T.ravel())
+
+
+def _packed(matrix: np.ndarray) -> pa.Array:
+    """A matrix's columns as bytes, which Spark copies whole and not number by number."""
+    packed_type, data = pa.binary(len(matrix) * matrix.itemsize), pa.py_buffer(matrix.T.tobytes())
+    return pa.Array.from_buffers(packed_type, matrix.shape[1], [None, data]).cast(pa.binary())
+
+
+def _unpacked(vectors: pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(vectors.to_numpy()), np.float32)

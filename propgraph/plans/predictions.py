@@ -6,7 +6,7 @@ The jobs that predict hold part of the known answers out, so that their result a
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propgraph.algorithms.arcs import both_ways, undirected_arcs
+from propgraph.algorithms.arcs import undirected_arcs
 from propgraph.functions.cells import parse_int
 from propgraph.learning.embeddings import embed_nodes
 from propgraph.learning.links import suggest_links
@@ -115,9 +115,13 @@ def cluster_people_by_genre(spark: SparkSession, data_dir: str, n_segments: int
 def node_embeddings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A unit vector for every credited person and movie, exported as the list property ``embedding``."""
     links = materialize(credit_links(Catalogue.from_parquet(spark, data_dir)))
-    vectors = embed_nodes(both_ways(links.toDF("src", "dst"))).withColumnRenamed("node_id", "id")
-    nodes = fan_out(links, {"label": F.lit("Person"), "id": "person_id"}, {"label": F.lit("Movie"), "id": "movie_id"})
-    embedded = materialize(nodes.distinct().join(vectors, "id").select("label", "id", "embedding"))
+    arcs = fan_out(
+        links,
+        {"label": F.lit("Person"), "src": "person_id", "dst": "movie_id"},
+        {"label": F.lit("Movie"), "src": "movie_id", "dst": "person_id"},
+    )
+    vectors = embed_nodes(arcs, keep=["label"], side=F.col("label") == "Person")
+    embedded = vectors.select("label", F.col("node_id").alias("id"), "embedding")
 
     def node_table(label: str) -> NodeTable:
         rows = embedded.where(F.col("label") == label)
